@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,5 +26,16 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | S
 
 def long_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every non-null cell of some numeric columns as one ``(column_name, value)`` row."""
-    cells = F.create_map(*(part for name in columns for part in (F.lit(name), F.col(name).cast("double"))))
-    return rows.select(F.explode(cells).alias("column_name", "value")).dropna(subset="value")
+    numbers = rows.selectExpr(*(f"double(`{name}`) AS `{name}`" for name in columns))
+    return numbers.unpivot([], None, "column_name", "value").dropna(subset="value")
+
+
+def summary_rows(rows: DataFrame, lines: Iterable[Mapping[str, object]]) -> DataFrame:
+    """A small report from one scan of ``rows``. Each line maps the report's columns to aggregates or constants."""
+    structs = (F.struct(*named(line)) for line in lines)
+    return rows.agg(F.array(*structs).alias("lines")).select(F.inline("lines"))
+
+
+def named(columns: Mapping[str, object]) -> list[Column]:
+    """Expressions or constants under the given names, ready for ``select`` or ``agg``."""
+    return [F.lit(value).alias(name) for name, value in columns.items()]

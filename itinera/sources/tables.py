@@ -10,7 +10,6 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from itinera.session import concurrently
 
@@ -20,22 +19,43 @@ log = logging.getLogger(__name__)
 ROW_SEQ = "row_seq"
 
 SCHEMAS = {
-    "destinations": (
-        "row_seq bigint, country string, destination string, "
-        "attractiveness string, cost string, rating string, visitors string"
-    ),
-    "market_signals": "row_seq bigint, country string, month string, demand_index string",
-    "reviews": "country string, destination string, sentiment string, score double",
-    "external_factors": "country string, destination string, flight_price string, weather string",
-    "campaigns": (
-        "country string, destination string, campaign_budget string, conversion_rate double, roi bigint, status string"
-    ),
-    "destination_names": "country string, code string, name string",
-    "landing_files": "file_id bigint, feed string, file_name string, modified_at timestamp, body string",
-    "dashboard_selections": (
-        "selection_id bigint, countries array<string>, weather_bands array<string>, category string, "
-        "period_start date, period_end date, max_budget double"
-    ),
+    "destinations": {
+        "row_seq": "bigint",
+        "country": "string",
+        "destination": "string",
+        "attractiveness": "string",
+        "cost": "string",
+        "rating": "string",
+        "visitors": "string",
+    },
+    "market_signals": {"row_seq": "bigint", "country": "string", "month": "string", "demand_index": "string"},
+    "reviews": {"country": "string", "destination": "string", "sentiment": "string", "score": "double"},
+    "external_factors": {"country": "string", "destination": "string", "flight_price": "string", "weather": "string"},
+    "campaigns": {
+        "country": "string",
+        "destination": "string",
+        "campaign_budget": "string",
+        "conversion_rate": "double",
+        "roi": "bigint",
+        "status": "string",
+    },
+    "destination_names": {"country": "string", "code": "string", "name": "string"},
+    "landing_files": {
+        "file_id": "bigint",
+        "feed": "string",
+        "file_name": "string",
+        "modified_at": "timestamp",
+        "body": "string",
+    },
+    "dashboard_selections": {
+        "selection_id": "bigint",
+        "countries": "array<string>",
+        "weather_bands": "array<string>",
+        "category": "string",
+        "period_start": "date",
+        "period_end": "date",
+        "max_budget": "double",
+    },
 }
 
 # The five datasets under the names that reports use, and the table that holds each.
@@ -52,6 +72,11 @@ class SourceError(ValueError):
     """A table cannot be read or lacks a declared column."""
 
 
+def schema_of(table: str) -> str:
+    """The declared schema of a source table, as Spark's readers take it."""
+    return ", ".join(f"{name} {kind}" for name, kind in SCHEMAS[table].items())
+
+
 def table_path(source_dir: str, table: str) -> str:
     """Where a source table lies: one Parquet file, or a folder of them."""
     return f"{str(source_dir).rstrip('/')}/{table}.parquet"
@@ -73,9 +98,9 @@ def open_checked(spark: SparkSession, path: str, columns: Iterable[str]) -> Data
 
 def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """Read a source with its declared schema. Spark would fill an absent column with nulls, hence the check."""
-    path, schema = table_path(source_dir, table), StructType.fromDDL(SCHEMAS[table])
-    open_checked(spark, path, schema.names)
-    return spark.read.schema(schema).parquet(path)
+    path = table_path(source_dir, table)
+    open_checked(spark, path, SCHEMAS[table])
+    return spark.read.schema(schema_of(table)).parquet(path)
 
 
 def read_datasets(spark: SparkSession, source_dir: str, datasets: Iterable[str] = DATASETS) -> dict[str, DataFrame]:
