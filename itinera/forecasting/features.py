@@ -151,6 +151,11 @@ def short_time_features(market: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
+def short_dataset(market: DataFrame) -> DataFrame:
+    """The inputs of the short suite with its last months held out."""
+    return splits.with_last_months_held_out(short_time_features(market, country_codes(market)))
+
+
 def month_grid(dataset: DataFrame) -> DataFrame:
     """Each side of each country's split on a gapless monthly grid; added months repeat the last explanatory values.
 

@@ -7,7 +7,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml import Estimator, PipelineModel
+import numpy as np
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -16,36 +17,51 @@ from pyspark.sql import functions as F
 from itinera.forecasting.features import NUMERIC_FEATURES, TARGET
 from itinera.forecasting.models import BOOSTING, FOREST, Model
 from itinera.forecasting.splits import NotEnoughHistory
+from itinera.functions.numeric import add_up
 from itinera.scale.frames import literal_frame
 from itinera.scale.joins import lookup_join
 from itinera.session import concurrently
-from itinera.sources.storage import is_complete, stage
+from itinera.sources.storage import enable_checkpoints, is_complete, stage
 
 SEED = 42
 # Every task sends split statistics of a fixed size, so a task should hold enough rows to be worth them.
-_MIN_TASK_ROWS, _MAX_TASK_ROWS = 12_000, 250_000
+_TASK_ROWS = 60_000
+_GROVE_TREES = 40
+# The split statistics that a task holds at a time.
+_STATISTICS_MB = 16
+_ROW_KEY = ("country", "time_index")
 _INPUTS = (*(f"input_{name}" for name in NUMERIC_FEATURES), "country_level")
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """A random forest in which every feature is eligible at each split."""
+    """A random forest in which every feature is eligible at each split.
+
+    Its trees do not depend on each other, so they are grown in groves side by side, each grove on all rows. That
+    keeps every core busy even when the rows fill only a few tasks.
+    """
 
     trees: int = 300
     depth: int = 7
     min_leaf_rows: int = 2
     bins: int = 32
 
-    def estimator(self) -> Estimator:
-        """The Spark ML estimator with these settings."""
-        return RandomForestRegressor(
-            numTrees=self.trees,
-            maxDepth=self.depth,
-            minInstancesPerNode=self.min_leaf_rows,
-            maxBins=self.bins,
-            featureSubsetStrategy="all",
-            seed=SEED,
-        )
+    def estimators(self) -> list[Estimator]:
+        """One Spark ML estimator per grove."""
+        return [
+            RandomForestRegressor(
+                numTrees=min(_GROVE_TREES, self.trees - grown),
+                maxDepth=self.depth,
+                minInstancesPerNode=self.min_leaf_rows,
+                maxBins=self.bins,
+                featureSubsetStrategy="all",
+                maxMemoryInMB=_STATISTICS_MB,
+                # Spark adds the partition number to the seed, so the seeds of two groves lie far apart.
+                seed=SEED + (grown << 20),
+                predictionCol=f"_trees_from_{grown}",
+            )
+            for grown in range(0, self.trees, _GROVE_TREES)
+        ]
 
 
 @dataclass(frozen=True)
@@ -57,16 +73,19 @@ class BoostingSettings:
     learning_rate: float = 0.1
     bins: int = 64
 
-    def estimator(self) -> Estimator:
-        """The Spark ML estimator with these settings."""
-        return GBTRegressor(
-            maxIter=self.trees,
-            maxDepth=self.depth,
-            stepSize=self.learning_rate,
-            maxBins=self.bins,
-            lossType="squared",
-            seed=SEED,
-        )
+    def estimators(self) -> list[Estimator]:
+        """A single Spark ML estimator, as each tree corrects those before it."""
+        return [
+            GBTRegressor(
+                maxIter=self.trees,
+                maxDepth=self.depth,
+                stepSize=self.learning_rate,
+                maxBins=self.bins,
+                lossType="squared",
+                seed=SEED,
+                predictionCol="_boosted",
+            )
+        ]
 
 
 # The second setting for boosting: more trees in smaller steps.
@@ -84,20 +103,31 @@ def fit_trees(train: DataFrame, inputs: Sequence[str], label: str, settings: Tre
     spark, rows = train.sparkSession, train.count()
     if rows == 0:
         raise NotEnoughHistory("There are no training rows to fit a tree model on")
-    tasks = max(min(rows // _MIN_TASK_ROWS, spark.sparkContext.defaultParallelism), math.ceil(rows / _MAX_TASK_ROWS))
+    enable_checkpoints(spark)
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-    laid_out = train.repartition(tasks, "country", "time_index").sortWithinPartitions("country", "time_index")
+    laid_out = train.repartition(math.ceil(rows / _TASK_ROWS), *_ROW_KEY).sortWithinPartitions(*_ROW_KEY)
     examples = assembler.transform(laid_out).select("features", F.col(label).alias("label")).persist()
+    fits = {
+        (model, place): partial(estimator.fit, examples)
+        for model, chosen in settings.items()
+        for place, estimator in enumerate(chosen.estimators())
+    }
     try:
-        fits = {model: partial(chosen.estimator().fit, examples) for model, chosen in settings.items()}
-        return {model: PipelineModel([assembler, trees]) for model, trees in concurrently(spark, fits).items()}
+        fitted = concurrently(spark, fits)
     finally:
         examples.unpersist()
+    return {
+        model: PipelineModel([assembler, *(trees for (owner, _), trees in fitted.items() if owner == model)])
+        for model in settings
+    }
 
 
 def apply_trees(pipeline: PipelineModel, rows: DataFrame, column: str) -> DataFrame:
-    """Add the prediction of a fitted tree model."""
-    return pipeline.transform(rows).drop("features").withColumnRenamed("prediction", column)
+    """Add the prediction of a fitted tree model: the mean over its groves, weighted by their size."""
+    groves = pipeline.stages[1:]
+    votes = [F.col(grove.getPredictionCol()) for grove in groves]
+    mean = add_up(vote * share for vote, share in zip(votes, _shares(groves)))
+    return pipeline.transform(rows).select(*rows.columns, mean.alias(column))
 
 
 @dataclass(frozen=True)
@@ -128,14 +158,15 @@ class TreeForecaster:
         return cls(PipelineModel.load(folder), spark.read.parquet(f"{folder}/country_levels"))
 
     @staticmethod
-    def is_saved(spark: SparkSession, folder: str) -> bool:
-        """Whether the folder holds a completely saved forecaster."""
-        return is_complete(spark, f"{folder}/country_levels")
+    def saved_tag(spark: SparkSession, folder: str) -> str | None:
+        """The tag of the forecaster in the folder; None if none was saved there to the end."""
+        return spark.read.text(f"{folder}/tag").first().value if is_complete(spark, f"{folder}/tag") else None
 
-    def save(self, folder: str) -> None:
-        """Write the forecaster to a new folder. The country levels come last and mark it complete."""
-        self.pipeline.save(folder)
+    def save(self, folder: str, tag: str) -> None:
+        """Store the forecaster in place of an earlier one. The tag says what it was trained on, and is written last."""
+        self.pipeline.write().overwrite().save(folder)
         self.country_levels.write.parquet(f"{folder}/country_levels")
+        literal_frame(self.country_levels.sparkSession, [[tag]], "value string").write.text(f"{folder}/tag")
 
     @property
     def model(self) -> Model:
@@ -148,13 +179,19 @@ class TreeForecaster:
 
     def feature_importance(self) -> DataFrame:
         """Each input's share of the error reduction that the splits achieve, ranked."""
-        shares = zip((*NUMERIC_FEATURES, "country"), self.pipeline.stages[-1].featureImportances.toArray().tolist())
-        ranked = sorted(shares, key=lambda share: (-share[1], share[0]))
+        groves = self.pipeline.stages[1:]
+        importances = np.dot(_shares(groves), [grove.featureImportances.toArray() for grove in groves]).tolist()
+        ranked = sorted(zip((*NUMERIC_FEATURES, "country"), importances), key=lambda pair: (-pair[1], pair[0]))
         rows = [(feature, importance, rank) for rank, (feature, importance) in enumerate(ranked, start=1)]
         schema = "feature string, importance double, importance_rank int"
         return literal_frame(self.country_levels.sparkSession, rows, schema)
 
 
+def _shares(groves: Sequence[Transformer]) -> list[float]:
+    sizes = [grove.getNumTrees for grove in groves]
+    return [size / sum(sizes) for size in sizes]
+
+
 def _prepared(rows: DataFrame, levels: DataFrame) -> DataFrame:
     """Add the model's inputs. A feature is null only where no row has it, so any constant may stand in."""
     encoded = lookup_join(rows, levels, ["country"]).fillna({"country_level": 0.0})

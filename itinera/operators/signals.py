@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from itinera.functions.numeric import array_mean, level_value
 from itinera.operators.cleaning import FEED_VALUES, KEY, resolve_keys
-from itinera.scale.frames import stack
+from itinera.scale.frames import named, stack
 from itinera.scale.ordering import top_per_group
 from itinera.sources.tables import ROW_SEQ
 
@@ -24,82 +24,39 @@ FLIGHT_COST_VALUES = {"low": 1, "medium": 2, "high": 3}
 # The penalties 0, 0.25 and 0.7 in hundredths: whole numbers add up exactly, so no threshold hangs on row order.
 WEATHER_PENALTY_POINTS = {"good": 0, "average": 25, "bad": 70}
 
-TALLY_COLUMNS = {
-    "reviews": ("review_rows", "score_sum", "score_count", "sentiment_sum", "sentiment_count"),
-    "external": ("external_rows", "bad_weather_rows", "fare_sum", "fare_count", "weather_sum", "weather_count"),
-    "campaigns": (
-        "contradictions",
-        "budget_sum",
-        "conversion_sum",
-        "conversion_count",
-        "roi_sum",
-        "roi_count",
-        "efficiency_sum",
-        "efficiency_count",
-    ),
-}
-
 TREND_COLUMNS = ("demand_index", "demand_lag_1", "demand_ma_3", "demand_growth")
 # The trend needs the latest row of a series and the three before it.
 TREND_ROWS = 4
 
 
-def tally_reviews(reviews: DataFrame) -> DataFrame:
-    """Tallies of reviews whose values are clean."""
-    valued = reviews.withColumn("sentiment", level_value(F.col("sentiment"), SENTIMENT_VALUES))
-    return valued.groupBy(*KEY).agg(F.count("*").alias("review_rows"), *_sums_and_counts("score", "sentiment"))
-
-
-def tally_external(external: DataFrame) -> DataFrame:
-    """Tallies of fare and weather observations whose values are clean."""
-    valued = external.select(
-        *KEY,
-        (F.col("weather") == "bad").alias("bad"),
-        level_value(F.col("flight_price"), FLIGHT_COST_VALUES).alias("fare"),
-        level_value(F.col("weather"), WEATHER_PENALTY_POINTS).alias("weather"),
-    )
-    return valued.groupBy(*KEY).agg(
-        F.count("*").alias("external_rows"),
-        F.count_if("bad").alias("bad_weather_rows"),
-        *_sums_and_counts("fare", "weather"),
-    )
+def row_tallies(feed: str, rows: DataFrame) -> DataFrame:
+    """What each row of a feed, its values being clean, adds to the tallies of its key."""
+    return rows.select(*KEY, *named(_CONTRIBUTIONS[feed]()))
 
 
-def tally_campaigns(campaigns: DataFrame) -> DataFrame:
-    """Tallies of campaigns whose values are clean. Efficiency is the return per unit of a positive budget."""
-    budget, roi = F.col("campaign_budget"), F.col("roi").cast("double")
-    valued = campaigns.withColumns(
-        {"conversion": F.col("conversion_rate"), "roi": roi, "efficiency": F.when(budget > 0, roi / budget)}
-    )
-    return valued.groupBy(*KEY).agg(
-        F.count_if("campaign_contradiction").alias("contradictions"),
-        F.sum(budget).alias("budget_sum"),
-        *_sums_and_counts("conversion", "roi", "efficiency"),
-    )
+def tally_sums(tallies: DataFrame) -> list[Column]:
+    """The aggregates that add up tallies."""
+    return [F.expr(f"sum({name}) AS {name}") for name in tallies.columns if name not in KEY]
 
 
-_TALLY = {"reviews": tally_reviews, "external": tally_external, "campaigns": tally_campaigns}
+def merge_tallies(tallies: DataFrame) -> DataFrame:
+    """Add up tallies to one row per key."""
+    return tallies.groupBy(*KEY).agg(*tally_sums(tallies))
 
 
 def tally_clean(clean: Mapping[str, DataFrame]) -> DataFrame:
     """The stacked tallies of whichever feeds are among the clean datasets."""
-    return stack(tally(clean[feed]) for feed, tally in _TALLY.items() if feed in clean)
+    return stack(merge_tallies(row_tallies(feed, clean[feed])) for feed in FEED_VALUES if feed in clean)
 
 
 def tally_raw(raw: Mapping[str, DataFrame], names: DataFrame) -> DataFrame:
     """The stacked tallies of whichever feeds are among the raw datasets, under their governed keys."""
-    by_spelling = tally_clean({feed: values(raw[feed]) for feed, values in FEED_VALUES.items() if feed in raw})
-    return resolve_keys(by_spelling, names, grouped=True).select(*by_spelling.columns)
-
-
-def tally_sums(tallies: DataFrame) -> list[Column]:
-    """The aggregates that add up the tally columns of a frame."""
-    return [F.sum(name).alias(name) for names in TALLY_COLUMNS.values() for name in names if name in tallies.columns]
+    return governed(tally_clean({feed: values(raw[feed]) for feed, values in FEED_VALUES.items() if feed in raw}), names)
 
 
-def merge_tallies(tallies: DataFrame) -> DataFrame:
-    """Add up stacked tallies to one row per destination."""
-    return tallies.groupBy(*KEY).agg(*tally_sums(tallies))
+def governed(by_spelling: DataFrame, names: DataFrame) -> DataFrame:
+    """Tallies per raw spelling, moved to the governed key of each spelling."""
+    return resolve_keys(by_spelling, names, grouped=True).select(*by_spelling.columns)
 
 
 def review_measures() -> dict[str, Column]:
@@ -165,8 +122,40 @@ def market_trend(market: DataFrame) -> DataFrame:
     return recent_demand(market).withColumns(trend_measures()).drop("recent")
 
 
-def _sums_and_counts(*columns: str) -> list[Column]:
-    return [part for name in columns for part in (F.sum(name).alias(f"{name}_sum"), F.count(name).alias(f"{name}_count"))]
+def _review_contributions() -> dict[str, Column]:
+    sentiment = level_value(F.col("sentiment"), SENTIMENT_VALUES)
+    return {"review_rows": F.lit(1), **_towards_means(score=F.col("score"), sentiment=sentiment)}
+
+
+def _external_contributions() -> dict[str, Column]:
+    weather = F.col("weather")
+    fare, penalty = level_value(F.col("flight_price"), FLIGHT_COST_VALUES), level_value(weather, WEATHER_PENALTY_POINTS)
+    return {
+        "external_rows": F.lit(1),
+        "bad_weather_rows": weather.eqNullSafe("bad").cast("int"),
+        **_towards_means(fare=fare, weather=penalty),
+    }
+
+
+def _campaign_contributions() -> dict[str, Column]:
+    budget, roi = F.col("campaign_budget"), F.col("roi").cast("double")
+    return {
+        "contradictions": F.col("campaign_contradiction").cast("int"),
+        "budget_sum": budget,
+        **_towards_means(conversion=F.col("conversion_rate"), roi=roi, efficiency=F.when(budget > 0, roi / budget)),
+    }
+
+
+_CONTRIBUTIONS = {
+    "reviews": _review_contributions,
+    "external": _external_contributions,
+    "campaigns": _campaign_contributions,
+}
+
+
+def _towards_means(**values: Column) -> dict[str, Column]:
+    sums = {f"{name}_sum": value for name, value in values.items()}
+    return sums | {f"{name}_count": value.isNotNull().cast("int") for name, value in values.items()}
 
 
 def _mean(name: str) -> Column:

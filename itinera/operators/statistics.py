@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from itinera.functions.numeric import clip
-from itinera.scale.frames import literal_frame, long_values, stack, summary_rows
+from itinera.scale.frames import literal_frame, long_values, settled, stack, summary_rows
 from itinera.scale.quantiles import exact_quantiles
 from itinera.sources.tables import ROW_SEQ
 
@@ -178,7 +178,7 @@ def _quartiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _extents(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The extremes, size and standard deviation of each column with values, computed once."""
-    extents = (
+    return settled(
         long_values(rows, columns)
         .groupBy("column_name")
         .agg(
@@ -188,7 +188,6 @@ def _extents(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.stddev_samp("value").alias("std"),
         )
     )
-    return literal_frame(rows.sparkSession, extents.collect(), extents.schema)
 
 
 def _beside(rows: DataFrame, columns: Sequence[str], per_column: DataFrame) -> DataFrame:

@@ -39,3 +39,8 @@ def summary_rows(rows: DataFrame, lines: Iterable[Mapping[str, object]]) -> Data
 def named(columns: Mapping[str, object]) -> list[Column]:
     """Expressions or constants under the given names, ready for ``select`` or ``agg``."""
     return [F.lit(value).alias(name) for name, value in columns.items()]
+
+
+def settled(report: DataFrame) -> DataFrame:
+    """Compute a report once and keep it in the plan. Its number of rows must not depend on the size of the data."""
+    return literal_frame(report.sparkSession, report.collect(), report.schema)

@@ -31,6 +31,13 @@ def shared_root(spark: SparkSession) -> str:
     return f"{root.rstrip('/')}/itinera"
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let Spark ML cut the lineage of iterative fits in the shared folder, unless the session already does."""
+    root = shared_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"

@@ -103,9 +103,14 @@ def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return spark.read.schema(schema_of(table)).parquet(path)
 
 
+def read_dataset(spark: SparkSession, source_dir: str, dataset: str) -> DataFrame:
+    """Read one of the five raw datasets."""
+    return read_table(spark, source_dir, DATASETS[dataset])
+
+
 def read_datasets(spark: SparkSession, source_dir: str, datasets: Iterable[str] = DATASETS) -> dict[str, DataFrame]:
     """Read several raw datasets, by default all five."""
-    return concurrently(spark, {name: partial(read_table, spark, source_dir, DATASETS[name]) for name in datasets})
+    return concurrently(spark, {name: partial(read_dataset, spark, source_dir, name) for name in datasets})
 
 
 def read_names(spark: SparkSession, source_dir: str) -> DataFrame:
