@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from itinera.session import concurrently
 from itinera.sources.storage import is_complete, new_folder
@@ -67,8 +68,9 @@ class Layers:
         return concurrently(self.spark, {name: partial(self.write, layer, name, rows) for name, rows in tables.items()})
 
     def export(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store a table as CSV in the exports layer and return it as read back from those files."""
+        """Store a table as CSV in the exports layer and return it as read back. Lists are written as JSON."""
         path = self.path(EXPORTS, name)
+        rows = rows.withColumns({column: F.to_json(column) for column, kind in rows.dtypes if kind.startswith("array")})
         rows.write.mode("overwrite").options(**_CSV_FORMAT).csv(path)
         log.info("Wrote %s", path)
         # With a null marker that no text equals, a quoted empty text is told apart from an empty field.

@@ -28,11 +28,16 @@ def records(table: DataFrame | pa.Table) -> list[dict]:
     return (table.toArrow() if isinstance(table, DataFrame) else table).to_pylist()
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The formatted physical plan of a DataFrame."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both tables have the same columns and the same rows, numbers agreeing to nine digits."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
-    assert actual.column_names == expected.column_names
-    assert actual.num_rows == expected.num_rows
+    assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for got, wanted in zip(_sorted(actual), _sorted(expected)):
         different = {name: (got[name], wanted[name]) for name in got if not _agree(got[name], wanted[name])}
         assert not different, f"(actual, expected): {different} in {wanted}"
