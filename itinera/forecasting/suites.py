@@ -58,12 +58,12 @@ class SuiteSettings:
     @property
     def full(self) -> TreeSettings:
         """The tree models of the full comparison."""
-        return {FOREST: self.forest, BOOSTING: self.boosting}
+        return {BOOSTING: self.boosting, FOREST: self.forest}
 
     @property
     def light(self) -> TreeSettings:
         """The tree models of the short suite and of cross-validation."""
-        return {FOREST: self.light_forest, BOOSTING: self.boosting}
+        return {BOOSTING: self.boosting, FOREST: self.light_forest}
 
 
 def short_predictions(features: DataFrame, settings: TreeSettings) -> DataFrame:

@@ -20,12 +20,12 @@ from itinera.forecasting.splits import NotEnoughHistory
 from itinera.functions.numeric import add_up
 from itinera.scale.frames import literal_frame
 from itinera.scale.joins import lookup_join
-from itinera.session import concurrently
+from itinera.session import concurrently, shuffle_partitions
 from itinera.sources.storage import enable_checkpoints, is_complete, stage
 
 SEED = 42
 # Every task sends split statistics of a fixed size, so a task should hold enough rows to be worth them.
-_TASK_ROWS = 60_000
+_MIN_TASK_ROWS, _MAX_TASK_ROWS = 60_000, 2_000_000
 _GROVE_TREES = 40
 # The split statistics that a task holds at a time.
 _STATISTICS_MB = 16
@@ -105,7 +105,7 @@ def fit_trees(train: DataFrame, inputs: Sequence[str], label: str, settings: Tre
         raise NotEnoughHistory("There are no training rows to fit a tree model on")
     enable_checkpoints(spark)
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-    laid_out = train.repartition(math.ceil(rows / _TASK_ROWS), *_ROW_KEY).sortWithinPartitions(*_ROW_KEY)
+    laid_out = train.repartition(_tasks_per_fit(spark, rows), *_ROW_KEY).sortWithinPartitions(*_ROW_KEY)
     examples = assembler.transform(laid_out).select("features", F.col(label).alias("label")).persist()
     fits = {
         (model, place): partial(estimator.fit, examples)
@@ -113,7 +113,7 @@ def fit_trees(train: DataFrame, inputs: Sequence[str], label: str, settings: Tre
         for place, estimator in enumerate(chosen.estimators())
     }
     try:
-        fitted = concurrently(spark, fits)
+        fitted = concurrently(spark, fits, at_most=parallel_fits(spark, rows))
     finally:
         examples.unpersist()
     return {
@@ -122,6 +122,11 @@ def fit_trees(train: DataFrame, inputs: Sequence[str], label: str, settings: Tre
     }
 
 
+def parallel_fits(spark: SparkSession, rows: int) -> int:
+    """How many fits on this many rows keep the cluster busy. Each caches its own copy, so more would only spill."""
+    return max(2, spark.sparkContext.defaultParallelism // _tasks_per_fit(spark, rows) + 1)
+
+
 def apply_trees(pipeline: PipelineModel, rows: DataFrame, column: str) -> DataFrame:
     """Add the prediction of a fitted tree model: the mean over its groves, weighted by their size."""
     groves = pipeline.stages[1:]
@@ -187,6 +192,10 @@ class TreeForecaster:
         return literal_frame(self.country_levels.sparkSession, rows, schema)
 
 
+def _tasks_per_fit(spark: SparkSession, rows: int) -> int:
+    return max(min(math.ceil(rows / _MIN_TASK_ROWS), shuffle_partitions(spark)), math.ceil(rows / _MAX_TASK_ROWS))
+
+
 def _shares(groves: Sequence[Transformer]) -> list[float]:
     sizes = [grove.getNumTrees for grove in groves]
     return [size / sum(sizes) for size in sizes]

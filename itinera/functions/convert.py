@@ -11,7 +11,10 @@ from itinera.functions.text import strip
 
 # Stricter than Spark's casts, which accept '7d' and 'inf' as numbers and '2024' as a date.
 _NUMBER = r"^[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_DAY = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
+# Nearly all numbers are written like this, and need neither stripping nor a check for overflow.
+_PLAIN_NUMBER = r"^-?[0-9]{1,18}+(?:\.[0-9]*+)?\z"
+_TIME_OF_DAY = "[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_DAY = rf"(?U)^\s*+((?!0000)[0-9]{{4}}-[0-9][0-9]-[0-9][0-9])(?:{_TIME_OF_DAY})?\s*+\z"
 
 _SECONDS_PER_DAY = 86_400
 
@@ -23,8 +26,10 @@ def finite(number: Column) -> Column:
 
 def to_number(text: Column) -> Column:
     """A finite double from plain or exponent notation, ignoring surrounding white space."""
-    stripped = strip(text.cast("string"))
-    return F.when(stripped.rlike(_NUMBER), finite(stripped.try_cast("double")))
+    text = text.cast("string")
+    stripped = strip(text)
+    plain = F.when(text.rlike(_PLAIN_NUMBER), text.try_cast("double"))
+    return plain.when(stripped.rlike(_NUMBER), finite(stripped.try_cast("double")))
 
 
 def to_amount(text: Column) -> Column:
@@ -34,8 +39,7 @@ def to_amount(text: Column) -> Column:
 
 def to_day(text: Column) -> Column:
     """A real calendar day written ``yyyy-MM-dd``; a time of day after it is dropped."""
-    stripped = strip(text.cast("string"))
-    return F.when(stripped.rlike(_DAY), F.substring(stripped, 1, 10).try_cast("date"))
+    return F.regexp_extract(text.cast("string"), _DAY, 1).try_cast("date")
 
 
 def utc_day(moment: Column) -> Column:

@@ -37,6 +37,11 @@ def add_up(terms: Iterable[Column]) -> Column:
     return reduce(add, terms)
 
 
+def null_count(columns: Iterable[str]) -> Column:
+    """How many of these columns are null in a row."""
+    return F.expr(" + ".join(f"int(`{name}` IS NULL)" for name in columns))
+
+
 def total(amount: Column | str) -> Column:
     """Aggregate: the sum of the non-null amounts, and 0 if there is none."""
     return F.coalesce(F.sum(amount), F.lit(0))

@@ -21,6 +21,9 @@ from itinera.sources.tables import ROW_SEQ
 KEY = ("country", "destination")
 FIGURES = ("attractiveness", "cost", "rating", "visitors")
 
+# How many rows a row of counts stands for.
+COPIES = "copies"
+
 SENTIMENTS = ("negative", "neutral", "positive")
 FLIGHT_PRICES = ("low", "medium", "high")
 WEATHERS = ("good", "average", "bad")
@@ -136,6 +139,19 @@ def clean_datasets(raw: Mapping[str, DataFrame], names: DataFrame) -> dict[str,
     }
 
 
+def clean_parts(raw: Mapping[str, DataFrame], names: DataFrame) -> list[tuple[str, DataFrame]]:
+    """The columns of the five clean datasets, for work that looks at one column at a time.
+
+    A feed comes in two parts, its values and its keys with their ``copies``, so that none of its rows is joined.
+    """
+    parts = [("destinations", clean_destinations(raw["destinations"], names)), ("market", clean_market(raw["market"]))]
+    for feed, values in FEED_VALUES.items():
+        spellings = raw[feed].groupBy(*KEY).agg(F.count("*").alias(COPIES))
+        parts.append((feed, resolve_keys(spellings, names, grouped=True).drop("mapped")))
+        parts.append((feed, values(raw[feed]).drop(*KEY)))
+    return parts
+
+
 def campaign_anomalies(raw: DataFrame, names: DataFrame) -> DataFrame:
     """The clean campaigns with a contradictory status or no usable budget. Only these have their keys resolved."""
     suspect = campaign_values(raw).where(F.col("campaign_contradiction") | F.col("campaign_budget").isNull())

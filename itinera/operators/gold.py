@@ -7,10 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from itinera.functions.numeric import add_up, clip, min_max, to_hundreds, total
+from itinera.functions.numeric import add_up, clip, min_max, null_count, to_hundreds, total
 from itinera.operators import cleaning, signals
 from itinera.operators.cleaning import FIGURES, KEY
-from itinera.scale.frames import stack
 from itinera.scale.joins import lookup_join
 from itinera.scale.quantiles import fill_with_medians
 from itinera.sources.storage import stage
@@ -87,19 +86,12 @@ _RESCALED = (*QUALITY_WEIGHTS, *TOURISM_WEIGHTS, "forecasted_demand", "attractiv
 def attach_signals(destinations: DataFrame, tallies: DataFrame, trend: DataFrame) -> DataFrame:
     """Give every clean destination its feed measures and its country's trend, with defaults where they are missing.
 
-    The master rows are stacked with the tallies and grouped once. That is one shuffle for all three feeds, null
-    keys meet each other, and no signal can add or remove a destination.
+    The tallies of all three feeds are merged to one row per key first, so no signal can add or remove a destination.
+    Both steps use the key as one struct: its null fields equal each other, and the join reuses the merge's shuffle.
     """
-    master = lookup_join(destinations, trend, ["country"]).select(
-        *KEY, F.struct(*FIGURES, "destination_original", *signals.TREND_COLUMNS).alias("master")
-    )
-    merged = (
-        stack([master, tallies])
-        .groupBy(*KEY)
-        .agg(F.any_value("master", True).alias("master"), *signals.tally_sums(tallies))
-        .where(F.col("master").isNotNull())
-        .select("*", "master.*")
-    )
+    key = F.struct(*KEY).alias("key")
+    master = lookup_join(destinations, trend, ["country"]).select("*", key)
+    merged = master.join(tallies.groupBy(key).agg(*signals.tally_sums(tallies)), "key", "left")
     measured = (
         merged.withColumns(signals.review_measures() | signals.external_measures() | signals.campaign_measures())
         .withColumn("avg_review_score", F.coalesce("avg_review_score", "rating"))
@@ -136,7 +128,7 @@ def score(destination_signals: DataFrame) -> DataFrame:
             "business_rule_weather_ok": penalty < WEATHER_LIMIT,
         }
     )
-    extremes = rows.agg(*(F.array(F.min(name), F.max(name)).alias(name) for name in _RESCALED)).first()
+    extremes = rows.selectExpr(*(f"array(min({name}), max({name})) AS {name}" for name in _RESCALED)).first()
     components = {name: min_max(F.col(name), *extremes[name]) for name in _RESCALED} | {
         "quality_score": F.col("quality_score"),
         "sentiment_score": (F.col("sentiment_score") + 1) / 2,
@@ -165,11 +157,10 @@ def priority_order() -> list[Column]:
 
 def control_row(gold: DataFrame) -> DataFrame:
     """One row that describes a gold table: its shape, its empty cells and its distinct keys."""
-    row_count = F.count("*")
     return gold.agg(
-        row_count.alias("row_count"),
+        F.count("*").alias("row_count"),
         F.lit(len(gold.columns)).alias("column_count"),
-        total(add_up(F.isnull(name).cast("int") for name in gold.columns)).alias("missing_cells"),
+        total(null_count(gold.columns)).alias("missing_cells"),
         F.count_distinct("country").alias("unique_countries"),
         F.count_distinct("destination").alias("unique_destinations"),
     )

@@ -1,4 +1,7 @@
-"""What the dashboard shows: for its default view, and for a whole table of saved selections."""
+"""What the dashboard shows: for its default view, and for a whole table of saved selections.
+
+Given the ``output_dir`` of a batch run, each plan reads the gold table stored there instead of scoring the sources.
+"""
 
 from __future__ import annotations
 
@@ -15,56 +18,56 @@ from itinera.sources.layers import Layers
 from itinera.sources.tables import read_table
 
 
-def filter_options(spark: SparkSession, source_dir: str) -> DataFrame:
+def filter_options(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """The sorted country pick-list, with what each country has to show, and the period that can be selected."""
-    return dashboard.filter_options(gold_table(spark, source_dir), series_history(spark, source_dir))
+    return dashboard.filter_options(_gold(spark, source_dir, output_dir), series_history(spark, source_dir))
 
 
-def country_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def country_summary(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """The demand map: each country's expected demand, growth and mean priority, the ten largest ranked."""
-    return dashboard.country_summary(dashboard.default_view(gold_table(spark, source_dir)))
+    return dashboard.country_summary(dashboard.default_view(_gold(spark, source_dir, output_dir)))
 
 
-def executive_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+def executive_kpis(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """One row with the four headline figures, as numbers and as compact labels."""
-    gold = gold_table(spark, source_dir)
+    gold = _gold(spark, source_dir, output_dir)
     return dashboard.executive_kpis(dashboard.default_view(gold), recommend.budget_plan(recommend.recommend(gold)))
 
 
-def top_destinations(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_destinations(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """The eight weather-safe destinations with the highest priority worldwide."""
-    return dashboard.top_destinations(dashboard.default_view(gold_table(spark, source_dir)))
+    return dashboard.top_destinations(dashboard.default_view(_gold(spark, source_dir, output_dir)))
 
 
-def recommendation_cards(spark: SparkSession, source_dir: str) -> DataFrame:
+def recommendation_cards(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """The five best recommendations overall and of each country, with their labels and the totals of their list."""
-    return dashboard.recommendation_cards(_planned(gold_table(spark, source_dir)))
+    return dashboard.recommendation_cards(_planned(_gold(spark, source_dir, output_dir)))
 
 
-def selection_destinations(spark: SparkSession, source_dir: str) -> DataFrame:
+def selection_destinations(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """For every selection, the destinations that pass its country, weather and category filters."""
-    return Selections(_selections(spark, source_dir), gold_table(spark, source_dir)).destinations()
+    return Selections(_selections(spark, source_dir), _gold(spark, source_dir, output_dir)).destinations()
 
 
-def selection_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+def selection_recommendations(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """For every selection, the recommendations that pass its filters, as far as its budget goes."""
-    gold = gold_table(spark, source_dir)
+    gold = _gold(spark, source_dir, output_dir)
     return Selections(_selections(spark, source_dir), gold).recommendations(_planned(gold))
 
 
-def selection_countries(spark: SparkSession, source_dir: str) -> DataFrame:
+def selection_countries(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """For every selection, the demand map of the destinations that pass its filters."""
-    return Selections(_selections(spark, source_dir), gold_table(spark, source_dir)).countries()
+    return Selections(_selections(spark, source_dir), _gold(spark, source_dir, output_dir)).countries()
 
 
-def selection_top_destinations(spark: SparkSession, source_dir: str) -> DataFrame:
+def selection_top_destinations(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """For every selection, the eight destinations with the highest priority among those that pass its filters."""
-    return Selections(_selections(spark, source_dir), gold_table(spark, source_dir)).top_destinations()
+    return Selections(_selections(spark, source_dir), _gold(spark, source_dir, output_dir)).top_destinations()
 
 
-def selection_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+def selection_overview(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """For every selection, the headline figures of its destinations and of the recommendations it can fund."""
-    gold = gold_table(spark, source_dir)
+    gold = _gold(spark, source_dir, output_dir)
     return Selections(_selections(spark, source_dir), gold).overview(_planned(gold))
 
 
@@ -93,6 +96,11 @@ def dashboard_export(spark: SparkSession, source_dir: str, output_dir: str | Non
     )
 
 
+def _gold(spark: SparkSession, source_dir: str, output_dir: str | None) -> DataFrame:
+    stored = publish.stored_gold(Layers(spark, output_dir)) if output_dir else None
+    return gold_table(spark, source_dir) if stored is None else stored
+
+
 def _planned(gold: DataFrame) -> DataFrame:
     return recommend.with_planned_budget(recommend.recommend(gold))
 

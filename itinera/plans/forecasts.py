@@ -23,7 +23,7 @@ from itinera.plans.series import country_features, modeling_dataset
 from itinera.session import concurrently
 from itinera.sources.layers import GOLD, MODELS, REPORTS, Layers
 from itinera.sources.storage import shared_root
-from itinera.sources.tables import DATASETS, fingerprint
+from itinera.sources.tables import fingerprint, source_paths
 
 STANDARD = SuiteSettings()
 SAVED_MODEL = "best_model"
@@ -104,7 +104,8 @@ def full_forecast_suite(
 ) -> DataFrame:
     """Compare six forecasters on the hold-out, store every result and the model to keep, and return the ranking."""
     gold, market = gold_table(spark, source_dir), clean_market(spark, source_dir)
-    return store_full_suite(Layers(spark, output_dir), gold, market, settings, model_tag(spark, source_dir, settings))
+    tag = model_tag(spark, source_paths(source_dir), settings)
+    return store_full_suite(Layers(spark, output_dir), gold, market, settings, tag)
 
 
 def gold_with_forecast(
@@ -142,7 +143,7 @@ def saved_model_scoring(
 
     Without ``output_dir`` the model is kept in the shared folder under its tag, where later sessions find it.
     """
-    tag = model_tag(spark, source_dir, settings)
+    tag = model_tag(spark, source_paths(source_dir), settings)
     folder = Layers(spark, output_dir or f"{shared_root(spark)}/model-{tag}").path(MODELS, SAVED_MODEL)
     rows = features.feature_rows(clean_market(spark, source_dir), country_features(spark, source_dir))
     if TreeForecaster.saved_tag(spark, folder) != tag:
@@ -187,10 +188,9 @@ def store_full_suite(layers: Layers, gold: DataFrame, market: DataFrame, setting
     return concurrently(layers.spark, {"compare": compare, "validate": validate})["compare"]
 
 
-def model_tag(spark: SparkSession, input_dir: str, settings: SuiteSettings) -> str:
+def model_tag(spark: SparkSession, paths: list[str], settings: SuiteSettings) -> str:
     """Names what a model is trained on: these source files, with these settings, by this version of the library."""
-    files = fingerprint(spark, input_dir, [*DATASETS.values(), "destination_names"])
-    return f"{files}-{zlib.crc32(repr(settings.full).encode()):08X}-{__version__}"
+    return f"{fingerprint(spark, paths)}-{zlib.crc32(repr(settings.full).encode()):08X}-{__version__}"
 
 
 def _store_validation(layers: Layers, dataset: DataFrame, settings: SuiteSettings) -> DataFrame:

@@ -59,11 +59,11 @@ def processed_layer(spark: SparkSession, source_dir: str, output_dir: str | None
     """Put the state of the raw data on record, store the five clean datasets, and show what cleaning changed."""
     layers = Layers(spark, output_dir)
     raw, names = read_datasets(spark, source_dir), read_names(spark, source_dir)
-    reports = layers.write_all(
-        REPORTS,
-        {"raw_quality_profile": profiling.column_profile(raw), "coercion_rejects": governance.conversion_counts(raw)},
-    )
-    budgets = reports["coercion_rejects"].where("column_name = 'campaign_budget'").first()
+    reports = {
+        "raw_quality_profile": profiling.column_profile(raw.items()),
+        "coercion_rejects": governance.conversion_counts(raw),
+    }
+    budgets = layers.write_all(REPORTS, reports)["coercion_rejects"].where("column_name = 'campaign_budget'").first()
     if budgets.rejected_count:
         log.warning("%d campaign budgets were not numeric", budgets.rejected_count)
     clean = store_clean(layers, cleaning.clean_datasets(raw, names))

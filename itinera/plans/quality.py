@@ -21,7 +21,7 @@ def raw_source_audit(spark: SparkSession, source_dir: str, output_dir: str | Non
     figures = cleaning.converted(raw["destinations"], "destinations")
     reports = {
         "raw_source_audit": profiling.overview(raw),
-        "raw_quality_profile": profiling.column_profile(raw),
+        "raw_quality_profile": profiling.column_profile(raw.items()),
         "destination_describe": statistics.describe(figures, cleaning.FIGURES),
         "destination_correlations": statistics.correlations(figures, cleaning.FIGURES),
         "categorical_audit": profiling.text_examples(raw),
@@ -33,7 +33,7 @@ def raw_source_audit(spark: SparkSession, source_dir: str, output_dir: str | Non
 
 def raw_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every raw column with its missing cells and distinct values, so that source faults stay on record."""
-    return profiling.column_profile(read_datasets(spark, source_dir))
+    return profiling.column_profile(read_datasets(spark, source_dir).items())
 
 
 def categorical_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -60,13 +60,13 @@ def approx_key_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_summary(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store as CSV, and return, every clean column with its type, missing cells and distinct values."""
-    profile = profiling.column_profile(_clean(spark, source_dir))
+    profile = profiling.column_profile(_clean_parts(spark, source_dir))
     return Layers(spark, output_dir).export("quality_summary", profile.orderBy("dataset", "column_name"))
 
 
 def approx_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every clean column with its missing cells and an estimate of its distinct values, to within 5%."""
-    return profiling.estimated_profile(_clean(spark, source_dir))
+    return profiling.estimated_profile(_clean_parts(spark, source_dir))
 
 
 def approx_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -101,12 +101,13 @@ def rule_violations(spark: SparkSession, source_dir: str, output_dir: str | None
 
 def dataset_controls(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each clean dataset with its completeness and its share of repeated rows, marked Pass or Review."""
-    return governance.dataset_controls(_clean(spark, source_dir))
+    raw, names = read_datasets(spark, source_dir), read_names(spark, source_dir)
+    return governance.dataset_controls(cleaning.clean_datasets(raw, names))
 
 
 def governance_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     """The seven headline quality scores: three measured on the clean data, four stated by its owners."""
-    return governance.scorecard(profiling.completeness(_clean(spark, source_dir)))
+    return governance.scorecard(profiling.completeness(_clean_parts(spark, source_dir)))
 
 
 def data_dictionary(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -116,8 +117,8 @@ def data_dictionary(spark: SparkSession, source_dir: str, output_dir: str | None
     return Layers(spark, output_dir).export("data_dictionary", entries.orderBy("variable"))
 
 
-def _clean(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return cleaning.clean_datasets(read_datasets(spark, source_dir), read_names(spark, source_dir))
+def _clean_parts(spark: SparkSession, source_dir: str) -> profiling.Parts:
+    return cleaning.clean_parts(read_datasets(spark, source_dir), read_names(spark, source_dir))
 
 
 def _feeds(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

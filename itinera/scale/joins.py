@@ -1,15 +1,16 @@
 """Equi-joins that give no task more than its share of a hot key.
 
 Nothing here forces a broadcast. A side that passes Spark's own size check is broadcast by Spark, and then hot keys
-do no harm. Beyond that size the join shuffles, and the rows of each hot key are dealt over all shuffle partitions
-while their partners are copied to each. Which keys count as hot changes the speed only, never the result.
+do no harm. Beyond that size the join shuffles, and the rows of each hot key are dealt into slices while their
+partners are copied to each slice. Which keys count as hot changes the speed only, never the result.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itinera.session import max_group_rows, shuffle_partitions
@@ -18,21 +19,28 @@ from itinera.session import max_group_rows, shuffle_partitions
 _MAX_HOT_KEYS = 1000
 # The sample is just dense enough to show a key at the group limit this many times.
 _SAMPLED_AT_LIMIT = 100
+# Slices land in partitions by chance, so they are cut smaller than what a task may take.
+_SLICES_PER_TASK = 4
 _SALT = "_salt"
 
+# The number of slices for the hash of each hot key.
+Slices = dict[int, int]
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join of ``rows``, in which any key may be hot, to a ``lookup`` with one row per key."""
-    hot = set() if _fits_broadcast(lookup) else _hot_keys(rows, keys)
-    return _salted_join(rows, lookup, keys, "left", hot, set())
+    hot = {} if _fits_broadcast(lookup) else _hot_keys(rows, keys)
+    return _salted_join(rows, lookup, keys, "left", hot, {})
 
 
 def matching_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join in which a key may be hot on either side."""
+    """Inner join in which a key may be hot on either side. A key that is hot on both is split where it is hotter."""
     if _fits_broadcast(left) or _fits_broadcast(right):
         return left.join(right, list(keys))
-    hot_left = _hot_keys(left, keys)
-    return _salted_join(left, right, keys, "inner", hot_left, _hot_keys(right, keys) - hot_left)
+    on_left, on_right = _hot_keys(left, keys), _hot_keys(right, keys)
+    hot_left = {key: slices for key, slices in on_left.items() if slices >= on_right.get(key, 0)}
+    hot_right = {key: slices for key, slices in on_right.items() if key not in hot_left}
+    return _salted_join(left, right, keys, "inner", hot_left, hot_right)
 
 
 def _fits_broadcast(side: DataFrame) -> bool:
@@ -41,17 +49,20 @@ def _fits_broadcast(side: DataFrame) -> bool:
     return side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> set[int]:
-    """The hashes of the keys that, judging by a sample, hold more rows than one task should take."""
-    limit = max_group_rows(rows.sparkSession)
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> Slices:
+    """The keys that, judging by a sample, hold more rows than one task should take; the hottest first."""
+    limit, most_slices = max_group_rows(rows.sparkSession), _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
-    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
     hottest = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
-    return {row.key_hash for row in hottest.collect()}
+    return {
+        key_hash: min(math.ceil(_SLICES_PER_TASK * count / (limit * fraction)), most_slices)
+        for key_hash, count in hottest.collect()
+    }
 
 
 def _salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, hot_left: set[int], hot_right: set[int]
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, hot_left: Slices, hot_right: Slices
 ) -> DataFrame:
     if not hot_left and not hot_right:
         return left.join(right, list(keys), how)
@@ -60,15 +71,17 @@ def _salted_join(
     return left.join(right, [*keys, _SALT], how).drop(_SALT)
 
 
-def _with_salt(rows: DataFrame, keys: Sequence[str], dealt: set[int], copied: set[int]) -> DataFrame:
-    """Give each row of a ``dealt`` key one of the salts, and repeat each row of a ``copied`` key for all of them."""
-    salts = 4 * shuffle_partitions(rows.sparkSession)
-    key_hash = F.xxhash64(*keys)
+def _with_salt(rows: DataFrame, keys: Sequence[str], dealt: Slices, copied: Slices) -> DataFrame:
+    """Put each row of a ``dealt`` key in one of its slices, and each row of a ``copied`` key in all of them."""
     # The partition number separates exact copies. Unlike a random salt, it is the same when a lost task runs again.
-    own_salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
-    row_salts = (
-        F.when(key_hash.isin(dealt), F.array(own_salt))
-        .when(key_hash.isin(copied), F.sequence(F.lit(0), F.lit(salts - 1)))
-        .otherwise(F.array(F.lit(0)))
-    )
-    return rows.withColumn(_SALT, F.explode(row_salts))
+    own = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), _slices_of(keys, dealt))
+    salted = rows.withColumn(_SALT, own if dealt else F.lit(0))
+    if not copied:
+        return salted
+    return salted.withColumn(_SALT, F.explode(F.sequence(_SALT, F.col(_SALT) + _slices_of(keys, copied) - 1)))
+
+
+def _slices_of(keys: Sequence[str], hot: Slices) -> Column:
+    key_hash = F.xxhash64(*keys)
+    slices = F.expr(f"map({', '.join(f'{hot_hash}L, {count}' for hot_hash, count in hot.items())})")
+    return F.when(key_hash.isin(*hot), slices[key_hash]).otherwise(1)

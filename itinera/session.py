@@ -19,6 +19,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A batch run generates several hundred classes, and a stream needs the same ones again for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 Name = TypeVar("Name", bound=Hashable)
@@ -41,9 +43,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def concurrently(spark: SparkSession, jobs: Mapping[Name, Callable[[], Result]]) -> dict[Name, Result]:
+def concurrently(
+    spark: SparkSession, jobs: Mapping[Name, Callable[[], Result]], at_most: int | None = None
+) -> dict[Name, Result]:
     """Submit independent Spark jobs together, so that one job's narrow stages leave no executor idle."""
-    with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=at_most or max(len(jobs), 1)) as pool:
         running = {
             name: pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for name, job in jobs.items()
         }

@@ -118,8 +118,12 @@ def read_names(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "destination_names")
 
 
-def fingerprint(spark: SparkSession, source_dir: str, tables: Iterable[str]) -> str:
-    """A short text that changes whenever a file of these tables is added, removed or rewritten. Reads no content."""
-    paths = [table_path(source_dir, table) for table in tables]
+def source_paths(source_dir: str) -> list[str]:
+    """Where the five datasets and the lookup of names lie."""
+    return [table_path(source_dir, table) for table in (*DATASETS.values(), "destination_names")]
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short text that changes whenever a file under these paths is added, removed or rewritten. Reads no content."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]

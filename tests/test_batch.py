@@ -20,7 +20,7 @@ from itinera.scale.frames import literal_frame
 from itinera.session import concurrently
 from itinera.sources import storage
 from itinera.sources.layers import Layers
-from itinera.sources.tables import SourceError, table_path
+from itinera.sources.tables import SourceError, source_paths, table_path
 from tests import samples
 from tests.comparing import assert_same_rows, by_sql
 
@@ -135,7 +135,8 @@ def test_scoring_trains_anew_for_other_input(strained, results, awkward_dir, out
     folder = f"{tmp_path}/models/best_model"
     TreeForecaster.load(strained, f"{output_dir}/models/best_model").save(folder, "other input")
     scored = forecasts.saved_model_scoring(strained, awkward_dir, tmp_path, samples.FEW_TREES).collect()
-    assert TreeForecaster.saved_tag(strained, folder) == forecasts.model_tag(strained, awkward_dir, samples.FEW_TREES)
+    tag = forecasts.model_tag(strained, source_paths(awkward_dir), samples.FEW_TREES)
+    assert TreeForecaster.saved_tag(strained, folder) == tag
     assert {"O'Rane", "Newcomer"} < {row.country for row in scored if np.isfinite(row.prediction)}
 
 
@@ -143,6 +144,7 @@ def test_later_steps_start_from_the_stored_layers(spark, results, small_dir, out
     no_sources = str(tmp_path)
     assert_same_rows(scoring.gold_layer(spark, no_sources, output_dir), by_sql("gold_layer", small_dir))
     assert_same_rows(dashboard.dashboard_export(spark, no_sources, output_dir), by_sql("dashboard_export", small_dir))
+    assert_same_rows(dashboard.top_destinations(spark, no_sources, output_dir), by_sql("top_destinations", small_dir))
 
 
 def test_csv_exports_round_trip(spark, tmp_path):
