@@ -31,7 +31,8 @@ _OPTIONS = {
 
 def catalogue() -> dict[str, Callable[..., DataFrame]]:
     """Every plan by name: the public functions of ``itinera.plans`` that take ``(spark, source_dir)``."""
-    modules = (importlib.import_module(f"{plans.__name__}.{info.name}") for info in pkgutil.iter_modules(plans.__path__))
+    found = pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}.")
+    modules = (importlib.import_module(module.name) for module in found)
     return {
         name: function
         for module in modules
@@ -63,7 +64,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="name", required=True, metavar="PLAN")
     for name, plan in sorted(catalogue().items()):
         description = inspect.getdoc(plan)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(plan=plan)
         command.add_argument("source_dir", help="the folder of the source tables")
         command.add_argument("--output-dir", help="where to write; by default a new folder in spark.checkpoint.dir")

@@ -94,7 +94,9 @@ GENTLE_BOOSTING = BoostingSettings(trees=250, learning_rate=0.05)
 TreeSettings = Mapping[Model, ForestSettings | BoostingSettings]
 
 
-def fit_trees(train: DataFrame, inputs: Sequence[str], label: str, settings: TreeSettings) -> dict[Model, PipelineModel]:
+def fit_trees(
+    train: DataFrame, inputs: Sequence[str], label: str, settings: TreeSettings
+) -> dict[Model, PipelineModel]:
     """Fit several tree models side by side on all of the given rows.
 
     The rows are dealt and sorted by their key first. Bootstrap samples depend on that layout, so a recomputed

@@ -80,7 +80,13 @@ PRIORITY_WEIGHTS = {
     "weather_penalty": -0.18,
 }
 # The components without a natural range, which are scaled between their extremes over all destinations.
-_RESCALED = (*QUALITY_WEIGHTS, *TOURISM_WEIGHTS, "forecasted_demand", "attractiveness_cost_ratio", "campaign_efficiency")
+_RESCALED = (
+    *QUALITY_WEIGHTS,
+    *TOURISM_WEIGHTS,
+    "forecasted_demand",
+    "attractiveness_cost_ratio",
+    "campaign_efficiency",
+)
 
 
 def attach_signals(destinations: DataFrame, tallies: DataFrame, trend: DataFrame) -> DataFrame:

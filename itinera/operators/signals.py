@@ -51,7 +51,8 @@ def tally_clean(clean: Mapping[str, DataFrame]) -> DataFrame:
 
 def tally_raw(raw: Mapping[str, DataFrame], names: DataFrame) -> DataFrame:
     """The stacked tallies of whichever feeds are among the raw datasets, under their governed keys."""
-    return governed(tally_clean({feed: values(raw[feed]) for feed, values in FEED_VALUES.items() if feed in raw}), names)
+    with_clean_values = {feed: values(raw[feed]) for feed, values in FEED_VALUES.items() if feed in raw}
+    return governed(tally_clean(with_clean_values), names)
 
 
 def governed(by_spelling: DataFrame, names: DataFrame) -> DataFrame:

@@ -115,7 +115,8 @@ def gold_with_forecast(
     layers = Layers(spark, output_dir)
     gold = store_gold(layers, gold_signals(spark, source_dir))
     comparison = Comparison.run(with_holdout(_modeling_rows(gold, clean_market(spark, source_dir))), settings.full)
-    return layers.write(GOLD, "gold_with_forecast", suites.attach_forecast(gold, comparison.predictions, comparison.best))
+    extended = suites.attach_forecast(gold, comparison.predictions, comparison.best)
+    return layers.write(GOLD, "gold_with_forecast", extended)
 
 
 def best_forecast_view(spark: SparkSession, source_dir: str, settings: SuiteSettings = STANDARD) -> DataFrame:
@@ -163,7 +164,9 @@ def store_short_suite(layers: Layers, market: DataFrame, settings: SuiteSettings
     return layers.write(REPORTS, "short_forecast_suite", rank_models(stored, SHORT_SUITE).drop("status"))
 
 
-def store_full_suite(layers: Layers, gold: DataFrame, market: DataFrame, settings: SuiteSettings, tag: str) -> DataFrame:
+def store_full_suite(
+    layers: Layers, gold: DataFrame, market: DataFrame, settings: SuiteSettings, tag: str
+) -> DataFrame:
     """Run the full suite and its cross-validation on one modelling table, store all results, and return the ranking."""
     dataset = layers.write(REPORTS, "modeling_dataset", _modeling_rows(gold, market))
     split = with_holdout(dataset)

@@ -24,7 +24,8 @@ def statement(name: str) -> str:
         current = pending.pop()
         reads[current] = sorted(selects.keys() & set(re.findall(r"(?:FROM|JOIN) (\w+)", selects[current])))
         pending.extend(other for other in reads[current] if other not in reads)
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{selects[step]})" for step in TopologicalSorter(reads).static_order())
+    order = TopologicalSorter(reads).static_order()
+    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{selects[step]})" for step in order)
     return f"WITH {steps}\nSELECT * FROM {name}"
 
 

@@ -5,7 +5,9 @@ WITH distinct_rows AS (
     FROM (SELECT DISTINCT * REPLACE (if(isnan(score), NULL, score) AS score) FROM reviews)
     UNION ALL SELECT 'external', count(*) FROM (SELECT DISTINCT * FROM external_factors)
     UNION ALL SELECT 'campaigns', count(*)
-    FROM (SELECT DISTINCT * REPLACE (if(isnan(conversion_rate), NULL, conversion_rate) AS conversion_rate) FROM campaigns)
+    FROM (
+        SELECT DISTINCT * REPLACE (if(isnan(conversion_rate), NULL, conversion_rate) AS conversion_rate) FROM campaigns
+    )
 )
 SELECT dataset, row_count, count(*)::INTEGER AS column_count, row_count - n AS duplicate_rows,
        sum(missing)::BIGINT AS missing_cells

@@ -96,7 +96,7 @@ class DeliveryLog(StreamJob):
             return rows.groupBy(*self._DAY).agg(*(F.sum(name).alias(name) for name in counts))
 
         days = per_day(audit.select("feed", utc_day(F.col("modified_at")).alias("file_day"), *named(counts)))
-        writes = {feed: partial(raw.write, batch_id, deliveries.raw_table(feed)) for feed, raw in self.raw_tables.items()}
+        writes = {feed: partial(self.raw_tables[feed].write, batch_id, deliveries.raw_table(feed)) for feed in DATASETS}
         writes["rejected"] = partial(self.rejected.write, batch_id, rejected_files(audit))
         writes["days"] = partial(self.table.upsert, batch_id, days, per_day)
         concurrently(self.layers.spark, writes)
@@ -193,7 +193,8 @@ class GoldRefresh(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(batch_id, signals.governed(signals.merge_tallies(batch), self._names), signals.merge_tallies)
-        scored = publish.store_gold(self.layers, gold.attach_signals(self._destinations, self.table.read(), self._trend))
+        current = gold.attach_signals(self._destinations, self.table.read(), self._trend)
+        scored = publish.store_gold(self.layers, current)
         publish.store_recommendations(self.layers, scored)
 
     def result(self) -> DataFrame:

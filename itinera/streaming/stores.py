@@ -53,7 +53,9 @@ class KeyedTable(AppendTable):
     writes all keys instead, so that a reader never needs more than ``snapshot_interval`` folders.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], snapshot_interval: int = SNAPSHOT_INTERVAL):
+    def __init__(
+        self, spark: SparkSession, folder: str, keys: Sequence[str], snapshot_interval: int = SNAPSHOT_INTERVAL
+    ):
         super().__init__(spark, folder)
         self._keys = keys
         self._snapshot_interval = snapshot_interval

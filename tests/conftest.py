@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 from itinera.session import MAX_GROUP_ROWS, build_session
 from tests import samples
 
+QUICK_START = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -22,7 +24,7 @@ def spark() -> Iterator[SparkSession]:
             "spark.log.level": "ERROR",
             # Many short queries on little data: small memory pages and quick compilation matter most.
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
+            "spark.driver.extraJavaOptions": QUICK_START,
             "spark.buffer.pageSize": "1m",
         },
     )

@@ -81,8 +81,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
 
     def spelt(text: str) -> str:
         case = draw.choice([str, str, str, str.upper, str.lower, str.swapcase])
-        padding = draw.choice(["", "", "", " ", "\t", "\xa0", "　\n"])
-        return padding + case(text).replace(" ", draw.choice([" ", " ", "  "])) + padding
+        padding = draw.choice(["", "", "", " ", "\t", "\xa0", "\u3000\n"])
+        return padding + case(text).replace(" ", draw.choice([" ", " ", "\u2003 "])) + padding
 
     def key() -> tuple[str | None, str | None]:
         if draw.random() < 0.35:
@@ -93,7 +93,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
 
     def number(low: float, high: float) -> str | None:
         layout = draw.choice(["{:.2f}", "{:.2f}", "\xa0{:.1f} ", "{:+.3e}", "{:.0f}."])
-        return layout.format(draw.uniform(low, high)) if draw.random() < 0.9 else draw.choice([*_NOT_NUMBERS, "0", "-.5"])
+        usual = draw.random() < 0.9
+        return layout.format(draw.uniform(low, high)) if usual else draw.choice([*_NOT_NUMBERS, "0", "-.5"])
 
     def level(*words: str) -> str | None:
         return spelt(draw.choice(words)) if draw.random() < 0.85 else draw.choice([None, "", "Très  Bien"])
@@ -134,12 +135,15 @@ def awkward_tables() -> dict[str, list[tuple]]:
 
     return {
         "destinations": numbered(destinations),
-        "destination_names": [(land, f"City_{code}", f"val d'été {code % 8}") for land in _COUNTRIES[:5] for code in range(10)],
+        "destination_names": [
+            (country, f"City_{code}", f"val d'été {code % 8}") for country in _COUNTRIES[:5] for code in range(10)
+        ],
         "market_signals": numbered(market),
         "reviews": [(*key(), level("negative", "neutral", "positive"), measure(0, 6)) for _ in range(900)],
         "external_factors": external,
         "campaigns": [
-            (*key(), draw.choice(budgets), measure(0, 1), draw.choice(returns), level("SUCCESS", "FAIL")) for _ in range(250)
+            (*key(), draw.choice(budgets), measure(0, 1), draw.choice(returns), level("SUCCESS", "FAIL"))
+            for _ in range(250)
         ],
         "dashboard_selections": [selection(number) for number in range(90)],
     }

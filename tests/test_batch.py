@@ -56,7 +56,8 @@ def stored(results, output_dir):
 def test_the_batch_reports_what_it_stored(results, stored, small_dir):
     manifest = results["batch_run"].to_pylist()
     assert len(manifest) == 17 and all(row["row_count"] == stored(row["output"]).num_rows > 0 for row in manifest)
-    for name in ("clean_reviews", "gold_table", "recommendations", "quality_summary", "modeling_dataset", "model_limitations"):
+    reports = ("quality_summary", "modeling_dataset", "model_limitations")
+    for name in ("clean_reviews", "gold_table", "recommendations", *reports):
         assert_same_rows(stored(name), by_sql(name, small_dir))
 
 
@@ -66,7 +67,8 @@ def test_gold_tables_are_stored_best_first(stored, name):
 
 
 @pytest.mark.parametrize(
-    "ranking, predictions", [("full_forecast_suite", "forecast_predictions"), ("short_forecast_suite", "short_predictions")]
+    "ranking, predictions",
+    [("full_forecast_suite", "forecast_predictions"), ("short_forecast_suite", "short_predictions")],
 )
 def test_rankings_follow_from_the_stored_predictions(stored, ranking, predictions):
     ranking, predictions = stored(ranking).to_pandas().sort_values("rmse_rank"), stored(predictions).to_pandas()
@@ -175,7 +177,8 @@ def test_staged_tables_go_to_the_configured_folder_and_only_they_are_removed(spa
 
 
 def test_the_command_line(spark, small_dir, tmp_path, capsys):
-    assert cli.main(["recommendations", small_dir, "--output-dir", str(tmp_path), "--max-per-country", "1", "--csv"]) == 0
+    options = ["--output-dir", str(tmp_path), "--max-per-country", "1", "--csv"]
+    assert cli.main(["recommendations", small_dir, *options]) == 0
     assert "rank_country" in capsys.readouterr().out
     exported = spark.read.csv(f"{tmp_path}/exports/recommendations_result", header=True)
     assert {row.rank_country for row in exported.collect()} == {"1"}

@@ -58,14 +58,14 @@ def with_held_out_rows(fitted: dict, name: str):
     held_out = fitted["split_rows"].query("split == 'test'")
     rows = fitted[name].merge(held_out, on=list(features.ROW), validate="one_to_one")
     assert len(rows) == len(held_out) == len(fitted[name]) and rows["actual"].equals(rows[features.TARGET])
-    return rows
+    return rows.assign(error=rows["actual"] - rows["prediction"], naive_error=rows["actual"] - rows["demand_index"])
 
 
 @pytest.mark.parametrize("name", ["forest_forecast", "boosting_forecast"])
 def test_trees_beat_persistence(fitted, name):
     rows = with_held_out_rows(fitted, name)
     assert np.isfinite(rows["prediction"]).all()
-    assert np.linalg.norm(rows["actual"] - rows["prediction"]) < 0.7 * np.linalg.norm(rows["actual"] - rows["demand_index"])
+    assert np.linalg.norm(rows["error"]) < 0.7 * np.linalg.norm(rows["naive_error"])
 
 
 @pytest.mark.parametrize("name, model", [("sarimax_forecast", "SARIMAX"), ("additive_forecast", "Additive")])
@@ -73,7 +73,7 @@ def test_per_country_models_beat_persistence_wherever_they_apply(fitted, name, m
     rows, listed = with_held_out_rows(fitted, name), fitted["model_limitations"]
     assert rows["prediction"].isna().equals(rows["country"].isin(listed["country"][listed["model"] == model]))
     rows = rows.dropna(subset="prediction")
-    assert (rows["actual"] - rows["prediction"]).abs().median() < 0.7 * (rows["actual"] - rows["demand_index"]).abs().median()
+    assert rows["error"].abs().median() < 0.7 * rows["naive_error"].abs().median()
 
 
 def test_current_demand_drives_the_forest(fitted):
@@ -117,7 +117,8 @@ def test_per_country_models_recover_exact_patterns_and_report_the_rest(strained)
     dataset = split_of(strained, Gappy=gappy, Line=line, Flat=[80] * 60, Short=[None] * 45 + [1] * 15, Wild=overflowing)
     train, history = splits.train_rows(dataset), limitations.history_of(dataset)
     fits = sarimax.fit(train, history)
-    rows = additive.predict(additive.fit(train), sarimax.predict(fits, splits.held_out_rows(dataset), "sarimax"), "additive")
+    rows = sarimax.predict(fits, splits.held_out_rows(dataset), "sarimax")
+    rows = additive.predict(additive.fit(train), rows, "additive")
 
     for row in rows.collect():
         if row.country in ("Line", "Flat"):
@@ -155,8 +156,9 @@ def test_each_step_of_the_outlook_feeds_the_next(spark):
 
     # With the forecasts appended as observations, the ordinary features must lead the same model to them again.
     codes = features.country_codes(market)
-    trees = fit_trees(features.short_time_features(market, codes), features.SHORT_FEATURES, "demand_index", {BOOSTING: settings})
-    extended = {name: values + [row.boosted for row in steps if row.country == name] for name, values in history.items()}
+    train = features.short_time_features(market, codes)
+    trees = fit_trees(train, features.SHORT_FEATURES, "demand_index", {BOOSTING: settings})
+    extended = {name: history[name] + [row.boosted for row in steps if row.country == name] for name in history}
     again = apply_trees(trees[BOOSTING], features.short_time_features(market_of(spark, **extended), codes), "again")
     appended = [row for row in again.collect() if row.time_index >= len(history[row.country])]
     assert len(appended) == 9 and all(row.again == row.demand_index for row in appended)
@@ -192,8 +194,10 @@ def test_folds_can_keep_periods_whole(spark, small_dir):
 
 def test_medians_can_be_learned_from_training_periods_alone(spark):
     market = market_of(spark, Ost=[1, 2, 3, 4, 5, 6, 7, 8, 900, 900, 900])
-    context = literal_frame(spark, [], "country string, " + ", ".join(f"{name} double" for name in features.COUNTRY_FEATURES))
-    first_rows = [features.feature_rows(market, context, strict).where("time_index = 0").first() for strict in (False, True)]
+    columns = ", ".join(f"{name} double" for name in features.COUNTRY_FEATURES)
+    context = literal_frame(spark, [], f"country string, {columns}")
+    filled = [features.feature_rows(market, context, train_medians) for train_medians in (False, True)]
+    first_rows = [rows.where("time_index = 0").first() for rows in filled]
     assert [(row.lag_1, row.visitors) for row in first_rows] == [(5.5, None), (4, None)]
 
 

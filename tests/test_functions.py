@@ -25,7 +25,7 @@ def check(strained):
 
 def test_tidy_knows_all_unicode_white_space(check):
     cases = {f"{space}a{space}{space}b{space}": "a b" for space in text.WHITE_SPACE}
-    check(text.tidy, cases | {None: None, "": None, " \xa0\t": None, "a​b": "a​b"})
+    check(text.tidy, cases | {None: None, "": None, " \xa0\t": None, "a\u200bb": "a\u200bb"})
 
 
 def test_country_key(check):
@@ -104,7 +104,8 @@ def test_min_max_without_spread_is_neutral_even_for_nulls(check):
 
 
 def test_fixed_sends_decimal_halves_to_even(check):
-    cases = {0.125: "0.12", 0.475: "0.48", 2.675: "2.68", 0.1251: "0.13", -0.001: "-0.00", 1e15: f"{1e15:.2f}", None: None}
+    halves = {0.125: "0.12", 0.475: "0.48", 2.675: "2.68"}
+    cases = halves | {0.1251: "0.13", -0.001: "-0.00", 1e15: f"{1e15:.2f}", None: None}
     check(lambda value: labels.fixed(value, 2), cases, "double")
 
 

@@ -21,7 +21,8 @@ from tests.comparing import assert_same_rows, physical_plan
 
 def largest_share(rows) -> float:
     """The share of the rows that the busiest task ends up with."""
-    sizes = [row["count"] for row in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    tasks = rows.select(F.spark_partition_id().alias("task"))
+    sizes = [size for _, size in tasks.groupBy("task").count().collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -115,4 +116,5 @@ def test_exact_quantiles_cope_with_infinity(strained):
 
 def test_a_column_without_values_stays_empty(spark):
     frame = literal_frame(spark, [(1.0, None), (None, None), (4.0, None)], "some double, none double")
-    assert sorted(map(tuple, fill_with_medians(frame, ["some", "none"]).collect())) == [(1, None), (2.5, None), (4, None)]
+    filled = fill_with_medians(frame, ["some", "none"]).collect()
+    assert sorted(map(tuple, filled)) == [(1, None), (2.5, None), (4, None)]

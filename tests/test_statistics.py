@@ -70,7 +70,8 @@ def test_key_coverage_beyond_the_size_of_the_sketches(spark):
 
 
 def test_density_of_the_master_list(spark, source_dir):
-    figures, curves = by_sql("destination_figures", source_dir), records(exploration.destination_density(spark, source_dir))
+    figures = by_sql("destination_figures", source_dir)
+    curves = records(exploration.destination_density(spark, source_dir))
     for name in FIGURES:
         curve = [point for point in curves if point["column_name"] == name]
         assert_density_is_close(curve, figures[name].drop_null().to_numpy())
@@ -94,7 +95,8 @@ def test_constant_and_empty_columns(spark):
     assert tuple(statistics.box_stats(frame, ["void"]).first()) == ("void", *[None] * 5, 0, 0)
     defined = statistics.correlations(frame, frame.columns).dropna().collect()
     assert [tuple(row) for row in defined] == [("rising", "rising", 7, 1)]
-    assert [row.value_count for row in statistics.edge_histogram(frame, "flat").orderBy("bin").collect()] == [0] * 19 + [7]
+    bins = statistics.edge_histogram(frame, "flat").orderBy("bin").collect()
+    assert [row.value_count for row in bins] == [0] * 19 + [7]
 
 
 def test_edge_histogram_agrees_with_its_own_edges(spark):

@@ -103,7 +103,8 @@ def test_files_are_loaded_once_and_counted_on_their_own_day(strained, tmp_path):
 
 def test_a_one_file_table_is_replayed_in_several_batches(spark, small_dir, tmp_path):
     daily = streams.stream_landing_files(spark, small_dir, tmp_path)
-    assert daily.agg(F.sum("file_count")).first()[0] == spark.read.parquet(table_path(small_dir, "landing_files")).count()
+    delivered = spark.read.parquet(table_path(small_dir, "landing_files")).count()
+    assert daily.agg(F.sum("file_count")).first()[0] == delivered
     assert jobs.DeliveryLog(Layers(spark, tmp_path)).table.batches() == [0, 1, 2]
 
 
