@@ -13,19 +13,22 @@ from pyspark.sql import DataFrame
 
 from itinera import plans
 from itinera.forecasting.splits import NotEnoughHistory
+from itinera.forecasting.suites import SuiteSettings
+from itinera.forecasting.trees import GENTLE_BOOSTING
 from itinera.session import build_session
 from itinera.sources.layers import Layers
 from itinera.sources.tables import SourceError
 
 log = logging.getLogger(__name__)
 
-# The parameters of plans that can be set from the command line, and how each is read.
+# The parameters of plans that can be set from the command line: the flag of each, and how it is read.
 _OPTIONS = {
-    "max_per_country": {"type": int},
-    "total_budget": {"type": float},
-    "ceiling": {"type": float},
-    "train_medians": {"action": "store_true"},
-    "whole_periods": {"action": "store_true"},
+    "max_per_country": ("--max-per-country", {"type": int}),
+    "total_budget": ("--total-budget", {"type": float}),
+    "ceiling": ("--ceiling", {"type": float}),
+    "train_medians": ("--train-medians", {"action": "store_true"}),
+    "whole_periods": ("--whole-periods", {"action": "store_true"}),
+    "settings": ("--gentle-boosting", {"action": "store_const", "const": SuiteSettings(boosting=GENTLE_BOOSTING)}),
 }
 
 
@@ -72,8 +75,9 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--csv", action="store_true", help="also export the whole result as CSV")
         command.add_argument("--rows", type=int, default=20, help="how many rows to show")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-        for option in sorted(_OPTIONS.keys() & _parameters(plan)):
-            command.add_argument(f"--{option.replace('_', '-')}", default=argparse.SUPPRESS, **_OPTIONS[option])
+        for parameter, (flag, reading) in _OPTIONS.items():
+            if parameter in _parameters(plan):
+                command.add_argument(flag, dest=parameter, default=argparse.SUPPRESS, **reading)
     return parser
 
 

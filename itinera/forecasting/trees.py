@@ -187,7 +187,8 @@ class TreeForecaster:
     def feature_importance(self) -> DataFrame:
         """Each input's share of the error reduction that the splits achieve, ranked."""
         groves = self.pipeline.stages[1:]
-        importances = np.dot(_shares(groves), [grove.featureImportances.toArray() for grove in groves]).tolist()
+        pooled = np.dot(_shares(groves), [grove.featureImportances.toArray() for grove in groves])
+        importances = (pooled / (pooled.sum() or 1)).tolist()
         ranked = sorted(zip((*NUMERIC_FEATURES, "country"), importances), key=lambda pair: (-pair[1], pair[0]))
         rows = [(feature, importance, rank) for rank, (feature, importance) in enumerate(ranked, start=1)]
         schema = "feature string, importance double, importance_rank int"

@@ -8,15 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from itinera.sources.layers import Layers
 from itinera.sources.storage import is_folder
-from itinera.sources.tables import read_table, schema_of, table_path
+from itinera.sources.tables import SCHEMAS, open_checked, read_table, schema_of, table_path
 
 INBOX = "inbox"
 REPLAY_BATCHES = 3
+# By default Spark would skip a file that arrives dated a week before the newest one.
+_ANY_AGE = "36500d"
 
 
 def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the declared schema of a source table."""
-    return spark.readStream.schema(schema_of(table)).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    reader = spark.readStream.schema(schema_of(table))
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE).parquet(folder)
 
 
 def replay_table(layers: Layers, source_dir: str, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
@@ -32,4 +35,6 @@ def replay_table(layers: Layers, source_dir: str, table: str, batches: int = REP
             rows = read_table(spark, source_dir, table)
             rows.write.mode("overwrite").option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
     files = len(spark.read.schema(schema_of(table)).parquet(folder).inputFiles())
+    if files:
+        open_checked(spark, folder, SCHEMAS[table])
     return watch_folder(spark, folder, table, max(1, math.ceil(files / batches)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from functools import partial
 from pathlib import Path
 
@@ -15,7 +16,7 @@ from itinera import cli
 from itinera.forecasting import features, splits
 from itinera.forecasting.models import FULL_SUITE, SHORT_SUITE
 from itinera.forecasting.trees import TreeForecaster
-from itinera.plans import batch, dashboard, forecasts, processing, scoring
+from itinera.plans import batch, dashboard, forecasts, processing, quality, scoring
 from itinera.scale.frames import literal_frame
 from itinera.session import concurrently
 from itinera.sources import storage
@@ -149,6 +150,13 @@ def test_later_steps_start_from_the_stored_layers(spark, results, small_dir, out
     assert_same_rows(dashboard.top_destinations(spark, no_sources, output_dir), by_sql("top_destinations", small_dir))
 
 
+def test_offending_rows_are_stored_once_per_broken_rule(spark, awkward_dir, tmp_path):
+    counts = {row.rule_name: row.violations for row in quality.rule_violations(spark, awkward_dir, tmp_path).collect()}
+    offenders = pq.read_table(tmp_path / "reports" / "rule_offenders").to_pylist()
+    assert Counter(row["rule_name"] for row in offenders) == Counter(counts)
+    assert all(row["cost"] <= 0 for row in offenders if row["rule_name"] == "cost_not_positive")
+
+
 def test_csv_exports_round_trip(spark, tmp_path):
     texts = [None, "", " padded ", 'a "quote", a comma', "two\nlines", "cr\r\nlf", "back\\slash\\", "#é🙂", "null"]
     rows = literal_frame(spark, [(text, 0.1 + 0.2, None) for text in texts], "text string, number double, flag boolean")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from datetime import date
 
@@ -19,6 +20,8 @@ from itinera.streaming.stores import KeyedTable
 from tests import samples
 from tests.comparing import assert_same_rows, by_sql
 
+LONG_AGO = 1_000_000_000
+
 
 def crashing_after(job: jobs.StreamJob, fatal_batch: int) -> jobs.StreamJob:
     """Make the job fail once it has stored a batch but before Spark has recorded that, so that it is replayed."""
@@ -51,6 +54,7 @@ def test_a_crash_loses_and_doubles_nothing(spark, awkward_dir, tmp_path, make_jo
         crashing_after(make_job(layers, names), 1).catch_up(watch_folder(spark, str(inbox), table, 1))
 
     samples.write_table(inbox / "2.parquet", table, rows[2::3])
+    os.utime(inbox / "2.parquet", (LONG_AGO, LONG_AGO))
     resumed = make_job(layers, names)
     assert_same_rows(resumed.catch_up(watch_folder(spark, str(inbox), table, 1)), by_sql(expected, awkward_dir))
     assert resumed.table.batches() == [0, 1, 2]
