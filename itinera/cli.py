@@ -40,7 +40,8 @@ def catalogue() -> dict[str, Callable[..., DataFrame]]:
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and _parameters(function)[:2] == ["spark", "source_dir"]
+        if function.__module__ == module.__name__ and not name.startswith("_")
+        if _parameters(function)[:2] == ["spark", "source_dir"]
     }
 
 

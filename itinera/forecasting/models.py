@@ -25,6 +25,7 @@ BOOSTING = Model("Gradient Boosting + lag features", "gradient_boosting", SUPERV
 
 BASELINES = (PERSISTENCE, MOVING_AVERAGE)
 FULL_SUITE = (*BASELINES, SARIMAX, ADDITIVE, FOREST, BOOSTING)
+BY_NAME = {model.name: model for model in FULL_SUITE}
 SHORT_SUITE = (
     PERSISTENCE._replace(name="Baseline A - naive persistence"),
     MOVING_AVERAGE._replace(name="Baseline B - moving average"),

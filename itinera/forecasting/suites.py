@@ -16,6 +16,7 @@ from itinera.forecasting.models import (
     ADDITIVE,
     BASELINES,
     BOOSTING,
+    BY_NAME,
     FOREST,
     FULL_SUITE,
     MOVING_AVERAGE,
@@ -105,13 +106,12 @@ class Comparison:
             rows = forecaster.predict(rows, model.column)
         predictions = stage(rows.select(*ROW, "demand_index", "actual", *(model.column for model in FULL_SUITE)))
 
-        by_name = {model.name: model for model in FULL_SUITE}
         scores = sorted(rank_models(predictions, FULL_SUITE).collect(), key=lambda score: score.rmse_rank)
         return cls(
             predictions=predictions,
-            performance=literal_frame(spark, (_verdict(by_name[score.model], score) for score in scores), _PERFORMANCE),
+            performance=literal_frame(spark, map(_verdict, scores), _PERFORMANCE),
             limitations=limitations.skipped_countries(history).unionByName(sarimax.failed_countries(fitted["sarimax"])),
-            best=by_name[scores[0].model],
+            best=BY_NAME[scores[0].model],
             trees=fitted["trees"],
         )
 
@@ -149,7 +149,8 @@ def attach_forecast(gold: DataFrame, predictions: DataFrame, model: Model) -> Da
     return lookup_join(gold.withColumn("best_model", F.lit(model.name)), latest, ["country"])
 
 
-def _verdict(model: Model, score: Row) -> tuple:
+def _verdict(score: Row) -> tuple:
+    model = BY_NAME[score.model]
     if score.status == UNAVAILABLE:
         interpretation = "Gave no forecast for this data; the limitations report says why."
     elif model in BASELINES:

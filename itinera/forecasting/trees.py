@@ -30,7 +30,7 @@ _GROVE_TREES = 40
 # The split statistics that a task holds at a time.
 _STATISTICS_MB = 16
 _ROW_KEY = ("country", "time_index")
-_INPUTS = (*(f"input_{name}" for name in NUMERIC_FEATURES), "country_level")
+_INPUTS = {f"input_{name}": name for name in (*NUMERIC_FEATURES, "country_level")}
 
 
 @dataclass(frozen=True)
@@ -156,7 +156,7 @@ class TreeForecaster:
         means = stage(train.groupBy("country").agg(F.avg(TARGET).alias("mean")))
         average = means.agg(F.avg("mean")).first()[0]
         levels = means.select("country", (F.col("mean") - F.lit(average)).alias("country_level"))
-        pipelines = fit_trees(_prepared(train, levels), _INPUTS, TARGET, settings)
+        pipelines = fit_trees(_prepared(train, levels), list(_INPUTS), TARGET, settings)
         return {model: cls(pipeline, levels) for model, pipeline in pipelines.items()}
 
     @classmethod
@@ -205,6 +205,9 @@ def _shares(groves: Sequence[Transformer]) -> list[float]:
 
 
 def _prepared(rows: DataFrame, levels: DataFrame) -> DataFrame:
-    """Add the model's inputs. A feature is null only where no row has it, so any constant may stand in."""
-    encoded = lookup_join(rows, levels, ["country"]).fillna({"country_level": 0.0})
-    return encoded.selectExpr("*", *(f"coalesce({name}, 0) AS input_{name}" for name in NUMERIC_FEATURES))
+    """Add the model's inputs, with 0 where Spark ML would refuse one.
+
+    That is the level of an unseen country, a feature that no row has, or a statistic that overflowed.
+    """
+    inputs = (f"if(abs({name}) < double('inf'), {name}, 0) AS {column}" for column, name in _INPUTS.items())
+    return lookup_join(rows, levels, ["country"]).selectExpr("*", *inputs)

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from itinera.functions.convert import finite
 from itinera.functions.numeric import clip
 from itinera.scale.frames import literal_frame, long_values, settled, stack, summary_rows
-from itinera.scale.quantiles import exact_quantiles
+from itinera.scale.quantiles import column_extents, exact_quantiles
 from itinera.sources.tables import ROW_SEQ
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -38,19 +39,10 @@ def numeric_columns(rows: DataFrame) -> list[str]:
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: count, mean, sample standard deviation, extremes and exact quartiles."""
-    moments = (
-        long_values(rows, columns)
-        .groupBy("column_name")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.avg("value").alias("mean"),
-            F.stddev_samp("value").alias("std"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-        )
-    )
-    described = _quartiles(rows, columns).join(moments, "column_name", "left").fillna({"value_count": 0})
-    return described.select("column_name", "value_count", "mean", "std", "min_value", *QUARTILES, "max_value")
+    extents = settled(column_extents(rows, columns))
+    described = _quartiles(rows, columns, extents).join(extents, "column_name", "left").fillna({"size": 0})
+    ordered = described.select("column_name", "size", "mean", "std", "low", *QUARTILES, "high")
+    return ordered.withColumnsRenamed({"size": "value_count", "low": "min_value", "high": "max_value"})
 
 
 def estimated_quartiles(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -80,7 +72,7 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     pairs = [f"'{x}', '{y}', double(`{x}`), double(`{y}`)" for x, y in combinations_with_replacement(columns, 2)]
     points = rows.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (first, second, x, y)").dropna()
-    coefficient = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    coefficient = F.try_divide(F.covar_pop("x", "y"), finite(F.stddev_pop("x") * F.stddev_pop("y")))
     measured = points.groupBy("first", "second").agg(
         F.count("*").alias("n_pairs"), clip(coefficient, -1, 1).alias("correlation")
     )
@@ -139,7 +131,8 @@ def densities(rows: DataFrame, columns: Sequence[str], points: int = DENSITY_POI
     Values are first pooled in narrow cells, and each cell adds only to the grid points within reach of it.
     """
     low, high, bandwidth, centre = F.col("low"), F.col("high"), F.col("bandwidth"), F.col("centre")
-    extents = _extents(rows, columns).where(low < high).withColumn("bandwidth", F.col("std") * F.pow("size", -0.2))
+    varying = settled(column_extents(rows, columns)).where(low < high)
+    extents = varying.withColumn("bandwidth", F.col("std") * F.pow("size", -0.2))
     cells = (
         _beside(rows, columns, extents)
         .groupBy("column_name", F.floor((F.col("value") - low) / bandwidth * _CELLS_PER_BANDWIDTH).alias("cell"))
@@ -170,26 +163,12 @@ def repeatable_sample(
     return rows.orderBy(F.xxhash64(F.lit(seed), *keys), *keys).limit(size)
 
 
-def _quartiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    found = exact_quantiles(rows, columns, list(QUARTILES.values()))
+def _quartiles(rows: DataFrame, columns: Sequence[str], extents: DataFrame | None = None) -> DataFrame:
+    found = exact_quantiles(rows, columns, list(QUARTILES.values()), extents)
     schema = "column_name string, q1 double, median double, q3 double"
     return literal_frame(rows.sparkSession, ((name, *quartiles) for name, quartiles in found.items()), schema)
 
 
-def _extents(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The extremes, size and standard deviation of each column with values, computed once."""
-    return settled(
-        long_values(rows, columns)
-        .groupBy("column_name")
-        .agg(
-            F.min("value").alias("low"),
-            F.max("value").alias("high"),
-            F.count("*").alias("size"),
-            F.stddev_samp("value").alias("std"),
-        )
-    )
-
-
 def _beside(rows: DataFrame, columns: Sequence[str], per_column: DataFrame) -> DataFrame:
     """Every value next to the figures of its column, of which there is one row per column."""
     return long_values(rows, columns).join(F.broadcast(per_column), "column_name")
@@ -205,7 +184,7 @@ def _edge(number: Column, bins: int) -> Column:
 
 
 def _count_in_bins(rows: DataFrame, columns: Sequence[str], bins: int, bin_of: Callable[[Column], Column]) -> DataFrame:
-    extents = _extents(rows, columns)
+    extents = settled(column_extents(rows, columns))
     counts = _beside(rows, columns, extents).groupBy("column_name", bin_of(F.col("value")).alias("bin")).count()
     all_bins = extents.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
     return all_bins.join(counts, ["column_name", "bin"], "left").select(

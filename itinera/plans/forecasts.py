@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from itinera import __version__
 from itinera.forecasting import additive, features, limitations, outlook, regressions, sarimax, suites, validation
 from itinera.forecasting.metrics import rank_models
-from itinera.forecasting.models import ADDITIVE, BOOSTING, FOREST, SARIMAX, SHORT_SUITE
+from itinera.forecasting.models import ADDITIVE, BOOSTING, BY_NAME, FOREST, FULL_SUITE, SARIMAX, SHORT_SUITE, Model
 from itinera.forecasting.splits import held_out_rows, train_rows, with_holdout
 from itinera.forecasting.suites import Comparison, SuiteSettings
 from itinera.forecasting.trees import TreeForecaster
@@ -27,6 +27,8 @@ from itinera.sources.tables import fingerprint, source_paths
 
 STANDARD = SuiteSettings()
 SAVED_MODEL = "best_model"
+PREDICTIONS = "forecast_predictions"
+RANKING = "full_forecast_suite"
 
 
 def forest_forecast(spark: SparkSession, source_dir: str, settings: SuiteSettings = STANDARD) -> DataFrame:
@@ -119,21 +121,26 @@ def gold_with_forecast(
     return layers.write(GOLD, "gold_with_forecast", extended)
 
 
-def best_forecast_view(spark: SparkSession, source_dir: str, settings: SuiteSettings = STANDARD) -> DataFrame:
-    """Each hold-out row with the best model's forecast, a display band, the residual and the naive forecast."""
-    comparison = Comparison.run(with_holdout(modeling_dataset(spark, source_dir)), settings.full)
-    return suites.forecast_view(comparison.predictions, comparison.best)
+def best_forecast_view(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: SuiteSettings = STANDARD
+) -> DataFrame:
+    """Each hold-out row with the best model's forecast, a display band, the residual and the naive forecast.
+
+    If ``output_dir`` holds a run of the full suite, that run is shown and nothing is fitted.
+    """
+    return suites.forecast_view(*_best_predictions(Layers(spark, output_dir), source_dir, settings))
 
 
 def residual_histogram(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: SuiteSettings = STANDARD
 ) -> DataFrame:
-    """Store the best model's hold-out residuals and count them in twenty bins, which shows any bias."""
-    comparison = Comparison.run(with_holdout(modeling_dataset(spark, source_dir)), settings.full)
-    view = suites.forecast_view(comparison.predictions, comparison.best)
+    """Store the residuals of ``best_forecast_view`` and count them in twenty bins, which shows any bias."""
+    layers = Layers(spark, output_dir)
+    predictions, best = _best_predictions(layers, source_dir, settings)
+    view = suites.forecast_view(predictions, best)
     residuals = view.select(*features.ROW, "model", "actual", "prediction", "residual").dropna(subset="residual")
-    histogram = edge_histogram(Layers(spark, output_dir).write(REPORTS, "residuals", residuals), "residual")
-    model = F.lit(comparison.best.name).alias("model")
+    histogram = edge_histogram(layers.write(REPORTS, "residuals", residuals), "residual")
+    model = F.lit(best.name).alias("model")
     return histogram.select("bin", model, "lower_edge", "upper_edge", F.col("value_count").alias("residual_count"))
 
 
@@ -175,17 +182,17 @@ def store_full_suite(
         comparison = Comparison.run(split, settings.full)
         comparison.deployable.save(layers.path(MODELS, SAVED_MODEL), tag)
         forecasts = {
-            "forecast_predictions": comparison.predictions,
+            PREDICTIONS: comparison.predictions,
             "gold_with_forecast": suites.attach_forecast(gold, comparison.predictions, comparison.best),
         }
         reports = {
-            "full_forecast_suite": comparison.performance,
+            RANKING: comparison.performance,
             "feature_importance": comparison.trees[FOREST].feature_importance(),
             "model_limitations": comparison.limitations,
             "best_model_summary": comparison.summary(),
         }
         layers.write_all(GOLD, forecasts)
-        return layers.write_all(REPORTS, reports)["full_forecast_suite"]
+        return layers.write_all(REPORTS, reports)[RANKING]
 
     validate = partial(_store_validation, layers, dataset, settings)
     return concurrently(layers.spark, {"compare": compare, "validate": validate})["compare"]
@@ -196,6 +203,16 @@ def model_tag(spark: SparkSession, paths: list[str], settings: SuiteSettings) ->
     return f"{fingerprint(spark, paths)}-{zlib.crc32(repr(settings.full).encode()):08X}-{__version__}"
 
 
+def _best_predictions(layers: Layers, source_dir: str, settings: SuiteSettings) -> tuple[DataFrame, Model]:
+    """The hold-out predictions and the best model: of the stored suite if there is one, else of a new comparison."""
+    if layers.has(GOLD, PREDICTIONS) and layers.has(REPORTS, RANKING):
+        best = BY_NAME[layers.read(REPORTS, RANKING, ["model", "is_best"]).where("is_best").first().model]
+        columns = [*features.ROW, "actual", *(model.column for model in FULL_SUITE)]
+        return layers.read(GOLD, PREDICTIONS, columns), best
+    comparison = Comparison.run(with_holdout(modeling_dataset(layers.spark, source_dir)), settings.full)
+    return comparison.predictions, comparison.best
+
+
 def _store_validation(layers: Layers, dataset: DataFrame, settings: SuiteSettings) -> DataFrame:
     scores = layers.write(REPORTS, "cv_scores", validation.cross_validate(dataset, settings.light))
     results = layers.write(REPORTS, "cv_results", validation.fold_results(scores))

@@ -19,12 +19,13 @@ def raw_source_audit(spark: SparkSession, source_dir: str, output_dir: str | Non
     """Store every report on the untouched sources, and return each one's size, repeated rows and missing cells."""
     raw = read_datasets(spark, source_dir)
     figures = cleaning.converted(raw["destinations"], "destinations")
+    counts = stage(profiling.value_counts(raw.items()))
     reports = {
         "raw_source_audit": profiling.overview(raw),
-        "raw_quality_profile": profiling.column_profile(raw.items()),
+        "raw_quality_profile": profiling.column_profile(raw.items(), counts),
         "destination_describe": statistics.describe(figures, cleaning.FIGURES),
         "destination_correlations": statistics.correlations(figures, cleaning.FIGURES),
-        "categorical_audit": profiling.text_examples(raw),
+        "categorical_audit": profiling.text_examples(raw, counts),
         "top_country_labels": keys.top_country_labels(raw),
         "key_coverage": keys.key_coverage(raw["destinations"], _feeds(raw)),
     }

@@ -1,7 +1,7 @@
 """DuckDB SQL that states what each plan returns, in the plainest way and with no regard for scale.
 
 The tests compare the plans with it. Each file is one SELECT over the source tables and over other files, which it
-reads as if they were tables.
+reads as if they were tables. Unlike the plans, the profiles here list nothing for a source table without rows.
 """
 
 from __future__ import annotations

@@ -21,14 +21,33 @@ _BINS = 4096
 _INTERVAL = "column_name string, low double, high double, size bigint, below bigint, wanted array<bigint>"
 
 
+def column_extents(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per column that has values: their extremes, number, mean and sample standard deviation."""
+    return (
+        long_values(rows, columns)
+        .groupBy("column_name")
+        .agg(
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+            F.count("*").alias("size"),
+            F.avg("value").alias("mean"),
+            F.stddev_samp("value").alias("std"),
+        )
+    )
+
+
 def exact_quantiles(
-    rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
+    rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float], extents: DataFrame | None = None
 ) -> dict[str, list[float | None]]:
-    """For each column, its values at the positions ``p * (n - 1)``, interpolated linearly; None without values."""
+    """For each column, its values at the positions ``p * (n - 1)``, interpolated linearly; None without values.
+
+    A caller that has already computed ``column_extents`` saves the first pass by handing them in.
+    """
     values = long_values(rows, columns)
-    extents = values.groupBy("column_name").agg(F.min("value"), F.max("value"), F.count("*")).collect()
-    positions = {name: [p * (size - 1) for p in probabilities] for name, _, _, size in extents}
-    intervals = [(name, low, high, size, 0, _neighbours(positions[name])) for name, low, high, size in extents]
+    extents = column_extents(rows, columns) if extents is None else extents
+    ranges = extents.select("column_name", "low", "high", "size").collect()
+    positions = {name: [p * (size - 1) for p in probabilities] for name, _, _, size in ranges}
+    intervals = [(name, low, high, size, 0, _neighbours(positions[name])) for name, low, high, size in ranges]
 
     found: dict[tuple[str, int], float] = {}
     while intervals:

@@ -93,6 +93,7 @@ def open_checked(spark: SparkSession, path: str, columns: Iterable[str]) -> Data
     if missing:
         log.error("%s lacks the column(s) %s", path, missing)
         raise SourceError(f"{path} lacks the column(s) {missing}")
+    log.info("Reading %s: %s", path, table.schema.simpleString())
     return table
 
 

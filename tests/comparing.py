@@ -15,7 +15,7 @@ from itinera.sources.tables import SCHEMAS, table_path
 
 def by_sql(name: str, source_dir: str) -> pa.Table:
     """What DuckDB computes for one of the library's SQL statements over the tables in ``source_dir``."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"threads": 1}) as connection:
         for table in SCHEMAS:
             path = Path(table_path(source_dir, table))
             if path.exists():

@@ -148,6 +148,7 @@ def test_later_steps_start_from_the_stored_layers(spark, results, small_dir, out
     assert_same_rows(scoring.gold_layer(spark, no_sources, output_dir), by_sql("gold_layer", small_dir))
     assert_same_rows(dashboard.dashboard_export(spark, no_sources, output_dir), by_sql("dashboard_export", small_dir))
     assert_same_rows(dashboard.top_destinations(spark, no_sources, output_dir), by_sql("top_destinations", small_dir))
+    assert_same_rows(forecasts.best_forecast_view(spark, no_sources, output_dir), results["best_forecast_view"])
 
 
 def test_offending_rows_are_stored_once_per_broken_rule(spark, awkward_dir, tmp_path):

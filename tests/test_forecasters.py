@@ -110,6 +110,12 @@ def test_a_forest_does_not_depend_on_how_its_rows_are_stored(spark):
     assert_same_rows(predictions(rows), predictions(rows.repartition(5)))
 
 
+def test_an_overflowing_feature_or_an_unseen_country_does_not_stop_the_forest(spark, tmp_path):
+    market = samples.monthly(Ost=[1e200, *seasonal(30)], Unseen=[None] * 28 + [5, 6, 7])
+    rows = forecasts.forest_forecast(spark, samples.write_sources(tmp_path, market_signals=market), samples.FEW_TREES)
+    assert {row.country for row in rows.collect() if 80 < row.prediction < 130} == {"Ost", "Unseen"}
+
+
 def test_per_country_models_recover_exact_patterns_and_report_the_rest(strained):
     gappy = [None if index in (3, 17, 18, 47, 52) else value for index, value in enumerate(seasonal(60))]
     line = [None] * 33 + [50 + 2 * index for index in range(27)]

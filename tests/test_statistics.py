@@ -99,6 +99,12 @@ def test_constant_and_empty_columns(spark):
     assert [row.value_count for row in bins] == [0] * 19 + [7]
 
 
+def test_a_correlation_that_overflows_is_null(spark):
+    frame = literal_frame(spark, [(1e300, 1.0), (-1e300, 2.0), (0.0, 0.0)], "huge double, small double")
+    defined = statistics.correlations(frame, frame.columns).dropna().collect()
+    assert [row[:2] for row in defined] == [("small", "small")]
+
+
 def test_edge_histogram_agrees_with_its_own_edges(spark):
     values = [tenth / 10 for tenth in range(-7, 54)]
     bins = statistics.edge_histogram(literal_frame(spark, [[value] for value in values], "x double"), "x").collect()
