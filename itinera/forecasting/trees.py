@@ -21,7 +21,7 @@ from itinera.functions.numeric import add_up
 from itinera.scale.frames import literal_frame
 from itinera.scale.joins import lookup_join
 from itinera.session import concurrently, shuffle_partitions
-from itinera.sources.storage import enable_checkpoints, is_complete, stage
+from itinera.sources.storage import enable_checkpoints, is_complete, replacing, stage
 
 SEED = 42
 # Every task sends split statistics of a fixed size, so a task should hold enough rows to be worth them.
@@ -173,7 +173,7 @@ class TreeForecaster:
         """Store the forecaster in place of an earlier one. The tag says what it was trained on, and is written last."""
         self.pipeline.write().overwrite().save(folder)
         self.country_levels.write.parquet(f"{folder}/country_levels")
-        literal_frame(self.country_levels.sparkSession, [[tag]], "value string").write.text(f"{folder}/tag")
+        replacing(literal_frame(self.country_levels.sparkSession, [[tag]], "value string")).text(f"{folder}/tag")
 
     @property
     def model(self) -> Model:

@@ -107,7 +107,7 @@ def attach_signals(destinations: DataFrame, tallies: DataFrame, trend: DataFrame
 
 
 def signals_from_raw(raw: Mapping[str, DataFrame], names: DataFrame) -> DataFrame:
-    """``attach_signals`` straight from the five raw datasets, without ever shuffling a single feed row."""
+    """``attach_signals`` straight from the five raw datasets; the feeds are tallied before their keys are cleaned."""
     return attach_signals(
         cleaning.clean_destinations(raw["destinations"], names),
         signals.tally_raw(raw, names),

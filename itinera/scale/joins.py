@@ -7,10 +7,9 @@ partners are copied to each slice. Which keys count as hot changes the speed onl
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from itinera.session import max_group_rows, shuffle_partitions
@@ -19,8 +18,8 @@ from itinera.session import max_group_rows, shuffle_partitions
 _MAX_HOT_KEYS = 1000
 # The sample is just dense enough to show a key at the group limit this many times.
 _SAMPLED_AT_LIMIT = 100
-# Slices land in partitions by chance, so they are cut smaller than what a task may take.
-_SLICES_PER_TASK = 4
+# Slices land in partitions by chance. With this many per task, the busiest gets about twice its share at most.
+_SLICES_PER_TASK = 16
 _SALT = "_salt"
 
 # The number of slices for the hash of each hot key.
@@ -28,19 +27,28 @@ Slices = dict[int, int]
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join of ``rows``, in which any key may be hot, to a ``lookup`` with one row per key."""
-    hot = {} if _fits_broadcast(lookup) else _hot_keys(rows, keys)
-    return _salted_join(rows, lookup, keys, "left", hot, {})
+    """Left join of ``rows`` to a ``lookup`` with one row per key. A sample of the rows tells which keys are hot."""
+    hot = {} if _fits_broadcast(lookup) else _hot_by_rows(rows, keys)
+    if not hot:
+        return rows.join(lookup, list(keys), "left")
+    rows, lookup = _with_salt(rows, keys, dealt=hot, copied={}), _with_salt(lookup, keys, dealt={}, copied=hot)
+    return rows.join(lookup, [*keys, _SALT], "left").drop(_SALT)
 
 
 def matching_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join in which a key may be hot on either side. A key that is hot on both is split where it is hotter."""
-    if _fits_broadcast(left) or _fits_broadcast(right):
+    """Inner join with any number of rows per key on both sides.
+
+    A key is hot by the number of matches it makes, and is dealt into slices on the side where it has more rows.
+    """
+    either_fits = _fits_broadcast(left) or _fits_broadcast(right)
+    hot_left, hot_right = ({}, {}) if either_fits else _hot_by_matches(left, right, keys)
+    if not hot_left and not hot_right:
         return left.join(right, list(keys))
-    on_left, on_right = _hot_keys(left, keys), _hot_keys(right, keys)
-    hot_left = {key: slices for key, slices in on_left.items() if slices >= on_right.get(key, 0)}
-    hot_right = {key: slices for key, slices in on_right.items() if key not in hot_left}
-    return _salted_join(left, right, keys, "inner", hot_left, hot_right)
+    # Few rows can make many matches, so the tasks must not be merged by the size of their input.
+    tasks, on = shuffle_partitions(left.sparkSession), [*keys, _SALT]
+    left = _with_salt(left, keys, dealt=hot_left, copied=hot_right).repartition(tasks, *on)
+    right = _with_salt(right, keys, dealt=hot_right, copied=hot_left).repartition(tasks, *on)
+    return left.join(right, on).drop(_SALT)
 
 
 def _fits_broadcast(side: DataFrame) -> bool:
@@ -49,32 +57,39 @@ def _fits_broadcast(side: DataFrame) -> bool:
     return side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> Slices:
-    """The keys that, judging by a sample, hold more rows than one task should take; the hottest first."""
-    limit, most_slices = max_group_rows(rows.sparkSession), _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
-    counts = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
-    hottest = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
-    return {
-        key_hash: min(math.ceil(_SLICES_PER_TASK * count / (limit * fraction)), most_slices)
-        for key_hash, count in hottest.collect()
-    }
+def _hot_by_rows(rows: DataFrame, keys: Sequence[str]) -> Slices:
+    fraction = min(1.0, _SAMPLED_AT_LIMIT / max_group_rows(rows.sparkSession))
+    sampled = _key_counts(rows.select(*keys).sample(fraction, seed=0), keys, "sampled")
+    return {key.key_hash: key.slices for key in _hottest(sampled, F.col("sampled") / fraction)}
 
 
-def _salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, hot_left: Slices, hot_right: Slices
-) -> DataFrame:
-    if not hot_left and not hot_right:
-        return left.join(right, list(keys), how)
-    left = _with_salt(left, keys, dealt=hot_left, copied=hot_right)
-    right = _with_salt(right, keys, dealt=hot_right, copied=hot_left)
-    return left.join(right, [*keys, _SALT], how).drop(_SALT)
+def _hot_by_matches(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[Slices, Slices]:
+    counts = _key_counts(left, keys, "left_rows").join(_key_counts(right, keys, "right_rows"), "key_hash")
+    hot = _hottest(counts, F.col("left_rows").cast("double") * F.col("right_rows"))
+    return (
+        {key.key_hash: key.slices for key in hot if key.left_rows >= key.right_rows},
+        {key.key_hash: key.slices for key in hot if key.left_rows < key.right_rows},
+    )
+
+
+def _key_counts(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    return rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(F.count("*").alias(name))
+
+
+def _hottest(counts: DataFrame, output_rows: Column) -> list[Row]:
+    """The keys that give more rows than one task should, the hottest first, each with its number of ``slices``."""
+    spark = counts.sparkSession
+    tasks = output_rows / max_group_rows(spark)
+    slices = F.ceil(_SLICES_PER_TASK * F.least(tasks, F.lit(shuffle_partitions(spark))))
+    return counts.where(tasks > 1).withColumn("slices", slices).orderBy(tasks.desc()).limit(_MAX_HOT_KEYS).collect()
 
 
 def _with_salt(rows: DataFrame, keys: Sequence[str], dealt: Slices, copied: Slices) -> DataFrame:
     """Put each row of a ``dealt`` key in one of its slices, and each row of a ``copied`` key in all of them."""
-    # The partition number separates exact copies. Unlike a random salt, it is the same when a lost task runs again.
-    own = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), _slices_of(keys, dealt))
+    # A row must get the same salt when a lost task runs again. That rules out chance, and also floating-point
+    # columns, whose last digits can depend on the order of a sum. The partition number separates exact copies.
+    exact = [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
+    own = F.pmod(F.hash(F.spark_partition_id(), *exact), _slices_of(keys, dealt))
     salted = rows.withColumn(_SALT, own if dealt else F.lit(0))
     if not copied:
         return salted

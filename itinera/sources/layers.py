@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itinera.session import concurrently
-from itinera.sources.storage import is_complete, new_folder
+from itinera.sources.storage import is_complete, new_folder, replacing
 from itinera.sources.tables import open_checked
 
 log = logging.getLogger(__name__)
@@ -59,7 +59,7 @@ class Layers:
     def write(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
         """Store a table as Parquet and return it as read back."""
         path = self.path(layer, name)
-        rows.write.mode("overwrite").parquet(path)
+        replacing(rows).parquet(path)
         log.info("Wrote %s", path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
@@ -71,7 +71,7 @@ class Layers:
         """Store a table as CSV in the exports layer and return it as read back. Lists are written as JSON."""
         path = self.path(EXPORTS, name)
         rows = rows.withColumns({column: F.to_json(column) for column, kind in rows.dtypes if kind.startswith("array")})
-        rows.write.mode("overwrite").options(**_CSV_FORMAT).csv(path)
+        replacing(rows).options(**_CSV_FORMAT).csv(path)
         log.info("Wrote %s", path)
         # With a null marker that no text equals, a quoted empty text is told apart from an empty field.
         return self.spark.read.schema(rows.schema).options(**_CSV_FORMAT, multiLine=True, nullValue="\0").csv(path)

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -71,8 +71,13 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
             filesystem.delete(path, True)
 
 
+def replacing(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces its target and marks it complete, even where the cluster turns such markers off."""
+    return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark job has finished writing this folder."""
+    """Whether a ``replacing`` writer has finished writing this folder."""
     filesystem, marker = _locate(spark, f"{folder}/_SUCCESS")
     return filesystem.exists(marker)
 

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from itinera.sources.layers import Layers
-from itinera.sources.storage import is_folder
+from itinera.sources.storage import is_folder, replacing
 from itinera.sources.tables import SCHEMAS, open_checked, read_table, schema_of, table_path
 
 INBOX = "inbox"
@@ -33,7 +33,7 @@ def replay_table(layers: Layers, source_dir: str, table: str, batches: int = REP
         folder = layers.path(INBOX, table)
         if not layers.has(INBOX, table):
             rows = read_table(spark, source_dir, table)
-            rows.write.mode("overwrite").option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+            replacing(rows).option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
     files = len(spark.read.schema(schema_of(table)).parquet(folder).inputFiles())
     if files:
         open_checked(spark, folder, SCHEMAS[table])

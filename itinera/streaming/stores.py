@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from itinera.sources.storage import is_complete, stage, subfolders
+from itinera.sources.storage import is_complete, replacing, stage, subfolders
 
 SNAPSHOT_INTERVAL = 16
 _PREFIX = "batch="
@@ -33,7 +33,7 @@ class AppendTable:
         """Store the rows of one batch."""
         if any(stored > batch_id for stored in self.batches()):
             raise RuntimeError(f"{self._folder} is ahead of batch {batch_id}: it belongs to another checkpoint")
-        rows.write.mode("overwrite").parquet(self._path(batch_id))
+        replacing(rows).parquet(self._path(batch_id))
 
     def read(self) -> DataFrame:
         """The current content of the table."""
@@ -49,8 +49,8 @@ class AppendTable:
 class KeyedTable(AppendTable):
     """A table with one current row per key; null keys equal each other.
 
-    A batch writes only the keys it changes, so its cost follows the batch and not the table. Every so often one
-    writes all keys instead, so that a reader never needs more than ``snapshot_interval`` folders.
+    A batch scans the table for the keys it changes, and merges and writes only those. Every so often one writes all
+    keys instead, so that a reader never needs more than ``snapshot_interval`` folders.
     """
 
     def __init__(
@@ -69,7 +69,7 @@ class KeyedTable(AppendTable):
         earlier = [stored for stored in self.batches() if stored < batch_id]
         if not earlier:
             stored = changes.limit(0)
-        elif batch_id % self._snapshot_interval == 0:
+        elif self._is_snapshot(batch_id):
             stored = self._current(earlier)
         else:
             changes = stage(changes)
@@ -80,8 +80,11 @@ class KeyedTable(AppendTable):
         """The current row of every key."""
         return self._current(self.batches())
 
+    def _is_snapshot(self, batch_id: int) -> bool:
+        return batch_id % self._snapshot_interval == 0
+
     def _current(self, batch_ids: Sequence[int], only_keys_of: DataFrame | None = None) -> DataFrame:
-        last_snapshot = batch_ids[-1] - batch_ids[-1] % self._snapshot_interval
+        last_snapshot = max(filter(self._is_snapshot, batch_ids), default=batch_ids[0])
         versions = self._scan([batch_id for batch_id in batch_ids if batch_id >= last_snapshot])
         if only_keys_of is not None:
             same_key = [versions[key].eqNullSafe(only_keys_of[key]) for key in self._keys]

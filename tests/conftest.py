@@ -34,12 +34,16 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def strained(spark: SparkSession) -> SparkSession:
-    """A session that treats small data like huge data: nothing is broadcast or merged, and 25 rows are a hot key."""
+    """A session that treats small data like huge data: nothing is broadcast or merged, and 25 rows are a hot key.
+
+    Like some clusters, it also has a far-off time zone and writes no success markers.
+    """
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "3")
     session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    session.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     session.conf.set(MAX_GROUP_ROWS, "25")
     return session
 

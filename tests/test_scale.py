@@ -40,6 +40,14 @@ def test_lookup_join_spreads_a_group_of_copies(strained, skewed):
     assert largest_share(joined) < 0.6 < largest_share(skewed.join(lookup, "key", "left"))
 
 
+def test_a_recomputed_row_goes_to_the_same_task_even_if_its_sums_differ_in_the_last_digit(strained, skewed):
+    def placement(amount: float):
+        joined = lookup_join(skewed.withColumn("amount", F.lit(amount)), strained.range(9).toDF("key"), ["key"])
+        return joined.select("key", F.spark_partition_id().alias("task"))
+
+    assert_same_rows(placement((0.1 + 0.2) + 0.3), placement(0.1 + (0.2 + 0.3)))
+
+
 def test_lookup_join_leaves_a_small_lookup_to_spark(spark):
     plan = physical_plan(lookup_join(spark.range(10**6), spark.range(10), ["id"]))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
@@ -53,6 +61,12 @@ def test_matching_join_spreads_a_key_that_is_hot_on_either_side(strained, skewed
         assert largest_share(joined) < 0.6
 
 
+def test_matching_join_spreads_a_key_that_is_hot_only_by_its_matches(strained):
+    left, right = (strained.range(20).select((F.col("id") > 99).alias("key"), F.col("id").alias(name)) for name in "ab")
+    joined = matching_join(left, right, ["key"])
+    assert joined.distinct().count() == joined.count() == 400 and largest_share(joined) < 0.7
+
+
 def test_positions_and_running_totals_follow_a_mixed_order(strained):
     draw = random.Random(2)
     rows = [(draw.choice([None, 1, 2, 2, 2, 2]), name, draw.choice([None, 1.0, -4.0, 9.0])) for name in range(400)]

@@ -129,3 +129,7 @@ def test_a_keyed_table_writes_changes_and_now_and_then_everything(spark, tmp_pat
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch=3", "batch=4"}
     with pytest.raises(RuntimeError, match="another checkpoint"):
         upsert(0, "a")
+
+    upsert(5, "b")
+    upsert(7, "c")
+    assert dict(table.read().collect()) == {"a": 3, "b": 2, "c": 2, None: 3}
