@@ -122,7 +122,8 @@ def clean_destinations(raw: DataFrame, names: DataFrame) -> DataFrame:
 def clean_market(raw: DataFrame) -> DataFrame:
     """The demand rows that have a usable country, month and index. Repeated months all stay."""
     market = converted(raw, "market").withColumn("country", country_key(F.col("country")))
-    return market.select(*CLEAN_COLUMNS["market"]).dropna()
+    # Spark pushes no filter through a generator; without one it would convert every cell twice.
+    return market.select(F.inline(F.array(F.struct(*CLEAN_COLUMNS["market"])))).dropna()
 
 
 def clean_feed(feed: str, raw: DataFrame, names: DataFrame) -> DataFrame:

@@ -12,6 +12,9 @@ from itinera.session import max_group_rows
 
 WindowColumns = Callable[[WindowSpec], dict[str, Column]]
 
+# Blocks land in partitions by chance, and many small ones even out better than a few large ones.
+_BLOCKS_PER_TASK = 16
+
 
 def slide(
     rows: DataFrame, key: str, order: Sequence[str], columns: WindowColumns, *, index: str, before: int, after: int
@@ -27,8 +30,10 @@ def slide(
         series = Window.partitionBy(key).orderBy(*order)
         return rows.withColumns({index: F.row_number().over(series) - 1, **columns(series)})
 
+    block_rows = max(limit // _BLOCKS_PER_TASK, before + after + 1)
+
     def block_of(place: Column) -> Column:
-        return F.floor(place / limit)
+        return F.floor(place / block_rows)
 
     place = F.col("_place")
     placed = with_position(rows, [key, *order], "_place")
