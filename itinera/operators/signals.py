@@ -28,6 +28,8 @@ TREND_COLUMNS = ("demand_index", "demand_lag_1", "demand_ma_3", "demand_growth")
 # The trend needs the latest row of a series and the three before it.
 TREND_ROWS = 4
 
+_COARSE_STEP = 2.0**-20
+
 
 def row_tallies(feed: str, rows: DataFrame) -> DataFrame:
     """What each row of a feed, its values being clean, adds to the tallies of its key."""
@@ -64,7 +66,7 @@ def review_measures() -> dict[str, Column]:
     """Review volume, mean score and mean sentiment, from merged tallies."""
     return {
         "review_count": F.col("review_rows"),
-        "avg_review_score": _mean("score"),
+        "avg_review_score": _exact_mean("score"),
         "sentiment_score": _mean("sentiment"),
     }
 
@@ -84,7 +86,7 @@ def campaign_measures() -> dict[str, Column]:
         "historical_budget": F.coalesce("budget_sum", F.lit(0.0)),
         "avg_conversion_rate": _mean("conversion"),
         "avg_roi": _mean("roi"),
-        "campaign_efficiency": _mean("efficiency"),
+        "campaign_efficiency": _exact_mean("efficiency"),
         "campaign_quality_alerts": F.col("contradictions"),
     }
 
@@ -125,7 +127,8 @@ def market_trend(market: DataFrame) -> DataFrame:
 
 def _review_contributions() -> dict[str, Column]:
     sentiment = level_value(F.col("sentiment"), SENTIMENT_VALUES)
-    return {"review_rows": F.lit(1), **_towards_means(score=F.col("score"), sentiment=sentiment)}
+    score = _towards_exact_mean("score", F.col("score"))
+    return {"review_rows": F.lit(1), **_towards_means(sentiment=sentiment), **score}
 
 
 def _external_contributions() -> dict[str, Column]:
@@ -143,7 +146,8 @@ def _campaign_contributions() -> dict[str, Column]:
     return {
         "contradictions": F.col("campaign_contradiction").cast("int"),
         "budget_sum": budget,
-        **_towards_means(conversion=F.col("conversion_rate"), roi=roi, efficiency=F.when(budget > 0, roi / budget)),
+        **_towards_means(conversion=F.col("conversion_rate"), roi=roi),
+        **_towards_exact_mean("efficiency", F.when(budget > 0, roi / budget)),
     }
 
 
@@ -159,5 +163,18 @@ def _towards_means(**values: Column) -> dict[str, Column]:
     return sums | {f"{name}_count": value.isNotNull().cast("int") for name, value in values.items()}
 
 
+def _towards_exact_mean(name: str, value: Column) -> dict[str, Column]:
+    """For means that enter the priority: equal destinations must tie, in whatever order their rows are added.
+
+    The value is cut into a coarse part and a rest. Each has few enough digits for sums of ordinary size to be exact.
+    """
+    rest = value % _COARSE_STEP
+    return {f"{name}_sum": value - rest, f"{name}_rest": rest, f"{name}_count": value.isNotNull().cast("int")}
+
+
+def _exact_mean(name: str) -> Column:
+    return F.try_divide(F.col(f"{name}_sum") + F.col(f"{name}_rest"), f"{name}_count")
+
+
 def _mean(name: str) -> Column:
     return F.try_divide(f"{name}_sum", f"{name}_count")

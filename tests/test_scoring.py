@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import permutations
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,6 +61,15 @@ def test_a_penalty_of_exactly_the_limit_fails_the_weather_rule(gold):
     assert (stormy["weather_penalty"], stormy["business_rule_weather_ok"]) == (0.65, False)
 
 
+def test_equal_reviews_give_equal_means_in_any_order(spark):
+    orders = enumerate(permutations([1.1, 2.2, 3.3, 4.07]))
+    reviews = [("Ost", f"City_{place}", None, score) for place, scores in orders for score in scores]
+    names = samples.source(spark, "destination_names", [])
+    aggregates = signals.feed_aggregates("reviews", samples.source(spark, "reviews", reviews), names)
+    (mean,) = {row.avg_review_score for row in aggregates.collect()}
+    assert mean == pytest.approx(2.6675, rel=1e-15)
+
+
 def test_limit_and_budget_are_parameters(gold):
     fair_weather = gold.withColumn("business_rule_weather_ok", F.lit(True))
     assert recommend.recommend(fair_weather).count() == 3
