@@ -1,38 +1,70 @@
 """Equi-joins that give no task more than its share of a hot key.
 
-Nothing here forces a broadcast. A side that passes Spark's own size check is broadcast by Spark, and then hot keys
-do no harm. Beyond that size the join shuffles, and the rows of each hot key are dealt into slices while their
-partners are copied to each slice. Which keys count as hot changes the speed only, never the result.
+A side that passes Spark's own size check is broadcast by Spark, and then hot keys do no harm. Beyond that size the
+join shuffles, and the rows of each hot key are dealt into slices while their partners are copied to each slice.
+Which keys count as hot changes the speed only, never the result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itinera.session import max_group_rows, shuffle_partitions
 
-# A key outside the 1000 most frequent holds under a thousandth of the rows.
-_MAX_HOT_KEYS = 1000
 # The sample is just dense enough to show a key at the group limit this many times.
 _SAMPLED_AT_LIMIT = 100
 # Slices land in partitions by chance. With this many per task, the busiest gets about twice its share at most.
 _SLICES_PER_TASK = 16
 _SALT = "_salt"
 
-# The number of slices for the hash of each hot key.
-Slices = dict[int, int]
 
+class KeySizes:
+    """How many rows each key has. It is looked at once at most, however many joins share it.
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join of ``rows`` to a ``lookup`` with one row per key. A sample of the rows tells which keys are hot."""
-    hot = {} if _fits_broadcast(lookup) else _hot_by_rows(rows, keys)
-    if not hot:
-        return rows.join(lookup, list(keys), "left")
-    rows, lookup = _with_salt(rows, keys, dealt=hot, copied={}), _with_salt(lookup, keys, dealt={}, copied=hot)
-    return rows.join(lookup, [*keys, _SALT], "left").drop(_SALT)
+    A key is hot if it has more than ``limit`` rows and more than a sixteenth of what the average task gets anyway.
+    All such keys are split, and by the second condition there are fewer than sixteen of them per task.
+    """
+
+    def __init__(self, counts: DataFrame, keys: Sequence[str], size: str = "count", limit: int | None = None):
+        self._counts, self._keys, self._size = counts, keys, size
+        self._limit = limit or max_group_rows(counts.sparkSession)
+
+    @classmethod
+    def sampled(cls, rows: DataFrame, keys: Sequence[str]) -> KeySizes:
+        """The sizes as a sample of the rows shows them."""
+        fraction = min(1.0, _SAMPLED_AT_LIMIT / max_group_rows(rows.sparkSession))
+        sample = rows.select(*keys).sample(fraction, seed=0)
+        return cls(sample.groupBy(*keys).agg((F.count("*") / fraction).alias("count")), keys)
+
+    @cached_property
+    def hot(self) -> DataFrame | None:
+        """The counts of the hot keys, with ``_key_hash`` for the key and its number of ``_slices``; or None."""
+        spark, size = self._counts.sparkSession, F.col(self._size)
+        all_slices = _SLICES_PER_TASK * shuffle_partitions(spark)
+        fair_size = self._counts.agg(F.greatest(F.sum(size) / all_slices, F.lit(self._limit))).scalar()
+        slices = F.least(F.ceil(_SLICES_PER_TASK * size / fair_size), F.lit(all_slices)).cast("int")
+        hot = self._counts.where(size > fair_size).withColumns({"_key_hash": F.xxhash64(*self._keys), "_slices": slices})
+        found = hot.drop(*self._keys).toArrow()
+        return spark.createDataFrame(found) if found.num_rows else None
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", sizes: KeySizes | None = None
+) -> DataFrame:
+    """Left or inner join of ``rows`` to a ``lookup`` with one row per key.
+
+    Unless the ``sizes`` of the keys in ``rows`` are given, a sample of the rows tells which keys are hot.
+    """
+    hot = None if _fits_broadcast(lookup) else (sizes or KeySizes.sampled(rows, keys)).hot
+    if hot is None:
+        return rows.join(lookup, list(keys), how)
+    rows = _with_salt(rows, keys, hot.withColumn("_dealt", F.lit(True)))
+    lookup = _with_salt(lookup, keys, hot.withColumn("_dealt", F.lit(False)))
+    return rows.join(lookup, [*keys, _SALT], how).drop(_SALT)
 
 
 def matching_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -40,14 +72,14 @@ def matching_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
 
     A key is hot by the number of matches it makes, and is dealt into slices on the side where it has more rows.
     """
-    either_fits = _fits_broadcast(left) or _fits_broadcast(right)
-    hot_left, hot_right = ({}, {}) if either_fits else _hot_by_matches(left, right, keys)
-    if not hot_left and not hot_right:
+    hot = None if _fits_broadcast(left) or _fits_broadcast(right) else _match_sizes(left, right, keys).hot
+    if hot is None:
         return left.join(right, list(keys))
     # Few rows can make many matches, so the tasks must not be merged by the size of their input.
     tasks, on = shuffle_partitions(left.sparkSession), [*keys, _SALT]
-    left = _with_salt(left, keys, dealt=hot_left, copied=hot_right).repartition(tasks, *on)
-    right = _with_salt(right, keys, dealt=hot_right, copied=hot_left).repartition(tasks, *on)
+    left_is_larger = F.col("_left_rows") >= F.col("_right_rows")
+    left = _with_salt(left, keys, hot.withColumn("_dealt", left_is_larger)).repartition(tasks, *on)
+    right = _with_salt(right, keys, hot.withColumn("_dealt", ~left_is_larger)).repartition(tasks, *on)
     return left.join(right, on).drop(_SALT)
 
 
@@ -57,46 +89,22 @@ def _fits_broadcast(side: DataFrame) -> bool:
     return side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
-def _hot_by_rows(rows: DataFrame, keys: Sequence[str]) -> Slices:
-    fraction = min(1.0, _SAMPLED_AT_LIMIT / max_group_rows(rows.sparkSession))
-    sampled = _key_counts(rows.select(*keys).sample(fraction, seed=0), keys, "sampled")
-    return {key.key_hash: key.slices for key in _hottest(sampled, F.col("sampled") / fraction)}
-
-
-def _hot_by_matches(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[Slices, Slices]:
-    counts = _key_counts(left, keys, "left_rows").join(_key_counts(right, keys, "right_rows"), "key_hash")
-    hot = _hottest(counts, F.col("left_rows").cast("double") * F.col("right_rows"))
-    return (
-        {key.key_hash: key.slices for key in hot if key.left_rows >= key.right_rows},
-        {key.key_hash: key.slices for key in hot if key.left_rows < key.right_rows},
-    )
-
+def _match_sizes(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> KeySizes:
+    left_counts = left.groupBy(*keys).agg(F.count("*").alias("_left_rows"))
+    counts = left_counts.join(right.groupBy(*keys).agg(F.count("*").alias("_right_rows")), list(keys))
+    return KeySizes(counts.withColumn("count", F.col("_left_rows").cast("double") * F.col("_right_rows")), keys)
 
-def _key_counts(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    return rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(F.count("*").alias(name))
 
-
-def _hottest(counts: DataFrame, output_rows: Column) -> list[Row]:
-    """The keys that give more rows than one task should, the hottest first, each with its number of ``slices``."""
-    spark = counts.sparkSession
-    tasks = output_rows / max_group_rows(spark)
-    slices = F.ceil(_SLICES_PER_TASK * F.least(tasks, F.lit(shuffle_partitions(spark))))
-    return counts.where(tasks > 1).withColumn("slices", slices).orderBy(tasks.desc()).limit(_MAX_HOT_KEYS).collect()
-
-
-def _with_salt(rows: DataFrame, keys: Sequence[str], dealt: Slices, copied: Slices) -> DataFrame:
-    """Put each row of a ``dealt`` key in one of its slices, and each row of a ``copied`` key in all of them."""
+def _with_salt(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    """Put each row of a hot key in one of its slices if the key is ``_dealt`` on this side, else in all of them."""
     # A row must get the same salt when a lost task runs again. That rules out chance, and also floating-point
     # columns, whose last digits can depend on the order of a sum. The partition number separates exact copies.
     exact = [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
-    own = F.pmod(F.hash(F.spark_partition_id(), *exact), _slices_of(keys, dealt))
-    salted = rows.withColumn(_SALT, own if dealt else F.lit(0))
-    if not copied:
-        return salted
-    return salted.withColumn(_SALT, F.explode(F.sequence(_SALT, F.col(_SALT) + _slices_of(keys, copied) - 1)))
-
-
-def _slices_of(keys: Sequence[str], hot: Slices) -> Column:
-    key_hash = F.xxhash64(*keys)
-    slices = F.expr(f"map({', '.join(f'{hot_hash}L, {count}' for hot_hash, count in hot.items())})")
-    return F.when(key_hash.isin(*hot), slices[key_hash]).otherwise(1)
+    marked = rows.withColumns({"_key_hash": F.xxhash64(*keys), "_draw": F.hash(F.spark_partition_id(), *exact)})
+    salts = (
+        F.when(F.isnull("_slices"), F.array(F.lit(0)))
+        .when(F.col("_dealt"), F.array(F.pmod("_draw", "_slices")))
+        .otherwise(F.sequence(F.lit(0), F.col("_slices") - 1))
+    )
+    slices = F.broadcast(hot.select("_key_hash", "_slices", "_dealt"))
+    return marked.join(slices, "_key_hash", "left").select(*rows.columns, F.explode(salts).alias(_SALT))
