@@ -6,6 +6,8 @@ executor, later passes read only the columns they need, and the optimizer knows
 
 from __future__ import annotations
 
+import getpass
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -15,27 +17,20 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _staged_in_scope: ContextVar[list[str] | None] = ContextVar("staged_in_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The library's folder on storage that all executors reach. Only a local session may leave it unnamed."""
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="itinera-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/itinera"
+    """The library's folder on storage that all executors reach. It is the same in every session."""
+    return f"{_checkpoint_base(spark)}/itinera"
 
 
 def enable_checkpoints(spark: SparkSession) -> None:
     """Let Spark ML cut the lineage of iterative fits in the shared folder, unless the session already does."""
-    root = shared_root(spark)
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(_checkpoint_base(spark))
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -45,16 +40,34 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once and return them as a table without lineage. The table goes when the application ends."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, "stage")
+    return rows.sparkSession.read.schema(rows.schema).parquet(stage_files(rows, partition_by))
+
+
+def stage_files(rows: DataFrame, partition_by: str | None = None) -> str:
+    """Like ``stage``, but return the folder of the table."""
+    folder = new_folder(rows.sparkSession, "stage")
     rows.write.parquet(folder, partitionBy=partition_by)
     scope = _staged_in_scope.get()
     if scope is None:
-        filesystem, path = _locate(spark, folder)
+        filesystem, path = _locate(rows.sparkSession, folder)
         filesystem.deleteOnExit(path)
     else:
         scope.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return folder
+
+
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, Spark drops the shuffle files of a query when it ends instead of at some later time.
+
+    Nothing reads them again once a result is staged, and for a job that shuffles its input twice it halves the disk.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 @contextmanager
@@ -96,6 +109,24 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in filesystem.listStatus(path) if entry.isDirectory())
 
 
+def arrow_uri(spark: SparkSession, location: str) -> str:
+    """A location as Spark understands it, spelled so that PyArrow finds the same place from inside a task."""
+    filesystem, path = _locate(spark, location)
+    return re.sub("^s3a:", "s3:", filesystem.makeQualified(path).toUri().toASCIIString())
+
+
+def _checkpoint_base(spark: SparkSession) -> str:
+    """The folder that the session names. Only a session in a single process may leave it to a default."""
+    context = spark.sparkContext
+    # A context appends a folder of its own to the one that it is given.
+    named = spark.conf.get(CHECKPOINT_DIR, None) or (context.getCheckpointDir() or "").rpartition("/")[0]
+    if named:
+        return named.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
+    return f"file:{tempfile.gettempdir()}/checkpoints-{getpass.getuser()}"
+
+
 def _locate(spark: SparkSession, location: str):
     """The Hadoop file system and path of a location, so that any storage Spark can read will do."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
