@@ -14,8 +14,9 @@ from itinera.llm import (
     sentence_pieces,
     substring_dedup,
     token_files,
+    toxicity,
 )
-from itinera.llm.documents import read_documents
+from itinera.llm.documents import read_documents, read_labels, whole_text
 from itinera.llm.license_templates import KEY_PHRASES, NOTICES
 from itinera.sources.storage import new_folder
 
@@ -88,3 +89,16 @@ def repeated_strings(spark: SparkSession, source_dir: str) -> DataFrame:
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether its label was held out from learning."""
+    score = toxicity_model(spark, source_dir).score(whole_text()).alias("score")
+    scored = read_documents(spark, source_dir).select("doc_id", toxicity.is_held_out().alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def toxicity_model(spark: SparkSession, source_dir: str) -> toxicity.ToxicityModel:
+    """The model that the folder's ``labels`` give, leaving out those that are kept for testing."""
+    labels = read_labels(spark, source_dir).where(~toxicity.is_held_out())
+    return toxicity.fit_toxicity(read_documents(spark, source_dir), labels)
