@@ -18,6 +18,14 @@ log = logging.getLogger(__name__)
 # The position of a row in its source file: bookkeeping, not data.
 ROW_SEQ = "row_seq"
 
+_DELIVERED_FILE = {
+    "file_id": "bigint",
+    "feed": "string",
+    "file_name": "string",
+    "modified_at": "timestamp",
+    "body": "string",
+}
+
 SCHEMAS = {
     "destinations": {
         "row_seq": "bigint",
@@ -40,13 +48,8 @@ SCHEMAS = {
         "status": "string",
     },
     "destination_names": {"country": "string", "code": "string", "name": "string"},
-    "landing_files": {
-        "file_id": "bigint",
-        "feed": "string",
-        "file_name": "string",
-        "modified_at": "timestamp",
-        "body": "string",
-    },
+    "landing_files": _DELIVERED_FILE,
+    "backfill_files": _DELIVERED_FILE,
     "dashboard_selections": {
         "selection_id": "bigint",
         "countries": "array<string>",
