@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itinera.forecasting.models import Model
+from itinera.functions.numeric import varies
 from itinera.scale.frames import summary_rows
 from itinera.scale.ordering import top_ranked
 
@@ -32,7 +33,8 @@ def error_measures(actual: Column, prediction: Column) -> dict[str, Column]:
 def r_squared(actual: Column, prediction: Column) -> Column:
     """Aggregate: the share of variance explained. Null for one row; for equal actuals 1 if all are hit, else 0."""
     error = actual - prediction
-    unexplained, variance = F.avg(error * error), F.var_pop(F.when(error.isNotNull(), actual))
+    unexplained, paired = F.avg(error * error), F.when(error.isNotNull(), actual)
+    variance = F.when(varies(paired), F.var_pop(paired))
     score = F.coalesce(1 - F.try_divide(unexplained, variance), (unexplained == 0).cast("double"))
     return F.when(F.count(error) > 1, score)
 

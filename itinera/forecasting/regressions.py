@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from itinera.forecasting.features import ROW, TARGET
 from itinera.forecasting.limitations import MIN_TRAIN_ROWS
 from itinera.forecasting.splits import held_out_rows, train_rows
+from itinera.functions.numeric import varies
 from itinera.scale.joins import lookup_join
 
 # Changes that span less than this are one constant change.
@@ -19,7 +20,7 @@ _UNIT_ROOT = 1 - 1e-12
 def signal_regression(dataset: DataFrame) -> DataFrame:
     """Forecast each hold-out row by its country's own line from current demand to next demand."""
     signal, target = F.col("market_signal"), F.col(TARGET)
-    slope = F.coalesce(F.regr_slope(target, signal), F.lit(0.0))
+    slope = F.coalesce(F.when(varies(signal), F.regr_slope(target, signal)), F.lit(0.0))
     rows = _with_estimates(dataset, slope=slope, intercept=F.avg(target) - slope * F.avg(signal))
     prediction = F.col("intercept") + F.col("slope") * signal
     return rows.select(*ROW, target.alias("actual"), "slope", "intercept", prediction.alias("prediction"))

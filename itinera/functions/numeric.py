@@ -47,6 +47,11 @@ def total(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0))
 
 
+def varies(value: Column | str) -> Column:
+    """Aggregate: whether the values differ. A variance cannot tell, as merging partitions leaves it just above 0."""
+    return F.min(value) < F.max(value)
+
+
 def array_mean(values: Column) -> Column:
     """The mean of an array of numbers; null if it is empty."""
     return F.try_divide(F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value), F.size(values))

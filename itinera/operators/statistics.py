@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from itinera.functions.convert import finite
-from itinera.functions.numeric import clip
+from itinera.functions.numeric import clip, varies
 from itinera.scale.frames import literal_frame, long_values, settled, stack, summary_rows
 from itinera.scale.quantiles import column_extents, exact_quantiles
 from itinera.sources.tables import ROW_SEQ
@@ -74,7 +74,7 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     points = rows.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (first, second, x, y)").dropna()
     coefficient = F.try_divide(F.covar_pop("x", "y"), finite(F.stddev_pop("x") * F.stddev_pop("y")))
     measured = points.groupBy("first", "second").agg(
-        F.count("*").alias("n_pairs"), clip(coefficient, -1, 1).alias("correlation")
+        F.count("*").alias("n_pairs"), F.when(varies("x") & varies("y"), clip(coefficient, -1, 1)).alias("correlation")
     )
     cells = [(x, y, *sorted((x, y), key=columns.index)) for x in columns for y in columns]
     matrix = literal_frame(rows.sparkSession, cells, "column_x string, column_y string, first string, second string")
