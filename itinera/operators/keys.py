@@ -10,15 +10,16 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from itinera.functions.numeric import total
 from itinera.functions.text import audit_country, audit_destination, audit_label, country_key
 from itinera.operators.cleaning import KEY, resolve_keys
-from itinera.scale.frames import literal_frame, stack, summary_rows
+from itinera.scale.frames import stack, summary_rows
 from itinera.scale.ordering import top_ranked
+from itinera.sources.storage import stage
 
 TOP_LABELS = 25
-# A key sketch keeps 2**16 hashes. An overlap seen through 2**12 of them is within 5% with near certainty.
-_SKETCH_BITS = 16
-_TRUSTED_SAMPLE = 2**12
+# A share seen in this many keys has a standard error of at most 0.6 percentage points.
+SAMPLED_KEYS = 8192
 
 
 def country_spellings(raw: Mapping[str, DataFrame]) -> DataFrame:
@@ -63,32 +64,33 @@ def key_coverage(master: DataFrame, feeds: Mapping[str, DataFrame]) -> DataFrame
 
 
 def estimated_key_coverage(
-    master: DataFrame, feeds: Mapping[str, DataFrame], sketch_bits: int = _SKETCH_BITS
+    master: DataFrame, feeds: Mapping[str, DataFrame], sample_size: int = SAMPLED_KEYS
 ) -> DataFrame:
-    """``key_coverage`` from theta sketches: one scan, and only sketches are shuffled.
+    """``key_coverage`` with the matches estimated from the ``sample_size`` keys of each feed that hash lowest.
 
-    Two sketches overlap at the sampling rate of the larger set. A feed with so few keys, next to the master list,
-    that too little of it would be seen is matched exactly instead.
+    The feeds shuffle only hashes. The samples are looked up in one scan of the master list, which is not shuffled.
     """
-    sketch = F.theta_sketch_agg(F.xxhash64(*KEY), sketch_bits).alias("sketch")
-    sketches = stack(
-        _audit_keys(rows).agg(F.lit(feed).alias("dataset"), F.count("*").alias("row_count"), sketch)
-        for feed, rows in feeds.items()
-    ).withColumn("master", _audit_keys(master).agg(sketch).scalar())
-    estimates = sketches.select(
-        "dataset",
-        "row_count",
-        F.theta_sketch_estimate("sketch"),
-        F.theta_sketch_estimate(F.theta_intersection("sketch", "master")),
-        F.theta_sketch_estimate("master"),
-    )
-    coverage = []
-    for feed, row_count, keys, matched, master_keys in estimates.collect():
-        if master_keys > 2**sketch_bits and keys * 2**sketch_bits < _TRUSTED_SAMPLE * master_keys:
-            _, keys, matched, _ = key_coverage(master, {feed: feeds[feed]}).first()
-        coverage.append((feed, row_count, keys, min(matched, keys)))
-    schema = "dataset string, row_count bigint, source_keys bigint, matched_destination_keys bigint"
-    return _with_coverage_rate(literal_frame(master.sparkSession, coverage, schema))
+
+    def hashed(rows: DataFrame) -> DataFrame:
+        return _audit_keys(rows).select(F.xxhash64(*KEY).alias("key_hash"))
+
+    marked = stack(hashed(rows).withColumn("dataset", F.lit(feed)) for feed, rows in feeds.items())
+    keys = stage(marked.groupBy("dataset", "key_hash").count())
+    samples = stack(keys.where(F.col("dataset") == feed).orderBy("key_hash").limit(sample_size) for feed in feeds)
+    known = hashed(master).join(F.broadcast(samples), "key_hash")
+    hits = dict(known.groupBy("dataset").agg(F.count_distinct("key_hash")).collect())
+
+    def line(feed: str) -> dict:
+        is_own = F.col("dataset") == feed
+        keys_per_hit = F.greatest(F.count_if(is_own) / sample_size, F.lit(1.0))
+        return {
+            "dataset": feed,
+            "row_count": total(F.when(is_own, F.col("count"))),
+            "source_keys": F.count_if(is_own),
+            "matched_destination_keys": F.round(hits.get(feed, 0) * keys_per_hit).cast("bigint"),
+        }
+
+    return _with_coverage_rate(summary_rows(keys, map(line, feeds)))
 
 
 def _audit_keys(rows: DataFrame) -> DataFrame:

@@ -59,12 +59,12 @@ def test_estimated_key_coverage(spark, source_dir):
             assert row[name] == pytest.approx(truth[name], abs=0.05 * truth["source_keys"])
 
 
-def test_key_coverage_beyond_the_size_of_the_sketches(spark):
+def test_key_coverage_beyond_the_size_of_the_sample(spark):
     def places(start: int, end: int):
         return spark.range(start, end).select(F.lit("Ost").alias("country"), F.hex("id").alias("destination"))
 
     feeds = {"large": places(100_000, 400_000), "tiny": places(199_970, 200_010)}
-    large, tiny = keys.estimated_key_coverage(places(0, 200_000), feeds, sketch_bits=14).orderBy("dataset").collect()
+    large, tiny = keys.estimated_key_coverage(places(0, 200_000), feeds).orderBy("dataset").collect()
     assert (large.source_keys, large.matched_destination_keys) == pytest.approx((300_000, 100_000), abs=15_000)
     assert (tiny.source_keys, tiny.matched_destination_keys) == (40, 30)
 
