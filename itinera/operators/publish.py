@@ -2,18 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
 from itinera.operators.cleaning import CLEAN_COLUMNS
 from itinera.operators.gold import GOLD_COLUMNS, priority_order, score
+from itinera.operators.profiling import column_profile, overview
 from itinera.operators.recommend import MAX_PER_COUNTRY, RECOMMENDATION_COLUMNS, TOTAL_BUDGET, recommend
-from itinera.sources.layers import GOLD, PROCESSED, Layers
+from itinera.scale.frames import literal_frame
+from itinera.sources.layers import GOLD, PROCESSED, REPORTS, Layers
+from itinera.sources.storage import OwnFolders, completed_at, subfolders
 
 CLEAN_TABLES = {dataset: f"clean_{dataset}" for dataset in CLEAN_COLUMNS}
 GOLD_TABLE = "gold_table"
 RECOMMENDATIONS = "recommendations"
+QUALITY_SUMMARY, RATE_COLUMNS = "quality_summary", ("dataset", "missing_rate")
+DATASET_OVERVIEW = "dataset_overview"
+OVERVIEW_COLUMNS = ("dataset", "row_count", "column_count", "duplicate_rows", "missing_cells")
+
+_RUN_TAG = "run_tag"
+RELEASES = "releases"
+# Besides the newest release, this many stay for the readers that are still at work on them.
+_EARLIER_RELEASES = 2
 
 
 def store_clean(layers: Layers, clean: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -29,6 +41,12 @@ def stored_clean(layers: Layers) -> dict[str, DataFrame] | None:
     return {dataset: layers.read(PROCESSED, table, CLEAN_COLUMNS[dataset]) for dataset, table in CLEAN_TABLES.items()}
 
 
+def store_quality(layers: Layers, clean: Mapping[str, DataFrame]) -> DataFrame:
+    """Store what the quality page shows about the clean datasets, and return the profile of their columns."""
+    reports = {QUALITY_SUMMARY: column_profile(clean.items()), DATASET_OVERVIEW: overview(clean)}
+    return layers.write_all(REPORTS, reports)[QUALITY_SUMMARY]
+
+
 def store_gold(layers: Layers, destination_signals: DataFrame) -> DataFrame:
     """Score the destinations and store them, best first."""
     return layers.write(GOLD, GOLD_TABLE, score(destination_signals).orderBy(*priority_order()))
@@ -50,3 +68,49 @@ def store_recommendations(
 def stored_recommendations(layers: Layers) -> DataFrame | None:
     """The stored recommendations, if there are any."""
     return layers.read(GOLD, RECOMMENDATIONS, RECOMMENDATION_COLUMNS) if layers.has(GOLD, RECOMMENDATIONS) else None
+
+
+@contextmanager
+def tagged_run(layers: Layers, tag: str) -> Iterator[None]:
+    """Label the output folder with what the block makes in it. While the block runs, or if it fails, there is none."""
+    layers.write(REPORTS, _RUN_TAG, literal_frame(layers.spark, [[None]], "tag string"))
+    yield
+    layers.write(REPORTS, _RUN_TAG, literal_frame(layers.spark, [[tag]], "tag string"))
+
+
+def run_tag(layers: Layers) -> str | None:
+    """The label of the complete run in the output folder, if there is one."""
+    return layers.read(REPORTS, _RUN_TAG, ["tag"]).first().tag if layers.has(REPORTS, _RUN_TAG) else None
+
+
+class Releases:
+    """Replaces the gold table and the recommendations in one step, for a job that runs while they are being read.
+
+    Each release is a new, numbered output folder. It counts from the moment that its second table is complete.
+    """
+
+    def __init__(self, layers: Layers):
+        self._layers = layers
+        self._own = OwnFolders(layers.spark)
+
+    def publish(self, destination_signals: DataFrame) -> None:
+        """Score the destinations, release both tables, and remove this writer's outdated releases."""
+        numbers = _release_numbers(self._layers)
+        folder = self._own.claim(self._layers.path(RELEASES, str(max(numbers, default=0) + 1)))
+        release = Layers(self._layers.spark, folder)
+        store_recommendations(release, store_gold(release, destination_signals))
+        self._own.remove(self._layers.path(RELEASES, str(number)) for number in numbers[_EARLIER_RELEASES:])
+
+
+def current_release(layers: Layers) -> Layers:
+    """Where the gold table and its recommendations are: in the newest release, unless a batch has run since."""
+    spark = layers.spark
+    for number in _release_numbers(layers):
+        release = Layers(spark, layers.path(RELEASES, str(number)))
+        if released_at := completed_at(spark, release.path(GOLD, RECOMMENDATIONS)):
+            return release if released_at >= completed_at(spark, layers.path(GOLD, GOLD_TABLE)) else layers
+    return layers
+
+
+def _release_numbers(layers: Layers) -> list[int]:
+    return sorted(map(int, subfolders(layers.spark, f"{layers.root}/{RELEASES}")), reverse=True)

@@ -13,6 +13,9 @@ from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.itinera.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
+MAX_BATCH_BYTES = "spark.itinera.maxBatchBytes"
+DEFAULT_MAX_BATCH_BYTES = 16 << 30
+STATE_BUCKETS = "spark.itinera.stateBuckets"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -28,7 +31,7 @@ Result = TypeVar("Result")
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. The library works with any other session too, and never changes its SQL settings."""
+    """Start a session. The library works with any other session too, and leaves its SQL settings as it found them."""
     builder = SparkSession.builder.appName("itinera").config(map={**SESSION_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
@@ -38,6 +41,16 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
+def max_batch_bytes(spark: SparkSession) -> int:
+    """How many bytes of new files one batch of a stream takes from a source."""
+    return int(spark.conf.get(MAX_BATCH_BYTES, str(DEFAULT_MAX_BATCH_BYTES)))
+
+
+def state_buckets(spark: SparkSession) -> int:
+    """Into how many buckets a new keyed table of a stream is filed; by default one per shuffle partition."""
+    return int(spark.conf.get(STATE_BUCKETS, str(shuffle_partitions(spark))))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -10,7 +10,7 @@ import getpass
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -85,8 +85,9 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def replacing(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces its target and marks it complete, even where the cluster turns such markers off."""
-    return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    """A writer that replaces its whole target and marks it complete, whatever the cluster's defaults for both."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
@@ -101,6 +102,18 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path) and filesystem.getFileStatus(path).isDirectory()
 
 
+def completed_at(spark: SparkSession, folder: str) -> int:
+    """When a ``replacing`` writer finished this folder, in milliseconds; 0 if none has."""
+    filesystem, marker = _locate(spark, f"{folder}/_SUCCESS")
+    return filesystem.getFileStatus(marker).getModificationTime() if filesystem.exists(marker) else 0
+
+
+def size_of(spark: SparkSession, location: str) -> int:
+    """The bytes of all files at or below an existing location."""
+    filesystem, path = _locate(spark, location)
+    return filesystem.getContentSummary(path).getLength()
+
+
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the folders directly inside ``folder``, sorted; none if it does not exist."""
     filesystem, path = _locate(spark, folder)
@@ -109,6 +122,27 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in filesystem.listStatus(path) if entry.isDirectory())
 
 
+class OwnFolders:
+    """The folders that one writer has created, which are the only ones that it may remove again."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._created: set[str] = set()
+
+    def claim(self, folder: str) -> str:
+        """Return a folder that is about to be written, and count it as own if it does not exist yet."""
+        if not is_folder(self._spark, folder):
+            self._created.add(folder)
+        return folder
+
+    def remove(self, folders: Iterable[str]) -> None:
+        """Remove those of the folders that are own."""
+        for folder in self._created.intersection(folders):
+            filesystem, path = _locate(self._spark, folder)
+            filesystem.delete(path, True)
+            self._created.remove(folder)
+
+
 def arrow_uri(spark: SparkSession, location: str) -> str:
     """A location as Spark understands it, spelled so that PyArrow finds the same place from inside a task."""
     filesystem, path = _locate(spark, location)

@@ -6,9 +6,10 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from itinera.session import max_batch_bytes
 from itinera.sources.layers import Layers
-from itinera.sources.storage import is_folder, replacing
-from itinera.sources.tables import SCHEMAS, open_checked, read_table, schema_of, table_path
+from itinera.sources.storage import is_complete, is_folder, replacing, size_of, subfolders
+from itinera.sources.tables import SCHEMAS, SourceError, fingerprint, open_checked, read_table, schema_of, table_path
 
 INBOX = "inbox"
 REPLAY_BATCHES = 3
@@ -16,25 +17,40 @@ REPLAY_BATCHES = 3
 _ANY_AGE = "36500d"
 
 
-def watch_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with the declared schema of a source table."""
+def watch_folder(spark: SparkSession, folder: str, table: str, batch_bytes: int | None = None) -> DataFrame:
+    """The Parquet files that arrive in a folder, as a stream with the declared schema of a source table.
+
+    A batch takes as many files as fit into ``batch_bytes``, by default the session's limit, and at least one.
+    """
     reader = spark.readStream.schema(schema_of(table))
-    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE).parquet(folder)
+    return reader.options(maxBytesPerTrigger=batch_bytes or max_batch_bytes(spark), maxFileAge=_ANY_AGE).parquet(folder)
 
 
 def replay_table(layers: Layers, source_dir: str, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A source table as a stream of about ``batches`` batches.
+    """A source table as a stream of about ``batches`` batches, or more if those would exceed the session's limit.
 
     A table that is a folder is watched where it lies, so files added later are picked up too. A table that is one
     file is first split into several in the output folder, once, so that a resumed stream sees the same files.
     """
     spark, folder = layers.spark, table_path(source_dir, table)
     if not is_folder(spark, folder):
-        folder = layers.path(INBOX, table)
-        if not layers.has(INBOX, table):
-            rows = read_table(spark, source_dir, table)
-            replacing(rows).option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-    files = len(spark.read.schema(schema_of(table)).parquet(folder).inputFiles())
-    if files:
+        folder = _split_copy(layers, source_dir, table, batches)
+    size = size_of(spark, folder)
+    if size:
         open_checked(spark, folder, SCHEMAS[table])
-    return watch_folder(spark, folder, table, max(1, math.ceil(files / batches)))
+    return watch_folder(spark, folder, table, min(size // batches + 1, max_batch_bytes(spark)))
+
+
+def _split_copy(layers: Layers, source_dir: str, table: str, parts: int) -> str:
+    """The copy is named after the file's fingerprint. In a rewritten file, the new rows cannot be told from the old."""
+    spark, source, copies = layers.spark, table_path(source_dir, table), layers.path(INBOX, table)
+    rows, version = read_table(spark, source_dir, table), fingerprint(spark, [source])
+    copied = [name for name in subfolders(spark, copies) if is_complete(spark, f"{copies}/{name}")]
+    if not copied:
+        replacing(rows).option("maxRecordsPerFile", math.ceil(rows.count() / parts)).parquet(f"{copies}/{version}")
+    elif copied != [version]:
+        raise SourceError(
+            f"{source} has changed since this stream began. "
+            "Start again with a new output folder, or make the table a folder and add new rows as new files."
+        )
+    return f"{copies}/{version}"

@@ -171,7 +171,7 @@ class CampaignAlerts(StreamJob):
 
 
 class GoldRefresh(StreamJob):
-    """Keeps the tallies of all three feeds, and from them replaces the gold table and the recommendations.
+    """Keeps the tallies of all three feeds, and from them releases the gold table and the recommendations together.
 
     Scores are relative to the extremes of all destinations, so each refresh rescores them all. It reads the stored
     tallies for that, never a feed row twice. The stream is the one that ``combine`` returns.
@@ -185,6 +185,7 @@ class GoldRefresh(StreamJob):
         self._names = names
         self._destinations = stage(destinations)
         self._trend = stage(signals.market_trend(market))
+        self._releases = publish.Releases(layers)
 
     @staticmethod
     def combine(feeds: Mapping[str, DataFrame]) -> DataFrame:
@@ -193,9 +194,7 @@ class GoldRefresh(StreamJob):
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(batch_id, signals.governed(signals.merge_tallies(batch), self._names), signals.merge_tallies)
-        current = gold.attach_signals(self._destinations, self.table.read(), self._trend)
-        scored = publish.store_gold(self.layers, current)
-        publish.store_recommendations(self.layers, scored)
+        self._releases.publish(gold.attach_signals(self._destinations, self.table.read(), self._trend))
 
     def result(self) -> DataFrame:
-        return publish.stored_gold(self.layers)
+        return publish.stored_gold(publish.current_release(self.layers))

@@ -1,17 +1,20 @@
 """Parquet tables that micro-batches write to exactly once.
 
 Each batch owns the folder ``batch=<id>`` and builds it from earlier batches alone. When Spark repeats a batch after
-a stop, the folder is simply written again with the same content.
+a stop, a folder that was written to the end is left as it is, and an unfinished one is written again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from itinera.sources.storage import is_complete, replacing, stage, subfolders
+from itinera.session import state_buckets
+from itinera.sources.storage import OwnFolders, is_complete, replacing, stage, subfolders
 
 SNAPSHOT_INTERVAL = 16
 _PREFIX = "batch="
@@ -26,31 +29,43 @@ class AppendTable:
 
     def batches(self) -> list[int]:
         """The ids of the batches that were written to the end. Only the latest can have been interrupted."""
-        ids = sorted(int(name.removeprefix(_PREFIX)) for name in subfolders(self._spark, self._folder))
+        names = (name for name in subfolders(self._spark, self._folder) if name.startswith(_PREFIX))
+        ids = sorted(int(name.removeprefix(_PREFIX)) for name in names)
         return ids if not ids or is_complete(self._spark, self._path(ids[-1])) else ids[:-1]
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
-        """Store the rows of one batch."""
-        if any(stored > batch_id for stored in self.batches()):
-            raise RuntimeError(f"{self._folder} is ahead of batch {batch_id}: it belongs to another checkpoint")
-        replacing(rows).parquet(self._path(batch_id))
+        """Store the rows of one batch, unless it is stored already."""
+        if self._is_new(batch_id):
+            self._store(batch_id, rows)
+            self._latest = batch_id
 
     def read(self) -> DataFrame:
         """The current content of the table."""
-        return self._scan(self.batches()).drop("batch")
+        return self._spark.read.parquet(*map(self._path, self.batches()))
+
+    @cached_property
+    def _latest(self) -> int | None:
+        """A table has one writer, which therefore needs to list it only once."""
+        return max(self.batches(), default=None)
+
+    def _is_new(self, batch_id: int) -> bool:
+        if self._latest is not None and self._latest > batch_id:
+            raise RuntimeError(f"{self._folder} is ahead of batch {batch_id}: it belongs to another checkpoint")
+        return self._latest != batch_id
+
+    def _store(self, batch_id: int, rows: DataFrame) -> None:
+        replacing(rows).parquet(self._path(batch_id))
 
     def _path(self, batch_id: int) -> str:
         return f"{self._folder}/{_PREFIX}{batch_id}"
 
-    def _scan(self, batch_ids: Sequence[int]) -> DataFrame:
-        return self._spark.read.option("basePath", self._folder).parquet(*map(self._path, batch_ids))
-
 
 class KeyedTable(AppendTable):
     """A table with one current row per key; null keys equal each other.
 
-    A batch scans the table for the keys it changes, and merges and writes only those. Every so often one writes all
-    keys instead, so that a reader never needs more than ``snapshot_interval`` folders.
+    Rows are filed in buckets by the hash of their key. A batch reads only the buckets that it touches, and writes
+    only the keys that it changes. Every ``snapshot_interval`` batches one writes all keys instead. What this writer
+    stored before the previous snapshot is then removed, which leaves readers a whole interval to finish.
     """
 
     def __init__(
@@ -59,6 +74,8 @@ class KeyedTable(AppendTable):
         super().__init__(spark, folder)
         self._keys = keys
         self._snapshot_interval = snapshot_interval
+        self._own = OwnFolders(spark)
+        self._layout_folder = f"{folder}/layout"
 
     def upsert(self, batch_id: int, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
         """Fold a batch into the table.
@@ -66,7 +83,9 @@ class KeyedTable(AppendTable):
         ``merge`` is given the changes stacked on the stored rows of their keys, in the columns of ``changes``. It
         returns one row per key with at least those columns.
         """
-        earlier = [stored for stored in self.batches() if stored < batch_id]
+        if not self._is_new(batch_id):
+            return
+        earlier = self.batches()
         if not earlier:
             stored = changes.limit(0)
         elif self._is_snapshot(batch_id):
@@ -75,19 +94,42 @@ class KeyedTable(AppendTable):
             changes = stage(changes)
             stored = self._current(earlier, only_keys_of=changes)
         self.write(batch_id, merge(changes.unionByName(stored.select(*changes.columns))))
+        if self._is_snapshot(batch_id):
+            self._own.remove(map(self._path, set(earlier).difference(self._in_force(earlier))))
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         return self._current(self.batches())
 
+    @cached_property
+    def _layout(self) -> StructType:
+        """The stored columns. ``bucket`` notes the number of buckets, which is fixed by the first batch."""
+        return self._spark.read.parquet(self._layout_folder).schema
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self._keys), F.lit(self._layout["bucket"].metadata["count"]))
+
+    def _store(self, batch_id: int, rows: DataFrame) -> None:
+        if self._latest is None:
+            bucket = F.lit(0).alias("bucket", metadata={"count": state_buckets(self._spark)})
+            replacing(rows.select("*", bucket).limit(0)).parquet(self._layout_folder)
+        filed = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+        replacing(filed).partitionBy("bucket").parquet(self._own.claim(self._path(batch_id)))
+
     def _is_snapshot(self, batch_id: int) -> bool:
         return batch_id % self._snapshot_interval == 0
 
+    def _in_force(self, batch_ids: Sequence[int]) -> list[int]:
+        """The last snapshot and the batches after it."""
+        last_snapshot = max(filter(self._is_snapshot, batch_ids), default=min(batch_ids, default=0))
+        return [batch_id for batch_id in batch_ids if batch_id >= last_snapshot]
+
     def _current(self, batch_ids: Sequence[int], only_keys_of: DataFrame | None = None) -> DataFrame:
-        last_snapshot = max(filter(self._is_snapshot, batch_ids), default=batch_ids[0])
-        versions = self._scan([batch_id for batch_id in batch_ids if batch_id >= last_snapshot])
+        reader = self._spark.read.schema(StructType(list(self._layout)).add("batch", "long"))
+        versions = reader.option("basePath", self._folder).parquet(*map(self._path, self._in_force(batch_ids)))
         if only_keys_of is not None:
+            touched = only_keys_of.agg(F.collect_set(self._bucket())).first()[0]
             same_key = [versions[key].eqNullSafe(only_keys_of[key]) for key in self._keys]
-            versions = versions.join(only_keys_of, same_key, "left_semi")
+            versions = versions.where(F.col("bucket").isin(touched)).join(only_keys_of, same_key, "left_semi")
         age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("batch")))
-        return versions.withColumn("_age", age).where("_age = 1").drop("_age", "batch")
+        return versions.withColumn("_age", age).where("_age = 1").drop("_age", "batch", "bucket")

@@ -6,14 +6,16 @@ import os
 from collections import Counter
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from itinera.plans import streams
+from itinera.operators import publish
+from itinera.plans import scoring, streams
 from itinera.scale.frames import literal_frame
 from itinera.sources.layers import Layers
-from itinera.sources.tables import read_names, table_path
+from itinera.sources.tables import SourceError, read_names, table_path
 from itinera.streaming import jobs
 from itinera.streaming.inputs import watch_folder
 from itinera.streaming.stores import KeyedTable
@@ -76,7 +78,38 @@ def test_gold_follows_the_rows_received_so_far(spark, awkward_dir, tmp_path):
             samples.write_table(source_dir / f"{table}.parquet" / "new.parquet", table, feeds[table])
         refreshed = streams.stream_gold_refresh(spark, source_dir, output_dir)
     assert_same_rows(refreshed, by_sql("gold_table", awkward_dir))
-    assert_same_rows(spark.read.parquet(f"{output_dir}/gold/recommendations"), by_sql("recommendations", awkward_dir))
+    release = publish.current_release(Layers(spark, output_dir))
+    assert_same_rows(publish.stored_recommendations(release), by_sql("recommendations", awkward_dir))
+
+
+def test_a_crash_during_a_refresh_leaves_the_earlier_release_in_force(spark, awkward_dir, tmp_path, monkeypatch):
+    layers, signals = Layers(spark, tmp_path), scoring.gold_signals(spark, awkward_dir)
+    releases = publish.Releases(layers)
+
+    def served_countries() -> list[set[str]]:
+        release = publish.current_release(layers)
+        tables = publish.stored_gold(release), publish.stored_recommendations(release)
+        return [{row.country for row in table.collect()} for table in tables]
+
+    releases.publish(signals.where("country = 'USA'"))
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(publish, "store_recommendations", lambda *_: 1 / 0)
+        releases.publish(signals)
+    assert served_countries() == [{"USA"}, {"USA"}]
+    for _ in range(2):
+        releases.publish(signals.where(F.col("country") == samples.HOT))
+    assert served_countries() == [{samples.HOT}, {samples.HOT}]
+    assert sorted(os.listdir(tmp_path / "releases")) == ["2", "3", "4"]
+
+
+def test_a_rewritten_one_file_source_stops_the_stream(spark, tmp_path):
+    anomaly = ("Ost", "City_1", "unknown", None, 1, "FAIL")
+    source_dir = samples.write_sources(tmp_path / "in", campaigns=[anomaly])
+    for _ in range(2):
+        assert streams.stream_campaign_alerts(spark, source_dir, tmp_path / "out").count() == 1
+    samples.write_table(table_path(source_dir, "campaigns"), "campaigns", [anomaly] * 5)
+    with pytest.raises(SourceError, match="has changed"):
+        streams.stream_campaign_alerts(spark, source_dir, tmp_path / "out")
 
 
 def test_files_are_loaded_once_and_counted_on_their_own_day(strained, tmp_path):
@@ -126,10 +159,35 @@ def test_a_keyed_table_writes_changes_and_now_and_then_everything(spark, tmp_pat
 
     assert dict(table.read().collect()) == {"a": 3, "b": 1, "c": 1, None: 3}
     assert [spark.read.parquet(f"{tmp_path}/batch={batch_id}").count() for batch_id in range(5)] == [3, 1, 1, 4, 1]
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch=3", "batch=4"}
+    assert {path.split("/")[-3] for path in table.read().inputFiles()} == {"batch=3", "batch=4"}
     with pytest.raises(RuntimeError, match="another checkpoint"):
         upsert(0, "a")
 
     upsert(5, "b")
     upsert(7, "c")
     assert dict(table.read().collect()) == {"a": 3, "b": 2, "c": 2, None: 3}
+
+
+def test_a_batch_reads_only_its_buckets_and_a_snapshot_retires_only_own_folders(spark, tmp_path):
+    def upsert(table: KeyedTable, batch_id: int, keys: range) -> None:
+        changes = literal_frame(spark, [(key, 1) for key in keys], "key int, seen bigint")
+        table.upsert(batch_id, changes, lambda rows: rows.groupBy("key").agg(F.sum("seen").alias("seen")))
+
+    upsert(KeyedTable(spark, str(tmp_path), ["key"], snapshot_interval=2), 0, range(100))
+    others = {
+        path: path.read_bytes()
+        for path in tmp_path.glob("batch=0/bucket=*/*.parquet")
+        if 7 not in pq.read_table(path)["key"].to_pylist()
+    }
+    # The other buckets are deliberately spoilt for one batch, which must not notice.
+    for path, content in others.items():
+        path.write_bytes(bytes(len(content)))
+    resumed = KeyedTable(spark, str(tmp_path), ["key"], snapshot_interval=2)
+    upsert(resumed, 1, range(7, 8))
+    for path, content in others.items():
+        path.write_bytes(content)
+    for batch_id in (2, 3, 4):
+        upsert(resumed, batch_id, range(0))
+
+    assert len(others) == 7 and dict(resumed.read().collect()) == dict.fromkeys(range(100), 1) | {7: 2}
+    assert resumed.batches() == [0, 2, 3, 4]
