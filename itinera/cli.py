@@ -26,6 +26,7 @@ _OPTIONS = {
     "max_per_country": ("--max-per-country", {"type": int}),
     "total_budget": ("--total-budget", {"type": float}),
     "ceiling": ("--ceiling", {"type": float}),
+    "files": ("--files", {"help": "the table or folder of delivered files"}),
     "csv_copies": ("--csv-copies", {"action": "store_true"}),
     "train_medians": ("--train-medians", {"action": "store_true"}),
     "whole_periods": ("--whole-periods", {"action": "store_true"}),

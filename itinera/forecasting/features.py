@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from itinera.forecasting import splits
 from itinera.functions.numeric import total
-from itinera.scale.joins import lookup_join
+from itinera.scale.joins import KeySizes, lookup_join
 from itinera.scale.ordering import with_position
 from itinera.scale.quantiles import fill_with_medians
 from itinera.scale.windows import WindowColumns, slide
@@ -45,10 +45,15 @@ EXPLANATORY = ("market_signal", *_CONTEXT)
 SHORT_FEATURES = ("country_code", "month_num", "year", "time_index", "lag_1", "lag_3", "ma_3")
 
 
-def over_series(market: DataFrame, columns: WindowColumns, before: int = 0, after: int = 0) -> DataFrame:
-    """The clean market with its month as ``period``, plus ``time_index`` and window columns of the given reach."""
-    series = market.withColumnRenamed("month", "period")
-    return slide(series, "country", ["period", ROW_SEQ], columns, index="time_index", before=before, after=after)
+def over_series(
+    market: DataFrame, columns: WindowColumns, before: int = 0, after: int = 0, sizes: KeySizes | None = None
+) -> DataFrame:
+    """The clean market with its month as ``period``, plus ``time_index`` and window columns of the given reach.
+
+    The rows of each country are counted first, unless their ``sizes`` are given, so the market should be stored.
+    """
+    series, order = market.withColumnRenamed("month", "period"), ["period", ROW_SEQ]
+    return slide(series, "country", order, columns, index="time_index", before=before, after=after, sizes=sizes)
 
 
 def trailing_mean(series: WindowSpec, rows: int = 3) -> Column:
@@ -56,7 +61,7 @@ def trailing_mean(series: WindowSpec, rows: int = 3) -> Column:
     return F.avg("demand_index").over(series.rowsBetween(-rows, -1))
 
 
-def demand_windows(market: DataFrame) -> DataFrame:
+def demand_windows(market: DataFrame, sizes: KeySizes | None = None) -> DataFrame:
     """Every market row with its lags, its trailing statistics and the next row's demand as the target."""
 
     def columns(series: WindowSpec) -> dict[str, Column]:
@@ -68,7 +73,8 @@ def demand_windows(market: DataFrame) -> DataFrame:
         }
         return {TARGET: F.lead("demand_index").over(series), **lags, **rolling}
 
-    return over_series(market, columns, before=_REACH, after=1).select(*ROW, "demand_index", TARGET, *HISTORY_FEATURES)
+    rows = over_series(market, columns, before=_REACH, after=1, sizes=sizes)
+    return rows.select(*ROW, "demand_index", TARGET, *HISTORY_FEATURES)
 
 
 def series_dataset(market: DataFrame) -> DataFrame:
@@ -103,7 +109,8 @@ def feature_rows(market: DataFrame, context: DataFrame, train_medians: bool = Fa
     Gaps are filled with the median over all rows, or with ``train_medians`` over the training periods alone, which
     keeps even that trace of the hold-out away from the models.
     """
-    joined = lookup_join(demand_windows(market), context, ["country"]).withColumns(
+    sizes = KeySizes.counted(market, ["country"])
+    joined = lookup_join(demand_windows(market, sizes), context, ["country"], sizes=sizes).withColumns(
         {"market_signal": F.col("demand_index")} | {name: part("period") for name, part in CALENDAR_FEATURES.items()}
     )
     fillable = (*COUNTRY_FEATURES, *HISTORY_FEATURES)
@@ -117,6 +124,11 @@ def labelled(rows: DataFrame) -> DataFrame:
     return rows.where(F.isnotnull(TARGET))
 
 
+def modeling_rows(gold: DataFrame, market: DataFrame) -> DataFrame:
+    """The labelled feature rows of the clean market, with the context of the gold table."""
+    return labelled(feature_rows(market, country_features(gold)))
+
+
 def country_codes(rows: DataFrame, name: str = "country_code") -> DataFrame:
     """The distinct countries of ``rows``, numbered from 0 in code point order."""
     numbered = with_position(rows.select("country").distinct(), ["country"], name)
@@ -134,9 +146,10 @@ def short_time_features(market: DataFrame, codes: DataFrame) -> DataFrame:
             "ma_3": trailing_mean(series),
         }
 
-    rows = over_series(market, columns, before=3).where(F.col("time_index") > 0)
+    sizes = KeySizes.counted(market, ["country"])
+    rows = over_series(market, columns, before=3, sizes=sizes).where(F.col("time_index") > 0)
     return stage(
-        lookup_join(rows, codes, ["country"]).select(
+        lookup_join(rows, codes, ["country"], sizes=sizes).select(
             "country",
             "time_index",
             F.col("period").alias("month"),

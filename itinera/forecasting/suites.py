@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from itinera.forecasting import additive, limitations, sarimax, splits
 from itinera.forecasting.baselines import with_baselines
@@ -35,13 +36,17 @@ from itinera.forecasting.trees import (
 )
 from itinera.functions.labels import NOT_AVAILABLE, fixed
 from itinera.scale.frames import literal_frame
-from itinera.scale.joins import lookup_join
+from itinera.scale.joins import KeySizes, lookup_join
 from itinera.session import concurrently
+from itinera.sources.layers import GOLD, REPORTS, Layers
 from itinera.sources.storage import stage
 
 # The band drawn around a forecast, as factors of it. It is a visual aid, not a confidence interval.
 DISPLAY_BAND = (0.92, 1.08)
 
+PREDICTIONS, RANKING = "forecast_predictions", "full_forecast_suite"
+
+_PREDICTION_COLUMNS = (*ROW, "demand_index", "actual", *(model.column for model in FULL_SUITE))
 _PERFORMANCE = (
     "model string, approach_type string, n_pairs bigint, mae double, rmse double, mape double, r2 double, "
     "status string, rmse_rank int, is_best boolean, interpretation string"
@@ -78,13 +83,56 @@ def short_predictions(features: DataFrame, settings: TreeSettings) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class Comparison:
-    """Six forecasters fitted on the same training rows and judged on the same hold-out."""
+class Forecasts:
+    """The hold-out predictions of the six forecasters, their ranking, and the winner."""
 
     predictions: DataFrame
     performance: DataFrame
-    limitations: DataFrame
     best: Model
+
+    @staticmethod
+    def are_stored(layers: Layers) -> bool:
+        """Whether the output folder holds both tables."""
+        return layers.has(GOLD, PREDICTIONS) and layers.has(REPORTS, RANKING)
+
+    @staticmethod
+    def read(layers: Layers) -> Forecasts:
+        """The forecasts that are stored in the output folder."""
+        performance = layers.read(REPORTS, RANKING, StructType.fromDDL(_PERFORMANCE).names)
+        best = BY_NAME[performance.where("is_best").first().model]
+        return Forecasts(layers.read(GOLD, PREDICTIONS, _PREDICTION_COLUMNS), performance, best)
+
+    def store(self, layers: Layers) -> Forecasts:
+        """Store both tables and return them as read back."""
+        predictions = layers.write(GOLD, PREDICTIONS, self.predictions)
+        return Forecasts(predictions, layers.write(REPORTS, RANKING, self.performance), self.best)
+
+    def view(self) -> DataFrame:
+        """Each hold-out row with the best model's forecast, its display band and residual, and the naive forecast."""
+        prediction = F.col(self.best.column)
+        return self.predictions.select(
+            *ROW,
+            "actual",
+            PERSISTENCE.column,
+            F.lit(self.best.name).alias("model"),
+            prediction.alias("prediction"),
+            (DISPLAY_BAND[0] * prediction).alias("lower_band"),
+            (DISPLAY_BAND[1] * prediction).alias("upper_band"),
+            (F.col("actual") - prediction).alias("residual"),
+        )
+
+    def view_with_errors(self) -> DataFrame:
+        """The ``view`` with the best model's errors over the whole hold-out in place of the residual."""
+        scores = self.performance.where("is_best").first()
+        errors = {f"model_{name}": F.lit(scores[name]).cast("double") for name in ("mae", "rmse", "mape")}
+        return self.view().drop("residual").withColumns(errors)
+
+
+@dataclass(frozen=True)
+class Comparison(Forecasts):
+    """Six forecasters fitted on the same training rows and judged on the same hold-out."""
+
+    limitations: DataFrame
     trees: dict[Model, TreeForecaster]
 
     @classmethod
@@ -100,11 +148,12 @@ class Comparison:
             },
         )
         rows = with_baselines(splits.held_out_rows(dataset)).withColumn("actual", F.col(TARGET))
-        rows = sarimax.predict(fitted["sarimax"], rows, SARIMAX.column)
-        rows = additive.predict(fitted["additive"], rows, ADDITIVE.column)
+        sizes = KeySizes(history.select("country", "test_rows"), ["country"], "test_rows")
+        rows = sarimax.predict(fitted["sarimax"], rows, SARIMAX.column, sizes)
+        rows = additive.predict(fitted["additive"], rows, ADDITIVE.column, sizes)
         for model, forecaster in fitted["trees"].items():
-            rows = forecaster.predict(rows, model.column)
-        predictions = stage(rows.select(*ROW, "demand_index", "actual", *(model.column for model in FULL_SUITE)))
+            rows = forecaster.predict(rows, model.column, sizes)
+        predictions = stage(rows.select(*_PREDICTION_COLUMNS))
 
         scores = sorted(rank_models(predictions, FULL_SUITE).collect(), key=lambda score: score.rmse_rank)
         return cls(
@@ -127,19 +176,9 @@ class Comparison:
         return self.performance.where("is_best").select("model", line.alias("summary"))
 
 
-def forecast_view(predictions: DataFrame, model: Model) -> DataFrame:
-    """Each hold-out row with one model's forecast, its display band and residual, and the naive forecast."""
-    prediction = F.col(model.column)
-    return predictions.select(
-        *ROW,
-        "actual",
-        PERSISTENCE.column,
-        F.lit(model.name).alias("model"),
-        prediction.alias("prediction"),
-        (DISPLAY_BAND[0] * prediction).alias("lower_band"),
-        (DISPLAY_BAND[1] * prediction).alias("upper_band"),
-        (F.col("actual") - prediction).alias("residual"),
-    )
+def forecast_spans(predictions: DataFrame) -> DataFrame:
+    """Each country's first and last hold-out period."""
+    return predictions.groupBy("country").agg(F.min("period").alias("test_start"), F.max("period").alias("test_end"))
 
 
 def attach_forecast(gold: DataFrame, predictions: DataFrame, model: Model) -> DataFrame:

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
-from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -17,75 +15,69 @@ from pyspark.sql import functions as F
 from itinera.forecasting.features import NUMERIC_FEATURES, TARGET
 from itinera.forecasting.models import BOOSTING, FOREST, Model
 from itinera.forecasting.splits import NotEnoughHistory
-from itinera.functions.numeric import add_up
 from itinera.scale.frames import literal_frame
-from itinera.scale.joins import lookup_join
-from itinera.session import concurrently, shuffle_partitions
+from itinera.scale.joins import KeySizes, lookup_join
+from itinera.session import concurrently
 from itinera.sources.storage import enable_checkpoints, is_complete, replacing, stage
 
 SEED = 42
-# Every task sends split statistics of a fixed size, so a task should hold enough rows to be worth them.
-_MIN_TASK_ROWS, _MAX_TASK_ROWS = 60_000, 2_000_000
-_GROVE_TREES = 40
 # The split statistics that a task holds at a time.
-_STATISTICS_MB = 16
+_STATISTICS_MB = 32
 _ROW_KEY = ("country", "time_index")
 _INPUTS = {f"input_{name}": name for name in (*NUMERIC_FEATURES, "country_level")}
+_PREDICTION = "_prediction"
 
 
 @dataclass(frozen=True)
 class ForestSettings:
     """A random forest in which every feature is eligible at each split.
 
-    Its trees do not depend on each other, so they are grown in groves side by side, each grove on all rows. That
-    keeps every core busy even when the rows fill only a few tasks.
+    The training rows are dealt to ``tasks`` partitions. Bootstrap samples are drawn per partition, so that number is
+    part of the model, like the seed, and nothing about the cluster is. Every task sends the same amount of split
+    statistics, however few rows it has; on large data about one task per million rows is right.
     """
 
     trees: int = 300
     depth: int = 7
     min_leaf_rows: int = 2
     bins: int = 32
-
-    def estimators(self) -> list[Estimator]:
-        """One Spark ML estimator per grove."""
-        return [
-            RandomForestRegressor(
-                numTrees=min(_GROVE_TREES, self.trees - grown),
-                maxDepth=self.depth,
-                minInstancesPerNode=self.min_leaf_rows,
-                maxBins=self.bins,
-                featureSubsetStrategy="all",
-                maxMemoryInMB=_STATISTICS_MB,
-                # Spark adds the partition number to the seed, so the seeds of two groves lie far apart.
-                seed=SEED + (grown << 20),
-                predictionCol=f"_trees_from_{grown}",
-            )
-            for grown in range(0, self.trees, _GROVE_TREES)
-        ]
+    tasks: int = 4
+
+    def estimator(self) -> RandomForestRegressor:
+        """The Spark ML estimator."""
+        return RandomForestRegressor(
+            numTrees=self.trees,
+            maxDepth=self.depth,
+            minInstancesPerNode=self.min_leaf_rows,
+            maxBins=self.bins,
+            featureSubsetStrategy="all",
+            maxMemoryInMB=_STATISTICS_MB,
+            seed=SEED,
+            predictionCol=_PREDICTION,
+        )
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Gradient-boosted trees that minimise the squared error."""
+    """Gradient-boosted trees that minimise the squared error. ``tasks`` is as for a forest."""
 
     trees: int = 100
     depth: int = 3
     learning_rate: float = 0.1
     bins: int = 64
+    tasks: int = 4
 
-    def estimators(self) -> list[Estimator]:
-        """A single Spark ML estimator, as each tree corrects those before it."""
-        return [
-            GBTRegressor(
-                maxIter=self.trees,
-                maxDepth=self.depth,
-                stepSize=self.learning_rate,
-                maxBins=self.bins,
-                lossType="squared",
-                seed=SEED,
-                predictionCol="_boosted",
-            )
-        ]
+    def estimator(self) -> GBTRegressor:
+        """The Spark ML estimator."""
+        return GBTRegressor(
+            maxIter=self.trees,
+            maxDepth=self.depth,
+            stepSize=self.learning_rate,
+            maxBins=self.bins,
+            lossType="squared",
+            seed=SEED,
+            predictionCol=_PREDICTION,
+        )
 
 
 # The second setting for boosting: more trees in smaller steps.
@@ -99,42 +91,28 @@ def fit_trees(
 ) -> dict[Model, PipelineModel]:
     """Fit several tree models side by side on all of the given rows.
 
-    The rows are dealt and sorted by their key first. Bootstrap samples depend on that layout, so a recomputed
-    partition draws the same sample, and a second run grows the same trees.
+    The rows are dealt and sorted by their key first. Samples depend on that layout, so a recomputed partition draws
+    the same sample, and a second run grows the same trees.
     """
-    spark, rows = train.sparkSession, train.count()
-    if rows == 0:
+    if train.isEmpty():
         raise NotEnoughHistory("There are no training rows to fit a tree model on")
-    enable_checkpoints(spark)
-    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-    laid_out = train.repartition(_tasks_per_fit(spark, rows), *_ROW_KEY).sortWithinPartitions(*_ROW_KEY)
-    examples = assembler.transform(laid_out).select("features", F.col(label).alias("label")).persist()
-    fits = {
-        (model, place): partial(estimator.fit, examples)
-        for model, chosen in settings.items()
-        for place, estimator in enumerate(chosen.estimators())
-    }
-    try:
-        fitted = concurrently(spark, fits, at_most=parallel_fits(spark, rows))
-    finally:
-        examples.unpersist()
-    return {
-        model: PipelineModel([assembler, *(trees for (owner, _), trees in fitted.items() if owner == model)])
-        for model in settings
-    }
-
-
-def parallel_fits(spark: SparkSession, rows: int) -> int:
-    """How many fits on this many rows keep the cluster busy. Each caches its own copy, so more would only spill."""
-    return max(2, spark.sparkContext.defaultParallelism // _tasks_per_fit(spark, rows) + 1)
+    enable_checkpoints(train.sparkSession)
+
+    def fit(chosen: ForestSettings | BoostingSettings) -> PipelineModel:
+        assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
+        laid_out = train.repartition(chosen.tasks, *_ROW_KEY).sortWithinPartitions(*_ROW_KEY)
+        examples = assembler.transform(laid_out).select("features", F.col(label).alias("label")).persist()
+        try:
+            return PipelineModel([assembler, chosen.estimator().fit(examples)])
+        finally:
+            examples.unpersist()
+
+    return concurrently(train.sparkSession, {model: partial(fit, chosen) for model, chosen in settings.items()})
 
 
 def apply_trees(pipeline: PipelineModel, rows: DataFrame, column: str) -> DataFrame:
-    """Add the prediction of a fitted tree model: the mean over its groves, weighted by their size."""
-    groves = pipeline.stages[1:]
-    votes = [F.col(grove.getPredictionCol()) for grove in groves]
-    mean = add_up(vote * share for vote, share in zip(votes, _shares(groves)))
-    return pipeline.transform(rows).select(*rows.columns, mean.alias(column))
+    """Add the prediction of a fitted tree model."""
+    return pipeline.transform(rows).select(*rows.columns, F.col(_PREDICTION).alias(column))
 
 
 @dataclass(frozen=True)
@@ -153,10 +131,10 @@ class TreeForecaster:
     @classmethod
     def fit_all(cls, train: DataFrame, settings: TreeSettings) -> dict[Model, TreeForecaster]:
         """Learn the preprocessing from the training rows, and fit each of the models on them."""
-        means = stage(train.groupBy("country").agg(F.avg(TARGET).alias("mean")))
+        means = stage(train.groupBy("country").agg(F.avg(TARGET).alias("mean"), F.count("*").alias("count")))
         average = means.agg(F.avg("mean")).first()[0]
         levels = means.select("country", (F.col("mean") - F.lit(average)).alias("country_level"))
-        pipelines = fit_trees(_prepared(train, levels), list(_INPUTS), TARGET, settings)
+        pipelines = fit_trees(_prepared(train, levels, KeySizes(means, ["country"])), list(_INPUTS), TARGET, settings)
         return {model: cls(pipeline, levels) for model, pipeline in pipelines.items()}
 
     @classmethod
@@ -180,34 +158,24 @@ class TreeForecaster:
         """Which of the two tree models this is."""
         return FOREST if isinstance(self.pipeline.stages[-1], RandomForestRegressionModel) else BOOSTING
 
-    def predict(self, rows: DataFrame, column: str) -> DataFrame:
+    def predict(self, rows: DataFrame, column: str, sizes: KeySizes | None = None) -> DataFrame:
         """Add the forecast to rows that hold the numeric features; their own columns stay as they are."""
-        return apply_trees(self.pipeline, _prepared(rows, self.country_levels), column).select(*rows.columns, column)
+        prepared = _prepared(rows, self.country_levels, sizes)
+        return apply_trees(self.pipeline, prepared, column).select(*rows.columns, column)
 
     def feature_importance(self) -> DataFrame:
         """Each input's share of the error reduction that the splits achieve, ranked."""
-        groves = self.pipeline.stages[1:]
-        pooled = np.dot(_shares(groves), [grove.featureImportances.toArray() for grove in groves])
-        importances = (pooled / (pooled.sum() or 1)).tolist()
+        importances = self.pipeline.stages[-1].featureImportances.toArray().tolist()
         ranked = sorted(zip((*NUMERIC_FEATURES, "country"), importances), key=lambda pair: (-pair[1], pair[0]))
         rows = [(feature, importance, rank) for rank, (feature, importance) in enumerate(ranked, start=1)]
         schema = "feature string, importance double, importance_rank int"
         return literal_frame(self.country_levels.sparkSession, rows, schema)
 
 
-def _tasks_per_fit(spark: SparkSession, rows: int) -> int:
-    return max(min(math.ceil(rows / _MIN_TASK_ROWS), shuffle_partitions(spark)), math.ceil(rows / _MAX_TASK_ROWS))
-
-
-def _shares(groves: Sequence[Transformer]) -> list[float]:
-    sizes = [grove.getNumTrees for grove in groves]
-    return [size / sum(sizes) for size in sizes]
-
-
-def _prepared(rows: DataFrame, levels: DataFrame) -> DataFrame:
+def _prepared(rows: DataFrame, levels: DataFrame, sizes: KeySizes | None) -> DataFrame:
     """Add the model's inputs, with 0 where Spark ML would refuse one.
 
     That is the level of an unseen country, a feature that no row has, or a statistic that overflowed.
     """
     inputs = (f"if(abs({name}) < double('inf'), {name}, 0) AS {column}" for column, name in _INPUTS.items())
-    return lookup_join(rows, levels, ["country"]).selectExpr("*", *inputs)
+    return lookup_join(rows, levels, ["country"], sizes=sizes).selectExpr("*", *inputs)

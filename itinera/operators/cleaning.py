@@ -7,14 +7,14 @@ only needs totals can add up the values first and resolve each distinct key once
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itinera.functions.convert import finite, to_amount, to_day, to_number
 from itinera.functions.text import country_key, destination_code, lower_level, upper_level
-from itinera.scale.joins import lookup_join
+from itinera.scale.joins import fits_broadcast, lookup_join
 from itinera.sources.tables import ROW_SEQ
 
 # Codes recur in every country, so only the pair identifies a destination.
@@ -52,6 +52,8 @@ CONVERSIONS = {
     "campaigns": {"campaign_budget": to_amount},
 }
 
+_CODE = ["country", "destination_original"]
+
 
 def resolve_keys(rows: DataFrame, names: DataFrame, *, grouped: bool = False) -> DataFrame:
     """Harmonise the raw keys and replace each destination code by its governed name.
@@ -59,15 +61,7 @@ def resolve_keys(rows: DataFrame, names: DataFrame, *, grouped: bool = False) ->
     Adds ``destination_original``, the harmonised code, and ``mapped``; a code without a name stands for itself.
     Pass ``grouped`` when the rows are already totals per raw key, so that no time is spent looking for hot keys.
     """
-    on = ["country", "destination_original"]
-    coded = rows.withColumns(
-        {"country": country_key(F.col("country")), "destination_original": destination_code(F.col("destination"))}
-    )
-    lookup = names.select("country", F.col("code").alias("destination_original"), F.col("name").alias("_name"))
-    named = coded.join(lookup, on, "left") if grouped else lookup_join(coded, lookup, on)
-    return named.withColumns(
-        {"destination": F.coalesce("_name", "destination_original"), "mapped": F.col("_name").isNotNull()}
-    ).drop("_name")
+    return _with_names(_with_codes(rows), names, grouped)
 
 
 def review_values(raw: DataFrame) -> DataFrame:
@@ -107,16 +101,20 @@ def converted(raw: DataFrame, dataset: str) -> DataFrame:
     return raw.withColumns({name: convert(F.col(name)) for name, convert in CONVERSIONS[dataset].items()})
 
 
-def earliest_per_destination(destinations: DataFrame) -> DataFrame:
+def earliest_per_destination(destinations: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     """Keep the whole row with the smallest ``row_seq`` of each key. Null keys equal each other."""
     columns = CLEAN_COLUMNS["destinations"]
-    earliest = F.min_by(F.struct(*(name for name in columns if name not in KEY)), ROW_SEQ)
-    return destinations.groupBy(*KEY).agg(earliest.alias("row")).select(*KEY, "row.*").select(*columns)
+    earliest = F.min_by(F.struct(*(name for name in columns if name not in key)), ROW_SEQ)
+    return destinations.groupBy(*key).agg(earliest.alias("row")).select(*key, "row.*").select(*columns)
 
 
 def clean_destinations(raw: DataFrame, names: DataFrame) -> DataFrame:
     """The master list with one row per destination. Repeats are dropped after mapping, as codes may share a name."""
-    return earliest_per_destination(resolve_keys(converted(raw, "destinations"), names))
+    coded = _with_codes(converted(raw, "destinations"))
+    if not fits_broadcast(names):
+        # The join shuffles by code anyway. Dropping the repeats of a code on the way leaves it no hot key.
+        coded = earliest_per_destination(coded, _CODE)
+    return earliest_per_destination(_with_names(coded, names, grouped=True))
 
 
 def clean_market(raw: DataFrame) -> DataFrame:
@@ -157,3 +155,17 @@ def campaign_anomalies(raw: DataFrame, names: DataFrame) -> DataFrame:
     """The clean campaigns with a contradictory status or no usable budget. Only these have their keys resolved."""
     suspect = campaign_values(raw).where(F.col("campaign_contradiction") | F.col("campaign_budget").isNull())
     return resolve_keys(suspect, names).select(*CLEAN_COLUMNS["campaigns"])
+
+
+def _with_codes(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(
+        {"country": country_key(F.col("country")), "destination_original": destination_code(F.col("destination"))}
+    )
+
+
+def _with_names(coded: DataFrame, names: DataFrame, grouped: bool) -> DataFrame:
+    lookup = names.select("country", F.col("code").alias("destination_original"), F.col("name").alias("_name"))
+    named = coded.join(lookup, _CODE, "left") if grouped else lookup_join(coded, lookup, _CODE)
+    return named.withColumns(
+        {"destination": F.coalesce("_name", "destination_original"), "mapped": F.col("_name").isNotNull()}
+    ).drop("_name")

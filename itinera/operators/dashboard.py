@@ -103,16 +103,23 @@ def top_destinations(view: DataFrame, count: int = TOP_DESTINATIONS) -> DataFram
     return ranked.select("overall_rank", *TILE_COLUMNS, weather_tag(F.col("weather_penalty")).alias("weather_tag"))
 
 
-def recommendation_cards(planned: DataFrame, count: int = CARDS_PER_LIST) -> DataFrame:
-    """The best recommendations overall and in each country, each card with its labels and its list's totals."""
-    overall = top_ranked(planned, priority_order(), count, "card_position")
-    national = top_per_group(planned, ["country"], priority_order(), count, "card_position")
-    return stack([_cards(overall, "overall", []), _cards(national, "country", ["country"])])
+def recommendation_cards(planned: DataFrame, count: int = CARDS_PER_LIST, within: Sequence[str] = ()) -> DataFrame:
+    """The best recommendations overall and in each country, each card with its labels and its list's totals.
 
+    Each value of the columns ``within`` gets lists of its own.
+    """
+    if within:
+        overall = top_per_group(planned, within, priority_order(), count, "card_position")
+    else:
+        overall = top_ranked(planned, priority_order(), count, "card_position")
+    national = top_per_group(planned, [*within, "country"], priority_order(), count, "card_position")
+    return stack([_cards(overall, within, "overall", []), _cards(national, within, "country", ["country"])])
 
-def _cards(listed: DataFrame, scope: str, list_keys: Sequence[str]) -> DataFrame:
-    whole_list = Window.partitionBy(*list_keys)
+
+def _cards(listed: DataFrame, within: Sequence[str], scope: str, list_keys: Sequence[str]) -> DataFrame:
+    whole_list = Window.partitionBy(*within, *list_keys)
     return listed.select(
+        *within,
         F.lit(scope).alias("scope"),
         *KEY,
         "card_position",

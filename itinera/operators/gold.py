@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from itinera.functions.numeric import add_up, clip, min_max, null_count, to_hundreds, total
 from itinera.operators import cleaning, signals
 from itinera.operators.cleaning import FIGURES, KEY
-from itinera.scale.joins import lookup_join
+from itinera.scale.joins import fits_broadcast, lookup_join
 from itinera.scale.quantiles import fill_with_medians
 from itinera.sources.storage import stage
 
@@ -96,6 +96,7 @@ def attach_signals(destinations: DataFrame, tallies: DataFrame, trend: DataFrame
     Both steps use the key as one struct: its null fields equal each other, and the join reuses the merge's shuffle.
     """
     key = F.struct(*KEY).alias("key")
+    destinations = destinations if fits_broadcast(trend) else stage(destinations)
     master = lookup_join(destinations, trend, ["country"]).select("*", key)
     merged = master.join(tallies.groupBy(key).agg(*signals.tally_sums(tallies)), "key", "left")
     measured = (
@@ -106,12 +107,15 @@ def attach_signals(destinations: DataFrame, tallies: DataFrame, trend: DataFrame
     return fill_with_medians(stage(measured.select(*SIGNAL_COLUMNS)), MEDIAN_FILLED)
 
 
-def signals_from_raw(raw: Mapping[str, DataFrame], names: DataFrame) -> DataFrame:
-    """``attach_signals`` straight from the five raw datasets; the feeds are tallied before their keys are cleaned."""
+def signals_from_raw(raw: Mapping[str, DataFrame], names: DataFrame, market: DataFrame | None = None) -> DataFrame:
+    """``attach_signals`` straight from the five raw datasets; the feeds are tallied before their keys are cleaned.
+
+    A caller that already has the clean ``market`` hands it in, so that it is not cleaned again.
+    """
     return attach_signals(
         cleaning.clean_destinations(raw["destinations"], names),
         signals.tally_raw(raw, names),
-        signals.market_trend(cleaning.clean_market(raw["market"])),
+        signals.market_trend(cleaning.clean_market(raw["market"]) if market is None else market),
     )
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from itinera.functions.labels import percent
 from itinera.functions.numeric import clip
 from itinera.functions.text import is_blank
-from itinera.operators import profiling
 from itinera.operators.cleaning import CONVERSIONS, KEY, WEATHERS
 from itinera.scale.frames import named, stack, summary_rows
 from itinera.scale.joins import lookup_join
@@ -86,12 +85,12 @@ def violation_counts(checked: Mapping[str, DataFrame]) -> DataFrame:
     return stack(summary_rows(rows, map(line, _rules(rows))) for rows in checked.values())
 
 
-def dataset_controls(clean: Mapping[str, DataFrame]) -> DataFrame:
-    """Grade each clean dataset by its share of filled cells, and measure its share of repeated rows."""
+def dataset_controls(overview: DataFrame) -> DataFrame:
+    """Grade each dataset of a profiling ``overview`` by its share of filled cells, and give its share of repeats."""
     missing_rate = F.try_divide("missing_cells", F.col("row_count") * F.col("column_count"))
     duplicates_rate = F.try_divide("duplicate_rows", "row_count")
     completeness = 1 - missing_rate
-    return profiling.overview(clean).select(
+    return overview.select(
         "dataset",
         "column_count",
         missing_rate.alias("missing_rate"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from itinera.functions.numeric import add_up, level_value
 from itinera.operators.cleaning import KEY
-from itinera.operators.dashboard import TILE_COLUMNS, TOP_DESTINATIONS, growth_status, weather_tag
+from itinera.operators.dashboard import TILE_COLUMNS, TOP_DESTINATIONS, growth_status, recommendation_cards, weather_tag
 from itinera.operators.gold import WEATHER_LIMIT, priority_order
 from itinera.operators.recommend import TOTAL_BUDGET
 from itinera.scale.frames import literal_frame, named
@@ -55,21 +55,34 @@ class Selections:
         # 'High ROI' is measured against all destinations, whatever else a selection filters.
         self._traits = _traits(exact_medians(gold, ["campaign_efficiency"])["campaign_efficiency"])
 
-    def destinations(self) -> DataFrame:
+    def destinations(self, columns: Sequence[str] = _LISTED) -> DataFrame:
         """For each selection, the destinations that pass its country, weather and category filters."""
-        return self._passing(self._gold.select(*_LISTED, self._traits)).select("selection_id", *_LISTED)
+        return self._passing(self._gold.select(*columns, self._traits)).select("selection_id", *columns)
 
-    def recommendations(self, planned: DataFrame) -> DataFrame:
+    def recommendations(self, planned: DataFrame, columns: Sequence[str] = _FUNDED) -> DataFrame:
         """For each selection, the planned recommendations that pass its filters, in priority order up to its budget."""
-        candidates = planned.dropna(subset="planned_budget").select(*_FUNDED, "forecasted_demand", self._traits)
+        needed = dict.fromkeys((*_FUNDED, "forecasted_demand", *columns))
+        candidates = planned.dropna(subset="planned_budget").select(*needed, self._traits)
         so_far = Window.partitionBy("selection_id").orderBy(*priority_order()).rowsBetween(Window.unboundedPreceding, 0)
         return (
             self._passing(candidates)
             .withColumn("running_budget", F.sum("planned_budget").over(so_far))
             .where(F.col("running_budget") <= F.col("max_budget"))
-            .select("selection_id", *_FUNDED, "running_budget")
+            .select("selection_id", *columns, "running_budget")
         )
 
+    def cards(self, planned: DataFrame) -> DataFrame:
+        """For each selection, the cards of the best recommendations that it funds, overall and per country."""
+        funded = self.recommendations(planned, (*_FUNDED, "forecasted_demand", "weather_penalty", "sentiment_score"))
+        return recommendation_cards(funded, within=["selection_id"])
+
+    def downloads(self, planned: DataFrame) -> dict[str, DataFrame]:
+        """For each selection, its destinations and the recommendations that it funds, with all their columns."""
+        return {
+            "gold_data": self.destinations(self._gold.columns),
+            "recommendations": self.recommendations(planned, planned.columns).drop("running_budget"),
+        }
+
     def countries(self) -> DataFrame:
         """For each selection, the demand map: its destinations rolled up to countries."""
         growth = F.col("growth_sum") / F.col("rows")

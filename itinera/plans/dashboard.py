@@ -1,6 +1,6 @@
 """What the dashboard shows: for its default view, and for a whole table of saved selections.
 
-Given the ``output_dir`` of a batch run, each plan reads the gold table stored there instead of scoring the sources.
+Given the ``output_dir`` of a batch run, each plan follows the tables stored there, and reads no source for them.
 """
 
 from __future__ import annotations
@@ -8,19 +8,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from itinera.forecasting.suites import Forecasts, SuiteSettings, forecast_spans
 from itinera.functions.numeric import total
 from itinera.operators import dashboard, publish, recommend
+from itinera.operators.downloads import export_selections
 from itinera.operators.selections import Selections, selected_forecasts
+from itinera.plans.batch import store_page_tables
+from itinera.plans.forecasts import STANDARD, model_tag, stored_forecasts
 from itinera.plans.scoring import gold_signals, gold_table
 from itinera.plans.series import baseline_forecasts, series_history
 from itinera.scale.frames import stack
+from itinera.serving import StoredRun
 from itinera.sources.layers import Layers
-from itinera.sources.tables import read_table
+from itinera.sources.storage import shared_root
+from itinera.sources.tables import read_datasets, read_names, read_table, source_paths
+
+
+def stored_run_dashboard(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    max_per_country: int = 3,
+    settings: SuiteSettings = STANDARD,
+) -> DataFrame:
+    """Serve all four pages from a stored run, made first if there is none for this input, and return their headlines.
+
+    Without ``output_dir`` the run is kept in the shared folder under its tag, where later sessions find it.
+    """
+    tag = f"{model_tag(spark, source_paths(source_dir), settings)}-{max_per_country}"
+    layers = Layers(spark, output_dir or f"{shared_root(spark)}/dashboard-{tag}")
+    if publish.run_tag(layers) != tag:
+        raw, names = read_datasets(spark, source_dir), read_names(spark, source_dir)
+        with publish.tagged_run(layers, tag):
+            store_page_tables(layers, raw, names, settings, max_per_country)
+    return StoredRun(spark, layers.root).headlines()
 
 
 def filter_options(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """The sorted country pick-list, with what each country has to show, and the period that can be selected."""
-    return dashboard.filter_options(_gold(spark, source_dir, output_dir), series_history(spark, source_dir))
+    layers = Layers(spark, output_dir)
+    is_stored = Forecasts.are_stored(layers)
+    spans = forecast_spans(Forecasts.read(layers).predictions) if is_stored else series_history(spark, source_dir)
+    return dashboard.filter_options(_gold(spark, source_dir, output_dir), spans)
 
 
 def country_summary(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -30,8 +59,8 @@ def country_summary(spark: SparkSession, source_dir: str, output_dir: str | None
 
 def executive_kpis(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """One row with the four headline figures, as numbers and as compact labels."""
-    gold = _gold(spark, source_dir, output_dir)
-    return dashboard.executive_kpis(dashboard.default_view(gold), recommend.budget_plan(recommend.recommend(gold)))
+    gold, picked = _gold_and_picks(spark, source_dir, output_dir)
+    return dashboard.executive_kpis(dashboard.default_view(gold), recommend.budget_plan(picked))
 
 
 def top_destinations(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -41,7 +70,8 @@ def top_destinations(spark: SparkSession, source_dir: str, output_dir: str | Non
 
 def recommendation_cards(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """The five best recommendations overall and of each country, with their labels and the totals of their list."""
-    return dashboard.recommendation_cards(_planned(_gold(spark, source_dir, output_dir)))
+    _, picked = _gold_and_picks(spark, source_dir, output_dir)
+    return dashboard.recommendation_cards(recommend.with_planned_budget(picked))
 
 
 def selection_destinations(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -51,8 +81,8 @@ def selection_destinations(spark: SparkSession, source_dir: str, output_dir: str
 
 def selection_recommendations(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """For every selection, the recommendations that pass its filters, as far as its budget goes."""
-    gold = _gold(spark, source_dir, output_dir)
-    return Selections(_selections(spark, source_dir), gold).recommendations(_planned(gold))
+    gold, picked = _gold_and_picks(spark, source_dir, output_dir)
+    return Selections(_selections(spark, source_dir), gold).recommendations(recommend.with_planned_budget(picked))
 
 
 def selection_countries(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -67,8 +97,14 @@ def selection_top_destinations(spark: SparkSession, source_dir: str, output_dir:
 
 def selection_overview(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """For every selection, the headline figures of its destinations and of the recommendations it can fund."""
-    gold = _gold(spark, source_dir, output_dir)
-    return Selections(_selections(spark, source_dir), gold).overview(_planned(gold))
+    gold, picked = _gold_and_picks(spark, source_dir, output_dir)
+    return Selections(_selections(spark, source_dir), gold).overview(recommend.with_planned_budget(picked))
+
+
+def selection_cards(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """For every selection, the five best recommendations that it funds, overall and per country, with their totals."""
+    gold, picked = _published(Layers(spark, output_dir), source_dir)
+    return Selections(_selections(spark, source_dir), gold).cards(recommend.with_planned_budget(picked))
 
 
 def selection_forecasts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -76,14 +112,26 @@ def selection_forecasts(spark: SparkSession, source_dir: str) -> DataFrame:
     return selected_forecasts(_selections(spark, source_dir), baseline_forecasts(spark, source_dir))
 
 
+def selection_forecast_view(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: SuiteSettings = STANDARD
+) -> DataFrame:
+    """For every selection, the hold-out rows of its countries and period with the best model's forecast and errors."""
+    forecasts = stored_forecasts(Layers(spark, output_dir), source_dir, settings)
+    return selected_forecasts(_selections(spark, source_dir), forecasts.view_with_errors())
+
+
+def selection_export(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export every selection's destinations and funded recommendations as CSV, and describe what was written."""
+    layers, selections = Layers(spark, output_dir), _selections(spark, source_dir)
+    gold, picked = _published(layers, source_dir)
+    tables = Selections(selections, gold).downloads(recommend.with_planned_budget(picked))
+    return stack(export_selections(layers, name, rows, selections) for name, rows in tables.items())
+
+
 def dashboard_export(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the default view of the stored gold table and recommendations as CSV, and describe both files."""
     layers = Layers(spark, output_dir)
-    gold, recommendations = publish.stored_gold(layers), publish.stored_recommendations(layers)
-    if gold is None:
-        gold = publish.store_gold(layers, gold_signals(spark, source_dir))
-    if recommendations is None:
-        recommendations = publish.store_recommendations(layers, gold)
+    gold, recommendations = _published(layers, source_dir)
     exports = {"gold_data": dashboard.default_view(gold), "recommendations": recommend.funded(recommendations)}
     return stack(
         layers.export(name, rows).agg(
@@ -97,12 +145,25 @@ def dashboard_export(spark: SparkSession, source_dir: str, output_dir: str | Non
 
 
 def _gold(spark: SparkSession, source_dir: str, output_dir: str | None) -> DataFrame:
-    stored = publish.stored_gold(Layers(spark, output_dir)) if output_dir else None
+    stored = publish.stored_gold(publish.current_release(Layers(spark, output_dir)))
     return gold_table(spark, source_dir) if stored is None else stored
 
 
-def _planned(gold: DataFrame) -> DataFrame:
-    return recommend.with_planned_budget(recommend.recommend(gold))
+def _gold_and_picks(spark: SparkSession, source_dir: str, output_dir: str | None) -> tuple[DataFrame, DataFrame]:
+    """The gold table and its recommendations. Without an output folder, nothing is stored."""
+    if output_dir:
+        return _published(Layers(spark, output_dir), source_dir)
+    gold = gold_table(spark, source_dir)
+    return gold, recommend.recommend(gold)
+
+
+def _published(layers: Layers, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The stored gold table and recommendations, each built and stored first if it is absent."""
+    release = publish.current_release(layers)
+    gold, picked = publish.stored_gold(release), publish.stored_recommendations(release)
+    if gold is None:
+        gold = publish.store_gold(release, gold_signals(layers.spark, source_dir))
+    return gold, publish.store_recommendations(release, gold) if picked is None else picked
 
 
 def _selections(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,15 +11,14 @@ from pyspark.sql import functions as F
 from itinera import __version__
 from itinera.forecasting import additive, features, limitations, outlook, regressions, sarimax, suites, validation
 from itinera.forecasting.metrics import rank_models
-from itinera.forecasting.models import ADDITIVE, BOOSTING, BY_NAME, FOREST, FULL_SUITE, SARIMAX, SHORT_SUITE, Model
+from itinera.forecasting.models import ADDITIVE, BOOSTING, FOREST, SARIMAX, SHORT_SUITE
 from itinera.forecasting.splits import held_out_rows, train_rows, with_holdout
-from itinera.forecasting.suites import Comparison, SuiteSettings
+from itinera.forecasting.suites import Comparison, Forecasts, SuiteSettings
 from itinera.forecasting.trees import TreeForecaster
+from itinera.operators.gold import score
 from itinera.operators.publish import store_gold
 from itinera.operators.statistics import edge_histogram
-from itinera.plans.processing import clean_market
-from itinera.plans.scoring import gold_signals, gold_table
-from itinera.plans.series import country_features, modeling_dataset
+from itinera.plans.series import Inputs, modeling_dataset
 from itinera.session import concurrently
 from itinera.sources.layers import GOLD, MODELS, REPORTS, Layers
 from itinera.sources.storage import shared_root
@@ -27,8 +26,6 @@ from itinera.sources.tables import fingerprint, source_paths
 
 STANDARD = SuiteSettings()
 SAVED_MODEL = "best_model"
-PREDICTIONS = "forecast_predictions"
-RANKING = "full_forecast_suite"
 
 
 def forest_forecast(spark: SparkSession, source_dir: str, settings: SuiteSettings = STANDARD) -> DataFrame:
@@ -98,25 +95,24 @@ def short_forecast_suite(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: SuiteSettings = STANDARD
 ) -> DataFrame:
     """Compare two baselines and two tree models on the last six months, storing their forecasts and errors."""
-    return store_short_suite(Layers(spark, output_dir), clean_market(spark, source_dir), settings)
+    return store_short_suite(Layers(spark, output_dir), Inputs(spark, source_dir).market, settings)
 
 
 def full_forecast_suite(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: SuiteSettings = STANDARD
 ) -> DataFrame:
     """Compare six forecasters on the hold-out, store every result and the model to keep, and return the ranking."""
-    gold, market = gold_table(spark, source_dir), clean_market(spark, source_dir)
-    tag = model_tag(spark, source_paths(source_dir), settings)
-    return store_full_suite(Layers(spark, output_dir), gold, market, settings, tag)
+    inputs, tag = Inputs(spark, source_dir), model_tag(spark, source_paths(source_dir), settings)
+    return store_full_suite(Layers(spark, output_dir), score(inputs.signals), inputs.market, settings, tag)
 
 
 def gold_with_forecast(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: SuiteSettings = STANDARD
 ) -> DataFrame:
     """Store and return the gold table with the best model's latest forecast for each destination's country."""
-    layers = Layers(spark, output_dir)
-    gold = store_gold(layers, gold_signals(spark, source_dir))
-    comparison = Comparison.run(with_holdout(_modeling_rows(gold, clean_market(spark, source_dir))), settings.full)
+    layers, inputs = Layers(spark, output_dir), Inputs(spark, source_dir)
+    gold = store_gold(layers, inputs.signals)
+    comparison = Comparison.run(with_holdout(features.modeling_rows(gold, inputs.market)), settings.full)
     extended = suites.attach_forecast(gold, comparison.predictions, comparison.best)
     return layers.write(GOLD, "gold_with_forecast", extended)
 
@@ -128,7 +124,7 @@ def best_forecast_view(
 
     If ``output_dir`` holds a run of the full suite, that run is shown and nothing is fitted.
     """
-    return suites.forecast_view(*_best_predictions(Layers(spark, output_dir), source_dir, settings))
+    return stored_forecasts(Layers(spark, output_dir), source_dir, settings).view()
 
 
 def residual_histogram(
@@ -136,11 +132,11 @@ def residual_histogram(
 ) -> DataFrame:
     """Store the residuals of ``best_forecast_view`` and count them in twenty bins, which shows any bias."""
     layers = Layers(spark, output_dir)
-    predictions, best = _best_predictions(layers, source_dir, settings)
-    view = suites.forecast_view(predictions, best)
-    residuals = view.select(*features.ROW, "model", "actual", "prediction", "residual").dropna(subset="residual")
+    forecasts = stored_forecasts(layers, source_dir, settings)
+    view = forecasts.view().dropna(subset="residual")
+    residuals = view.select(*features.ROW, "model", "actual", "prediction", "residual")
     histogram = edge_histogram(layers.write(REPORTS, "residuals", residuals), "residual")
-    model = F.lit(best.name).alias("model")
+    model = F.lit(forecasts.best.name).alias("model")
     return histogram.select("bin", model, "lower_edge", "upper_edge", F.col("value_count").alias("residual_count"))
 
 
@@ -153,7 +149,7 @@ def saved_model_scoring(
     """
     tag = model_tag(spark, source_paths(source_dir), settings)
     folder = Layers(spark, output_dir or f"{shared_root(spark)}/model-{tag}").path(MODELS, SAVED_MODEL)
-    rows = features.feature_rows(clean_market(spark, source_dir), country_features(spark, source_dir))
+    rows = Inputs(spark, source_dir).feature_rows()
     if TreeForecaster.saved_tag(spark, folder) != tag:
         Comparison.run(with_holdout(features.labelled(rows)), settings.full).deployable.save(folder, tag)
     return outlook.coming_month(TreeForecaster.load(spark, folder), rows)
@@ -161,7 +157,7 @@ def saved_model_scoring(
 
 def next_quarter_forecast(spark: SparkSession, source_dir: str, settings: SuiteSettings = STANDARD) -> DataFrame:
     """The three months after each country's last observation, by persistence, moving average and boosting."""
-    return outlook.coming_months(clean_market(spark, source_dir), settings.boosting)
+    return outlook.coming_months(Inputs(spark, source_dir).market, settings.boosting)
 
 
 def store_short_suite(layers: Layers, market: DataFrame, settings: SuiteSettings) -> DataFrame:
@@ -175,24 +171,20 @@ def store_full_suite(
     layers: Layers, gold: DataFrame, market: DataFrame, settings: SuiteSettings, tag: str
 ) -> DataFrame:
     """Run the full suite and its cross-validation on one modelling table, store all results, and return the ranking."""
-    dataset = layers.write(REPORTS, "modeling_dataset", _modeling_rows(gold, market))
+    dataset = layers.write(REPORTS, "modeling_dataset", features.modeling_rows(gold, market))
     split = with_holdout(dataset)
 
     def compare() -> DataFrame:
         comparison = Comparison.run(split, settings.full)
         comparison.deployable.save(layers.path(MODELS, SAVED_MODEL), tag)
-        forecasts = {
-            PREDICTIONS: comparison.predictions,
-            "gold_with_forecast": suites.attach_forecast(gold, comparison.predictions, comparison.best),
-        }
+        layers.write(GOLD, "gold_with_forecast", suites.attach_forecast(gold, comparison.predictions, comparison.best))
         reports = {
-            RANKING: comparison.performance,
             "feature_importance": comparison.trees[FOREST].feature_importance(),
             "model_limitations": comparison.limitations,
             "best_model_summary": comparison.summary(),
         }
-        layers.write_all(GOLD, forecasts)
-        return layers.write_all(REPORTS, reports)[RANKING]
+        layers.write_all(REPORTS, reports)
+        return comparison.store(layers).performance
 
     validate = partial(_store_validation, layers, dataset, settings)
     return concurrently(layers.spark, {"compare": compare, "validate": validate})["compare"]
@@ -203,14 +195,11 @@ def model_tag(spark: SparkSession, paths: list[str], settings: SuiteSettings) ->
     return f"{fingerprint(spark, paths)}-{zlib.crc32(repr(settings.full).encode()):08X}-{__version__}"
 
 
-def _best_predictions(layers: Layers, source_dir: str, settings: SuiteSettings) -> tuple[DataFrame, Model]:
-    """The hold-out predictions and the best model: of the stored suite if there is one, else of a new comparison."""
-    if layers.has(GOLD, PREDICTIONS) and layers.has(REPORTS, RANKING):
-        best = BY_NAME[layers.read(REPORTS, RANKING, ["model", "is_best"]).where("is_best").first().model]
-        columns = [*features.ROW, "actual", *(model.column for model in FULL_SUITE)]
-        return layers.read(GOLD, PREDICTIONS, columns), best
-    comparison = Comparison.run(with_holdout(modeling_dataset(layers.spark, source_dir)), settings.full)
-    return comparison.predictions, comparison.best
+def stored_forecasts(layers: Layers, source_dir: str, settings: SuiteSettings) -> Forecasts:
+    """The forecasts in the output folder. If there are none, the six models are compared and theirs are stored."""
+    if Forecasts.are_stored(layers):
+        return Forecasts.read(layers)
+    return Comparison.run(with_holdout(modeling_dataset(layers.spark, source_dir)), settings.full).store(layers)
 
 
 def _store_validation(layers: Layers, dataset: DataFrame, settings: SuiteSettings) -> DataFrame:
@@ -219,12 +208,8 @@ def _store_validation(layers: Layers, dataset: DataFrame, settings: SuiteSetting
     return layers.write(REPORTS, "cv_summary", validation.stability(results))
 
 
-def _modeling_rows(gold: DataFrame, market: DataFrame) -> DataFrame:
-    return features.labelled(features.feature_rows(market, features.country_features(gold)))
-
-
 def _split_series(spark: SparkSession, source_dir: str) -> DataFrame:
-    return with_holdout(features.series_dataset(clean_market(spark, source_dir)))
+    return with_holdout(features.series_dataset(Inputs(spark, source_dir).market))
 
 
 def _against_actual(rows: DataFrame) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from itinera.operators import cleaning, dictionary, governance, keys, profiling, statistics
+from itinera.operators import cleaning, dictionary, governance, keys, profiling, publish, statistics
 from itinera.operators.recommend import recommend
 from itinera.plans.processing import clean_destinations, clean_external
 from itinera.plans.scoring import gold_table
@@ -54,7 +54,7 @@ def key_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_key_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
-    """``key_coverage`` estimated to within 5% from sketches, for feeds with too many keys to shuffle."""
+    """``key_coverage`` estimated to within 5% from a sample of each feed's keys, without shuffling any text."""
     raw = read_datasets(spark, source_dir, ["destinations", *cleaning.FEED_VALUES])
     return keys.estimated_key_coverage(raw["destinations"], _feeds(raw))
 
@@ -100,15 +100,25 @@ def rule_violations(spark: SparkSession, source_dir: str, output_dir: str | None
     return Layers(spark, output_dir).write_all(REPORTS, reports)["rule_violations"]
 
 
-def dataset_controls(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each clean dataset with its completeness and its share of repeated rows, marked Pass or Review."""
-    raw, names = read_datasets(spark, source_dir), read_names(spark, source_dir)
-    return governance.dataset_controls(cleaning.clean_datasets(raw, names))
+def dataset_controls(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each clean dataset with its completeness and its share of repeated rows, marked Pass or Review.
 
+    If ``output_dir`` holds a batch run, its stored report is graded and no source is read.
+    """
+    overview = _stored_report(spark, output_dir, publish.DATASET_OVERVIEW, publish.OVERVIEW_COLUMNS)
+    if overview is None:
+        raw, names = read_datasets(spark, source_dir), read_names(spark, source_dir)
+        overview = profiling.overview(cleaning.clean_datasets(raw, names))
+    return governance.dataset_controls(overview)
 
-def governance_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The seven headline quality scores: three measured on the clean data, four stated by its owners."""
-    return governance.scorecard(profiling.completeness(_clean_parts(spark, source_dir)))
+
+def governance_scorecard(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The seven headline quality scores: three measured on the clean data, four stated by its owners.
+
+    If ``output_dir`` holds a batch run, its stored report is scored and no source is read.
+    """
+    profile = _stored_report(spark, output_dir, publish.QUALITY_SUMMARY, publish.RATE_COLUMNS)
+    return governance.scorecard(profiling.completeness(_clean_parts(spark, source_dir)) if profile is None else profile)
 
 
 def data_dictionary(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -118,6 +128,11 @@ def data_dictionary(spark: SparkSession, source_dir: str, output_dir: str | None
     return Layers(spark, output_dir).export("data_dictionary", entries.orderBy("variable"))
 
 
+def _stored_report(spark: SparkSession, output_dir: str | None, name: str, columns: Sequence[str]) -> DataFrame | None:
+    layers = Layers(spark, output_dir)
+    return layers.read(REPORTS, name, columns) if layers.has(REPORTS, name) else None
+
+
 def _clean_parts(spark: SparkSession, source_dir: str) -> profiling.Parts:
     return cleaning.clean_parts(read_datasets(spark, source_dir), read_names(spark, source_dir))
 

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
-from itinera.forecasting import baselines, features, limitations, splits
+from itinera.forecasting import baselines, drift, features, limitations, splits
 from itinera.forecasting.metrics import score_models
 from itinera.forecasting.models import BASELINES
 from itinera.forecasting.scaling import scale_features
+from itinera.operators.gold import score, signals_from_raw
 from itinera.plans.processing import clean_market
 from itinera.plans.scoring import gold_table
 from itinera.sources.storage import stage
+from itinera.sources.tables import read_datasets, read_names
 
 
 def country_features(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -20,18 +24,17 @@ def country_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def short_time_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lags and calendar inputs for predicting each month from the ones before; the last six months are held out."""
-    return features.short_dataset(clean_market(spark, source_dir))
+    return features.short_dataset(Inputs(spark, source_dir).market)
 
 
 def demand_windows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every demand row with its lags, its trailing statistics and the next value as the target."""
-    return features.demand_windows(clean_market(spark, source_dir))
+    return features.demand_windows(Inputs(spark, source_dir).market)
 
 
 def modeling_dataset(spark: SparkSession, source_dir: str, train_medians: bool = False) -> DataFrame:
     """One row per country and period with a known target, and the 28 numeric features with their gaps filled."""
-    rows = features.feature_rows(clean_market(spark, source_dir), country_features(spark, source_dir), train_medians)
-    return features.labelled(rows)
+    return features.labelled(Inputs(spark, source_dir).feature_rows(train_medians))
 
 
 def series_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -52,7 +55,7 @@ def model_limitations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cv_folds(spark: SparkSession, source_dir: str, whole_periods: bool = False) -> DataFrame:
     """The five expanding chronological folds of cross-validation, with the span and size of both sides."""
-    rows = features.series_dataset(clean_market(spark, source_dir)).select(*features.ROW)
+    rows = features.series_dataset(Inputs(spark, source_dir).market).select(*features.ROW)
     return splits.fold_summary(splits.with_folds(rows, whole_periods=whole_periods))
 
 
@@ -66,9 +69,14 @@ def scaled_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return scale_features(splits.with_holdout(modeling_dataset(spark, source_dir)))
 
 
+def feature_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each model input, how far its distribution in the hold-out lies from that in training, from 0 to 1."""
+    return drift.feature_drift(splits.with_holdout(modeling_dataset(spark, source_dir)))
+
+
 def baseline_forecasts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each hold-out row with its forecast by persistence and by moving average."""
-    return baselines.holdout_forecasts(clean_market(spark, source_dir))
+    return baselines.holdout_forecasts(Inputs(spark, source_dir).market)
 
 
 def baseline_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -78,4 +86,25 @@ def baseline_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rolling_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     """The errors of both baselines from every month of history, one to three steps ahead."""
-    return baselines.rolling_backtest(clean_market(spark, source_dir))
+    return baselines.rolling_backtest(Inputs(spark, source_dir).market)
+
+
+class Inputs:
+    """What the forecasters start from. Each part is stored when first needed, so each source is cleaned once."""
+
+    def __init__(self, spark: SparkSession, source_dir: str):
+        self._sources = (spark, source_dir)
+
+    @cached_property
+    def market(self) -> DataFrame:
+        """The clean market."""
+        return stage(clean_market(*self._sources))
+
+    @cached_property
+    def signals(self) -> DataFrame:
+        """The destinations with their signals, not yet scored."""
+        return signals_from_raw(read_datasets(*self._sources), read_names(*self._sources), self.market)
+
+    def feature_rows(self, train_medians: bool = False) -> DataFrame:
+        """Every market row with all numeric features, including each country's last, which has no target yet."""
+        return features.feature_rows(self.market, features.country_features(score(self.signals)), train_medians)

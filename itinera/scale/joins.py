@@ -33,6 +33,11 @@ class KeySizes:
         self._counts, self._keys, self._size = counts, keys, size
         self._limit = limit or max_group_rows(counts.sparkSession)
 
+    @classmethod
+    def counted(cls, rows: DataFrame, keys: Sequence[str]) -> KeySizes:
+        """The exact sizes."""
+        return cls(rows.groupBy(*keys).count(), keys)
+
     @classmethod
     def sampled(cls, rows: DataFrame, keys: Sequence[str]) -> KeySizes:
         """The sizes as a sample of the rows shows them."""
@@ -47,8 +52,8 @@ class KeySizes:
         all_slices = _SLICES_PER_TASK * shuffle_partitions(spark)
         fair_size = self._counts.agg(F.greatest(F.sum(size) / all_slices, F.lit(self._limit))).scalar()
         slices = F.least(F.ceil(_SLICES_PER_TASK * size / fair_size), F.lit(all_slices)).cast("int")
-        hot = self._counts.where(size > fair_size).withColumns({"_key_hash": F.xxhash64(*self._keys), "_slices": slices})
-        found = hot.drop(*self._keys).toArrow()
+        figures = {"_key_hash": F.xxhash64(*self._keys), "_slices": slices}
+        found = self._counts.where(size > fair_size).withColumns(figures).drop(*self._keys).toArrow()
         return spark.createDataFrame(found) if found.num_rows else None
 
 
@@ -57,9 +62,10 @@ def lookup_join(
 ) -> DataFrame:
     """Left or inner join of ``rows`` to a ``lookup`` with one row per key.
 
-    Unless the ``sizes`` of the keys in ``rows`` are given, a sample of the rows tells which keys are hot.
+    Unless the ``sizes`` of the keys in ``rows`` are given, a sample of the rows tells which keys are hot. That
+    reads them a second time, so rows that are costly to compute should be stored first.
     """
-    hot = None if _fits_broadcast(lookup) else (sizes or KeySizes.sampled(rows, keys)).hot
+    hot = None if fits_broadcast(lookup) else (sizes or KeySizes.sampled(rows, keys)).hot
     if hot is None:
         return rows.join(lookup, list(keys), how)
     rows = _with_salt(rows, keys, hot.withColumn("_dealt", F.lit(True)))
@@ -72,7 +78,7 @@ def matching_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
 
     A key is hot by the number of matches it makes, and is dealt into slices on the side where it has more rows.
     """
-    hot = None if _fits_broadcast(left) or _fits_broadcast(right) else _match_sizes(left, right, keys).hot
+    hot = None if fits_broadcast(left) or fits_broadcast(right) else _match_sizes(left, right, keys).hot
     if hot is None:
         return left.join(right, list(keys))
     # Few rows can make many matches, so the tasks must not be merged by the size of their input.
@@ -83,7 +89,7 @@ def matching_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     return left.join(right, on).drop(_SALT)
 
 
-def _fits_broadcast(side: DataFrame) -> bool:
+def fits_broadcast(side: DataFrame) -> bool:
     """Whether the optimizer's size for this side is within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = side.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold

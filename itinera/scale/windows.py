@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from itinera.scale.joins import KeySizes
 from itinera.scale.ordering import with_position
 from itinera.session import max_group_rows
 
@@ -17,20 +18,27 @@ _BLOCKS_PER_TASK = 16
 
 
 def slide(
-    rows: DataFrame, key: str, order: Sequence[str], columns: WindowColumns, *, index: str, before: int, after: int
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    columns: WindowColumns,
+    *,
+    index: str,
+    before: int,
+    after: int,
+    sizes: KeySizes | None = None,
 ) -> DataFrame:
     """Add ``index``, each row's position from 0 in its series, and the window ``columns``.
 
     ``columns`` is given the window of the series and may look at most ``before`` rows back and ``after`` rows
-    ahead. ``key`` must not be null. While every series fits one task this is a plain window with one shuffle.
+    ahead. ``key`` must not be null. While no series is hot by its ``sizes`` this is a plain window with one shuffle.
     Otherwise the rows are cut into blocks that overlap by that reach, which gives the same values.
     """
-    limit = max_group_rows(rows.sparkSession)
-    if rows.groupBy(key).count().where(F.col("count") > limit).isEmpty():
+    if (sizes or KeySizes.counted(rows, [key])).hot is None:
         series = Window.partitionBy(key).orderBy(*order)
         return rows.withColumns({index: F.row_number().over(series) - 1, **columns(series)})
 
-    block_rows = max(limit // _BLOCKS_PER_TASK, before + after + 1)
+    block_rows = max(max_group_rows(rows.sparkSession) // _BLOCKS_PER_TASK, before + after + 1)
 
     def block_of(place: Column) -> Column:
         return F.floor(place / block_rows)

@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from itinera.session import concurrently
 from itinera.sources.storage import is_complete, new_folder, replacing
@@ -67,11 +68,16 @@ class Layers:
         """Store several tables side by side and return them as read back."""
         return concurrently(self.spark, {name: partial(self.write, layer, name, rows) for name, rows in tables.items()})
 
-    def export(self, name: str, rows: DataFrame) -> DataFrame:
+    def export(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store a table as CSV in the exports layer and return it as read back. Lists are written as JSON."""
         path = self.path(EXPORTS, name)
         rows = rows.withColumns({column: F.to_json(column) for column, kind in rows.dtypes if kind.startswith("array")})
-        replacing(rows).options(**_CSV_FORMAT).csv(path)
+        replacing(rows).options(**_CSV_FORMAT).save(path, "csv", partitionBy=partition_by)
         log.info("Wrote %s", path)
+        return self.read_export(name, rows.schema)
+
+    def read_export(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """Read a CSV export; without a schema, every column of its files is text."""
         # With a null marker that no text equals, a quoted empty text is told apart from an empty field.
-        return self.spark.read.schema(rows.schema).options(**_CSV_FORMAT, multiLine=True, nullValue="\0").csv(path)
+        reader = self.spark.read.options(**_CSV_FORMAT, multiLine=True, nullValue="\0")
+        return reader.csv(self.path(EXPORTS, name), schema)

@@ -53,3 +53,10 @@ def _sorted(table: pa.Table) -> list[dict]:
     """Sorted by the exact columns first, so that noise in computed numbers cannot pair the wrong rows."""
     exact_first = sorted(table.column_names, key=lambda name: pa.types.is_floating(table.schema.field(name).type))
     return sorted(table.to_pylist(), key=lambda row: [(row[name] is None, row[name]) for name in exact_first])
+
+
+def assert_rows(actual: DataFrame, *expected: tuple) -> None:
+    """The table has exactly the given rows, in any order."""
+    table = actual.toArrow()
+    rows = [dict(zip(table.column_names, row, strict=True)) for row in expected]
+    assert_same_rows(table, pa.Table.from_pylist(rows, table.schema))

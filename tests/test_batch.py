@@ -45,7 +45,7 @@ def results(spark, small_dir, output_dir) -> dict:
         return plan(spark, small_dir, *arguments, settings=samples.FEW_TREES).toArrow()
 
     alone = (forecasts.gold_with_forecast, forecasts.best_forecast_view, forecasts.residual_histogram)
-    jobs = {plan.__name__: partial(run, plan) for plan in alone}
+    jobs = {plan.__name__: partial(run, plan) for plan in (*alone, forecasts.cv_scores, forecasts.cv_summary)}
     return concurrently(spark, {"batch_run": partial(run, batch.batch_run, output_dir), **jobs})
 
 
@@ -99,7 +99,9 @@ def test_everything_about_the_best_model_agrees(results, stored):
     assert counts == np.histogram(view["residual"].dropna(), 20)[0].tolist()
 
 
-def test_cross_validation_uses_the_folds_and_is_summarised(stored, small_dir):
+def test_cross_validation_uses_the_folds_and_is_summarised(results, stored, small_dir):
+    for name in ("cv_scores", "cv_summary"):
+        assert_same_rows(results[name], stored(name))
     scores, spans = stored("cv_scores"), ["fold", "train_start", "train_end", "test_start", "test_end", "test_rows"]
     assert_same_rows(scores.select(spans), pa.concat_tables([by_sql("cv_folds", small_dir).select(spans)] * 2))
     scores, summary = scores.to_pandas(), stored("cv_summary").to_pandas()
@@ -113,6 +115,7 @@ def test_cross_validation_uses_the_folds_and_is_summarised(stored, small_dir):
 
 def test_management_extracts_are_csv(spark, results, output_dir):
     sizes = {"management_models": 6, "management_quality": 12, "management_recommendations": 10, "data_dictionary": 16}
+    sizes["management_importances"] = 15
     assert {name: spark.read.csv(f"{output_dir}/exports/{name}", header=True).count() for name in sizes} == sizes
 
 

@@ -6,12 +6,13 @@ import math
 from functools import partial
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from itinera.forecasting import additive, arima, features, limitations, outlook, sarimax, splits
 from itinera.forecasting.metrics import score_models
-from itinera.forecasting.models import BOOSTING, FOREST, PERSISTENCE
+from itinera.forecasting.models import BASELINE, BOOSTING, FOREST, PERSISTENCE
 from itinera.forecasting.scaling import scale_features
 from itinera.forecasting.trees import GENTLE_BOOSTING, BoostingSettings, ForestSettings, apply_trees, fit_trees
 from itinera.operators.cleaning import clean_market
@@ -36,7 +37,7 @@ def seasonal(months: int) -> list[float]:
 
 
 @pytest.fixture(scope="module")
-def fitted(spark, medium_dir) -> dict:
+def fitted(spark, medium_dir, tmp_path_factory) -> dict:
     """The forecasts of the standard settings on the medium data set."""
     plans = (
         forecasts.forest_forecast,
@@ -45,12 +46,16 @@ def fitted(spark, medium_dir) -> dict:
         forecasts.additive_forecast,
         forecasts.feature_importance,
         forecasts.short_forecast_suite,
+        forecasts.next_quarter_forecast,
     )
 
-    def run(plan):
-        return plan(spark, medium_dir).toArrow().to_pandas()
+    def run(plan, *arguments):
+        return plan(spark, medium_dir, *arguments).toArrow().to_pandas()
 
-    results = concurrently(spark, {plan.__name__: partial(run, plan) for plan in plans})
+    folder = tmp_path_factory.mktemp("suite")
+    jobs = {plan.__name__: partial(run, plan) for plan in plans}
+    results = concurrently(spark, jobs | {"full_forecast_suite": partial(run, forecasts.full_forecast_suite, folder)})
+    results["cv_scores"] = pq.read_table(folder / "reports" / "cv_scores").to_pandas()
     return results | {name: by_sql(name, medium_dir).to_pandas() for name in ("split_rows", "model_limitations")}
 
 
@@ -92,22 +97,39 @@ def test_trees_lead_the_short_suite(fitted, medium_dir):
         assert ranking.loc[model, "mae"] == pytest.approx((rows["demand_index"] - rows[column]).abs().mean())
 
 
+def test_the_best_of_the_six_models_is_no_baseline(fitted):
+    ranking = fitted["full_forecast_suite"]
+    (best,) = ranking.query("is_best").itertuples()
+    assert len(ranking) == 6 and best.approach_type != BASELINE and best.rmse == ranking["rmse"].min()
+
+
+def test_both_tree_models_beat_persistence_in_the_last_fold(fitted):
+    rows = fitted["split_rows"].sort_values(["period", "country", "time_index"])
+    last_fold = rows.tail(len(rows) // 6)
+    persistence = np.sqrt(((last_fold[features.TARGET] - last_fold["demand_index"]) ** 2).mean())
+    scores = fitted["cv_scores"].query("fold == 5")
+    assert scores["test_rows"].tolist() == [len(last_fold)] * 2 and (scores["rmse"] < persistence).all()
+
+
+def test_every_country_gets_three_coming_months(fitted, medium_dir):
+    rows = fitted["next_quarter_forecast"].merge(by_sql("market_trend", medium_dir).to_pandas(), how="right")
+    assert rows.groupby("country")["step"].agg(sorted).map(tuple).unique().tolist() == [(1, 2, 3)]
+    assert rows["persistence"].equals(rows["demand_index"]) and np.isfinite(rows["boosted"]).all()
+
+
 def test_settings_reach_spark_ml(spark):
-    groves = ForestSettings().estimators()
-    assert sum(grove.getNumTrees() for grove in groves) == 300
-    assert len({grove.getSeed() for grove in groves}) == len(groves)
-    (gentle,) = GENTLE_BOOSTING.estimators()
+    forest, gentle = ForestSettings().estimator(), GENTLE_BOOSTING.estimator()
+    assert (forest.getNumTrees(), forest.getMinInstancesPerNode(), forest.getSeed()) == (300, 2, 42)
     assert (gentle.getMaxIter(), gentle.getStepSize(), gentle.getMaxDepth()) == (250, 0.05, 3)
 
 
-def test_a_forest_does_not_depend_on_how_its_rows_are_stored(spark):
-    rows = features.series_dataset(market_of(spark, Ost=seasonal(40), West=seasonal(30)))
-
-    def predictions(train):
-        forest = fit_trees(train, ["market_signal"], features.TARGET, {FOREST: ForestSettings(trees=45, depth=3)})
+def test_a_forest_depends_neither_on_how_its_rows_are_stored_nor_on_the_shuffle_partitions(spark, strained):
+    def predictions(session, partitions: int):
+        rows = features.series_dataset(market_of(session, Ost=seasonal(40), West=seasonal(30))).repartition(partitions)
+        forest = fit_trees(rows, ["market_signal"], features.TARGET, {FOREST: ForestSettings(trees=45, depth=3)})
         return apply_trees(forest[FOREST], rows, "prediction")
 
-    assert_same_rows(predictions(rows), predictions(rows.repartition(5)))
+    assert_same_rows(predictions(spark, 1), predictions(strained, 5))
 
 
 def test_an_overflowing_feature_or_an_unseen_country_does_not_stop_the_forest(spark, tmp_path):
@@ -152,6 +174,13 @@ def test_arima_finds_the_regression_weight_and_the_dynamics_of_a_simulated_serie
     assert path == pytest.approx(errors[-1] + next_change * np.cumsum([0, 1, 0.7, 0.49]), abs=0.25)
 
 
+def test_a_fit_that_runs_out_of_steps_is_a_failure(monkeypatch):
+    monkeypatch.setattr(arima, "_MAX_STEPS", 1)
+    target = np.cumsum(np.cumsum(np.random.default_rng(9).normal(size=200)))
+    with pytest.raises(ValueError, match="no convergence"):
+        arima.fit_and_forecast(target, np.ones((200, 1)), seasonal=False, horizon=1)
+
+
 def test_each_step_of_the_outlook_feeds_the_next(spark):
     history = {"Ost": seasonal(30), "Pair": [10.0, 16.0], "Single": [7.0]}
     market, settings = market_of(spark, **history), BoostingSettings(trees=4)
