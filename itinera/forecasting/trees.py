@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from itinera.forecasting.features import NUMERIC_FEATURES, TARGET
 from itinera.forecasting.models import BOOSTING, FOREST, Model
 from itinera.forecasting.splits import NotEnoughHistory
-from itinera.scale.frames import literal_frame
+from itinera.scale.frames import literal_frame, stack
 from itinera.scale.joins import KeySizes, lookup_join
 from itinera.session import concurrently
 from itinera.sources.storage import enable_checkpoints, is_complete, replacing, stage
@@ -26,6 +27,9 @@ _STATISTICS_MB = 32
 _ROW_KEY = ("country", "time_index")
 _INPUTS = {f"input_{name}": name for name in (*NUMERIC_FEATURES, "country_level")}
 _PREDICTION = "_prediction"
+_DECOY_WEIGHT = 1e-6
+# Splits on a binary input are always tried, while those on a number come from a sample of its values.
+_BINARY = {"ml_attr": {"type": "binary"}}
 
 
 @dataclass(frozen=True)
@@ -56,10 +60,14 @@ class ForestSettings:
             predictionCol=_PREDICTION,
         )
 
+    def fit(self, examples: DataFrame, inputs: Sequence[str]) -> PipelineModel:
+        """Fit the ``label`` of the examples."""
+        return PipelineModel(_fit_stages(self.estimator(), examples, inputs, self.tasks))
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Gradient-boosted trees that minimise the squared error. ``tasks`` is as for a forest."""
+    """Gradient-boosted trees that start from the mean and minimise the squared error. ``tasks`` is as for a forest."""
 
     trees: int = 100
     depth: int = 3
@@ -68,17 +76,39 @@ class BoostingSettings:
     tasks: int = 4
 
     def estimator(self) -> GBTRegressor:
-        """The Spark ML estimator."""
+        """The Spark ML estimator. It counts the mean as a further tree, and fits each tree to twice the residual."""
         return GBTRegressor(
-            maxIter=self.trees,
+            maxIter=1 + self.trees,
             maxDepth=self.depth,
-            stepSize=self.learning_rate,
+            stepSize=self.learning_rate / 2,
             maxBins=self.bins,
             lossType="squared",
             seed=SEED,
+            weightCol="weight",
             predictionCol=_PREDICTION,
         )
 
+    def fit(self, examples: DataFrame, inputs: Sequence[str]) -> PipelineModel:
+        """Fit the ``label`` of the examples.
+
+        Spark ML has no setting to start from the mean. It gives its first tree full weight instead, which overfits
+        short histories. So each level of that tree is offered a decoy to split off: a marked copy of one example,
+        with next to no weight and a label so far out that no other split can compete. All real examples end up in
+        one leaf, which holds their mean, and the decoys are fitted and play no further part.
+        """
+        count, low, high = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
+        far_out = high + (high - low + 1) * math.sqrt(count / _DECOY_WEIGHT)
+        first = examples.orderBy(*_ROW_KEY).limit(1).withColumn("label", F.lit(far_out))
+        decoys = first.withColumn("decoy", F.explode(F.lit(list(range(self.depth)))))
+        marks = [f"_is_decoy_{level}" for level in range(self.depth)]
+        rows = stack([examples, decoys]).select(
+            *examples.columns,
+            F.when(F.isnull("decoy"), 1.0).otherwise(_DECOY_WEIGHT).alias("weight"),
+            *(F.expr(f"double(decoy <=> {level})").alias(mark, metadata=_BINARY) for level, mark in enumerate(marks)),
+        )
+        unmarked = SQLTransformer(statement=f"SELECT *, {', '.join(f'0D AS {mark}' for mark in marks)} FROM __THIS__")
+        return PipelineModel([unmarked, *_fit_stages(self.estimator(), rows, [*inputs, *marks], self.tasks)])
+
 
 # The second setting for boosting: more trees in smaller steps.
 GENTLE_BOOSTING = BoostingSettings(trees=250, learning_rate=0.05)
@@ -89,25 +119,13 @@ TreeSettings = Mapping[Model, ForestSettings | BoostingSettings]
 def fit_trees(
     train: DataFrame, inputs: Sequence[str], label: str, settings: TreeSettings
 ) -> dict[Model, PipelineModel]:
-    """Fit several tree models side by side on all of the given rows.
-
-    The rows are dealt and sorted by their key first. Samples depend on that layout, so a recomputed partition draws
-    the same sample, and a second run grows the same trees.
-    """
+    """Fit several tree models side by side on all of the given rows."""
     if train.isEmpty():
         raise NotEnoughHistory("There are no training rows to fit a tree model on")
     enable_checkpoints(train.sparkSession)
-
-    def fit(chosen: ForestSettings | BoostingSettings) -> PipelineModel:
-        assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-        laid_out = train.repartition(chosen.tasks, *_ROW_KEY).sortWithinPartitions(*_ROW_KEY)
-        examples = assembler.transform(laid_out).select("features", F.col(label).alias("label")).persist()
-        try:
-            return PipelineModel([assembler, chosen.estimator().fit(examples)])
-        finally:
-            examples.unpersist()
-
-    return concurrently(train.sparkSession, {model: partial(fit, chosen) for model, chosen in settings.items()})
+    examples = train.withColumn("label", F.col(label))
+    fits = {model: partial(chosen.fit, examples, inputs) for model, chosen in settings.items()}
+    return concurrently(train.sparkSession, fits)
 
 
 def apply_trees(pipeline: PipelineModel, rows: DataFrame, column: str) -> DataFrame:
@@ -172,6 +190,22 @@ class TreeForecaster:
         return literal_frame(self.country_levels.sparkSession, rows, schema)
 
 
+def _fit_stages(estimator: Estimator, examples: DataFrame, inputs: Sequence[str], tasks: int) -> list[Transformer]:
+    """The assembler of the inputs and the fitted model.
+
+    The rows are dealt and sorted by their key first. Samples depend on that layout, so a recomputed partition draws
+    the same sample, and a second run grows the same trees.
+    """
+    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
+    laid_out = examples.repartition(tasks, *_ROW_KEY).sortWithinPartitions(*_ROW_KEY, *inputs)
+    needed = [name for name in ("label", "weight") if name in examples.columns]
+    assembled = assembler.transform(laid_out).select("features", *needed).persist()
+    try:
+        return [assembler, estimator.fit(assembled)]
+    finally:
+        assembled.unpersist()
+
+
 def _prepared(rows: DataFrame, levels: DataFrame, sizes: KeySizes | None) -> DataFrame:
     """Add the model's inputs, with 0 where Spark ML would refuse one.
 

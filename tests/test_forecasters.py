@@ -120,7 +120,15 @@ def test_every_country_gets_three_coming_months(fitted, medium_dir):
 def test_settings_reach_spark_ml(spark):
     forest, gentle = ForestSettings().estimator(), GENTLE_BOOSTING.estimator()
     assert (forest.getNumTrees(), forest.getMinInstancesPerNode(), forest.getSeed()) == (300, 2, 42)
-    assert (gentle.getMaxIter(), gentle.getStepSize(), gentle.getMaxDepth()) == (250, 0.05, 3)
+    assert (gentle.getMaxIter(), gentle.getStepSize(), gentle.getMaxDepth()) == (1 + 250, 0.05 / 2, 3)
+
+
+def test_boosting_starts_from_the_mean_and_shrinks_every_tree(spark):
+    rows = [("Ost", index, float(index % 2), 100.0 * (index % 2)) for index in range(40)]
+    examples = literal_frame(spark, rows, "country string, time_index int, x double, y double")
+    boosted = fit_trees(examples, ["x"], "y", {BOOSTING: BoostingSettings(trees=2)})[BOOSTING]
+    predictions = dict(apply_trees(boosted, examples, "prediction").select("y", "prediction").collect())
+    assert predictions == pytest.approx({0: 50 - 5 - 4.5, 100: 50 + 5 + 4.5})
 
 
 def test_a_forest_depends_neither_on_how_its_rows_are_stored_nor_on_the_shuffle_partitions(spark, strained):
