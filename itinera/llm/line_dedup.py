@@ -82,7 +82,7 @@ def _pick(values: Column, places: Column) -> Column:
 
 
 def _seeds(hashes: Column, min_run: int) -> Column:
-    """The ``place`` and ``fingerprint`` of each window minimum, and the hashes ``above`` and ``below``, nearest first."""
+    """Each window minimum's ``place`` and ``fingerprint``, and the hashes ``above`` and ``below``, nearest first."""
 
     def minimum(start: Column) -> Column:
         window = F.slice(hashes, start + 1, min_run)

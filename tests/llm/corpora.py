@@ -65,7 +65,8 @@ def corpus(spark: SparkSession, rows: Iterable[Sequence], schema: str = "doc_id
 def write_corpus(folder: Path, rows: Iterable[Sequence], columns: Sequence[str] = ("doc_id", "text")) -> str:
     """Store the rows as the table ``documents`` and return its folder."""
     schema = pa.schema({name: pa.int64() if name in ("doc_id", "n_chars") else pa.string() for name in columns})
-    pq.write_table(pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], schema), folder / "documents.parquet")
+    table = pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], schema)
+    pq.write_table(table, folder / "documents.parquet")
     return str(folder)
 
 

@@ -22,7 +22,7 @@ def schedules(spark, **by_source):
 def test_targets_are_capped_and_the_excess_is_shared_again(strained, tmp_path):
     # Weights 5, 2, 1 and 5. "B" is exhausted at once, and "a" only after it has been given part of the excess.
     sources = ["B"] * 2 + ["a"] * 60 + ["é"] * 638 + [None] * 300
-    rows = [(doc_id, "one two\tthree\nfour\N{NO-BREAK SPACE}four five", source) for doc_id, source in enumerate(sources)]
+    rows = [(doc_id, "one two\tthree\nfo\N{NO-BREAK SPACE}ur five", source) for doc_id, source in enumerate(sources)]
     folder = write_corpus(tmp_path, rows, ["doc_id", "text", "source"])
     mix = queries.source_mix(strained, folder).collect()
 
