@@ -30,6 +30,7 @@ from itinera.llm.documents import join_groups, texts
 from itinera.sources.storage import arrow_uri, stage, stage_files
 
 _HASHES_PER_OWNER = 2_000_000
+_TASKS_PER_CORE = 4
 # ``code`` holds the hashes less the start of the owner's range, and ``repeated`` one bit for each of them.
 _MESSAGE = "sender bigint, owner bigint, code binary, repeated binary"
 
@@ -41,9 +42,10 @@ def exact_duplicates(docs: DataFrame, false_alarms: float = 0.001) -> DataFrame:
     rows exactly one is kept. A null text equals the empty one. About the share ``false_alarms`` of the unique texts
     is shuffled in vain, and halving it costs one more bit per document.
     """
-    spark, rows = docs.sparkSession, texts(docs)
-    count = max(rows.count(), 1)
-    owners = max(math.ceil(count / _HASHES_PER_OWNER), spark.sparkContext.defaultParallelism)
+    spark, count = docs.sparkSession, max(docs.count(), 1)
+    owners = max(math.ceil(count / _HASHES_PER_OWNER), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    # With no more senders than owners, messages stay long enough for the coding to pay, even for billions of rows.
+    rows = texts(docs).coalesce(owners)
     span = math.ceil(count / false_alarms / owners)
     short_hash = F.pmod(F.xxhash64("text"), F.lit(span * owners))
 
@@ -82,8 +84,8 @@ def _answer(messages: pa.Table) -> pa.Table:
     """Return one owner's messages with the bits set for all hashes that any two rows share."""
     hashes, repeated = _open(messages)
     _, which, senders = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
-    verdicts = (senders[which] > 1) | np.concatenate(repeated)
-    bitmaps = [np.packbits(part).tobytes() for part in np.split(verdicts, np.cumsum(list(map(len, hashes)))[:-1])]
+    is_shared = (senders[which] > 1) | np.concatenate(repeated)
+    bitmaps = [np.packbits(part).tobytes() for part in np.split(is_shared, np.cumsum(list(map(len, hashes)))[:-1])]
     return messages.drop_columns("repeated").append_column("repeated", pa.array(bitmaps, messages["code"].type))
 
 
