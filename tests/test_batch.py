@@ -6,6 +6,7 @@ import logging
 from collections import Counter
 from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -188,6 +189,17 @@ def test_staged_tables_go_to_the_configured_folder_and_only_they_are_removed(spa
     assert not folder.exists() and kept.count() == 3
 
 
+def test_the_shared_folder_is_the_same_in_every_local_session_and_must_be_named_on_a_cluster():
+    def root_of(master: str, context_folder: str | None = None) -> str:
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: context_folder)
+        return storage.shared_root(SimpleNamespace(conf={}, sparkContext=context))
+
+    assert root_of("local") == root_of("local[4]")
+    assert root_of("yarn", "hdfs:/cp/first-run") == root_of("yarn", "hdfs:/cp/second-run") == "hdfs:/cp/itinera"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        root_of("yarn")
+
+
 def test_the_command_line(spark, small_dir, tmp_path, capsys):
     options = ["--output-dir", str(tmp_path), "--max-per-country", "1", "--csv"]
     assert cli.main(["recommendations", small_dir, *options]) == 0

@@ -12,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from itinera.scale.frames import literal_frame
-from itinera.scale.joins import lookup_join, matching_join
+from itinera.scale.joins import KeySizes, lookup_join, matching_join
 from itinera.scale.ordering import top_per_group, with_position, with_running_total
 from itinera.scale.quantiles import exact_quantiles, fill_with_medians
 from itinera.scale.windows import slide
@@ -48,6 +48,13 @@ def test_a_recomputed_row_goes_to_the_same_task_even_if_its_sums_differ_in_the_l
     assert_same_rows(placement((0.1 + 0.2) + 0.3), placement(0.1 + (0.2 + 0.3)))
 
 
+def test_every_hot_key_is_split_however_many_there_are(spark):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", "1000")
+    counts = wide.range(50_000).withColumn("count", F.when(F.col("id") < 5000, 300_000).otherwise(10))
+    assert KeySizes(counts, ["id"]).hot.count() == 5000
+
+
 def test_lookup_join_leaves_a_small_lookup_to_spark(spark):
     plan = physical_plan(lookup_join(spark.range(10**6), spark.range(10), ["id"]))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
