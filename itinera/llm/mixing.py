@@ -59,8 +59,8 @@ def plan_curriculum(
     """Plan a run of ``budget`` times the words of all documents. ``schedules`` has one ``schedule`` per ``source``.
 
     Sources share the budget by the integrals of their schedules. None is read more than ``max_epochs`` times; what
-    it cannot supply is shared among the others. Documents are taken whole, so a source misses its target by at most
-    half a document. The same input and seed give the same plan; documents due at one moment go by id.
+    it cannot supply is shared among the others. Documents are taken whole, and a source misses its target by at most
+    half of one of its short ones. The same input and seed give the same plan; documents due together go by id.
 
     A null source is a source of its own. A source without a schedule and a document without words are not read. Rows
     that agree in id, text and source are one document with several ``copies``, which are read together.
@@ -74,13 +74,8 @@ def plan_curriculum(
     sources = _with_targets(_sources(queued, schedules), budget, max_epochs)
     documents = join_groups(queued, sources, ["_source"], "count").withColumn("source", F.col("_source.source"))
 
-    middle = F.col("end") - F.col("source_start") - F.col("words") / 2
-    supplied = F.col("epoch") * F.col("source_size") + middle
-    readings = (
-        documents.withColumn("epoch", F.explode(indices(F.lit(max_epochs))))
-        .where((F.col("size") > 0) & (supplied < F.col("target")))
-        .select(*_DOCUMENT, "doc_id", "source", "epoch", _moment_of(supplied / F.col("target")).alias("moment"))
-    )
+    moment = _moment_of(_middle() / F.col("target")).alias("moment")
+    readings = _readings(documents, max_epochs).select(*_DOCUMENT, "doc_id", "source", "epoch", moment)
     return Curriculum(
         documents.select(*_DOCUMENT, "doc_id", "source", "size", "copies", "source_size", "target"),
         with_position(readings, ["moment", *_DOCUMENT, "epoch"], "position"),
@@ -135,6 +130,30 @@ def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFra
         level = left / open_weight
 
 
+def _readings(documents: DataFrame, max_epochs: int) -> DataFrame:
+    """Each ``epoch`` in which a document is read, with the words that its source has ``supplied`` by its end.
+
+    A source's queue is read over and over for as long as its documents fit the target. The next one may be far too
+    long for what is left, so the shortest documents that this epoch has not reached close the gap.
+    """
+    supplied, target, epoch_start = F.col("supplied"), F.col("target"), F.col("epoch") * F.col("source_size")
+    turns = (
+        documents.withColumn("epoch", F.explode(indices(F.lit(max_epochs))))
+        .where((F.col("size") > 0) & (epoch_start < target))
+        .withColumn("supplied", epoch_start + F.col("end") - F.col("source_start"))
+        .drop("end")
+    )
+    spare = stage(with_running_total(turns.where(supplied > target), ["_source", "words", *KEY], "words", "end"))
+    shift = F.min(supplied - F.col("words")) - F.min(F.col("end") - F.col("words"))
+    shifts = stage(spare.groupBy("_source").agg(shift.alias("shift"), F.count("*").alias("spares")))
+    requeued = join_groups(spare, shifts, ["_source"], "spares").withColumn("supplied", F.col("end") + F.col("shift"))
+    return turns.where(supplied <= target).unionByName(requeued.where(_middle() < target).select(*turns.columns))
+
+
+def _middle() -> Column:
+    return F.col("supplied") - F.col("words") / 2
+
+
 def _moment_of(share: Column) -> Column:
     """When a source has had this share of its demand. Within a phase, the demand is quadratic in time."""
     demand, weights = F.col("demand"), F.col("weights")

@@ -34,6 +34,13 @@ def test_targets_are_capped_and_the_excess_is_shared_again(strained, tmp_path):
         assert abs(sum(taken) - target) <= 2.5 and max(taken) <= 15 and max(taken) - min(taken) <= 5
 
 
+def test_short_documents_close_the_gap_that_a_long_one_would_leave(spark):
+    rows = [(doc_id, "word " * (1000 if doc_id < 40 else 10), "only") for doc_id in range(400)]
+    summary = plan_curriculum(corpus(spark, rows, SCHEMA), schedules(spark, only=[1.0]), budget=0.3).summary().collect()
+    assert sum(row.taken for row in summary) == summary[0].target == 13_080
+    assert {row.taken for row in summary} == {0, 10, 1000}
+
+
 def test_the_order_follows_rising_falling_and_paused_schedules(spark):
     sources = ("rising", "falling", "paused")
     docs = corpus(spark, [(doc_id, "word " * 10, sources[doc_id % 3]) for doc_id in range(1200)], SCHEMA)
