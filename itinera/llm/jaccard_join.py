@@ -1,14 +1,16 @@
 """The self-join of documents on the Jaccard similarity of their word n-grams, by MinHash banding.
 
 1. Copies of a text are merged, and each distinct text is shuffled on the hash of each band of its MinHash signature.
-2. A bucket is named after its *leader*, the member with the least text hash. The buckets of one leader form a *cell*,
+2. Among the texts that share a bucket, *twins* are merged too. They differ only in n-grams that no other text has,
+   like pages filled into one template, so each is exactly as similar to any further text as the others are.
+3. A bucket is named after its *leader*, the member with the least text hash. The buckets of one leader form a *cell*,
    so texts that agree in many bands travel to few places.
-3. A large cell is cut into blocks, and each pair of blocks is a *tile* of bounded size.
-4. A task compares the whole n-gram sets in a tile. A pair counts only in the cell of the first band that it agrees
+4. A large cell is cut into blocks, and each pair of blocks is a *tile* of bounded size.
+5. A task compares the whole n-gram sets in a tile. A pair counts only in the cell of the first band that it agrees
    in, which is once overall. The task returns each text's number of links and a spanning forest, never the pairs.
-5. The forests are merged into connected components.
+6. The forests are merged into connected components.
 
-Counting all links among n different but similar texts takes n² comparisons, which the tiles spread over the cluster.
+Counting all links among n similar texts that are not twins takes n² comparisons, which the tiles spread evenly.
 """
 
 from __future__ import annotations
@@ -27,11 +29,13 @@ from pyspark.sql import functions as F
 from itinera.llm.arrays import bounds_of, expand, in_portions, window_hashes
 from itinera.llm.components import component_roots
 from itinera.llm.documents import KEY, id_of, indices, join_groups, keyed_rows, keyed_texts, let
-from itinera.sources.storage import stage
+from itinera.sources.storage import prompt_shuffle_cleanup, stage
 
+_PORTION_BYTES = 1 << 19
 _BLOCK_BYTES = 1 << 22
 _MATRIX_CELLS = 1 << 22
-_SIGNED = "_id bigint, _tag bigint, doc_id bigint, bytes int, bands array<bigint>"
+_SIGNED = "_id bigint, _tag bigint, doc_id bigint, bands array<bigint>"
+_HASHED = "_id bigint, _tag bigint, copies bigint, grams array<bigint>"
 _LINKED = "node struct<_id: bigint, _tag: bigint>, root struct<_id: bigint, _tag: bigint>, links bigint"
 
 
@@ -92,36 +96,47 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's ``KEY``, ``doc_id`` and ``n_links``, and as ``root`` the least key of its class."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_signed(batch, similarity) for batch in in_portions(batches, "text", 1 << 19))
-
-    def verify(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-        return _links_in_tile(tile.sort_by([(name, "ascending") for name in KEY]), *key, similarity)
-
-    rows = keyed_texts(docs)
-    signed = stage(rows.mapInArrow(sign, _SIGNED))
-    distinct = signed.groupBy("_tag", "bytes", "bands").agg(F.min("_id").alias("_id"), F.count("*").alias("copies"))
-    distinct = stage(distinct)
-    tiles = _tiles(rows, _candidates(distinct, similarity), similarity).groupBy("cell", "low_block", "high_block")
-    linked = stage(tiles.applyInArrow(verify, _LINKED))
+        return (_signed(batch, similarity) for batch in in_portions(batches, "text", _PORTION_BYTES))
 
     # The first band guards against two different texts with one hash.
-    same_text, guard = ["_tag", "guard"], F.col("bands")[0].alias("guard")
-    outcomes = (
-        distinct.select("_tag", guard, "copies", F.struct(*KEY).alias("node"))
-        .join(linked.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .join(component_roots(linked.select("node", "root")), "node", "left")
-        .where((F.col("copies") > 1) | (F.col("links") > 0))
-    )
-    return join_groups(signed.select(*KEY, "doc_id", guard), stage(outcomes), same_text, "copies", "left").select(
+    rows, guard = keyed_texts(docs), F.col("bands")[0].alias("guard")
+    with prompt_shuffle_cleanup(docs.sparkSession):
+        signed = stage(rows.mapInArrow(sign, _SIGNED))
+        distinct = stage(signed.groupBy("_tag", "bands").agg(F.min("_id").alias("_id"), F.count("*").alias("copies")))
+        candidates = _candidates(distinct, similarity).join(rows.drop("doc_id"), KEY).dropDuplicates(KEY)
+        classed = _link(stage(candidates.withColumn("bytes", F.octet_length("text"))), similarity)
+        outcomes = distinct.select("_tag", guard, "copies", F.struct(*KEY).alias("node")).join(classed, "node", "left")
+        outcomes = stage(outcomes.where(F.coalesce("similar_rows", "copies") > 1))
+    return join_groups(signed.select(*KEY, "doc_id", guard), outcomes, ["_tag", "guard"], "copies", "left").select(
         *KEY,
         "doc_id",
         F.coalesce("root", "node", F.struct(*KEY)).alias("root"),
-        (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
+        (F.coalesce("similar_rows", "copies", F.lit(1)) - 1).alias("n_links"),
     )
 
 
+def _link(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each candidate as a ``node`` with the ``root`` of its class and its ``similar_rows``, its own included."""
+
+    def verify(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
+        return _links_in_tile(tile.sort_by([(name, "ascending") for name in KEY]), *key, similarity)
+
+    shaped = stage(_with_shapes(candidates, similarity))
+    figures = [F.min("node").alias("node"), F.sum("copies").alias("rows"), F.count("*").alias("texts")]
+    twins = stage(shaped.groupBy("shape").agg(*figures))
+    tiles = _tiles(candidates.join(twins.select("node.*", "rows"), KEY), similarity)
+    linked = stage(tiles.groupBy("cell", "low_block", "high_block").applyInArrow(verify, _LINKED))
+    classed = stage(
+        twins.join(linked.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        .join(component_roots(linked.select("node", "root")), "node", "left")
+        .withColumn("similar_rows", F.coalesce("links", F.lit(0)) + F.col("rows"))
+        .select("shape", "texts", F.coalesce("root", "node").alias("root"), "similar_rows")
+    )
+    return join_groups(shaped, classed, ["shape"], "texts").select("node", "root", "similar_rows")
+
+
 def _signed(batch: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
-    """Replace each text by its size and the hashes of its bands. Multiplying by an odd number permutes 32 bits."""
+    """Replace each text by the hashes of its bands. Multiplying by an odd number permutes 32 bits."""
     bands, rows = similarity.banding()
     factors = np.array([xxhash.xxh3_64_intdigest(b"%d" % number) | 1 for number in range(bands * rows)], np.uint64)
     hashes, counts = ngram_hashes(batch["text"], similarity.ngram)
@@ -129,34 +144,56 @@ def _signed(batch: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
     minima = np.column_stack([np.minimum.reduceat(values * factor, starts) for factor in factors.astype(np.uint32)])
     band_hashes = (minima * factors).reshape(-1, rows).sum(axis=1).view(np.int64)
     lists = pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * bands, band_hashes)
-    sizes = pc.binary_length(batch["text"]).cast(pa.int32())
-    return batch.drop_columns("text").append_column("bytes", sizes).append_column("bands", lists)
+    return batch.drop_columns("text").append_column("bands", lists)
 
 
 def _candidates(distinct: DataFrame, similarity: Similarity) -> DataFrame:
     """The texts that share a bucket, with their ``cells`` and the ``leaders`` of their buckets in all bands."""
-    entries = distinct.select(*KEY, "copies", "bytes", F.posexplode("bands").alias("band", "bucket"))
+    entries = distinct.select(*KEY, "copies", F.posexplode("bands").alias("band", "bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("_tag").alias("leader"), F.count("*").alias("count"))
     members = join_groups(entries, stage(buckets.where(F.col("count") > 1)), ["bucket"], "count")
     shared, bands = F.map_from_entries(F.collect_set(F.struct("band", "leader"))), F.lit(similarity.banding()[0])
     # A text that is alone in its bucket is the leader.
     leaders = let(shared, lambda known: F.transform(indices(bands), lambda band: F.coalesce(known[band], "_tag")))
     figures = [leaders.alias("leaders"), F.collect_set("leader").alias("cells")]
-    return stage(members.groupBy(*KEY, "copies", "bytes").agg(*figures))
+    return members.groupBy(*KEY, "copies").agg(*figures)
+
 
+def _with_shapes(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each candidate as a ``node`` with its ``copies`` and a ``shape`` that it has in common with its twins alone.
+
+    The shape is the number of a text's n-grams and a hash of those that are not its own. Texts with so many n-grams
+    of their own that they are not similar to each other are no twins, so for them the hash covers all n-grams.
+    """
 
-def _tiles(rows: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each candidate with its text, once for every tile that its block takes part in."""
-    seats = candidates.withColumn("cell", F.explode("cells")).drop("cells")
+    def hash_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_portions(batches, "text", _PORTION_BYTES):
+            hashes, counts = ngram_hashes(batch["text"], similarity.ngram)
+            lists = pa.ListArray.from_arrays(bounds_of(counts).astype(np.int32), hashes.view(np.int64))
+            yield batch.drop_columns("text").append_column("grams", lists)
+
+    hashed = candidates.select(*KEY, "copies", "text").mapInArrow(hash_ngrams, _HASHED)
+    grams = hashed.select(*KEY, "copies", F.explode(F.array_distinct("grams")).alias("gram"))
+    whole = grams.groupBy(*KEY, "copies").agg(F.count("*").alias("size"), F.bit_xor("gram").alias("all_hash"))
+    holders = grams.groupBy("gram").agg(F.count("*").alias("count"), *(F.min(name).alias(name) for name in KEY))
+    own = holders.where("count = 1").groupBy(*KEY).agg(F.count("*").alias("own"), F.bit_xor("gram").alias("own_hash"))
+    can_be_twin = (F.col("size") - F.col("own")) / (F.col("size") + F.col("own")) >= similarity.threshold
+    shared_hash = F.col("all_hash").bitwiseXOR(F.when(can_be_twin, F.col("own_hash")).otherwise(0))
+    shape = F.struct("size", shared_hash.alias("hash"))
+    return whole.join(own, KEY, "left").select(F.struct(*KEY).alias("node"), "copies", shape.alias("shape"))
+
+
+def _tiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each text once for every tile that its block takes part in."""
+    seats = texts.withColumn("cell", F.explode("cells")).drop("cells")
     needed = F.ceil(F.greatest(F.count("*") / similarity.block_size, F.sum("bytes") / _BLOCK_BYTES))
     cells = seats.groupBy("cell").agg(F.count("*").alias("count"), F.least(needed, F.count("*")).alias("blocks"))
-    seats = join_groups(seats, stage(cells.where(F.col("blocks") > 1)), ["cell"], "count", "left").fillna({"blocks": 1})
     return (
-        seats.join(rows, KEY)
-        .dropDuplicates([*KEY, "cell"])
+        join_groups(seats, stage(cells.where(F.col("blocks") > 1)), ["cell"], "count", "left")
+        .fillna({"blocks": 1})
         .select("*", F.pmod("_tag", "blocks").alias("block"), F.explode(indices(F.col("blocks"))).alias("partner"))
         .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
-        .select("cell", "low_block", "high_block", "block", *KEY, "copies", "leaders", "text")
+        .select("cell", "low_block", "high_block", "block", *KEY, "rows", "leaders", "text")
     )
 
 
@@ -170,8 +207,8 @@ def _links_in_tile(
     leaders = tile["leaders"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
     ones, others = _first_met_in(cell.as_py(), leaders, left[ones], right[others])
 
-    copies = tile["copies"].to_numpy()
-    links = np.bincount(ones, copies[others], len(tile)) + np.bincount(others, copies[ones], len(tile))
+    rows = tile["rows"].to_numpy()
+    links = np.bincount(ones, rows[others], len(tile)) + np.bincount(others, rows[ones], len(tile))
     keys = tile.select(KEY).to_struct_array()
     roots = keys.take(_local_roots(len(tile), ones, others))
     return pa.table({"node": keys, "root": roots, "links": links.astype(np.int64)}).filter(links > 0)
