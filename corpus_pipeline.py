@@ -1,7 +1,7 @@
 """From raw documents to token ids in training order.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the corpus. Its result
-is written to the shared folder and read back, so the loss of an executor never costs more than part of one stage.
+is written as Parquet and read back, so the loss of an executor never costs more than part of one stage.
 Unusual rows are treated as the operator of each stage describes, and further columns are carried along.
 """
 
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from itinera.llm import jaccard_join, line_dedup, mixing, sentence_pieces
 from itinera.llm.documents import read_documents
 from itinera.llm.queries import toxicity_model
-from itinera.sources.storage import prompt_shuffle_cleanup, stage
+from itinera.sources.layers import Layers
+from itinera.sources.storage import prompt_shuffle_cleanup, staging_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,10 +51,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` of a folder that also holds its ``labels``."""
-    docs = read_documents(spark, sf_dir)
-    with prompt_shuffle_cleanup(spark):
-        for _, apply in STAGES:
-            docs = stage(apply(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents`` of a folder that also holds its ``labels``.
+
+    The result of each stage is kept as ``corpus/<stage>`` in ``output_dir``, by default a new folder in the shared one.
+    """
+    docs, layers = read_documents(spark, sf_dir), Layers(spark, output_dir)
+    for name, apply in STAGES:
+        with staging_scope(spark), prompt_shuffle_cleanup(spark):
+            docs = layers.write("corpus", name, apply(spark, docs, sf_dir))
     return docs
