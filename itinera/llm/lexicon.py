@@ -31,6 +31,7 @@ INNOCENT_PHRASES = (
 LENGTH_PRIOR = 50
 
 _DIGITS = re.compile("[0-9@$]+")
+_WITHOUT_SIGNS = str.maketrans("@$", "  ")
 
 
 class _Folding(dict):
@@ -42,7 +43,7 @@ class _Folding(dict):
         if category == "Cf" or "COMBINING" in unicodedata.name(character, ""):
             self[code] = None
         else:
-            self[code] = HOMOGLYPHS.get(character, character) if category[0] in "LMN" else " "
+            self[code] = HOMOGLYPHS.get(character, character) if category[0] in "LMN" or character in "@$" else " "
         return self[code]
 
 
@@ -58,9 +59,10 @@ def fold(text: str) -> str:
 
     def as_letters(digits: re.Match) -> str:
         around = digits.string[max(digits.start() - 1, 0) : digits.end() + 1]
-        return digits[0].translate(DIGIT_LETTERS) if around[0].isalpha() or around[-1].isalpha() else digits[0]
+        return digits[0].translate(DIGIT_LETTERS if around[0].isalpha() or around[-1].isalpha() else _WITHOUT_SIGNS)
 
-    return " ".join(_DIGITS.sub(as_letters, unicodedata.normalize("NFKC", text).lower()).translate(_FOLDING).split())
+    plain = unicodedata.normalize("NFKC", text).lower().translate(_FOLDING)
+    return " ".join(_DIGITS.sub(as_letters, plain).split())
 
 
 class Lexicon:
@@ -79,8 +81,10 @@ class Lexicon:
 
     def hits(self, folded: str) -> list[str]:
         """For each word of a folded text at which any term starts, the heaviest such term."""
+        if not self.weights:
+            return []
         heaviest, excused = {}, set()
-        for end, (length, term) in self._automaton.iter(f" {folded} ") if len(self._automaton) else ():
+        for end, (length, term) in self._automaton.iter(f" {folded} "):
             start = end - length + 1
             if term is None:
                 excused.update(range(start, end))

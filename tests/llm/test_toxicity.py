@@ -20,7 +20,7 @@ from tests.llm.corpora import bag, corpus, odd_documents, prose, write_corpus
 LABELS = "doc_id bigint, toxic int"
 
 
-@pytest.mark.parametrize("disguise", ["DOLTS", "d0l7$", "dοlтѕ", "ｄｏｌｔｓ", "do\N{ZERO WIDTH SPACE}lts", "d̶o̶l̶t̶s̶"])
+@pytest.mark.parametrize("disguise", ["DOLTS", "d0l7$", "dοlтѕ", "ｄｏｌｔｓ", "do\N{ZERO WIDTH SPACE}lts", "d̶0̶l̶t̶s̶"])
 def test_disguises_are_undone_and_numbers_are_left_alone(disguise):
     assert fold(f"You,\n{disguise}!  455 Élan") == "you dolts 455 élan"
 
