@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import string
 import uuid
-from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -41,6 +40,9 @@ from itinera.sources.storage import arrow_uri, replacing, stage
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
+# The characters before which a text may be cut into fragments.
+_MARKS = " \n.,"
+_SEPARATOR, _WORDS_PER_CALL = " ~", 200
 _FILE = "shard bigint, file string, n_documents bigint, n_sequences bigint, n_tokens bigint"
 _DOCUMENT = "doc_id bigint, start bigint, ids binary"
 
@@ -107,15 +109,32 @@ def word_encoder(model: bytes) -> FragmentEncoder:
     tokenizer = Tokenizer.from_buffer(model)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    may_cut = _word_ends(tokenizer)
+
+    def ids_of(text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+
+    separator = ids_of(_SEPARATOR)
+    openers = {mark for mark in _MARKS if len(separator) == 1 and may_cut[ord(_SEPARATOR[-1]), ord(mark)]}
+    is_closer = may_cut[:, ord(_SEPARATOR[0])].tolist()
 
     def encode(fragments: list[str]) -> Iterator[bytes]:
-        return (array("i", tokenizer.encode(text, add_special_tokens=False).ids).tobytes() for text in fragments)
+        """A call costs the tokenizer more than a word does, so words are encoded together and then cut apart."""
+        words, known = [text for text in fragments if text[0] in openers and is_closer[text.encode()[-1]]], {}
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            group = words[start : start + _WORDS_PER_CALL]
+            ids = ids_of(_SEPARATOR.join([*group, ""]))
+            ends = np.flatnonzero(ids == separator)
+            if len(ends) == len(group):
+                parts = cut_bytes(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))) * ids.itemsize)
+                known.update(zip(group, parts.to_numpy(zero_copy_only=False)))
+        return (known.get(text) or ids_of(text).tobytes() for text in fragments)
 
-    return FragmentEncoder(_word_ends(tokenizer), encode)
+    return FragmentEncoder(may_cut, encode)
 
 
 def _word_ends(tokenizer: Tokenizer) -> np.ndarray:
-    """After which bytes the tokenizer itself always cuts before a space, a full stop or a comma."""
+    """After which bytes the tokenizer itself always cuts before each of the marks."""
 
     def words(text: str) -> list[str]:
         text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
@@ -123,13 +142,13 @@ def _word_ends(tokenizer: Tokenizer) -> np.ndarray:
 
     may_cut = np.zeros((256, 256), bool)
     added = tokenizer.get_added_tokens_decoder().values()
-    if not tokenizer.pre_tokenizer or any(token.rstrip or set(token.content) & set(" .,") for token in added):
+    if not tokenizer.pre_tokenizer or any(token.rstrip or set(token.content) & set(_MARKS) for token in added):
         return may_cut
     # Beyond ASCII, a last byte can be that of a letter, a mark, a digit, a symbol or a blank.
     kinds = [([ord(last)], [last]) for last in string.ascii_letters + string.digits + string.punctuation]
     kinds.append((range(0x80, 0xC0), ["é", "語", "\N{COMBINING TILDE}", "٣", "…", "\N{NO-BREAK SPACE}"]))
     for last_bytes, examples in kinds:
-        for mark in " .,":
+        for mark in _MARKS:
             halves = ((f"a{last}", mark + rest) for last in examples for rest in ("", "a", "1", "  a", "."))
             may_cut[last_bytes, ord(mark)] = all(words(one + two) == words(one) + words(two) for one, two in halves)
     return may_cut
