@@ -21,6 +21,7 @@ PORTION_BYTES = 1 << 21
 # These two keep a worker's memory for known fragments near 100 MB.
 _REMEMBERED = 600_000
 _LONGEST_REMEMBERED = 32
+_MISSES_PER_FILLING = 5 * _REMEMBERED
 
 
 class FragmentEncoder:
@@ -33,6 +34,7 @@ class FragmentEncoder:
     def __init__(self, may_cut: np.ndarray, encode: Callable[[list[str]], Iterable[bytes]]):
         self._may_cut, self._encode = may_cut.ravel(), encode
         self._known: dict[str, bytes] = {}
+        self._misses = 0
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after the other, and the bounds of each text among them."""
@@ -51,12 +53,17 @@ class FragmentEncoder:
         missing = [place for place, ids in enumerate(found) if ids is None]
         for place, ids in zip(missing, self._encode([fragments[place] for place in missing]), strict=True):
             found[place] = ids
-        # Frequent words are met early, so it is the latest arrivals that make room.
-        for _ in range(len(self._known) - _REMEMBERED):
-            self._known.popitem()
-        self._known.update((fragments[at], found[at]) for at in missing if len(fragments[at]) <= _LONGEST_REMEMBERED)
+        self._remember(fragments, found, missing)
         return found
 
+    def _remember(self, fragments: list[str], ids: list[bytes], new: list[int]) -> None:
+        """Frequent words are met early, so a full memory takes no more. It starts afresh once it misses too much."""
+        self._misses += len(new)
+        if self._misses > _MISSES_PER_FILLING:
+            self._known, self._misses = {}, 0
+        admitted = new[: _REMEMBERED - len(self._known)]
+        self._known.update((fragments[at], ids[at]) for at in admitted if len(fragments[at]) <= _LONGEST_REMEMBERED)
+
 
 def read_model(location: str) -> bytes:
     """A tokenizer file from a local path or a URI. A bare name is looked up in the folder ``TOKENIZER_DIR``."""
