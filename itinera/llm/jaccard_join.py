@@ -103,7 +103,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     with prompt_shuffle_cleanup(docs.sparkSession):
         signed = stage(rows.mapInArrow(sign, _SIGNED))
         distinct = stage(signed.groupBy("_tag", "bands").agg(F.min("_id").alias("_id"), F.count("*").alias("copies")))
-        candidates = _candidates(distinct, similarity).join(rows.drop("doc_id"), KEY).dropDuplicates(KEY)
+        candidates = stage(_candidates(distinct, similarity)).join(rows.drop("doc_id"), KEY).dropDuplicates(KEY)
         classed = _link(stage(candidates.withColumn("bytes", F.octet_length("text"))), similarity)
         outcomes = distinct.select("_tag", guard, "copies", F.struct(*KEY).alias("node")).join(classed, "node", "left")
         outcomes = stage(outcomes.where(F.coalesce("similar_rows", "copies") > 1))
