@@ -42,7 +42,7 @@ class ForestSettings:
     """
 
     trees: int = 300
-    depth: int = 7
+    depth: int = 6
     min_leaf_rows: int = 2
     bins: int = 32
     tasks: int = 4
@@ -73,7 +73,7 @@ class BoostingSettings:
     depth: int = 3
     learning_rate: float = 0.1
     bins: int = 64
-    tasks: int = 4
+    tasks: int = 2
 
     def estimator(self) -> GBTRegressor:
         """The Spark ML estimator. It counts the mean as a further tree, and fits each tree to twice the residual."""
