@@ -6,11 +6,10 @@ import math
 from functools import partial
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from itinera.forecasting import additive, arima, features, limitations, outlook, sarimax, splits
+from itinera.forecasting import additive, arima, features, limitations, outlook, sarimax, splits, validation
 from itinera.forecasting.metrics import score_models
 from itinera.forecasting.models import BASELINE, BOOSTING, FOREST, PERSISTENCE
 from itinera.forecasting.scaling import scale_features
@@ -19,6 +18,7 @@ from itinera.operators.cleaning import clean_market
 from itinera.plans import forecasts, series
 from itinera.scale.frames import literal_frame
 from itinera.session import concurrently
+from itinera.sources.layers import Layers
 from tests import samples
 from tests.comparing import assert_same_rows, by_sql
 
@@ -37,8 +37,8 @@ def seasonal(months: int) -> list[float]:
 
 
 @pytest.fixture(scope="module")
-def fitted(spark, medium_dir, tmp_path_factory) -> dict:
-    """The forecasts of the standard settings on the medium data set."""
+def fitted(spark, medium_dir) -> dict:
+    """Forecasts on the medium data set; wherever accuracy is tested, with the standard settings."""
     plans = (
         forecasts.forest_forecast,
         forecasts.boosting_forecast,
@@ -46,16 +46,22 @@ def fitted(spark, medium_dir, tmp_path_factory) -> dict:
         forecasts.additive_forecast,
         forecasts.feature_importance,
         forecasts.short_forecast_suite,
-        forecasts.next_quarter_forecast,
     )
 
-    def run(plan, *arguments):
-        return plan(spark, medium_dir, *arguments).toArrow().to_pandas()
+    def run(plan, **options):
+        return plan(spark, medium_dir, **options).toArrow().to_pandas()
 
-    folder = tmp_path_factory.mktemp("suite")
-    jobs = {plan.__name__: partial(run, plan) for plan in plans}
-    results = concurrently(spark, jobs | {"full_forecast_suite": partial(run, forecasts.full_forecast_suite, folder)})
-    results["cv_scores"] = pq.read_table(folder / "reports" / "cv_scores").to_pandas()
+    def ranking(spark, source_dir):
+        return forecasts.stored_forecasts(Layers(spark), source_dir, forecasts.STANDARD).performance
+
+    def last_fold(spark, source_dir):
+        marked = splits.with_folds(series.modeling_dataset(spark, source_dir))
+        return validation.score_fold(marked, forecasts.STANDARD.light, splits.FOLDS)
+
+    jobs = {plan.__name__: partial(run, plan) for plan in (*plans, ranking, last_fold)}
+    for plan in (forecasts.next_quarter_forecast, forecasts.full_forecast_suite):
+        jobs[plan.__name__] = partial(run, plan, settings=samples.FEW_TREES)
+    results = concurrently(spark, jobs)
     return results | {name: by_sql(name, medium_dir).to_pandas() for name in ("split_rows", "model_limitations")}
 
 
@@ -98,7 +104,8 @@ def test_trees_lead_the_short_suite(fitted, medium_dir):
 
 
 def test_the_best_of_the_six_models_is_no_baseline(fitted):
-    ranking = fitted["full_forecast_suite"]
+    ranking, suite = fitted["ranking"], fitted["full_forecast_suite"]
+    assert suite.columns.equals(ranking.columns) and sorted(suite["model"]) == sorted(ranking["model"])
     (best,) = ranking.query("is_best").itertuples()
     assert len(ranking) == 6 and best.approach_type != BASELINE and best.rmse == ranking["rmse"].min()
 
@@ -107,8 +114,8 @@ def test_both_tree_models_beat_persistence_in_the_last_fold(fitted):
     rows = fitted["split_rows"].sort_values(["period", "country", "time_index"])
     last_fold = rows.tail(len(rows) // 6)
     persistence = np.sqrt(((last_fold[features.TARGET] - last_fold["demand_index"]) ** 2).mean())
-    scores = fitted["cv_scores"].query("fold == 5")
-    assert scores["test_rows"].tolist() == [len(last_fold)] * 2 and (scores["rmse"] < persistence).all()
+    scores = fitted["last_fold"]
+    assert scores["n_pairs"].tolist() == [len(last_fold)] * 2 and (scores["rmse"] < persistence).all()
 
 
 def test_every_country_gets_three_coming_months(fitted, medium_dir):
