@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
 
 import ahocorasick
 
+# What the digit 1 becomes inside a word.
+STROKE = "\N{LATIN LETTER DENTAL CLICK}"
 # Cyrillic and Greek letters that pass for Latin ones, and the digits and signs that are written for letters.
-HOMOGLYPHS = dict(zip("авекмнорстухѕіјԁԛԝ", "abekmhopctyxsijdqw")) | dict(zip("αβεικνορτυχ", "abeikvoptux"))
-DIGIT_LETTERS = str.maketrans("01345789@$", "oieastbgas")
+HOMOGLYPHS = dict(zip("авекмнорстухѕіјԁԛԝ", "abekmhopctyxsijdqw")) | dict(zip("αβεζικμορτχ", "abezikmoptx"))
+DIGIT_LETTERS = str.maketrans("01345789@$", f"o{STROKE}eastbgas")
+# Letters that pass for either of two, the Greek ones depending on their case. They match both.
+TWO_READINGS = {STROKE: "il", "η": "hn", "ν": "nv", "υ": "uy"}
 
 # Everyday phrases in which a word that is often an insult means no harm.
 INNOCENT_PHRASES = (
@@ -53,8 +58,8 @@ _FOLDING = _Folding()
 def fold(text: str) -> str:
     """The words of a text in plain lower case, with one space between them.
 
-    Styled and look-alike letters become Latin ones, and so do digits that touch a letter. Invisible characters and
-    marks that form no accented letter are dropped.
+    Styled and look-alike letters become Latin ones, and so do digits that touch a letter, unless they have
+    ``TWO_READINGS``. Invisible characters and marks that form no accented letter are dropped.
     """
 
     def as_letters(digits: re.Match) -> str:
@@ -73,10 +78,13 @@ class Lexicon:
 
     def __init__(self, weights: Mapping[str, float], exceptions: Iterable[str] = INNOCENT_PHRASES):
         self.weights = dict(weights)
-        self._automaton = ahocorasick.Automaton()
+        by_outline = defaultdict(dict)
         for entry, term in [*zip(weights, weights), *((phrase, None) for phrase in exceptions)]:
             pattern = f" {fold(entry)}" + ("" if entry.endswith("*") else " ")
-            self._automaton.add_word(pattern, (len(pattern), term))
+            by_outline[_outline(pattern)][pattern] = term
+        self._automaton = ahocorasick.Automaton()
+        for outline, patterns in by_outline.items():
+            self._automaton.add_word(outline, patterns)
         self._automaton.make_automaton()
 
     def hits(self, folded: str) -> list[str]:
@@ -84,8 +92,7 @@ class Lexicon:
         if not self.weights:
             return []
         heaviest, excused = {}, set()
-        for end, (length, term) in self._automaton.iter(f" {folded} "):
-            start = end - length + 1
+        for start, end, term in self._matches(f" {folded} "):
             if term is None:
                 excused.update(range(start, end))
             elif start not in heaviest or self.weights[term] >= self.weights[heaviest[start]]:
@@ -96,7 +103,26 @@ class Lexicon:
         """The weight of the hits per word."""
         return per_word(sum(map(self.weights.get, self.hits(folded))), folded)
 
+    def _matches(self, text: str) -> Iterator[tuple[int, int, str | None]]:
+        """The first and last place of each match, and its term unless it is an exception."""
+        for end, patterns in self._automaton.iter(_outline(text)):
+            for pattern, term in patterns.items():
+                start = end - len(pattern) + 1
+                if all(map(_reads_as, text[start : end + 1], pattern)):
+                    yield start, end, term
+
 
 def per_word(weight: float, folded: str) -> float:
     """A weight relative to the length of a folded text."""
     return weight / (folded.count(" ") + 1 + LENGTH_PRIOR)
+
+
+def _outline(folded: str) -> str:
+    """The text with all letters made alike that share a disguise, so that one search finds each of its readings."""
+    for letter, (one, other) in TWO_READINGS.items():
+        folded = folded.replace(letter, other).replace(one, other)
+    return folded
+
+
+def _reads_as(found: str, wanted: str) -> bool:
+    return found == wanted or wanted in TWO_READINGS.get(found, "")

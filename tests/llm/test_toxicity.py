@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from itinera.llm import queries
 from itinera.llm.documents import read_labels
-from itinera.llm.lexicon import LENGTH_PRIOR, Lexicon, fold
+from itinera.llm.lexicon import LENGTH_PRIOR, TWO_READINGS, Lexicon, fold
 from itinera.llm.toxicity import ToxicityModel, fit_toxicity, is_held_out
 from itinera.scale.frames import literal_frame
 from tests.llm.corpora import bag, corpus, odd_documents, prose, write_corpus
@@ -25,6 +25,29 @@ def test_disguises_are_undone_and_numbers_are_left_alone(disguise):
     assert fold(f"You,\n{disguise}!  455 Élan") == "you dolts 455 élan"
 
 
+@pytest.mark.parametrize(
+    ("text", "terms"),
+    [
+        ("ΜΟRΟΝ", ["moron"]),
+        ("ΖΑΝΥ", ["zany"]),
+        ("d01ts", ["dolt*"]),
+        ("s111y SİLLY", ["silly", "silly"]),
+        ("1ll", ["ill"]),
+        ("ΝΥΜΦΗ", ["νυμφη"]),
+        ("doit slily morov zahu 111", []),
+        ("s1lly g00se 1ane", []),
+    ],
+)
+def test_a_disguise_with_two_readings_matches_both_and_a_plain_letter_only_itself(text, terms):
+    lexicon = Lexicon(dict.fromkeys(["moron", "zany", "dolt*", "silly", "ill", "νυμφη"], 1.0), ["silly goose lane"])
+    assert lexicon.hits(fold(text)) == terms and fold(fold(text)) == fold(text)
+
+
+def test_every_reading_of_a_letter_is_found():
+    for letter, readings in TWO_READINGS.items():
+        assert all(Lexicon({reading: 1.0}).hits(letter) == [reading] for reading in readings)
+
+
 def test_words_stems_and_phrases_count_except_in_innocent_phrases():
     lexicon = Lexicon({"oaf": 1.0, "dolt*": 0.5, "dolts": 0.7, "Go away": 2.0}, ["oaf of office"])
     folded = fold("A loaf, oafs; the oaf of office oaf oaf. Doltish dolts, go  away")
