@@ -9,6 +9,9 @@ The search is winnowing (Schleimer, Wilkerson and Aiken, 2003) over line hashes:
 3. A seed may share a window with an earlier one and yet not with the earliest. The windows that the match did not
    cover are therefore joined to their own earliest position. Nothing is missed, and no group is expanded into pairs.
 4. Neighbouring matches overlap, so together they cover a run of any length. Its lines are deleted.
+
+A line can be a whole paragraph, so a window of fewer lines counts too if it holds more than ``SHORT_WORDS`` words.
+These *passages* are not winnowed: each is a seed of its own, and is looked up like the windows of step 3.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from itinera.llm.documents import KEY, indices, join_groups, keyed_rows, keyed_t
 from itinera.sources.storage import stage
 
 MIN_RUN = 3
+SHORT_WORDS = 50
 
 _PADDING = " \t\r"
 
@@ -27,8 +31,9 @@ _PADDING = " \t\r"
 def repeated_lines(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
     """For each row: ``doc_id``, its ``n_lines``, the numbers from 0 of its ``removed_lines``, and the ``text`` left.
 
-    A line is removed if it lies in ``min_run`` consecutive lines that also start earlier: in a document with a
-    smaller id, or further up in the same one. Lines are compared by 64-bit hash, without the blanks around them.
+    A line is removed if it lies in consecutive lines that also start earlier: in a document with a smaller id, or
+    further up in the same one. They must be ``min_run`` lines, or fewer with more than ``SHORT_WORDS`` words in all.
+    ASCII white space separates words. Lines are compared by 64-bit hash, without the blanks around them.
     Blank lines are passed over and always stay. A null text has no lines and stays null. Rows that agree in id and
     text stand at the same place, so they get the same result and do not remove each other.
     """
@@ -49,7 +54,9 @@ def _with_removals(docs: DataFrame, min_run: int) -> DataFrame:
         raise ValueError("A run has at least one line")
     chosen = let(_content(F.col("text"))["hash"], lambda hashes: _seeds(hashes, min_run))
     seeds = stage(keyed_texts(docs).select(*KEY, F.inline(chosen)))
-    covered = _later_matches(seeds, min_run).select(*KEY, F.explode(F.sequence("first", "last")).alias("place"))
+    passages = stage(keyed_texts(docs).select(*KEY, F.inline(_passages(F.col("text"), min_run))))
+    matches = _later_matches(seeds, passages, min_run)
+    covered = matches.select(*KEY, F.explode(F.sequence("first", "last")).alias("place"))
     places = covered.groupBy(*KEY).agg(F.sort_array(F.collect_set("place")).alias("places"))
 
     text, removed = F.col("row.text"), F.col("removed_lines")
@@ -67,14 +74,17 @@ def _lines(text: Column) -> Column:
     return F.when(text != "", F.split(text, "\n")).otherwise(F.array())
 
 
+def _trimmed(text: Column) -> Column:
+    return F.transform(_lines(text), lambda line: F.btrim(line, F.lit(_PADDING)))
+
+
 def _content(text: Column) -> Column:
     """The ``number`` and ``hash`` of each line that is not blank. A line's index in this array is its *place*."""
-    trimmed = F.transform(_lines(text), lambda line: F.btrim(line, F.lit(_PADDING)))
 
     def entry(line: Column, number: Column) -> Column:
         return F.when(line != "", F.struct(number.alias("number"), F.xxhash64(line).alias("hash")))
 
-    return F.array_compact(F.transform(trimmed, entry))
+    return F.array_compact(F.transform(_trimmed(text), entry))
 
 
 def _pick(values: Column, places: Column) -> Column:
@@ -100,8 +110,38 @@ def _seeds(hashes: Column, min_run: int) -> Column:
     return F.transform(F.array_distinct(F.transform(indices(F.size(hashes) - min_run + 1), minimum)), seed)
 
 
-def _later_matches(seeds: DataFrame, min_run: int) -> DataFrame:
-    """Stretches of at least ``min_run`` lines, from place ``first`` to ``last``, that also occur earlier."""
+def _passages(text: Column, min_run: int) -> Column:
+    """The long windows of fewer than ``min_run`` lines, each as a seed at its first line with the rest ``below``."""
+
+    def measured(line: Column) -> Column:
+        return F.struct(F.xxhash64(line).alias("hash"), F.regexp_count(line, F.lit(r"\S+")).alias("words"))
+
+    def of_length(lines: Column, length: Column) -> Column:
+        def is_long(place: Column, count: Column) -> Column:
+            return F.aggregate(F.slice(lines, place + 1, count)["words"], F.lit(0), lambda a, b: a + b) > SHORT_WORDS
+
+        def is_needed(place: Column) -> Column:
+            # Two shorter passages that cover a window recur wherever it does, so it would add nothing.
+            return is_long(place, length) & ~(is_long(place, length - 1) & is_long(place + 1, length - 1))
+
+        def seed(place: Column) -> Column:
+            return F.struct(
+                place.alias("place"),
+                lines[place]["hash"].alias("fingerprint"),
+                F.array().cast("array<bigint>").alias("above"),
+                F.slice(lines, place + 2, length - 1)["hash"].alias("below"),
+            )
+
+        return F.transform(F.filter(indices(F.size(lines) - length + 1), is_needed), seed)
+
+    def of_all_lengths(lines: Column) -> Column:
+        return F.flatten(F.transform(indices(F.lit(min_run - 1)), lambda below: of_length(lines, below + 1)))
+
+    return let(F.transform(F.array_remove(_trimmed(text), ""), measured), of_all_lengths)
+
+
+def _later_matches(seeds: DataFrame, passages: DataFrame, min_run: int) -> DataFrame:
+    """Passages and stretches of at least ``min_run`` lines, from place ``first`` to ``last``, that occur earlier."""
     place, up, down = F.col("place"), F.col("up"), F.col("down")
     extended = stage(
         _after_earliest(seeds, ["fingerprint"])
@@ -115,6 +155,7 @@ def _later_matches(seeds: DataFrame, min_run: int) -> DataFrame:
         .withColumn("down", min_run - 1 - up)
         .where((up <= F.size("above")) & (down <= F.size("below")))
         .withColumns({"above": F.slice("above", 1, up), "below": F.slice("below", 1, down)})
+        .unionByName(passages.withColumns({"up": F.lit(0), "down": F.size("below")}))
     )
     matches = extended.where(up + down + 1 >= min_run).unionByName(
         _after_earliest(windows, ["fingerprint", "above", "below"]).select(*extended.columns)

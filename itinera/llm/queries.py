@@ -72,7 +72,7 @@ def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def repeated_line_runs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each document without the runs of three or more lines that the corpus holds earlier."""
+    """Each document without the runs of three or more lines, or of over 50 words, that the corpus holds earlier."""
     cleaned = line_dedup.repeated_lines(read_documents(spark, source_dir))
     removed = F.size("removed_lines").cast("bigint").alias("n_removed")
     return cleaned.select("doc_id", "n_lines", removed, "removed_lines", "text")

@@ -12,12 +12,17 @@ WITH lines AS (
     SELECT doc_id, generate_subscripts(parts, 1)::INT - 1 AS number, unnest(parts) AS line
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents WHERE text <> '')
 ), runs AS (
-    SELECT doc_id, number, list(number) OVER next_three AS numbers, list(content) OVER next_three AS run
+    SELECT doc_id, number, list(number) OVER next_three AS numbers, list(content) OVER next_three AS run,
+           list(len(regexp_extract_all(content, '[^[:space:]]+'))) OVER next_three AS words
     FROM (SELECT *, trim(line, ' ' || chr(9) || chr(13)) AS content FROM lines)
     WHERE content <> ''
     WINDOW next_three AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
+), passages AS (
+    SELECT doc_id, number, numbers[1:span] AS numbers, run[1:span] AS run
+    FROM runs, (VALUES (1), (2), (3)) AS spans(span)
+    WHERE len(run) >= span AND (span = 3 OR list_sum(words[1:span]) > 50)
 ), repeats AS (
-    SELECT * FROM runs WHERE len(run) = 3 QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, number) > 1
+    SELECT * FROM passages QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, number) > 1
 ), removed AS (
     SELECT DISTINCT doc_id, unnest(numbers) AS number, true AS goes FROM repeats
 )
