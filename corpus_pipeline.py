@@ -23,7 +23,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later repeats of three or more lines, drop the documents that held nothing else, and measure the rest."""
+    """Delete later repeats of lines, drop the documents that held nothing else, and measure the rest.
+
+    A repeat is a run of three or more lines, or of one or two that hold over 50 words.
+    """
     return line_dedup.drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
