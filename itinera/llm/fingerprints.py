@@ -53,13 +53,13 @@ def likeness(one: Column, other: Column) -> Column:
     return 1 - distance(one, other) / BITS
 
 
-def with_near_counts(prints: DataFrame, radius: int = 3, key_blocks: int = 3) -> DataFrame:
+def with_near_counts(prints: DataFrame, radius: int = 3, key_blocks: int = 3, more: Sequence[str] = ()) -> DataFrame:
     """For each ``doc_id`` and ``fingerprint``, the documents whose fingerprints lie within ``radius`` bits.
 
     ``n_near`` counts the other such rows, and ``first_near_id`` is the smallest id among them and the row itself.
-    ``prints`` is read twice, so it should be stored. A null fingerprint gives nulls.
+    ``prints`` is read twice, so it should be stored. A null fingerprint gives nulls. Any ``more`` columns are kept.
     """
-    prints = prints.select("doc_id", "fingerprint")
+    prints = prints.select("doc_id", "fingerprint", *more)
     near = F.coalesce("neighbours", F.array())
     figures = neighbours(prints, radius, key_blocks).select(
         "fingerprint",
@@ -68,7 +68,7 @@ def with_near_counts(prints: DataFrame, radius: int = 3, key_blocks: int = 3) ->
         F.least("first_id", F.array_min(near["first_id"])).alias("first_near_id"),
     )
     found = join_groups(prints, stage(figures), ["fingerprint"], "copies", "left")
-    return found.select("doc_id", "fingerprint", "n_near", "first_near_id")
+    return found.select("doc_id", "fingerprint", "n_near", "first_near_id", *more)
 
 
 def neighbours(prints: DataFrame, radius: int = 3, key_blocks: int = 3) -> DataFrame:
