@@ -9,8 +9,10 @@ class Template(NamedTuple):
     """A notice that earns a text the ``label``.
 
     In the ``markup``, what stands between ``<<beginOptional>>`` and ``<<endOptional>>`` may be absent, and
-    ``<<var;name=holder>>`` stands for any words: up to 20, or as many as a further field ``;words=3`` says. All
-    other words are mandatory. Case and punctuation do not count.
+    ``<<var;name=holder>>`` stands for any words. All other words are mandatory. Case and punctuation do not count.
+
+    A further field ``;words=3`` bounds a replaceable region. Without it, a region between mandatory words has any
+    length. One before or after them all adds up to 20 words to a match, and never decides whether there is one.
     """
 
     label: str

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,8 @@ from itinera.llm.documents import texts
 from itinera.llm.license_templates import KEY_PHRASES, NOTICES, Template
 
 _TAG = re.compile(r"<<(beginOptional|endOptional|var)\b(.*?)>>", re.DOTALL)
-_REPLACEABLE_WORDS = 20
+# How far a replaceable region reaches at the edge of a template, where no mandatory word ends it.
+_EDGE_WORDS = 20
 # Lowers A to Z, and blanks every other ASCII character but the letters and digits.
 _FOLDING = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
 
@@ -51,11 +53,14 @@ class TemplateAutomaton:
 
     State ``n`` expects the template's ``n``-th word, or any word in a replaceable region. Optional and replaceable
     regions add moves that skip ahead without reading. The state after the last word accepts.
+
+    A replaceable region of any length is one state that loops. It serves the passage that entered it last, and only
+    until that is accepted, so two notices never merge with the text between them.
     """
 
     def __init__(self, template: Template):
         self.label = template.label
-        self._expected, skips, self.mandatory = _compile(template.markup)
+        self._expected, skips, self._loops, self.mandatory = _compile(template.markup)
         self._reachable = [{state} for state in range(len(self._expected) + 1)]
         for origin, goal in sorted(skips, reverse=True):
             self._reachable[origin] |= self._reachable[goal]
@@ -73,16 +78,21 @@ class TemplateAutomaton:
             if began:
                 began = self._read(began, word)
                 if len(self._expected) in began:
-                    accepted[began.pop(len(self._expected))] = place
+                    first = began.pop(len(self._expected))
+                    accepted[first] = place
+                    began = {state: at for state, at in began.items() if at > first or state not in self._loops}
         return list(accepted.items())
 
     def _read(self, began: dict[int, int], word: bytes) -> dict[int, int]:
-        """The states after one more word, each with the earliest place from which it is reached."""
+        """The states after one more word, each with its earliest start; a loop yields to a passage that enters it."""
         following: dict[int, int] = {}
         for state, start in began.items():
-            if self._expected[state] in (word, None):
+            if self._expected[state] in (word, None) and state not in self._loops:
                 for goal in self._reachable[state + 1]:
                     following[goal] = min(start, following.get(goal, start))
+        for state in self._loops:
+            if state in began:
+                following = dict.fromkeys(self._reachable[state], began[state]) | following
         return following
 
 
@@ -91,11 +101,14 @@ def words_of(text: bytes) -> list[bytes]:
     return text.translate(_FOLDING).split()
 
 
-def _compile(markup: str) -> tuple[list[bytes | None], list[tuple[int, int]], set[bytes]]:
-    """The word that each state expects, the moves that skip states, and the words that every match holds."""
-    expected, skips, mandatory, open_regions = [], [], set(), []
+def _compile(markup: str) -> tuple[list[bytes | None], list[tuple[int, int]], list[int], set[bytes]]:
+    """The word that each state expects, the moves that skip states, the loops, and the words that every match holds."""
+    expected, skips, loops, mandatory, open_regions = [], [], [], set(), []
     parts = ["", "", *_TAG.split(markup)]
-    for tag, fields, wording in zip(parts[::3], parts[1::3], parts[2::3]):
+    tags, wordings = parts[::3], [words_of(wording.encode()) for wording in parts[2::3]]
+    depths = accumulate((tag == "beginOptional") - (tag == "endOptional") for tag in tags)
+    is_mandatory = [bool(words) and not depth for words, depth in zip(wordings, depths)]
+    for number, (tag, fields, words) in enumerate(zip(tags, parts[1::3], wordings)):
         if tag == "beginOptional":
             open_regions.append(len(expected))
         elif tag == "endOptional":
@@ -104,16 +117,19 @@ def _compile(markup: str) -> tuple[list[bytes | None], list[tuple[int, int]], se
             skips.append((open_regions.pop(), len(expected)))
         elif tag == "var":
             limit = re.search(r";\s*words=(\d+)", fields)
-            region = range(len(expected), len(expected) + (int(limit[1]) if limit else _REPLACEABLE_WORDS))
+            states = int(limit[1]) if limit else _EDGE_WORDS
+            if not limit and mandatory and any(is_mandatory[number:]):
+                loops.append(len(expected))
+                states = 1
+            region = range(len(expected), len(expected) + states)
             skips += [(state, region.stop) for state in region]
             expected += [None] * len(region)
-        words = words_of(wording.encode())
         expected += words
         if not open_regions:
             mandatory.update(words)
     if open_regions or not mandatory:
         raise ValueError(f"A template needs mandatory words and an end to each optional region: {markup}")
-    return expected, skips, mandatory
+    return expected, skips, loops, mandatory
 
 
 def _scan(automata: Sequence[TemplateAutomaton], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,6 +14,16 @@ from tests.llm.corpora import bag, corpus, odd_documents, write_corpus
 
 GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction"""
+BSD_TERMS = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this
+list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright
+notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with
+the distribution."""
+BSD_ENDINGS = {
+    "bsd-2-clause": 'This software is provided by {} "as is"',
+    "bsd-3-clause": """3. Neither the name of {} nor the names of its contributors may be used to endorse or promote
+    products derived from this software""",
+}
 
 
 def matches(markup: str, text: str) -> list[tuple[int, int]]:
@@ -28,6 +38,25 @@ def test_regions_may_vary_but_mandatory_words_may_not():
     assert matches(markup, "work of Jo is not open") == []
 
 
+@pytest.mark.parametrize("label", BSD_ENDINGS)
+def test_a_notice_may_name_any_number_of_holders(spark, label):
+    holders = ", ".join(f"Holder {number}" for number in range(2000))
+    notice = f"{BSD_TERMS} {BSD_ENDINGS[label].format(holders)}"
+    row = scan_licenses(corpus(spark, [(1, notice)])).first()
+    assert [(match.first_word, match.last_word, match.label) for match in row.matches] == [(0, row.n_words - 1, label)]
+
+
+def test_an_unbounded_region_does_not_swallow_the_text_between_notices():
+    markup, filler = "work of <<var;name=holder>> is open", "x " * 30
+    assert matches(markup, "work of is open") == [(0, 3)]
+    assert matches(markup, f"work of {filler}") == []
+    assert matches(markup, f"work of {filler} is open {filler} is open") == [(0, 33)]
+    assert matches(markup, f"work of {filler} is open {filler} work of Jo is open") == [(0, 33), (64, 68)]
+    assert matches(markup, f"work of {filler} work of Jo is open") == [(32, 36)]
+    at_the_edges = "<<beginOptional>>by <<var>><<endOptional>> open <<var>>"
+    assert matches(at_the_edges, f"by {filler} open {filler}") == [(31, 51)]
+
+
 def test_an_automaton_accepts_what_the_same_pattern_finds():
     draw = random.Random(1)
     parts = {
