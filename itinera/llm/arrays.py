@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-Tool = TypeVar("Tool")
+Model, Tool = TypeVar("Model"), TypeVar("Tool")
 
 # An odd multiplier without any pattern in its bits: 2**64 divided by the golden ratio.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -20,7 +20,7 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 class PerWorker(Generic[Tool]):
     """A tool that each Python worker builds once from a broadcast model, and keeps for the job's later tasks."""
 
-    def __init__(self, spark: SparkSession, build: Callable[[bytes], Tool], model: bytes):
+    def __init__(self, spark: SparkSession, build: Callable[[Model], Tool], model: Model):
         self._build = build
         self._slot = spark.sparkContext.broadcast({"model": model})
 
@@ -80,6 +80,19 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     return over_windows(_hash_pair, values.astype(np.uint64), width)
 
 
+def scattered(values: np.ndarray, seeds: np.ndarray | int, size: np.ndarray | int) -> np.ndarray:
+    """A place below ``size`` for each 64-bit value. Every seed gives other places."""
+    values, seeds, size = (np.asarray(numbers).astype(np.uint64) for numbers in (values, seeds, size))
+    return ((_hash_pair(_hash_pair(values, seeds), seeds) >> np.uint64(32)) * size >> np.uint64(32)).view(np.int64)
+
+
+def distinct_pairs(majors: np.ndarray, minors: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of natural numbers in order, and how often each occurs. All minors are below ``limit``."""
+    packed, counts = np.unique(majors * limit + minors, return_counts=True)
+    majors = packed // limit
+    return majors, packed - majors * limit, counts
+
+
 def _hash_pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     mixed = left * _MIXER
     mixed ^= mixed >> np.uint64(32)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from itertools import cycle
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +35,18 @@ def component_roots(edges: DataFrame) -> DataFrame:
         edges = next(steps)(edges, hubs)
 
 
+def local_roots(count: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For each of ``count`` nodes, the first node that the given edges connect it to."""
+    roots = np.arange(count)
+    while len(ones):
+        np.minimum.at(roots, np.maximum(ones, others), np.minimum(ones, others))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        apart = roots[ones] != roots[others]
+        ones, others = roots[ones[apart]], roots[others[apart]]
+    return roots
+
+
 def _large_star(edges: DataFrame, hubs: DataFrame) -> DataFrame:
     """Hand the larger neighbours of each node over to its least neighbour."""
     known = join_groups(edges, hubs.withColumnRenamed("node", "low"), ["low"], "degree", "left")

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from itinera.scale.joins import KeySizes, lookup_join
+from itinera.session import shuffle_partitions
+from itinera.sources.storage import stage
 from itinera.sources.tables import open_checked, table_path
 
 # What identifies and orders a document inside the operators. Neither column is ever null.
@@ -22,6 +24,8 @@ KEY = ["_id", "_tag"]
 _NO_ID = 2**63 - 1
 # Rows here carry texts or cause work per text, so a key counts as hot much earlier than in tables of figures.
 _HOT_ROWS = 250
+# Slices land in partitions by chance, and many small ones even out better than a few large ones.
+_SLICES_PER_TASK = 16
 
 
 def read_documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -34,6 +38,11 @@ def read_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     return open_checked(spark, table_path(source_dir, "labels"), ["doc_id", "toxic"])
 
 
+def read_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The table ``embeddings`` of a folder, which holds a vector for each ``vec_id``."""
+    return open_checked(spark, table_path(source_dir, "embeddings"), ["vec_id", "embedding"])
+
+
 def whole_text() -> Column:
     """A document's text; empty if it has none."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -64,6 +73,29 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: s
     return lookup_join(rows, groups, keys, how, KeySizes(groups.select(*keys, size), keys, size, _HOT_ROWS))
 
 
+def with_group_figures(
+    rows: DataFrame,
+    keys: Sequence[str],
+    members: Sequence[str],
+    wanted: Column,
+    how: str = "inner",
+    **figures: tuple[Callable[[Column | str], Column], Column | str],
+) -> DataFrame:
+    """Give stored rows the ``count`` and the ``figures`` of their group, if the group is ``wanted`` by these.
+
+    A figure is an aggregate that can be applied to its own results, like a sum, and the value that it is taken of.
+    Every group, hot or not, is dealt into slices by the columns that tell its ``members`` apart. The figures are
+    taken per slice and then per group, and are joined back per slice, so the plan is the same for any data.
+    """
+    slices, on = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), [*keys, "_slice"]
+    figures = {"count": (F.sum, F.lit(1)), **figures}
+    sliced = rows.withColumn("_slice", F.pmod(F.hash(*members), F.lit(slices)))
+    per_slice = sliced.groupBy(*on).agg(*(merge(value).alias(name) for name, (merge, value) in figures.items()))
+    group = Window.partitionBy(*keys)
+    per_group = per_slice.withColumns({name: merge(name).over(group) for name, (merge, _) in figures.items()})
+    return sliced.join(stage(per_group.where(wanted)), on, how).drop("_slice")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, even if ``body`` uses it for every element of an array."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from itinera.llm.arrays import bounds_of, expand, in_portions, window_hashes
-from itinera.llm.components import component_roots
+from itinera.llm.components import component_roots, local_roots
 from itinera.llm.documents import KEY, id_of, indices, join_groups, keyed_rows, keyed_texts, let
 from itinera.sources.storage import prompt_shuffle_cleanup, stage
 
@@ -210,7 +210,7 @@ def _links_in_tile(
     rows = tile["rows"].to_numpy()
     links = np.bincount(ones, rows[others], len(tile)) + np.bincount(others, rows[ones], len(tile))
     keys = tile.select(KEY).to_struct_array()
-    roots = keys.take(_local_roots(len(tile), ones, others))
+    roots = keys.take(local_roots(len(tile), ones, others))
     return pa.table({"node": keys, "root": roots, "links": links.astype(np.int64)}).filter(links > 0)
 
 
@@ -244,15 +244,3 @@ def _first_met_in(cell: int, leaders: np.ndarray, ones: np.ndarray, others: np.n
         is_own[undecided[agree & (leader == cell)]] = True
         undecided = undecided[~agree]
     return ones[is_own], others[is_own]
-
-
-def _local_roots(count: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """For each of ``count`` nodes, the first node that the given edges connect it to."""
-    roots = np.arange(count)
-    while len(ones):
-        np.minimum.at(roots, np.maximum(ones, others), np.minimum(ones, others))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-        apart = roots[ones] != roots[others]
-        ones, others = roots[ones[apart]], roots[others[apart]]
-    return roots

@@ -65,23 +65,18 @@ class PieceCodec:
 
     def __init__(self, model: bytes):
         vocabulary = SentencePieceProcessor(model_proto=model)
-        self._prefix = _text_prefix(vocabulary)
-        scores, spellings, self._piece_ids, self._byte_ids = {}, [], {}, {}
-        for number in range(len(vocabulary)):
-            piece, packed = vocabulary.id_to_piece(number).replace(_SPACE_MARK, " "), np.int32(number).tobytes()
+        self._prefix = text_prefix(vocabulary)
+        scores, spellings, self._piece_ids, self._byte_ids = {}, piece_spellings(vocabulary), {}, {}
+        for number, spelling in enumerate(spellings):
             if vocabulary.is_byte(number):
-                spellings.append(bytes([int(piece.strip("<>"), 16)]))
-                self._byte_ids[spellings[-1][0]] = packed
-            elif vocabulary.is_control(number) or vocabulary.is_unknown(number) or vocabulary.is_unused(number):
-                spellings.append(b"")
-            else:
-                spellings.append(piece.encode())
-                scores[piece], self._piece_ids[piece] = vocabulary.get_score(number), packed
+                self._byte_ids[spelling[0]] = np.int32(number).tobytes()
+            elif piece := spelling.decode():
+                scores[piece], self._piece_ids[piece] = vocabulary.get_score(number), np.int32(number).tobytes()
         self._spellings = pa.array([*spellings, b""], pa.large_binary())
         # A BPE model scores its pieces by rank, a unigram model by log probability.
         ranked = all(score.is_integer() for score in scores.values())
         self._lattice = MergeLattice(scores) if ranked else UnigramLattice(scores)
-        self._by_fragments = FragmentEncoder(_unspanned_pairs(spellings), lambda parts: map(self._search, parts))
+        self._by_fragments = FragmentEncoder(unspanned_pairs(spellings), lambda parts: map(self._search, parts))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -108,11 +103,24 @@ class PieceCodec:
 
 def _codecs(spark: SparkSession, location: str) -> PerWorker[PieceCodec]:
     model = read_model(location)
-    _text_prefix(SentencePieceProcessor(model_proto=model))
+    text_prefix(SentencePieceProcessor(model_proto=model))
     return PerWorker(spark, PieceCodec, model)
 
 
-def _text_prefix(vocabulary: SentencePieceProcessor) -> str:
+def piece_spellings(vocabulary: SentencePieceProcessor) -> list[bytes]:
+    """The bytes that each id stands for; none for control ids and the like."""
+
+    def spelling(number: int) -> bytes:
+        piece = vocabulary.id_to_piece(number)
+        if vocabulary.is_byte(number):
+            return bytes([int(piece.strip("<>"), 16)])
+        is_silent = vocabulary.is_control(number) or vocabulary.is_unknown(number) or vocabulary.is_unused(number)
+        return b"" if is_silent else piece.replace(_SPACE_MARK, " ").encode()
+
+    return list(map(spelling, range(len(vocabulary))))
+
+
+def text_prefix(vocabulary: SentencePieceProcessor) -> str:
     """What the model puts before every text. Raises ``ValueError`` if the model is not lossless."""
     probe = "A  \N{LATIN SMALL LIGATURE FI}\t\N{EGYPTIAN HIEROGLYPH A001} "
     if vocabulary.decode(vocabulary.encode(probe)) != probe:
@@ -120,7 +128,7 @@ def _text_prefix(vocabulary: SentencePieceProcessor) -> str:
     return vocabulary.normalize(probe).replace(_SPACE_MARK, " ").removesuffix(probe)
 
 
-def _unspanned_pairs(spellings: list[bytes]) -> np.ndarray:
+def unspanned_pairs(spellings: list[bytes]) -> np.ndarray:
     """The pairs of bytes that no piece or character spans. All paths through the lattice meet between them."""
     unspanned = np.ones((256, 256), bool)
     unspanned[:, 0x80:0xC0] = False
