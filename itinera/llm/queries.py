@@ -1,8 +1,8 @@
-"""Each operator applied, with its standard settings, to the whole table ``documents`` of a folder."""
+"""Each operator applied, with its standard settings, to the whole table ``documents`` or ``embeddings`` of a folder."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itinera.llm import (
@@ -12,15 +12,20 @@ from itinera.llm import (
     line_dedup,
     mixing,
     sentence_pieces,
+    simhash_dedup,
     substring_dedup,
+    token_alignment,
     token_files,
     toxicity,
+    whitening,
 )
-from itinera.llm.documents import read_documents, read_labels, whole_text
+from itinera.llm.documents import read_documents, read_embeddings, read_labels, whole_text
 from itinera.llm.license_templates import KEY_PHRASES, NOTICES
 from itinera.sources.storage import new_folder
 
 END_OF_DOCUMENT = 1
+# Embeddings are whitened on a grid with this many steps per unit, whose origin lies this far away.
+GRID_SCALE, GRID_OFFSET = 64, 1_000_000
 
 
 def piece_ids(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -98,6 +103,41 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each usable embedding's whitened coordinates on the first 16 components, with figures that check the fit."""
+    points = whitening.on_grid(read_embeddings(spark, source_dir), GRID_SCALE, GRID_OFFSET)
+    distinct = whitening.fit_list(points)
+    model = whitening.Whitening.fit(distinct)
+    rows = model.apply(points).withColumn("deviation", model.deviation(F.col("point")))
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(list(model.explained)).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(model.identity_error(distinct)).alias("identity_error"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each document's tokens line up under two tokenizers, how usual its links are, and a digest of its groups."""
+
+    def written(group: Column) -> Column:
+        return F.concat_ws("|", *(F.concat_ws(",", group[side].cast("array<string>")) for side in "ab"))
+
+    docs, n_groups = read_documents(spark, source_dir), F.size("groups").cast("bigint")
+    digest = F.when(n_groups > 0, F.sha2(F.concat_ws(";", F.transform("groups", written)), 256)).otherwise("")
+    figures = ("n_a", "n_b", n_groups.alias("n_groups"), "n_links", "n_best", "count_sum")
+    return token_alignment.count_links(docs).align(docs).select("doc_id", *figures, digest.alias("groups_sha256"))
+
+
+def simhash_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's SimHash over three-word shingles, and the first document within two bits of it, step by step."""
+    found = simhash_dedup.near_duplicates(read_documents(spark, source_dir))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def toxicity_model(spark: SparkSession, source_dir: str) -> toxicity.ToxicityModel:
     """The model that the folder's ``labels`` give, leaving out those that are kept for testing."""
     labels = read_labels(spark, source_dir).where(~toxicity.is_held_out())
