@@ -10,9 +10,11 @@ import getpass
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from datetime import datetime, timezone
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -96,6 +98,12 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return filesystem.exists(marker)
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or a folder at the location."""
+    filesystem, path = _locate(spark, location)
+    return filesystem.exists(path)
+
+
 def is_folder(spark: SparkSession, location: str) -> bool:
     """Whether the location exists and is a folder."""
     filesystem, path = _locate(spark, location)
@@ -122,6 +130,44 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in filesystem.listStatus(path) if entry.isDirectory())
 
 
+class StoredFile(NamedTuple):
+    """A file on any storage that Spark can read. The ``uri`` is its ``path`` with special characters escaped."""
+
+    path: str
+    uri: str
+    name: str
+    size: int
+    modified_at: datetime
+
+
+def files_below(spark: SparkSession, folder: str) -> dict[str, StoredFile]:
+    """All files at any depth below an existing folder, by their path from there."""
+    filesystem, root = _locate(spark, folder)
+    found = {}
+    for entry in filesystem.listStatus(root):
+        path, name = entry.getPath(), entry.getPath().getName()
+        if entry.isDirectory():
+            found |= {f"{name}/{rest}": file for rest, file in files_below(spark, path.toString()).items()}
+        else:
+            modified_at = datetime.fromtimestamp(entry.getModificationTime() / 1000, timezone.utc)
+            found[name] = StoredFile(path.toString(), path.toUri().toString(), name, entry.getLen(), modified_at)
+    return found
+
+
+def first_line(spark: SparkSession, location: str, is_wanted: Callable[[str], bool]) -> str:
+    """The first wanted line of a text file, which is read no further; empty if there is none."""
+    (filesystem, path), hadoop = _locate(spark, location), spark._jvm.org.apache.hadoop
+    codec = hadoop.io.compress.CompressionCodecFactory(filesystem.getConf()).getCodec(path)
+    with closing(filesystem.open(path)) as stream:
+        reader = hadoop.util.LineReader(codec.createInputStream(stream) if codec else stream, b"\n")
+        text, mark = hadoop.io.Text(), "\N{BYTE ORDER MARK}"
+        while reader.readLine(text):
+            line, mark = text.toString().removeprefix(mark), ""
+            if is_wanted(line):
+                return line
+    return ""
+
+
 class OwnFolders:
     """The folders that one writer has created, which are the only ones that it may remove again."""
 
