@@ -7,19 +7,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from itinera.functions.numeric import total
-from itinera.functions.text import audit_country, audit_destination, audit_label, country_key
+from itinera.functions.text import audit_country, audit_destination, audit_label, country_key, strip
 from itinera.operators.cleaning import KEY, resolve_keys
 from itinera.scale.frames import stack, summary_rows
 from itinera.scale.ordering import top_ranked
-from itinera.sources.storage import stage
 
 TOP_LABELS = 25
-# A share seen in this many keys has a standard error of at most 0.6 percentage points.
-SAMPLED_KEYS = 8192
+# A count from the least 2**14 hashes has a standard error of 0.8%.
+SKETCH_BITS = 14
 
 
 def country_spellings(raw: Mapping[str, DataFrame]) -> DataFrame:
@@ -64,33 +62,37 @@ def key_coverage(master: DataFrame, feeds: Mapping[str, DataFrame]) -> DataFrame
 
 
 def estimated_key_coverage(
-    master: DataFrame, feeds: Mapping[str, DataFrame], sample_size: int = SAMPLED_KEYS
+    master: DataFrame, feeds: Mapping[str, DataFrame], sketch_bits: int = SKETCH_BITS
 ) -> DataFrame:
-    """``key_coverage`` with the matches estimated from the ``sample_size`` keys of each feed that hash lowest.
+    """``key_coverage`` from a bottom-k sketch of each feed, with its exact ``row_count``. Each table is read once.
 
-    The feeds shuffle only hashes. The samples are looked up in one scan of the master list, which is not shuffled.
+    A sketch keeps the ``2 ** sketch_bits`` least hashes of a feed's keys, and tasks send nothing else. The master list
+    is looked up in blocks that are small enough to be sketched without loss, so however much larger it is than a feed,
+    the whole sample of that feed counts.
     """
 
-    def hashed(rows: DataFrame) -> DataFrame:
-        return _audit_keys(rows).select(F.xxhash64(*KEY).alias("key_hash"))
+    def sketch() -> Column:
+        # Two countries are equal in title case just if they are in lower case, which needs no pattern.
+        country = F.lower(strip(audit_label(F.col("country"))))
+        return F.theta_sketch_agg(F.xxhash64(country, audit_destination(F.col("destination"))), sketch_bits)
 
-    marked = stack(hashed(rows).withColumn("dataset", F.lit(feed)) for feed, rows in feeds.items())
-    keys = stage(marked.groupBy("dataset", "key_hash").count())
-    samples = stack(keys.where(F.col("dataset") == feed).orderBy("key_hash").limit(sample_size) for feed in feeds)
-    known = hashed(master).join(F.broadcast(samples), "key_hash")
-    hits = dict(known.groupBy("dataset").agg(F.count_distinct("key_hash")).collect())
+    marked = stack(rows.select(*KEY, F.lit(feed).alias("dataset")) for feed, rows in feeds.items())
+    sketched = marked.groupBy("dataset").agg(F.count("*").alias("row_count"), sketch().alias("sketch"))
+    samples = {row.dataset: row for row in sketched.withColumn("keys", F.theta_sketch_estimate("sketch")).collect()}
+    numbered = master.withColumn("block", F.shiftright(F.monotonically_increasing_id(), sketch_bits))
+    blocks = numbered.groupBy("block").agg(sketch().alias("sketch"))
 
     def line(feed: str) -> dict:
-        is_own = F.col("dataset") == feed
-        keys_per_hit = F.greatest(F.count_if(is_own) / sample_size, F.lit(1.0))
-        return {
-            "dataset": feed,
-            "row_count": total(F.when(is_own, F.col("count"))),
-            "source_keys": F.count_if(is_own),
-            "matched_destination_keys": F.round(hits.get(feed, 0) * keys_per_hit).cast("bigint"),
+        _, row_count, sample, keys = samples.get(feed, (feed, 0, None, 0))
+        known = F.theta_union_agg(F.theta_intersection("sketch", F.lit(sample).cast("binary")), sketch_bits + 1)
+        figures = {
+            "row_count": row_count,
+            "source_keys": keys,
+            "matched_destination_keys": F.least(F.theta_sketch_estimate(known), F.lit(keys)),
         }
+        return {"dataset": feed} | {name: F.lit(value).cast("bigint") for name, value in figures.items()}
 
-    return _with_coverage_rate(summary_rows(keys, map(line, feeds)))
+    return _with_coverage_rate(summary_rows(blocks, map(line, feeds)))
 
 
 def _audit_keys(rows: DataFrame) -> DataFrame:
