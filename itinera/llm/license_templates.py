@@ -11,8 +11,8 @@ class Template(NamedTuple):
     In the ``markup``, what stands between ``<<beginOptional>>`` and ``<<endOptional>>`` may be absent, and
     ``<<var;name=holder>>`` stands for any words. All other words are mandatory. Case and punctuation do not count.
 
-    A further field ``;words=3`` bounds a replaceable region. Without it, a region between mandatory words has any
-    length. One before or after them all adds up to 20 words to a match, and never decides whether there is one.
+    A replaceable region has any length, unless a further field such as ``;words=3`` bounds it. One that no wording
+    encloses, like the holder in an optional copyright line, ends with its line, and never decides about a match.
     """
 
     label: str
@@ -47,30 +47,32 @@ KEY_PHRASES = (
 )
 
 _BSD_TERMS = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
-that the following conditions are met: <<var;name=bullet;words=1>> Redistributions of source code must retain the above
-copyright notice, this list of conditions and the following disclaimer. <<var;name=bullet;words=1>> Redistributions in
+that the following conditions are met: <<var;name=bullet>> Redistributions of source code must retain the above
+copyright notice, this list of conditions and the following disclaimer. <<var;name=bullet>> Redistributions in
 binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the
 documentation and/or other materials provided with the distribution."""
 
+_VERSION_WORDS = ("", "v.", "ver.", "version")
+
 NOTICES = (
     Template(
         "mit",
         """<<beginOptional>>MIT License<<endOptional>> <<beginOptional>>Copyright <<var;name=holder>><<endOptional>>
-        Permission is hereby granted, free of charge, to any person obtaining a copy of <<var;name=work;words=10>>
-        to deal in the <<var;name=work;words=1>> without restriction""",
+        Permission is hereby granted, free of charge, to any person obtaining a copy of <<var;name=work>>
+        to deal in the <<var;name=work>> without restriction""",
     ),
     Template("mit", "SPDX-License-Identifier: MIT"),
     Template(
         "apache-2",
         """Licensed <<beginOptional>>to you<<endOptional>> under the Apache <<beginOptional>>Software<<endOptional>>
         License, <<beginOptional>>Version<<endOptional>> 2.0 <<beginOptional>>(the "License"); you may not use
-        <<var;name=work;words=3>> except in compliance with the License.<<endOptional>>""",
+        <<var;name=work>> except in compliance with the License.<<endOptional>>""",
     ),
     Template("apache-2", "SPDX-License-Identifier: Apache-2.0"),
     Template("bsd-2-clause", f'{_BSD_TERMS} This software is provided <<var;name=holder>> "as is"'),
     Template(
         "bsd-3-clause",
-        f"""{_BSD_TERMS} <<var;name=bullet;words=1>> Neither the name of <<var;name=holder>> nor the names of its
+        f"""{_BSD_TERMS} <<var;name=bullet>> Neither the name of <<var;name=holder>> nor the names of its
         contributors may be used to endorse or promote products derived from this software""",
     ),
     Template(
@@ -78,8 +80,8 @@ NOTICES = (
         """Permission to use, copy, modify, and<<beginOptional>>/or<<endOptional>> distribute this software for any
         purpose with or without fee is hereby granted, provided that the above copyright notice""",
     ),
-    Template("mpl-2", "subject to the terms of the Mozilla Public License, <<var;name=version;words=1>> 2.0"),
-    Template("unlicense", "This is free and unencumbered <<var;name=work;words=1>> released into the public domain"),
+    *(Template("mpl-2", f"subject to the terms of the Mozilla Public License, {word} 2.0") for word in _VERSION_WORDS),
+    Template("unlicense", "This is free and unencumbered <<var;name=work>> released into the public domain"),
     *_gnu("gpl-2", "", "2"),
     *_gnu("gpl-3", "", "3"),
     *_gnu("lgpl-2.1", "Lesser", "2.1"),
@@ -94,6 +96,6 @@ NOTICES = (
     Template("cc0", "CC0 1.0 <<beginOptional>>Universal<<endOptional>>"),
     Template(
         "all-rights-reserved",
-        "<<beginOptional>>Copyright <<var;name=holder;words=10>><<endOptional>> All rights reserved",
+        "<<beginOptional>>Copyright <<var;name=holder>><<endOptional>> All rights reserved",
     ),
 )

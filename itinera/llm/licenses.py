@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Container, Iterator, Sequence
 from functools import partial
 from itertools import accumulate
 
@@ -17,8 +17,6 @@ from itinera.llm.documents import texts
 from itinera.llm.license_templates import KEY_PHRASES, NOTICES, Template
 
 _TAG = re.compile(r"<<(beginOptional|endOptional|var)\b(.*?)>>", re.DOTALL)
-# How far a replaceable region reaches at the edge of a template, where no mandatory word ends it.
-_EDGE_WORDS = 20
 # Lowers A to Z, and blanks every other ASCII character but the letters and digits.
 _FOLDING = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
 
@@ -55,7 +53,8 @@ class TemplateAutomaton:
     regions add moves that skip ahead without reading. The state after the last word accepts.
 
     A replaceable region of any length is one state that loops. It serves the passage that entered it last, and only
-    until that is accepted, so two notices never merge with the text between them.
+    until that is accepted, so two notices never merge with the text between them. At the edge of a template, where no
+    wording closes a region, the end of the line does.
     """
 
     def __init__(self, template: Template):
@@ -67,31 +66,32 @@ class TemplateAutomaton:
         # A match starts at a word of the template, not inside a replaceable region.
         self._initial = [state for state in self._reachable[0] if self._expected[state] is not None]
 
-    def matches(self, words: Sequence[bytes]) -> list[tuple[int, int]]:
+    def matches(self, words: Sequence[bytes], new_lines: Container[int] = ()) -> list[tuple[int, int]]:
         """The first and last word of each accepted passage, which reaches as far to both sides as it can."""
-        openers = {self._expected[state] for state in self._initial}
+        openers, accepting = {self._expected[state] for state in self._initial}, len(self._expected)
+        closed = {state for state in self._loops if accepting not in self._reachable[state]}
         began: dict[int, int] = {}
         accepted: dict[int, int] = {}
         for place, word in enumerate(words):
             if word in openers:
                 began = dict.fromkeys(self._initial, place) | began
             if began:
-                began = self._read(began, word)
-                if len(self._expected) in began:
-                    first = began.pop(len(self._expected))
+                began = self._read(began, word, place in new_lines)
+                if accepting in began:
+                    first = began.pop(accepting)
                     accepted[first] = place
-                    began = {state: at for state, at in began.items() if at > first or state not in self._loops}
+                    began = {state: at for state, at in began.items() if at > first or state not in closed}
         return list(accepted.items())
 
-    def _read(self, began: dict[int, int], word: bytes) -> dict[int, int]:
+    def _read(self, began: dict[int, int], word: bytes, starts_line: bool) -> dict[int, int]:
         """The states after one more word, each with its earliest start; a loop yields to a passage that enters it."""
         following: dict[int, int] = {}
         for state, start in began.items():
             if self._expected[state] in (word, None) and state not in self._loops:
                 for goal in self._reachable[state + 1]:
                     following[goal] = min(start, following.get(goal, start))
-        for state in self._loops:
-            if state in began:
+        for state, crosses_lines in self._loops.items():
+            if state in began and (crosses_lines or not starts_line):
                 following = dict.fromkeys(self._reachable[state], began[state]) | following
         return following
 
@@ -101,9 +101,14 @@ def words_of(text: bytes) -> list[bytes]:
     return text.translate(_FOLDING).split()
 
 
-def _compile(markup: str) -> tuple[list[bytes | None], list[tuple[int, int]], list[int], set[bytes]]:
+def line_starts(text: bytes) -> set[int]:
+    """The places among a text's words at which a new line begins."""
+    return set(accumulate(len(words_of(line)) for line in text.splitlines()))
+
+
+def _compile(markup: str) -> tuple[list[bytes | None], list[tuple[int, int]], dict[int, bool], set[bytes]]:
     """The word that each state expects, the moves that skip states, the loops, and the words that every match holds."""
-    expected, skips, loops, mandatory, open_regions = [], [], [], set(), []
+    expected, skips, loops, mandatory, open_regions = [], [], {}, set(), []
     parts = ["", "", *_TAG.split(markup)]
     tags, wordings = parts[::3], [words_of(wording.encode()) for wording in parts[2::3]]
     depths = accumulate((tag == "beginOptional") - (tag == "endOptional") for tag in tags)
@@ -117,11 +122,10 @@ def _compile(markup: str) -> tuple[list[bytes | None], list[tuple[int, int]], li
             skips.append((open_regions.pop(), len(expected)))
         elif tag == "var":
             limit = re.search(r";\s*words=(\d+)", fields)
-            states = int(limit[1]) if limit else _EDGE_WORDS
-            if not limit and mandatory and any(is_mandatory[number:]):
-                loops.append(len(expected))
-                states = 1
-            region = range(len(expected), len(expected) + states)
+            if not limit:
+                between_mandatory_words = mandatory and any(is_mandatory[number:])
+                loops[len(expected)] = bool(between_mandatory_words or (wordings[number - 1] and words))
+            region = range(len(expected), len(expected) + (int(limit[1]) if limit else 1))
             skips += [(state, region.stop) for state in region]
             expected += [None] * len(region)
         expected += words
@@ -136,13 +140,14 @@ def _scan(automata: Sequence[TemplateAutomaton], batches: Iterator[pa.RecordBatc
     wanted = set().union(*(automaton.mandatory for automaton in automata))
     for batch in in_portions(batches, "text", 1 << 22):
         counts, found = [], []
-        for words in map(words_of, batch["text"].cast(pa.large_binary()).to_pylist()):
+        for text in batch["text"].cast(pa.large_binary()).to_pylist():
+            words = words_of(text)
             present = wanted.intersection(words)
             matches = (
                 (first, last, number, automaton.label)
                 for number, automaton in enumerate(automata)
                 if automaton.mandatory <= present
-                for first, last in automaton.matches(words)
+                for first, last in automaton.matches(words, line_starts(text))
             )
             counts.append(len(words))
             found.append(sorted(matches))

@@ -9,7 +9,7 @@ import pytest
 
 from itinera.llm import queries
 from itinera.llm.license_templates import Template
-from itinera.llm.licenses import TemplateAutomaton, scan_licenses, words_of
+from itinera.llm.licenses import TemplateAutomaton, line_starts, scan_licenses, words_of
 from tests.llm.corpora import bag, corpus, odd_documents, write_corpus
 
 GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -27,7 +27,7 @@ BSD_ENDINGS = {
 
 
 def matches(markup: str, text: str) -> list[tuple[int, int]]:
-    return TemplateAutomaton(Template("any", markup)).matches(words_of(text.encode()))
+    return TemplateAutomaton(Template("any", markup)).matches(words_of(text.encode()), line_starts(text.encode()))
 
 
 def test_regions_may_vary_but_mandatory_words_may_not():
@@ -53,8 +53,47 @@ def test_an_unbounded_region_does_not_swallow_the_text_between_notices():
     assert matches(markup, f"work of {filler} is open {filler} is open") == [(0, 33)]
     assert matches(markup, f"work of {filler} is open {filler} work of Jo is open") == [(0, 33), (64, 68)]
     assert matches(markup, f"work of {filler} work of Jo is open") == [(32, 36)]
-    at_the_edges = "<<beginOptional>>by <<var>><<endOptional>> open <<var>>"
-    assert matches(at_the_edges, f"by {filler} open {filler}") == [(31, 51)]
+
+
+def test_a_region_at_the_edge_of_a_template_ends_with_its_line():
+    markup, filler = "<<beginOptional>>by <<var>><<endOptional>> open <<var>>", "x " * 30
+    assert matches(markup, f"by {filler}\n\nopen {filler}\n{filler}") == [(0, 61)]
+    assert matches(markup, f"by {filler}\n{filler} open\n{filler}") == [(61, 61)]
+
+
+def test_free_text_of_any_length_costs_no_label_and_no_part_of_a_notice(spark):
+    work = "this software, its source code, data and\n" + "many further things, " * 40
+    holders = ", ".join(f"Holder {number}" for number in range(100))
+    notices = {
+        "mit": f"Copyright {holders}\n\n{GRANT.replace('this software and', work).replace('Software ', work)}",
+        "unlicense": f"This is free and unencumbered {work} released into the public domain",
+        "all-rights-reserved": f"Copyright {holders}. All rights reserved",
+    }
+    for row in scan_licenses(corpus(spark, enumerate(notices.values()))).collect():
+        found = [(match.first_word, match.last_word, match.label) for match in row.matches]
+        assert found == [(0, row.n_words - 1, list(notices)[row.doc_id])]
+
+
+def test_places_and_counts_equal_those_from_trying_every_word(spark, tmp_path):
+    draw = random.Random(2)
+    phrases = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+    parts = [*phrases, *map(str.upper, phrases), *" ".join(phrases).split(), "cc by", "under the", "É", "20"]
+    gaps = [" ", " ", "\n", "-", ", ", "_", "", "\N{NO-BREAK SPACE}"]
+    texts = ["".join(draw.choice(parts) + draw.choice(gaps) for _ in range(draw.randrange(12))) for _ in range(800)]
+
+    def expected(doc_id: int, text: str) -> tuple:
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.encode().lower().decode())
+        found = [
+            (place, label)
+            for place in range(len(words))
+            for phrase, label in phrases.items()
+            if words[place : place + len(phrase.split())] == phrase.split()
+        ]
+        places, labels = [place for place, _ in found] or [None], sorted({label for _, label in found})
+        return doc_id, len(words), len(found), places[0], places[-1], ",".join(labels)
+
+    report = queries.license_report(spark, write_corpus(tmp_path, enumerate(texts)))
+    assert bag(report.drop("labels", "score")) == bag(map(expected, range(len(texts)), texts))
 
 
 def test_an_automaton_accepts_what_the_same_pattern_finds():
