@@ -15,18 +15,18 @@ from pyspark.sql import functions as F
 from itinera.functions.numeric import total
 from itinera.llm.arrays import bounds_of, in_portions
 from itinera.llm.documents import texts, whole_text
-from itinera.llm.jaccard_join import ngram_hashes
+from itinera.llm.jaccard_join import Similarity, ngram_hashes
 from itinera.llm.lexicon import INNOCENT_PHRASES, Lexicon, fold, per_word
 from itinera.sources.storage import stage
 
 # The lengths of the word beginnings that may become terms, besides whole words.
-STEM_LENGTHS = (4, 5, 6, 7)
+STEM_LENGTHS = (5, 6)
 # What is assumed beforehand: the odds that a term is toxic, and how many times likelier toxic text then holds it.
 PRIOR_ODDS, LIFT = 0.001, 100
-# How many of its most telling terms each toxic example puts forward.
-NOMINATIONS = 3
+# A term enters the lexicon once the examples have raised its odds to this.
+LEAST_ODDS = 0.05
 
-_LEAST_ODDS = 0.05
+_EXAMPLE = "family bigint, toxic boolean, folded string"
 
 
 @dataclass(frozen=True)
@@ -52,28 +52,22 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_examples: int = 20_000,
-    max_terms: int = 20_000,
-    exceptions: Sequence[str] = INNOCENT_PHRASES,
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, exceptions: Sequence[str] = INNOCENT_PHRASES
 ) -> ToxicityModel:
-    """Learn a model of at most ``max_terms`` terms from a repeatable sample of at most ``max_examples`` labels.
+    """Learn a model from a repeatable sample of at most ``max_examples`` labels, which also bounds its size.
 
-    Words and word beginnings that are typical of the ``toxic`` examples are candidates. A rare word can be that by
-    chance, so only those are kept that are among the best explanations of some example. The threshold is the one
-    with the fewest errors when each example is scored without its own share in the weights.
+    Every word and word beginning that recurs in the ``toxic`` examples and is typical of them becomes a term. A rare
+    word can be that by chance, so it is weighted by the evidence for it. The threshold is the one with the fewest
+    errors when each example is scored without its own share in the weights.
 
     Labels with a null or without a document are ignored, and near copies count once. Without examples of both kinds
     the lexicon is empty, so nothing is toxic.
     """
     examples = _examples(docs, labels, max_examples)
-    evidence = _count_terms(examples, max_terms)
+    evidence = _count_terms(examples)
     if not evidence.counts:
         return ToxicityModel(Lexicon({}, exceptions))
-    candidates = Lexicon({term: evidence.log_odds(*counts) for term, counts in evidence.counts.items()}, exceptions)
-    chosen = _nominated(examples, candidates)
-    lexicon = Lexicon({term: evidence.weight(*evidence.counts[term]) for term in chosen}, exceptions)
+    lexicon = Lexicon({term: evidence.weight(*counts) for term, counts in evidence.counts.items()}, exceptions)
     return ToxicityModel(lexicon, _best_threshold(*_unbiased_densities(examples, lexicon, evidence)))
 
 
@@ -100,29 +94,45 @@ class _Evidence:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """The ``folded`` text and label of one example per ``family``, which is the least hash of any five words."""
+    """The ``folded`` text and label of each example. Near copies meet in a ``family``, the least hash of five words."""
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_portions(batches, "text", 1 << 20):
             folded = pa.array(map(fold, batch["text"].to_pylist()), pa.string())
-            hashes, counts = ngram_hashes(folded, 5)
+            hashes, counts = ngram_hashes(folded, Similarity.ngram)
             family = np.minimum.reduceat(hashes, bounds_of(counts)[:-1]).view(np.int64)
             yield pa.record_batch({"family": family, "toxic": batch["toxic"], "folded": folded})
 
     usable = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     sample = usable.orderBy(F.xxhash64("doc_id"), "toxic").limit(limit)
     rows = texts(docs).join(F.broadcast(sample), "doc_id")
-    families = rows.mapInArrow(prepare, "family bigint, toxic boolean, folded string").groupBy("family", "toxic")
-    return stage(families.agg(F.min("folded").alias("folded")))
-
-
-def _count_terms(examples: DataFrame, limit: int) -> _Evidence:
-    """The counts of the likeliest terms. Each distinct word of an example is one sighting of each of its terms."""
+    families = rows.mapInArrow(prepare, _EXAMPLE).repartition("family")
+    return stage(families.sortWithinPartitions("family", "toxic", "folded").mapInArrow(_without_near_copies, _EXAMPLE))
+
+
+def _without_near_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Leave out an example only if it is verified to be similar to the first or the last one kept of its family."""
+    current, kept = None, []
+    for batch in in_portions(batches, "folded", 1 << 20):
+        hashes, counts = ngram_hashes(batch["folded"], Similarity.ngram)
+        families, stays = zip(batch["family"].to_pylist(), batch["toxic"].to_pylist()), []
+        for family, grams in zip(families, np.split(hashes, np.cumsum(counts))):
+            current, kept = family, kept if family == current else []
+            shares = (len(np.intersect1d(grams, other)) / len(np.union1d(grams, other)) for other in kept)
+            stays.append(all(share < Similarity.threshold for share in shares))
+            if stays[-1]:
+                kept = [*kept[:1], grams]
+        yield batch.filter(stays)
+
+
+def _count_terms(examples: DataFrame) -> _Evidence:
+    """The counts of the likely terms. Each distinct word of an example is one sighting of each of its terms."""
     word, toxic = F.col("word"), F.col("toxic")
     stems = (F.when(F.length(word) >= size, F.concat(word.substr(1, size), F.lit("*"))) for size in STEM_LENGTHS)
-    words = examples.select("family", "toxic", F.explode(F.array_distinct(F.split("folded", " "))).alias("word"))
+    named = examples.withColumn("example", F.xxhash64("folded"))
+    words = named.select("example", "toxic", F.explode(F.array_distinct(F.split("folded", " "))).alias("word"))
     sightings = words.withColumn("term", F.explode(F.array(word, *stems))).where(F.col("term") != "")
-    in_several = F.min(F.when(toxic, F.col("family"))) < F.max(F.when(toxic, F.col("family")))
+    in_several = F.min(F.when(toxic, F.col("example"))) < F.max(F.when(toxic, F.col("example")))
     figures = [F.count_if(toxic).alias("in_toxic"), F.count_if(~toxic).alias("in_clean"), in_several.alias("recurs")]
     terms = stage(sightings.groupBy("term").agg(*figures))
 
@@ -130,20 +140,8 @@ def _count_terms(examples: DataFrame, limit: int) -> _Evidence:
     if not in_toxic or not in_clean:
         return _Evidence({}, 1.0)
     log_odds = _Evidence({}, in_toxic / in_clean).log_odds(F.col("in_toxic"), F.col("in_clean"))
-    likely = terms.where(F.col("recurs") & (log_odds > math.log(_LEAST_ODDS))).orderBy(log_odds.desc(), "term")
-    counts = {row.term: (row.in_toxic, row.in_clean) for row in likely.limit(limit).collect()}
-    return _Evidence(counts, in_toxic / in_clean)
-
-
-def _nominated(examples: DataFrame, candidates: Lexicon) -> list[str]:
-    @F.arrow_udf("array<string>")
-    def nominate(batch: pa.Array) -> pa.Array:
-        found = (sorted(set(candidates.hits(folded.as_py()))) for folded in batch)
-        best = [sorted(terms, key=candidates.weights.get)[-NOMINATIONS:] for terms in found]
-        return pa.array(best, pa.list_(pa.string()))
-
-    terms = examples.where("toxic").select(F.explode(nominate("folded"))).distinct()
-    return sorted(term for (term,) in terms.collect())
+    likely = terms.where(F.col("recurs") & (log_odds > math.log(LEAST_ODDS)))
+    return _Evidence({row.term: (row.in_toxic, row.in_clean) for row in sorted(likely.collect())}, in_toxic / in_clean)
 
 
 def _unbiased_densities(examples: DataFrame, lexicon: Lexicon, evidence: _Evidence) -> tuple[np.ndarray, np.ndarray]:

@@ -10,7 +10,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from itinera.llm import queries
+from itinera.llm import queries, toxicity
 from itinera.llm.documents import read_labels
 from itinera.llm.lexicon import LENGTH_PRIOR, TWO_READINGS, Lexicon, fold
 from itinera.llm.toxicity import ToxicityModel, fit_toxicity, is_held_out
@@ -55,6 +55,33 @@ def test_words_stems_and_phrases_count_except_in_innocent_phrases():
     assert lexicon.density(folded) == pytest.approx(5.2 / (13 + LENGTH_PRIOR))
 
 
+def test_the_automaton_finds_what_trying_every_term_at_every_word_finds():
+    draw, vocabulary = random.Random(2), ["a", "b", "ab", "ba", "aab", "abb"]
+
+    def phrase() -> str:
+        return " ".join(draw.choices(vocabulary, k=draw.randint(1, 3))) + draw.choice(["", "*"])
+
+    def stands_at(entry: str, words: list[str], place: int) -> bool:
+        return (" ".join(words[place:]) + " ").startswith(entry[:-1] if entry.endswith("*") else f"{entry} ")
+
+    for _ in range(1000):
+        *terms, exception = dict.fromkeys(phrase() for _ in range(8))
+        weights, words = {term: draw.random() for term in terms}, draw.choices(vocabulary, k=draw.randrange(25))
+        excuses = [place for place in range(len(words)) if stands_at(exception, words, place)]
+        open_places = set(range(len(words))).difference(*(range(at, at + len(exception.split())) for at in excuses))
+        found = ([term for term in terms if stands_at(term, words, place)] for place in sorted(open_places))
+        expected = [max(standing, key=weights.get) for standing in found if standing]
+        assert sorted(Lexicon(weights, [exception]).hits(" ".join(words))) == sorted(expected)
+
+
+def test_examples_that_merely_share_a_passage_all_count(spark):
+    draw = random.Random(3)
+    passage, copied = prose(draw, 100), prose(draw, 100)
+    docs = corpus(spark, enumerate([*(f"{passage} {prose(draw, 30)}" for _ in range(40)), *[copied] * 20]))
+    labels = literal_frame(spark, [(doc_id, 1) for doc_id in range(60)], LABELS)
+    assert toxicity._examples(docs, labels, 1000).count() == 41
+
+
 def test_a_text_is_judged_whole_and_by_its_length(spark):
     clean = [*odd_documents(), (1, "oaf " + "fine " * 1000)]
     docs = corpus(spark, [*clean, (2, "what an 0af"), (3, "fine " * 200_000 + "oaf " * 2000)])
