@@ -8,8 +8,10 @@ a suffix array of the corpus, so the corpus is sharded in a way that keeps equal
 2. Stretches whose anchor is seen more than once are cut out of their texts and dealt to shards by anchor.
 3. Each shard gets a suffix array. Neighbours in it that share ``length`` bytes are the repeats.
 
-An anchor with too many stretches for one shard is *crowded*. Copies among its stretches are merged, and the distinct
-ones go through the same steps with each window's own hash as its anchor, which spreads them evenly.
+An anchor with too many stretches for one shard is *crowded*, and is dealt to several. The repeats that each of them
+finds are final, and it passes on one occurrence of every distinct window to another round of the same three steps.
+Copies thus shrink by a shard's size per round, and each round has longer anchors, which tell more of the different
+stretches apart. Every step is linear in the text, also within a group of near copies.
 """
 
 from __future__ import annotations
@@ -22,17 +24,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from itinera.functions.numeric import total
 from itinera.llm.arrays import bounds_of, expand, flat_bytes, in_portions, over_windows, window_hashes
-from itinera.llm.documents import KEY, join_groups, keyed_texts
+from itinera.llm.documents import KEY, keyed_texts, let, with_group_figures
 from itinera.llm.suffix_array import common_prefixes, suffix_array
+from itinera.scale.frames import stack
 from itinera.sources.storage import prompt_shuffle_cleanup, stage
 
 MIN_LENGTH = 200
 
-# A range of windows in a text: where the first one starts, and how many there are.
-_RANGE = "_id bigint, _tag bigint, start int, windows int"
-_STRETCH = f"{_RANGE}, anchor bigint, sightings bigint"
+# A long text is handled in blocks of this many windows, which spreads it over tasks.
+_BLOCK_WINDOWS = 1 << 14
+_BLOCK = [*KEY, "offset"]
+# Each round chooses a window's anchor among this many times fewer, longer strings.
+_NARROWING = 4
+# A range of windows is where the first one starts and how many there are.
+_STRETCH = "_id bigint, _tag bigint, offset int, start int, windows int, anchor bigint, sightings bigint"
+_OUTCOME = "_id bigint, _tag bigint, start int, windows int, bytes binary"
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = MIN_LENGTH, shard_size: int = 500) -> DataFrame:
@@ -43,55 +50,65 @@ def remove_repeated_strings(docs: DataFrame, length: int = MIN_LENGTH, shard_siz
     and ``end`` of each maximal removed run. A cut may fall inside a character, so ``kept`` is binary. Null, empty and
     short texts lose nothing. A suffix array is built over about ``shard_size`` stretches.
     """
-    if length < 1:
-        raise ValueError("A repeat has at least one byte")
+    if length < 1 or shard_size < 2:
+        raise ValueError("A repeat has at least one byte, and a shard at least two stretches")
     texts = keyed_texts(docs).select(*KEY, "doc_id", F.col("text").cast("binary").alias("bytes"))
     with prompt_shuffle_cleanup(docs.sparkSession):
-        once = texts.select(*KEY, "bytes", F.lit(1).cast("bigint").alias("copies"))
-        spans = stage(_spans(_repeated_windows(once, length, shard_size), length))
+        spans = stage(_spans(_repeated_windows(_blocks(texts, length), length, shard_size), length))
+    kept = let(F.col("bytes"), _outside_spans).alias("kept")
     return (
         texts.join(spans, KEY, "left")
         .withColumn("spans", F.coalesce("spans", F.array()))
-        .select("doc_id", F.length("bytes").cast("bigint").alias("n_bytes"), "spans", _outside_spans().alias("kept"))
+        .select("doc_id", F.length("bytes").cast("bigint").alias("n_bytes"), "spans", kept)
     )
 
 
-def _repeated_windows(texts: DataFrame, length: int, shard_size: int) -> DataFrame:
-    """The ranges of all windows that occur more than once."""
-    pieces = _suspect_pieces(texts, length, math.ceil(length / 3))
-    is_crowded = F.col("stretches") > shard_size
-    ordinary, crowded = pieces.agg(F.count_if(~is_crowded), F.count_if(is_crowded)).first()
-    found = _search(pieces.where(~is_crowded), length, ordinary // shard_size + 1)
-    if not crowded:
-        return found
+def _blocks(texts: DataFrame, length: int) -> DataFrame:
+    """The ``bytes`` of the texts from each ``offset`` on. Blocks overlap so that every window is in exactly one."""
+
+    def cut(data: Column) -> Column:
+        def block(offset: Column) -> Column:
+            own = F.substring(data, offset + 1, _BLOCK_WINDOWS + length - 1)
+            return F.struct(offset.alias("offset"), own.alias("bytes"))
+
+        return F.transform(F.sequence(F.lit(0), F.length(data) - length, F.lit(_BLOCK_WINDOWS)), block)
 
-    places, merged = _merge_copies(pieces.where(is_crowded))
-    window_places, windows = _merge_copies(_suspect_pieces(merged, length, length))
-    in_windows = _search(windows.withColumn("start", F.lit(0)), length, windows.count() // shard_size + 1)
-    return found.unionByName(_in_all_copies(_in_all_copies(in_windows, windows, window_places), merged, places))
+    return texts.where(F.length("bytes") >= length).select(*KEY, F.inline(let(F.col("bytes"), cut)))
 
 
-def _suspect_pieces(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
-    """The ``bytes`` of each stretch whose anchor recurs, with the number of ``stretches`` that have this anchor."""
+def _repeated_windows(blocks: DataFrame, length: int, shard_size: int) -> DataFrame:
+    """The ranges of all windows that occur more than once."""
+    found, width = [], length - math.ceil(length / 3) + 1
+    while not found or not blocks.isEmpty():
+        outcome = stage(_search(_suspect_pieces(blocks, length, width, seed=len(found)), length, shard_size))
+        found.append(outcome.where(F.isnull("bytes")).drop("bytes"))
+        blocks = outcome.where(F.isnotnull("bytes")).select(*KEY, F.col("start").alias("offset"), "bytes")
+        width = math.ceil(width / _NARROWING)
+    return stack(found)
+
+
+def _suspect_pieces(blocks: DataFrame, length: int, width: int, seed: int) -> DataFrame:
+    """The ``bytes`` of each stretch whose anchor recurs, with the ``count`` of stretches that have this anchor."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_stretches(batch, length, anchor_length) for batch in in_portions(batches, "bytes", 1 << 16))
+        return (_stretches(batch, length, width, seed) for batch in in_portions(batches, "bytes", 1 << 16))
 
-    def piece(stretch: Column) -> Column:
-        return stretch.withField("bytes", F.substring("bytes", stretch["start"] + 1, stretch["windows"] + length - 1))
+    def piece(data: Column, stretch: Column) -> Column:
+        own = F.substring(data, stretch["start"] + 1, stretch["windows"] + length - 1)
+        return stretch.withField("bytes", own).withField("start", F.col("offset") + stretch["start"])
 
-    texts = texts.select(*KEY, "bytes", "copies").where(F.length("bytes") >= length)
-    stretches = stage(texts.mapInArrow(cut, _STRETCH))
-    anchors = stretches.groupBy("anchor").agg(F.count("*").alias("stretches"), total("sightings").alias("seen"))
-    suspects = join_groups(stretches, stage(anchors.where(F.col("seen") > 1).drop("seen")), ["anchor"], "stretches")
-    wanted = suspects.groupBy(*KEY).agg(F.collect_set(F.struct("start", "windows", "anchor", "stretches")).alias("all"))
-    return stage(texts.join(wanted, KEY).select(*KEY, "copies", F.inline(F.transform("all", piece))))
+    stretches, seen = stage(blocks.mapInArrow(cut, _STRETCH)), (F.sum, "sightings")
+    suspects = with_group_figures(stretches, ["anchor"], _BLOCK, F.col("seen") > 1, seen=seen)
+    wanted = suspects.groupBy(*_BLOCK).agg(F.collect_set(F.struct("start", "windows", "anchor", "count")).alias("all"))
+    pieces = let(F.col("bytes"), lambda data: F.transform("all", lambda stretch: piece(data, stretch)))
+    return stage(blocks.join(wanted, _BLOCK).select(*KEY, F.inline(pieces)))
 
 
-def _stretches(batch: pa.RecordBatch, length: int, anchor_length: int) -> pa.RecordBatch:
-    """Cut the windows of texts that have any into stretches of at most ``length`` windows."""
+def _stretches(batch: pa.RecordBatch, length: int, width: int, seed: int) -> pa.RecordBatch:
+    """Cut the windows of blocks into stretches of at most ``length``. A window has ``width`` possible anchors."""
     data, bounds = flat_bytes(batch["bytes"])
-    hashes, width = window_hashes(data, anchor_length), length - anchor_length + 1
+    # With other hashes in every round, different strings cannot stay under one anchor for ever.
+    hashes = window_hashes(data + np.uint64(seed), length - width + 1)
     anchors = over_windows(np.minimum, hashes, width)
     ends = bounds[1:] - length + 1
     is_cut = np.concatenate([[True], anchors[1:] != anchors[:-1], [True]])
@@ -104,86 +121,82 @@ def _stretches(batch: pa.RecordBatch, length: int, anchor_length: int) -> pa.Rec
     again = ((hashes[: len(anchors) - 1] == anchors[1:]) | (hashes[width:] == anchors[1:])) & ~is_cut[1:-1]
     sightings = 1 + np.bincount(np.searchsorted(starts, np.flatnonzero(again), "right") - 1, minlength=len(starts))
     text = np.searchsorted(bounds, starts, "right") - 1
-    columns = {name: batch[name].to_numpy()[text] for name in KEY} | {
+    columns = {name: batch[name].to_numpy()[text] for name in _BLOCK} | {
         "start": (starts - bounds[text]).astype(np.int32),
         "windows": np.diff(starts, append=len(anchors)).astype(np.int32),
         "anchor": anchors[starts].view(np.int64),
-        "sightings": sightings * batch["copies"].to_numpy()[text],
+        "sightings": sightings,
     }
     within_text = starts < ends[text]
     return pa.record_batch({name: values[within_text] for name, values in columns.items()})
 
 
-def _search(pieces: DataFrame, length: int, shards: int) -> DataFrame:
+def _search(pieces: DataFrame, length: int, shard_size: int) -> DataFrame:
     def search(shard: pa.Table) -> pa.Table:
         return _search_shard(shard, length)
 
-    number = F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")
-    return pieces.select(number, *KEY, "start", "copies", "bytes").groupBy("shard").applyInArrow(search, _RANGE)
+    portions = F.ceil(F.col("count") / shard_size)
+    number = F.pmod(F.xxhash64("anchor", F.pmod(F.hash(*KEY, "start"), portions)), pieces.count() // shard_size + 1)
+    dealt = pieces.select(number.alias("shard"), *KEY, "start", (portions > 1).alias("is_crowded"), "bytes")
+    return dealt.groupBy("shard").applyInArrow(search, _OUTCOME)
 
 
 def _search_shard(shard: pa.Table, length: int) -> pa.Table:
-    """The ranges of the repeated windows in some pieces. Equal pieces enter the suffix array once, with a weight."""
+    """The ranges of the repeated windows in some pieces, and with their ``bytes`` those that go to the next round.
+
+    Equal pieces enter the suffix array once, with a weight.
+    """
     coded = shard["bytes"].combine_chunks().dictionary_encode()
     which, pieces = coded.indices.to_numpy(), coded.dictionary.to_pylist()
+    _, first_row, copies = np.unique(which, return_index=True, return_counts=True)
     # No window reaches the byte between two pieces. It only keeps runs of one byte short.
     data = np.frombuffer(b"\xff".join([*pieces, b""]), np.uint8)
     sizes = np.array([len(piece) + 1 for piece in pieces])
     piece, place = expand(sizes)
-    weights = np.where(place + length < sizes[piece], np.bincount(which, shard["copies"].to_numpy())[piece], 0)
 
     order = suffix_array(data, length)
-    order = order[weights[order] > 0]
-    string = np.cumsum(common_prefixes(data, order, length) < length)
-    is_repeated = np.zeros(len(data), bool)
-    is_repeated[order] = np.bincount(string, weights[order])[string] > 1
-
-    starts, ends = np.flatnonzero(np.diff(is_repeated, prepend=False)).reshape(-1, 2).T
+    order = order[(place + length < sizes[piece])[order]]
+    is_new = common_prefixes(data, order, length) < length
+    string = np.cumsum(is_new)
+    is_repeated, goes_on = np.zeros((2, len(data)), bool)
+    is_repeated[order] = np.bincount(string, copies[piece[order]])[string] > 1
+    firsts = np.minimum.reduceat(order, np.flatnonzero(is_new))
+    goes_on[firsts] = shard["is_crowded"].to_numpy()[first_row[piece[firsts]]]
+
+    def ranges(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray, texts: pa.Array) -> pa.Table:
+        places = {"start": shard["start"].to_numpy()[rows] + place[starts], "windows": ends - starts}
+        columns = {name: values.astype(np.int32) for name, values in places.items()} | {"bytes": texts}
+        return pa.table({name: shard[name].to_numpy()[rows] for name in KEY} | columns)
+
+    starts, ends = _runs(is_repeated)
     ranges_per_piece = np.bincount(piece[starts], minlength=len(pieces))
-    row, nth = expand(ranges_per_piece[which])
-    chosen = bounds_of(ranges_per_piece)[which[row]] + nth
-    columns = {name: shard[name].to_numpy()[row] for name in KEY} | {
-        "start": (shard["start"].to_numpy()[row] + place[starts[chosen]]).astype(np.int32),
-        "windows": (ends - starts)[chosen].astype(np.int32),
-    }
-    return pa.table(columns)
-
-
-def _merge_copies(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Where each ``piece`` lies, and the distinct pieces as texts of their own, keyed by 128 bits of their content."""
-    name = F.struct(F.xxhash64("bytes").alias("_id"), F.xxhash64("anchor", "bytes").alias("_tag"))
-    merged = pieces.groupBy("anchor", "bytes").agg(F.sum("copies").alias("copies"), F.count("*").alias("count"))
-    places = pieces.select(*KEY, F.col("start").alias("offset"), name.alias("piece"))
-    return places, stage(merged.withColumns({column: name[column] for column in KEY}))
-
+    rows, nth = expand(ranges_per_piece[which])
+    chosen = bounds_of(ranges_per_piece)[which[rows]] + nth
+    repeated = ranges(rows, starts[chosen], ends[chosen], pa.nulls(len(rows), pa.binary()))
 
-def _in_all_copies(ranges: DataFrame, merged: DataFrame, places: DataFrame) -> DataFrame:
-    """Carry ranges that were found in merged pieces over to all the places of those pieces."""
-    lists = ranges.groupBy(*KEY).agg(F.collect_list(F.struct("start", "windows")).alias("ranges"))
-    lists = stage(lists.join(merged, KEY).select(F.struct(*KEY).alias("piece"), "ranges", "count"))
-    placed = join_groups(places, lists, ["piece"], "count").select(*KEY, "offset", F.inline("ranges"))
-    return _joined(placed.withColumn("start", F.col("offset") + F.col("start")), gap=0)
+    starts, ends = _runs(goes_on)
+    texts = pa.array([data[start : end + length - 1].tobytes() for start, end in zip(starts, ends)], pa.binary())
+    return pa.concat_tables([repeated, ranges(first_row[piece[starts]], starts, ends, texts)])
 
 
-def _joined(ranges: DataFrame, gap: int) -> DataFrame:
-    """Join the ranges of a text that overlap or leave at most ``gap`` windows between them."""
-    start, end = F.col("start"), F.col("start") + F.col("windows")
-    in_order = Window.partitionBy(*KEY).orderBy(start)
-    is_apart = start > F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + gap
-    numbered = ranges.withColumn("apart", is_apart).withColumn("run", F.count_if("apart").over(in_order))
-    figures = [F.min(start).alias("start"), (F.max(end) - F.min(start)).alias("windows")]
-    return numbered.groupBy(*KEY, "run").agg(*figures).drop("run")
+def _runs(marks: np.ndarray) -> np.ndarray:
+    """The starts and the ends of the runs of marks. The last place must not be marked."""
+    return np.flatnonzero(np.diff(marks, prepend=False)).reshape(-1, 2).T
 
 
 def _spans(ranges: DataFrame, length: int) -> DataFrame:
     """The maximal runs of bytes that the windows of each text cover."""
-    span = F.struct("start", (F.col("start") + F.col("windows") + length - 1).alias("end"))
-    return _joined(ranges, gap=length - 1).groupBy(*KEY).agg(F.sort_array(F.collect_list(span)).alias("spans"))
+    start, end = F.col("start"), F.col("start") + F.col("windows") + length - 1
+    in_order = Window.partitionBy(*KEY).orderBy(start)
+    is_apart = start > F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = ranges.withColumn("apart", is_apart).withColumn("run", F.count_if("apart").over(in_order))
+    spans = numbered.groupBy(*KEY, "run").agg(F.min(start).alias("start"), F.max(end).alias("end"))
+    return spans.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
-def _outside_spans() -> Column:
+def _outside_spans(data: Column) -> Column:
     """The bytes before, between and after the spans. Joining them as strings leaves every byte as it is."""
     starts = F.array_prepend("spans.end", 0)
-    ends = F.array_append("spans.start", F.length("bytes"))
-    parts = F.zip_with(starts, ends, lambda start, end: F.substring("bytes", start + 1, end - start).cast("string"))
+    ends = F.array_append("spans.start", F.length(data))
+    parts = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
     return F.array_join(parts, "").cast("binary")

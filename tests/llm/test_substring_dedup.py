@@ -13,7 +13,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from itinera.llm import queries
+from itinera.llm import queries, substring_dedup
 from itinera.llm.documents import read_documents
 from itinera.llm.substring_dedup import remove_repeated_strings
 from itinera.llm.suffix_array import common_prefixes, suffix_array
@@ -63,6 +63,31 @@ def test_removals_are_exact_with_crowded_anchors_and_periodic_texts(strained, le
     assert bag(found) == bag(by_counting_all_windows(rows, length))
 
 
+def test_the_searched_bytes_grow_in_proportion_to_a_group_of_near_copies(spark, monkeypatch):
+    draw, search, searched = random.Random(3), substring_dedup._search, Counter()
+    base = prose(draw, 120)
+
+    def measured_search(pieces, length, shard_size):
+        searched[size] += pieces.selectExpr("coalesce(sum(length(bytes)), 0)").first()[0]
+        return search(pieces, length, shard_size)
+
+    monkeypatch.setattr(substring_dedup, "_search", measured_search)
+    for size in (450, 900, 4500):
+        rows = list(enumerate(reworded(draw, base, 1) for _ in range(size)))
+        found = remove_repeated_strings(corpus(spark, rows))
+    assert bag(found) == bag(by_counting_all_windows(rows, 200))
+    assert all(total / size < 1.5 * searched[450] / 450 for size, total in searched.items())
+
+
+def test_a_text_of_megabytes_with_thousands_of_repeats_is_cut_exactly(spark):
+    draw = random.Random(4)
+    passages = [draw.randbytes(200).hex() for _ in range(5000)]
+    rows = [(1, "<".join(passages)), (2, ">".join(passages))]
+    spans = [(start, start + 400) for start in range(0, 401 * 5000, 401)]
+    expected = [(doc_id, len(text), spans, text[400].encode() * 4999) for doc_id, text in rows]
+    assert bag(remove_repeated_strings(corpus(spark, rows))) == bag(expected)
+
+
 def test_the_report_on_a_stored_corpus(spark, small_dir):
     rows = read_documents(spark, small_dir).select("doc_id", "text").collect()
     expected = [
