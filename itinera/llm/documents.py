@@ -28,9 +28,9 @@ _HOT_ROWS = 250
 _SLICES_PER_TASK = 16
 
 
-def read_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The table ``documents`` of a folder, with all its columns."""
-    return open_checked(spark, table_path(source_dir, "documents"), ["doc_id", "text"])
+def read_documents(spark: SparkSession, source_dir: str, *needed: str) -> DataFrame:
+    """The table ``documents`` of a folder with all its columns, among which any ``needed`` ones must be."""
+    return open_checked(spark, table_path(source_dir, "documents"), ["doc_id", "text", *needed])
 
 
 def read_labels(spark: SparkSession, source_dir: str) -> DataFrame:

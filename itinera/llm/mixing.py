@@ -48,9 +48,15 @@ class Curriculum:
         )
 
     def apply(self, docs: DataFrame) -> DataFrame:
-        """The rows that the plan was made from, with all their columns, once per reading and in training order."""
+        """The rows that the plan was made from, with all their columns, once per reading and in training order.
+
+        Storage does not keep an order, so each row also gets its reading's ``position`` and ``epoch``. These replace
+        any columns of the same names. The copies of a repeated row share a position.
+        """
         rows = keyed_rows(docs).withColumn("_source", _source_key(F.col("row.source")))
-        return rows.join(self.readings.select(*_DOCUMENT, "position"), _DOCUMENT).orderBy("position").select("row.*")
+        ordered = rows.join(self.readings.select(*_DOCUMENT, "position", "epoch"), _DOCUMENT).orderBy("position")
+        placed = F.col("row").withField("position", F.col("position")).withField("epoch", F.col("epoch"))
+        return ordered.select(placed.alias("row")).select("row.*")
 
 
 def plan_curriculum(

@@ -1,9 +1,10 @@
 """Encoding documents with a SentencePiece model by streaming Viterbi search, and decoding them again.
 
 The model may be a unigram or a BPE model. It must be lossless, as those of language models are: it keeps the text as
-it is, apart from a leading space, and falls back on bytes. The ids are those that SentencePiece gives, with two
-exceptions. The mark U+2581 in a text is encoded as bytes rather than as a space, so that it comes back, and
-user-defined symbols are treated like any other piece.
+it is, apart from a leading space, and falls back on bytes. The ids are those that SentencePiece gives, with three
+exceptions. The mark U+2581 in a text is encoded as bytes rather than as a space, so that it comes back. User-defined
+symbols are treated like any other piece. And where two unigram paths score the same up to rounding, such as the same
+pieces in another order, SentencePiece goes by its running sum over the whole text and may take the other one.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from itinera.llm.arrays import PerWorker, bounds_of, cut_bytes, flat_bytes, in_portions
-from itinera.llm.documents import texts
+from itinera.llm.documents import texts, whole_text
 from itinera.llm.fragments import PORTION_BYTES, FragmentEncoder, read_model
 from itinera.llm.viterbi import MergeLattice, UnigramLattice
 
@@ -34,15 +35,22 @@ def encode(docs: DataFrame, model: str = DEFAULT_MODEL) -> DataFrame:
     Nothing is shuffled, and rows keep their order, repeated rows and null ids included. A null or empty text has no
     ids. A long text is streamed through the search. No start or end id is added.
     """
+    return encode_rows(texts(docs), model)
+
+
+def encode_rows(docs: DataFrame, model: str = DEFAULT_MODEL) -> DataFrame:
+    """Like ``encode``, but with all columns except the text. Any named ``ids`` or ``round_trip`` are replaced."""
     codecs = _codecs(docs.sparkSession, model)
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_portions(batches, "text", PORTION_BYTES):
             ids = codecs.get().encode(batch["text"])
             round_trip = pc.equal(codecs.get().decode(ids), batch["text"].cast(pa.large_binary()))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "round_trip": round_trip})
+            yield batch.drop_columns("text").append_column("ids", ids).append_column("round_trip", round_trip)
 
-    return texts(docs).mapInArrow(encode_batches, "doc_id bigint, ids array<int>, round_trip boolean")
+    rows = docs.drop("ids", "round_trip").withColumn("text", whole_text())
+    added = {"ids": F.lit(None).cast("array<int>"), "round_trip": F.lit(None).cast("boolean")}
+    return rows.mapInArrow(encode_batches, rows.drop("text").withColumns(added).schema)
 
 
 def decode(encoded: DataFrame, model: str = DEFAULT_MODEL) -> DataFrame:

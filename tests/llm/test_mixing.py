@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import product
 
+import numpy as np
 import pytest
 
 from itinera.llm import queries
@@ -53,8 +55,24 @@ def test_the_order_follows_rising_falling_and_paused_schedules(spark):
     assert Counter(row.source for row in readings if row.moment < 0.5) == {"rising": 100, "falling": 300, "paused": 200}
     assert not [row for row in readings if row.source == "paused" and 1 / 3 < row.moment < 2 / 3]
     ordered = plan.apply(docs)
-    assert ordered.columns == docs.columns
-    assert [row.doc_id for row in ordered.collect()] == [row.doc_id for row in readings]
+    assert ordered.columns == [*docs.columns, "epoch"]
+    assert [(row.doc_id, row.position) for row in ordered.collect()] == [(row.doc_id, row.position) for row in readings]
+
+
+def test_every_reading_is_due_when_adding_up_the_weights_in_tiny_steps_says(spark):
+    draw = random.Random(2)
+    rows = [(doc_id, "word " * draw.randint(1, 40), draw.choice("aaaabbbbbbc")) for doc_id in range(400)]
+    weights = {source: [draw.uniform(0.1, 9) for _ in range(knots)] for source, knots in zip("abc", (2, 3, 6))}
+    plan = plan_curriculum(corpus(spark, rows, SCHEMA), schedules(spark, **weights), budget=3.0)
+    readings, moments = plan.readings.orderBy("position").collect(), np.linspace(0, 1, 200_001)
+
+    assert bag((row.doc_id, row.epoch) for row in readings) == bag(product(range(400), range(3)))
+    for source, schedule in weights.items():
+        demand = np.cumsum(np.interp(moments, np.linspace(0, 1, len(schedule)), schedule))
+        own = [row for row in readings if row.source == source]
+        sizes = np.array([len(rows[row.doc_id][1].split()) for row in own])
+        due = moments[np.searchsorted(demand / demand[-1], (np.cumsum(sizes) - sizes / 2) / sizes.sum())]
+        assert [row.moment for row in own] == pytest.approx(due, abs=1e-4)
 
 
 def test_odd_rows_get_the_same_plan_however_they_are_laid_out(spark, strained):

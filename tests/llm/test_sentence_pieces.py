@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import struct
 from itertools import chain, cycle, islice
 
 import pytest
@@ -52,6 +53,36 @@ def test_an_empty_table_has_no_ids(spark):
     assert decode(encode(corpus(spark, []))).isEmpty()
 
 
+def unigram_model(scores: dict[str, float]) -> bytes:
+    """The file of a lossless unigram model with these made-up pieces, in the protocol buffer that the library reads."""
+
+    def field(number: int, content: bytes) -> bytes:
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def piece(text: str, score: float, kind: int) -> bytes:
+        return field(1, field(1, text.encode()) + struct.pack("<BfBB", 2 << 3 | 5, score, 3 << 3, kind))
+
+    pieces = [piece("<unk>", 0, 2), *(piece(f"<0x{byte:02X}>", 0, 6) for byte in range(256))]
+    pieces += [piece(text.replace(" ", "▁"), score, 1) for text, score in scores.items()]
+    unigram_with_byte_fallback, keep_all_spaces = b"\x18\x01\x98\x02\x01", b"\x20\x00"
+    return b"".join([*pieces, field(2, unigram_with_byte_fallback), field(3, keep_all_spaces)])
+
+
+@pytest.mark.parametrize("exact_sums", [True, False])
+def test_a_unigram_model_gives_the_librarys_ids_unless_rounding_decides(spark, tmp_path, exact_sums):
+    draw = random.Random(3)
+    texts = [prose(draw, draw.randrange(60)) + draw.choice(["", " ☃", " aaaaaaa"]) for _ in range(300)]
+    sample = prose(draw, 300)
+    pieces = sorted({"aa", *(sample[start : start + draw.randint(1, 6)] for start in range(len(sample)))})
+    scores = {piece: -draw.randint(9, 80) / 8 if exact_sums else -draw.uniform(1, 10) for piece in pieces}
+    (tmp_path / "unigram.model").write_bytes(unigram_model(scores))
+    model = SentencePieceProcessor(model_proto=unigram_model(scores))
+    for doc_id, ids, round_trip in encode(corpus(spark, enumerate(texts)), f"{tmp_path}/unigram.model").collect():
+        expected = model.encode(texts[doc_id])
+        assert round_trip and (ids == expected or not exact_sums)
+        assert sum(map(model.get_score, ids)) == pytest.approx(sum(map(model.get_score, expected)))
+
+
 def test_a_unigram_path_has_the_best_possible_score():
     draw = random.Random(2)
     for _ in range(200):
