@@ -2,7 +2,9 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the corpus. Its result
 is written as Parquet and read back, so the loss of an executor never costs more than part of one stage.
-Unusual rows are treated as the operator of each stage describes, and further columns are carried along.
+Unusual rows are treated as the operator of each stage describes. Further columns are carried along to the end, except
+that the stages write ``n_chars``, ``position``, ``epoch``, ``ids`` and ``round_trip`` themselves and replace any
+such column. Files are read in no particular order, so the training order is that of ``position``.
 """
 
 from __future__ import annotations
@@ -36,13 +38,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the sources their weights: each document appears up to three times, and all are in training order."""
+    """Give the sources their weights: each document appears up to three times, with its position and epoch."""
     return mixing.plan_curriculum(docs, mixing.rotating_schedules(docs)).apply(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each row into SentencePiece ids, and check that they decode to its text."""
-    return sentence_pieces.encode(docs)
+    """Turn each row's text into SentencePiece ids, and check that they decode to its text."""
+    return sentence_pieces.encode_rows(docs)
 
 
 STAGES = [
@@ -59,7 +61,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
     The result of each stage is kept as ``corpus/<stage>`` in ``output_dir``, by default a new folder in the shared one.
     """
-    docs, layers = read_documents(spark, sf_dir), Layers(spark, output_dir)
+    docs, layers = read_documents(spark, sf_dir, "source"), Layers(spark, output_dir)
     for name, apply in STAGES:
         with staging_scope(spark), prompt_shuffle_cleanup(spark):
             docs = layers.write("corpus", name, apply(spark, docs, sf_dir))
