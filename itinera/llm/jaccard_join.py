@@ -11,19 +11,23 @@
 6. The forests are merged into connected components.
 
 Counting all links among n similar texts that are not twins takes n² comparisons, which the tiles spread evenly.
+
+Dropping near copies needs the classes but no counts. It compares each block only within itself and with a few
+*delegates* of its cell. Only the texts that this leaves outside the cell's largest class then meet all its blocks. No
+link between two classes is missed, and the work is linear in a group of near copies.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itinera.llm.arrays import bounds_of, expand, in_portions, window_hashes
@@ -34,9 +38,11 @@ from itinera.sources.storage import prompt_shuffle_cleanup, stage
 _PORTION_BYTES = 1 << 19
 _BLOCK_BYTES = 1 << 22
 _MATRIX_CELLS = 1 << 22
+_DELEGATES = 16
 _SIGNED = "_id bigint, _tag bigint, doc_id bigint, bands array<bigint>"
 _HASHED = "_id bigint, _tag bigint, copies bigint, grams array<bigint>"
-_LINKED = "node struct<_id: bigint, _tag: bigint>, root struct<_id: bigint, _tag: bigint>, links bigint"
+_FOREST = "node struct<_id: bigint, _tag: bigint>, root struct<_id: bigint, _tag: bigint>"
+_LINKED = f"{_FOREST}, links bigint"
 
 
 @dataclass(frozen=True)
@@ -69,12 +75,12 @@ def similar_documents(docs: DataFrame, similarity: Similarity = Similarity()) ->
     and compared in lower case. A text that is shorter than an n-gram is one n-gram, so null, empty and blank texts
     are similar only to each other. Repeated rows are linked like any other copies.
     """
-    return _classes(docs, similarity).select("doc_id", id_of(F.col("root")).alias("class_id"), "n_links")
+    return _classes(docs, similarity, _link).select("doc_id", id_of(F.col("root")).alias("class_id"), "n_links")
 
 
 def drop_similar(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each class of ``similar_documents``, the one with the smallest id, with all its columns."""
-    keepers = _classes(docs, similarity).where(F.struct(*KEY) == F.col("root")).select(*KEY)
+    keepers = _classes(docs, similarity, _connect).where(F.struct(*KEY) == F.col("root")).select(*KEY)
     return keyed_rows(docs).join(keepers, KEY, "left_semi").dropDuplicates(KEY).select("row.*")
 
 
@@ -92,7 +98,7 @@ def ngram_hashes(texts: pa.Array, ngram: int) -> tuple[np.ndarray, np.ndarray]:
     return window_hashes(padded, ngram)[bounds_of(sizes + ngram - 1)[text] + place], counts
 
 
-def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _classes(docs: DataFrame, similarity: Similarity, link: Callable[[DataFrame, Similarity], DataFrame]) -> DataFrame:
     """Each row's ``KEY``, ``doc_id`` and ``n_links``, and as ``root`` the least key of its class."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,9 +110,9 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         signed = stage(rows.mapInArrow(sign, _SIGNED))
         distinct = stage(signed.groupBy("_tag", "bands").agg(F.min("_id").alias("_id"), F.count("*").alias("copies")))
         candidates = stage(_candidates(distinct, similarity)).join(rows.drop("doc_id"), KEY).dropDuplicates(KEY)
-        classed = _link(stage(candidates.withColumn("bytes", F.octet_length("text"))), similarity)
+        classed = link(stage(candidates.withColumn("bytes", F.octet_length("text"))), similarity)
         outcomes = distinct.select("_tag", guard, "copies", F.struct(*KEY).alias("node")).join(classed, "node", "left")
-        outcomes = stage(outcomes.where(F.coalesce("similar_rows", "copies") > 1))
+        outcomes = stage(outcomes.where((F.coalesce("similar_rows", "copies") > 1) | (F.col("root") != F.col("node"))))
     return join_groups(signed.select(*KEY, "doc_id", guard), outcomes, ["_tag", "guard"], "copies", "left").select(
         *KEY,
         "doc_id",
@@ -135,6 +141,41 @@ def _link(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     return join_groups(shaped, classed, ["shape"], "texts").select("node", "root", "similar_rows")
 
 
+def _connect(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Like ``_link``, but only for the candidates that are no root, and with null for ``similar_rows``."""
+
+    def forests(tiles: DataFrame) -> DataFrame:
+        def verify(tile: pa.Table) -> pa.Table:
+            return _forest_of_tile(tile.sort_by([(name, "ascending") for name in KEY]), similarity)
+
+        needed = tiles.select("cell", "block", "lot", "is_left", "is_right", *KEY, "text")
+        return needed.groupBy("cell", "block", "lot").applyInArrow(verify, _FOREST)
+
+    def placed(rows: DataFrame, block: Column, lot: Column, is_left: bool, is_right: bool) -> DataFrame:
+        return rows.withColumns({"block": block, "lot": lot, "is_left": F.lit(is_left), "is_right": F.lit(is_right)})
+
+    seats, every_block = _seats(candidates.drop("leaders"), similarity), indices(F.col("blocks"))
+    is_delegate = F.pmod(F.xxhash64("cell", "_tag"), "count") < _DELEGATES
+    visited = F.explode(F.when(is_delegate, every_block).otherwise(F.array("block")))
+    roots = component_roots(forests(placed(seats, visited, F.lit(0), True, True)))
+
+    members = seats.where(F.col("blocks") > 1).withColumn("node", F.struct(*KEY)).join(roots, "node", "left")
+    members = members.withColumn("root", F.coalesce("root", "node"))
+    classes = members.groupBy("cell", "root").agg(F.count("*").alias("texts"), F.sum("bytes").alias("bytes"))
+    main = F.max(F.struct("texts", "bytes", "root"))
+    lots = _blocks_for(F.sum("texts") - main["texts"], F.sum("bytes") - main["bytes"], similarity)
+    figures = [main["root"].alias("main"), lots.alias("lots"), F.sum("texts").alias("seated")]
+    divided = stage(classes.groupBy("cell").agg(*figures).where(F.col("lots") > 0))
+    if not divided.isEmpty():
+        members = join_groups(members, divided, ["cell"], "seated")
+        outsiders, own_lot = members.where(F.col("root") != F.col("main")), F.pmod(F.xxhash64("_tag"), "lots")
+        tiles = placed(outsiders, F.explode(every_block), own_lot, True, False).unionByName(
+            placed(members, F.col("block"), F.explode(indices(F.col("lots"))), False, True)
+        )
+        roots = component_roots(roots.unionByName(forests(tiles)))
+    return roots.withColumn("similar_rows", F.lit(None).cast("bigint"))
+
+
 def _signed(batch: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
     """Replace each text by the hashes of its bands. Multiplying by an odd number permutes 32 bits."""
     bands, rows = similarity.banding()
@@ -183,15 +224,23 @@ def _with_shapes(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     return whole.join(own, KEY, "left").select(F.struct(*KEY).alias("node"), "copies", shape.alias("shape"))
 
 
+def _blocks_for(texts: Column, size: Column, similarity: Similarity) -> Column:
+    return F.least(F.ceil(F.greatest(texts / similarity.block_size, size / _BLOCK_BYTES)), texts)
+
+
+def _seats(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each text in each of its cells with its ``block``. A cell of several ``blocks`` also has its ``count``."""
+    seats, needed = texts.withColumn("cell", F.explode("cells")), _blocks_for(F.count("*"), F.sum("bytes"), similarity)
+    cells = seats.groupBy("cell").agg(F.count("*").alias("count"), needed.alias("blocks"))
+    sized = join_groups(seats.drop("cells"), stage(cells.where(F.col("blocks") > 1)), ["cell"], "count", "left")
+    return sized.fillna({"blocks": 1}).withColumn("block", F.pmod("_tag", "blocks"))
+
+
 def _tiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each text once for every tile that its block takes part in."""
-    seats = texts.withColumn("cell", F.explode("cells")).drop("cells")
-    needed = F.ceil(F.greatest(F.count("*") / similarity.block_size, F.sum("bytes") / _BLOCK_BYTES))
-    cells = seats.groupBy("cell").agg(F.count("*").alias("count"), F.least(needed, F.count("*")).alias("blocks"))
     return (
-        join_groups(seats, stage(cells.where(F.col("blocks") > 1)), ["cell"], "count", "left")
-        .fillna({"blocks": 1})
-        .select("*", F.pmod("_tag", "blocks").alias("block"), F.explode(indices(F.col("blocks"))).alias("partner"))
+        _seats(texts, similarity)
+        .withColumn("partner", F.explode(indices(F.col("blocks"))))
         .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
         .select("cell", "low_block", "high_block", "block", *KEY, "rows", "leaders", "text")
     )
@@ -214,6 +263,15 @@ def _links_in_tile(
     return pa.table({"node": keys, "root": roots, "links": links.astype(np.int64)}).filter(links > 0)
 
 
+def _forest_of_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """Each text that the links between the two sides of a tile connect to an earlier one, with the first such text."""
+    left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_left", "is_right"))
+    similar = _jaccard(tile["text"].combine_chunks(), left, right, similarity.ngram) >= similarity.threshold
+    ones, others = np.nonzero(similar)
+    keys, roots = tile.select(KEY).to_struct_array(), local_roots(len(tile), left[ones], right[others])
+    return pa.table({"node": keys, "root": keys.take(roots)}).filter(roots < np.arange(len(tile)))
+
+
 def _jaccard(texts: pa.Array, left: np.ndarray, right: np.ndarray, ngram: int) -> np.ndarray:
     """The similarity of each ``left`` to each ``right`` text, from a matrix of the n-grams that any texts share."""
     hashes, counts = ngram_hashes(texts, ngram)
