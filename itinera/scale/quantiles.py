@@ -99,12 +99,17 @@ def _narrow(values: DataFrame, intervals: Sequence[Sequence]) -> list[Row]:
         .agg(F.min(value).alias("low"), F.max(value).alias("high"), F.count("*").alias("size"))
     )
     so_far = Window.partitionBy("column_name", "below").orderBy(low).rowsBetween(Window.unboundedPreceding, 0)
+    placed = bins.withColumn("first", below + F.sum(size).over(so_far) - size)
+    # The positions of an interval are cut into stretches, by which each bin finds the wanted ones in an equi-join.
+    placed = placed.withColumn("step", F.ceil(F.sum(size).over(Window.partitionBy("column_name", "below")) / _BINS))
+    wanted = searched.select("column_name", below, F.ceil(size / _BINS).alias("step"), F.explode("wanted").alias("at"))
+    wanted = wanted.withColumn("stretch", F.expr("at div step"))
     return (
-        bins.withColumn("passed", F.sum(size).over(so_far) - size)
-        .join(searched.select("column_name", "below", "wanted"), ["column_name", "below"])
-        .withColumn("below", below + F.col("passed"))
-        .withColumn("wanted", F.filter("wanted", lambda at: at.between(below, below + size - 1)))
-        .where(F.size("wanted") > 0)
-        .select("column_name", low, high, size, below, "wanted")
+        placed.withColumn("stretch", F.explode(F.expr("sequence(first div step, (first + size - 1) div step)")))
+        .join(F.broadcast(wanted), ["column_name", "below", "stretch"])
+        .where(F.col("at").between(F.col("first"), F.col("first") + size - 1))
+        .groupBy("column_name", below, low, high, size, "first")
+        .agg(F.collect_list("at").alias("wanted"))
+        .select("column_name", low, high, size, F.col("first").alias("below"), "wanted")
         .collect()
     )
