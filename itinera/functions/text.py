@@ -81,6 +81,13 @@ def audit_country(raw: Column) -> Column:
     return F.when(raw.rlike(rf"^{_TITLE}\z"), raw).otherwise(title_case(strip(audit_label(raw))))
 
 
+def folded_country(raw: Column) -> Column:
+    """A cheap stand-in for ``audit_country`` where keys are only compared: stripped and in lower case."""
+    has_plain_ends = raw.between("!", "~") & F.right(raw, F.lit(1)).between("!", "~")
+    return F.lower(F.when(has_plain_ends, raw).otherwise(strip(audit_label(raw))))
+
+
 def audit_destination(raw: Column) -> Column:
     """The lenient destination key of audits before cleaning: stripped, with one spelling of ``City_``."""
-    return F.regexp_replace(strip(audit_label(raw)), "(?i)city_", "City_")
+    rewritten = F.regexp_replace(strip(audit_label(raw)), "(?i)city_", "City_")
+    return F.when(raw.rlike(r"^City_[0-9]*+\z"), raw).otherwise(rewritten)

@@ -7,10 +7,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from itinera.functions.text import audit_country, audit_destination, audit_label, country_key, strip
+from itinera.functions.text import audit_country, audit_destination, audit_label, country_key, folded_country
 from itinera.operators.cleaning import KEY, resolve_keys
 from itinera.scale.frames import stack, summary_rows
 from itinera.scale.ordering import top_ranked
@@ -70,17 +70,13 @@ def estimated_key_coverage(
     is looked up in blocks that are small enough to be sketched without loss, so however much larger it is than a feed,
     the whole sample of that feed counts.
     """
-
-    def sketch() -> Column:
-        # Two countries are equal in title case just if they are in lower case, which needs no pattern.
-        country = F.lower(strip(audit_label(F.col("country"))))
-        return F.theta_sketch_agg(F.xxhash64(country, audit_destination(F.col("destination"))), sketch_bits)
-
-    marked = stack(rows.select(*KEY, F.lit(feed).alias("dataset")) for feed, rows in feeds.items())
-    sketched = marked.groupBy("dataset").agg(F.count("*").alias("row_count"), sketch().alias("sketch"))
+    key = F.xxhash64(folded_country(F.col("country")), audit_destination(F.col("destination"))).alias("key")
+    sketch = F.theta_sketch_agg("key", sketch_bits).alias("sketch")
+    hashed = stack(rows.select(F.lit(feed).alias("dataset"), key) for feed, rows in feeds.items())
+    sketched = hashed.groupBy("dataset").agg(F.count("*").alias("row_count"), sketch)
     samples = {row.dataset: row for row in sketched.withColumn("keys", F.theta_sketch_estimate("sketch")).collect()}
-    numbered = master.withColumn("block", F.shiftright(F.monotonically_increasing_id(), sketch_bits))
-    blocks = numbered.groupBy("block").agg(sketch().alias("sketch"))
+    block = F.shiftright(F.monotonically_increasing_id(), sketch_bits).alias("block")
+    blocks = master.select(block, key).groupBy("block").agg(sketch)
 
     def line(feed: str) -> dict:
         _, row_count, sample, keys = samples.get(feed, (feed, 0, None, 0))
