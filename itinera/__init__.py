@@ -1,3 +1,3 @@
 """Travel-demand analytics on Spark: from raw feeds to scores, forecasts and marketing recommendations."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -15,7 +15,7 @@ from itinera import plans
 from itinera.forecasting.splits import NotEnoughHistory
 from itinera.forecasting.suites import SuiteSettings
 from itinera.forecasting.trees import GENTLE_BOOSTING
-from itinera.session import build_session
+from itinera.session import TREE_TASKS, build_session
 from itinera.sources.layers import Layers
 from itinera.sources.tables import SourceError
 
@@ -52,7 +52,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("itinera").setLevel(logging.INFO)
-    spark = build_session(arguments.master)
+    spark = build_session(arguments.master, {TREE_TASKS: str(arguments.tree_tasks)} if arguments.tree_tasks else None)
     options = {name: value for name, value in vars(arguments).items() if name in _parameters(arguments.plan)}
     try:
         result = arguments.plan(spark, **options)
@@ -72,12 +72,14 @@ def _parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(plan)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
-        command.set_defaults(plan=plan)
+        command.set_defaults(plan=plan, tree_tasks=None)
         command.add_argument("source_dir", help="the folder of the source tables")
         command.add_argument("--output-dir", help="where to write; by default a new folder in spark.checkpoint.dir")
         command.add_argument("--csv", action="store_true", help="also export the whole result as CSV")
         command.add_argument("--rows", type=int, default=20, help="how many rows to show")
         command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+        if "settings" in _parameters(plan):
+            command.add_argument("--tree-tasks", type=int, help="over how many tasks each tree model is fitted")
         for parameter, (flag, reading) in _OPTIONS.items():
             if parameter in _parameters(plan):
                 command.add_argument(flag, dest=parameter, default=argparse.SUPPRESS, **reading)

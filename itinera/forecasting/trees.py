@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
@@ -13,17 +14,22 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel, Ran
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from itinera.forecasting.binning import Bins, binned
 from itinera.forecasting.features import NUMERIC_FEATURES, TARGET
 from itinera.forecasting.models import BOOSTING, FOREST, Model
 from itinera.forecasting.splits import NotEnoughHistory
 from itinera.scale.frames import literal_frame, stack
 from itinera.scale.joins import KeySizes, lookup_join
-from itinera.session import concurrently
+from itinera.session import concurrently, tree_tasks
 from itinera.sources.storage import enable_checkpoints, is_complete, replacing, stage
 
 SEED = 42
 # The split statistics that a task holds at a time.
 _STATISTICS_MB = 32
+# Every task of a forest sends the same, large amount of split statistics however few rows it has, so the best number
+# of tasks is about the square root of the rows counted in these units. Judging splits keeps a few busy at any size.
+_FOREST_ROW_UNIT, _LEAST_FOREST_TASKS = 1500, 4
+_BOOSTING_ROWS_PER_TASK = 25_000
 _ROW_KEY = ("country", "time_index")
 _INPUTS = {f"input_{name}": name for name in (*NUMERIC_FEATURES, "country_level")}
 _PREDICTION = "_prediction"
@@ -36,16 +42,21 @@ _BINARY = {"ml_attr": {"type": "binary"}}
 class ForestSettings:
     """A random forest in which every feature is eligible at each split.
 
-    The training rows are dealt to ``tasks`` partitions. Bootstrap samples are drawn per partition, so that number is
-    part of the model, like the seed, and nothing about the cluster is. Every task sends the same amount of split
-    statistics, however few rows it has; on large data about one task per million rows is right.
+    The training rows are dealt to ``tasks`` partitions: by default as many as ``spark.itinera.treeTasks`` says, or
+    else a number that grows with the rows. Bootstrap samples are drawn per partition, so that number is part of the
+    model, like the seed, and nothing about the cluster is.
     """
 
     trees: int = 300
-    depth: int = 6
+    depth: int = 7
     min_leaf_rows: int = 2
     bins: int = 32
-    tasks: int = 4
+    tasks: int | None = None
+
+    def for_rows(self, spark: SparkSession, rows: int) -> ForestSettings:
+        """The settings with their number of tasks decided."""
+        by_size = max(math.isqrt(rows // _FOREST_ROW_UNIT) + 1, _LEAST_FOREST_TASKS)
+        return replace(self, tasks=self.tasks or tree_tasks(spark) or by_size)
 
     def estimator(self) -> RandomForestRegressor:
         """The Spark ML estimator."""
@@ -53,27 +64,36 @@ class ForestSettings:
             numTrees=self.trees,
             maxDepth=self.depth,
             minInstancesPerNode=self.min_leaf_rows,
-            maxBins=self.bins,
+            maxBins=self.bins + 1,
             featureSubsetStrategy="all",
             maxMemoryInMB=_STATISTICS_MB,
             seed=SEED,
             predictionCol=_PREDICTION,
         )
 
-    def fit(self, examples: DataFrame, inputs: Sequence[str]) -> PipelineModel:
-        """Fit the ``label`` of the examples."""
-        return PipelineModel(_fit_stages(self.estimator(), examples, inputs, self.tasks))
+    def fit(self, examples: DataFrame, inputs: Sequence[str]) -> list[Transformer]:
+        """The pipeline stages that predict the ``label`` of the examples."""
+        return _fit_stages(self.estimator(), examples, inputs, self.tasks)
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Gradient-boosted trees that start from the mean and minimise the squared error. ``tasks`` is as for a forest."""
+    """Gradient-boosted trees that start from the mean and minimise the squared error.
+
+    Nothing is sampled, so any number of ``tasks`` gives the same model. By default it is ``spark.itinera.treeTasks``,
+    or else all cores of the cluster, as far as there are rows enough to keep them busy.
+    """
 
     trees: int = 100
     depth: int = 3
     learning_rate: float = 0.1
     bins: int = 64
-    tasks: int = 2
+    tasks: int | None = None
+
+    def for_rows(self, spark: SparkSession, rows: int) -> BoostingSettings:
+        """The settings with their number of tasks decided."""
+        by_size = min(rows // _BOOSTING_ROWS_PER_TASK + 1, spark.sparkContext.defaultParallelism)
+        return replace(self, tasks=self.tasks or tree_tasks(spark) or by_size)
 
     def estimator(self) -> GBTRegressor:
         """The Spark ML estimator. It counts the mean as a further tree, and fits each tree to twice the residual."""
@@ -81,15 +101,15 @@ class BoostingSettings:
             maxIter=1 + self.trees,
             maxDepth=self.depth,
             stepSize=self.learning_rate / 2,
-            maxBins=self.bins,
+            maxBins=self.bins + 1,
             lossType="squared",
             seed=SEED,
             weightCol="weight",
             predictionCol=_PREDICTION,
         )
 
-    def fit(self, examples: DataFrame, inputs: Sequence[str]) -> PipelineModel:
-        """Fit the ``label`` of the examples.
+    def fit(self, examples: DataFrame, inputs: Sequence[str]) -> list[Transformer]:
+        """The pipeline stages that predict the ``label`` of the examples.
 
         Spark ML has no setting to start from the mean. It gives its first tree full weight instead, which overfits
         short histories. So each level of that tree is offered a decoy to split off: a marked copy of one example,
@@ -107,7 +127,10 @@ class BoostingSettings:
             *(F.expr(f"double(decoy <=> {level})").alias(mark, metadata=_BINARY) for level, mark in enumerate(marks)),
         )
         unmarked = SQLTransformer(statement=f"SELECT *, {', '.join(f'0D AS {mark}' for mark in marks)} FROM __THIS__")
-        return PipelineModel([unmarked, *_fit_stages(self.estimator(), rows, [*inputs, *marks], self.tasks)])
+        assembler, model = _fit_stages(self.estimator(), rows, [*inputs, *marks], self.tasks)
+        if model.trees[0].featureImportances.toArray()[: len(inputs)].any():
+            raise RuntimeError("The first boosted tree split the real examples instead of giving their mean")
+        return [unmarked, assembler, model]
 
 
 # The second setting for boosting: more trees in smaller steps.
@@ -119,13 +142,8 @@ TreeSettings = Mapping[Model, ForestSettings | BoostingSettings]
 def fit_trees(
     train: DataFrame, inputs: Sequence[str], label: str, settings: TreeSettings
 ) -> dict[Model, PipelineModel]:
-    """Fit several tree models side by side on all of the given rows."""
-    if train.isEmpty():
-        raise NotEnoughHistory("There are no training rows to fit a tree model on")
-    enable_checkpoints(train.sparkSession)
-    examples = train.withColumn("label", F.col(label))
-    fits = {model: partial(chosen.fit, examples, inputs) for model, chosen in settings.items()}
-    return concurrently(train.sparkSession, fits)
+    """Fit several tree models side by side on all of the given rows, binned at their exact quantiles."""
+    return _fit_decided(train, inputs, label, _decided(train, settings))
 
 
 def apply_trees(pipeline: PipelineModel, rows: DataFrame, column: str) -> DataFrame:
@@ -140,11 +158,12 @@ class TreeForecaster:
     The country enters as the distance of its mean training target from that of the average country, so an unseen
     country counts as average. That is the order in which a regression tree splits categories anyway, and unlike one
     indicator per country it is one input and an ordinary table however many countries there are. Trees do not
-    depend on the scale of an input, so nothing is standardised.
+    depend on the scale of an input, so nothing is standardised. The ``settings`` of the fit name its number of tasks.
     """
 
     pipeline: PipelineModel
     country_levels: DataFrame
+    settings: ForestSettings | BoostingSettings
 
     @classmethod
     def fit_all(cls, train: DataFrame, settings: TreeSettings) -> dict[Model, TreeForecaster]:
@@ -152,13 +171,16 @@ class TreeForecaster:
         means = stage(train.groupBy("country").agg(F.avg(TARGET).alias("mean"), F.count("*").alias("count")))
         average = means.agg(F.avg("mean")).first()[0]
         levels = means.select("country", (F.col("mean") - F.lit(average)).alias("country_level"))
-        pipelines = fit_trees(_prepared(train, levels, KeySizes(means, ["country"])), list(_INPUTS), TARGET, settings)
-        return {model: cls(pipeline, levels) for model, pipeline in pipelines.items()}
+        prepared, decided = _prepared(train, levels, KeySizes(means, ["country"])), _decided(train, settings)
+        pipelines = _fit_decided(stage(prepared.select(*_ROW_KEY, TARGET, *_INPUTS)), list(_INPUTS), TARGET, decided)
+        return {model: cls(pipeline, levels, decided[model]) for model, pipeline in pipelines.items()}
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TreeForecaster:
         """Read a forecaster that ``save`` wrote, in this session or an earlier one."""
-        return cls(PipelineModel.load(folder), spark.read.parquet(f"{folder}/country_levels"))
+        pipeline, settings = PipelineModel.load(folder), json.loads(spark.read.text(f"{folder}/settings").first().value)
+        kind = ForestSettings if isinstance(pipeline.stages[-1], RandomForestRegressionModel) else BoostingSettings
+        return cls(pipeline, spark.read.parquet(f"{folder}/country_levels"), kind(**settings))
 
     @staticmethod
     def saved_tag(spark: SparkSession, folder: str) -> str | None:
@@ -169,12 +191,14 @@ class TreeForecaster:
         """Store the forecaster in place of an earlier one. The tag says what it was trained on, and is written last."""
         self.pipeline.write().overwrite().save(folder)
         self.country_levels.write.parquet(f"{folder}/country_levels")
-        replacing(literal_frame(self.country_levels.sparkSession, [[tag]], "value string")).text(f"{folder}/tag")
+        for name, text in (("settings", json.dumps(asdict(self.settings))), ("tag", tag)):
+            line = literal_frame(self.country_levels.sparkSession, [[text]], "value string")
+            replacing(line).text(f"{folder}/{name}")
 
     @property
     def model(self) -> Model:
         """Which of the two tree models this is."""
-        return FOREST if isinstance(self.pipeline.stages[-1], RandomForestRegressionModel) else BOOSTING
+        return FOREST if isinstance(self.settings, ForestSettings) else BOOSTING
 
     def predict(self, rows: DataFrame, column: str, sizes: KeySizes | None = None) -> DataFrame:
         """Add the forecast to rows that hold the numeric features; their own columns stay as they are."""
@@ -190,6 +214,28 @@ class TreeForecaster:
         return literal_frame(self.country_levels.sparkSession, rows, schema)
 
 
+def _decided(train: DataFrame, settings: TreeSettings) -> TreeSettings:
+    rows = train.count()
+    if not rows:
+        raise NotEnoughHistory("There are no training rows to fit a tree model on")
+    return {model: chosen.for_rows(train.sparkSession, rows) for model, chosen in settings.items()}
+
+
+def _fit_decided(
+    train: DataFrame, inputs: Sequence[str], label: str, settings: TreeSettings
+) -> dict[Model, PipelineModel]:
+    enable_checkpoints(train.sparkSession)
+    bins = Bins.fit_all(train, inputs, [chosen.bins for chosen in settings.values()])
+
+    def fit(chosen: ForestSettings | BoostingSettings) -> PipelineModel:
+        binning = bins[chosen.bins].stages()
+        examples = PipelineModel(binning).transform(train.withColumn("label", F.col(label)))
+        columns = list(map(binned, inputs))
+        return PipelineModel([*binning, *chosen.fit(examples.select(*_ROW_KEY, "label", *columns), columns)])
+
+    return concurrently(train.sparkSession, {model: partial(fit, chosen) for model, chosen in settings.items()})
+
+
 def _fit_stages(estimator: Estimator, examples: DataFrame, inputs: Sequence[str], tasks: int) -> list[Transformer]:
     """The assembler of the inputs and the fitted model.
 

@@ -16,6 +16,7 @@ DEFAULT_MAX_GROUP_ROWS = 100_000
 MAX_BATCH_BYTES = "spark.itinera.maxBatchBytes"
 DEFAULT_MAX_BATCH_BYTES = 16 << 30
 STATE_BUCKETS = "spark.itinera.stateBuckets"
+TREE_TASKS = "spark.itinera.treeTasks"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -51,6 +52,11 @@ def state_buckets(spark: SparkSession) -> int:
     return int(spark.conf.get(STATE_BUCKETS, str(shuffle_partitions(spark))))
 
 
+def tree_tasks(spark: SparkSession) -> int | None:
+    """Over how many tasks a tree model is fitted; None if that is left to the number of rows."""
+    return int(spark.conf.get(TREE_TASKS, "0")) or None
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from itinera.forecasting import additive, arima, features, limitations, outlook, sarimax, splits, validation
+from itinera.forecasting.binning import Bins
 from itinera.forecasting.metrics import score_models
 from itinera.forecasting.models import BASELINE, BOOSTING, FOREST, PERSISTENCE
 from itinera.forecasting.scaling import scale_features
@@ -17,7 +18,7 @@ from itinera.forecasting.trees import GENTLE_BOOSTING, BoostingSettings, ForestS
 from itinera.operators.cleaning import clean_market
 from itinera.plans import forecasts, series
 from itinera.scale.frames import literal_frame
-from itinera.session import concurrently
+from itinera.session import TREE_TASKS, concurrently
 from itinera.sources.layers import Layers
 from tests import samples
 from tests.comparing import assert_same_rows, by_sql
@@ -147,6 +148,33 @@ def test_a_forest_depends_neither_on_how_its_rows_are_stored_nor_on_the_shuffle_
     assert_same_rows(predictions(spark, 1), predictions(strained, 5))
 
 
+def test_bins_lie_at_the_quantiles_and_none_is_nearly_empty(spark):
+    tied = F.when(F.col("id") < 499, 0).when(F.col("id") < 502, 1).otherwise(2)
+    rows = spark.range(1001).withColumns({"tied": tied, "flat": F.lit(3.0)})
+    bins = Bins.fit_all(rows, ["id", "tied", "flat"], [2, 4])
+    assert bins[2].cuts == {"id": [500], "tied": [1], "flat": []}
+    assert bins[4].cuts == {"id": [250, 500, 750], "tied": [1], "flat": []}
+
+
+def test_boosting_grows_the_same_trees_on_two_tasks_and_on_sixteen(spark):
+    inputs = {name: F.hash("id", F.lit(name)) / 2**31 for name in ("a", "b", "c", "noise")}
+    rows = spark.range(40_000).withColumns({"country": F.lit("Ost"), "time_index": F.col("id"), **inputs})
+    rows = rows.withColumn("y", F.expr("sin(3 * a) + b * c + noise / 5"))
+    settings = {tasks: BoostingSettings(trees=4, tasks=tasks) for tasks in (2, 16)}
+    few, many = (apply_trees(fitted, rows, "guess") for fitted in fit_trees(rows, "abc", "y", settings).values())
+    assert_same_rows(few.where("id < 3000"), many.where("id < 3000"))
+
+
+def test_the_tasks_of_a_fit_follow_the_rows_unless_the_session_or_the_caller_sets_them(spark):
+    def tasks(session, rows: int, **given) -> list[int]:
+        return [kind(**given).for_rows(session, rows).tasks for kind in (ForestSettings, BoostingSettings)]
+
+    assert tasks(spark, 300) == [4, 1] and tasks(spark, 10**9) == [817, spark.sparkContext.defaultParallelism]
+    session = spark.newSession()
+    session.conf.set(TREE_TASKS, "24")
+    assert tasks(session, 300) == [24, 24] and tasks(session, 300, tasks=3) == [3, 3]
+
+
 def test_an_overflowing_feature_or_an_unseen_country_does_not_stop_the_forest(spark, tmp_path):
     market = samples.monthly(Ost=[1e200, *seasonal(30)], Unseen=[None] * 28 + [5, 6, 7])
     rows = forecasts.forest_forecast(spark, samples.write_sources(tmp_path, market_signals=market), samples.FEW_TREES)
