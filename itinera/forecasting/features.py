@@ -37,6 +37,7 @@ HISTORY_FEATURES = (
     *(f"lag_{rows}" for rows in LAGS),
     *(f"rolling_{name}_{rows}" for name, (_, sizes) in ROLLING.items() for rows in sizes),
 )
+_FILLABLE = (*COUNTRY_FEATURES, *HISTORY_FEATURES)
 CALENDAR_FEATURES = {"month": F.month, "month_num": F.month, "quarter": F.quarter, "year": F.year}
 NUMERIC_FEATURES = (*COUNTRY_FEATURES, "market_signal", *HISTORY_FEATURES, *CALENDAR_FEATURES, "time_index")
 # What the per-country models may explain demand by.
@@ -109,14 +110,22 @@ def feature_rows(market: DataFrame, context: DataFrame, train_medians: bool = Fa
     Gaps are filled with the median over all rows, or with ``train_medians`` over the training periods alone, which
     keeps even that trace of the hold-out away from the models.
     """
+    return with_gaps_filled(unfilled_rows(market, context), train_medians)
+
+
+def unfilled_rows(market: DataFrame, context: DataFrame) -> DataFrame:
+    """The ``feature_rows`` with their gaps still open, stored."""
     sizes = KeySizes.counted(market, ["country"])
     joined = lookup_join(demand_windows(market, sizes), context, ["country"], sizes=sizes).withColumns(
         {"market_signal": F.col("demand_index")} | {name: part("period") for name, part in CALENDAR_FEATURES.items()}
     )
-    fillable = (*COUNTRY_FEATURES, *HISTORY_FEATURES)
-    rows = stage(joined.select(*ROW, "demand_index", TARGET, "market_signal", *fillable, *CALENDAR_FEATURES))
+    return stage(joined.select(*ROW, "demand_index", TARGET, "market_signal", *_FILLABLE, *CALENDAR_FEATURES))
+
+
+def with_gaps_filled(rows: DataFrame, train_medians: bool = False) -> DataFrame:
+    """Turn ``unfilled_rows`` into ``feature_rows``."""
     learn_from = splits.train_rows(splits.with_holdout(labelled(rows))) if train_medians else rows
-    return fill_with_medians(rows, fillable, learn_from)
+    return fill_with_medians(rows, _FILLABLE, learn_from)
 
 
 def labelled(rows: DataFrame) -> DataFrame:

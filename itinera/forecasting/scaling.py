@@ -26,15 +26,20 @@ def scale_features(dataset: DataFrame, features: Sequence[str] = NUMERIC_FEATURE
         dataset = fill_with_medians(dataset, with_gaps, learn_from=train_rows(dataset))
 
     train = train_rows(dataset)
-    constant = F.min("value") == F.max("value")
-    mean = F.when(constant, F.min("value")).otherwise(F.avg("value"))
-    deviation = F.when(constant, 1.0).otherwise(F.stddev_pop("value"))
-    statistics = long_values(train, features).groupBy("column_name").agg(F.array(mean, deviation))
-    learned = dict(statistics.collect())
+    learned = centres_and_spreads(train, features)
 
     def z_score(name: str) -> Column:
-        centre, spread = learned.get(name, (None, 1.0))
+        centre, spread = learned[name]
         return ((F.col(name) - F.lit(centre)) / spread).alias(f"z_{name}")
 
     encoded = lookup_join(dataset, country_codes(train, "country_slot"), ["country"])
     return encoded.select("country", "time_index", "split", "country_slot", *map(z_score, features))
+
+
+def centres_and_spreads(rows: DataFrame, features: Sequence[str]) -> dict[str, Sequence[float | None]]:
+    """Each feature's mean and population standard deviation. That is 1 for a constant, and no values give no mean."""
+    constant = F.min("value") == F.max("value")
+    mean = F.when(constant, F.min("value")).otherwise(F.avg("value"))
+    deviation = F.when(constant, 1.0).otherwise(F.stddev_pop("value"))
+    learned = dict(long_values(rows, features).groupBy("column_name").agg(F.array(mean, deviation)).collect())
+    return {name: learned.get(name, (None, 1.0)) for name in features}

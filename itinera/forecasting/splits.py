@@ -32,6 +32,11 @@ def held_out_rows(rows: DataFrame) -> DataFrame:
 
 def with_holdout(rows: DataFrame, train_share: float = TRAIN_SHARE) -> DataFrame:
     """Add ``split``: the first ``train_share`` of the distinct periods train, the rest test. One cutoff serves all."""
+    return _with_split(rows, F.col("period") >= holdout_cutoff(rows, train_share))
+
+
+def holdout_cutoff(rows: DataFrame, train_share: float = TRAIN_SHARE) -> Column:
+    """The first period of the hold-out, as a constant."""
     if not 0 < train_share < 1:
         raise ValueError("train_share must lie between 0 and 1")
     # The set of periods is bounded by the calendar, not by the number of rows.
@@ -40,7 +45,7 @@ def with_holdout(rows: DataFrame, train_share: float = TRAIN_SHARE) -> DataFrame
     cutoff = rows.agg(F.get(periods, place).cast("string")).first()[0]
     if cutoff is None:
         raise NotEnoughHistory("A chronological hold-out needs at least two periods that have a next value")
-    return _with_split(rows, F.col("period") >= F.lit(cutoff).cast("date"))
+    return F.lit(cutoff).cast("date")
 
 
 def with_last_months_held_out(rows: DataFrame, months: int = TEST_MONTHS) -> DataFrame:

@@ -5,16 +5,20 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from itinera import __version__
 from itinera.forecasting import baselines, drift, features, limitations, splits
 from itinera.forecasting.metrics import score_models
 from itinera.forecasting.models import BASELINES
+from itinera.forecasting.preprocessor import VECTOR, Preprocessor
 from itinera.forecasting.scaling import scale_features
 from itinera.operators.gold import score, signals_from_raw
 from itinera.plans.processing import clean_market
 from itinera.plans.scoring import gold_table
+from itinera.sources.layers import MODELS, REPORTS, Layers
 from itinera.sources.storage import stage
-from itinera.sources.tables import read_datasets, read_names
+from itinera.sources.tables import fingerprint, read_datasets, read_names, source_paths, standing_folder
 
 
 def country_features(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -69,6 +73,22 @@ def scaled_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return scale_features(splits.with_holdout(modeling_dataset(spark, source_dir)))
 
 
+def model_inputs(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store one input vector for every row from the hold-out on, by the saved preprocessor, and list their entries.
+
+    The preprocessor is fitted on the training rows and saved first, unless one is saved for this input. Without
+    ``output_dir`` it is kept in the shared folder, where later sessions find it.
+    """
+    preprocessor, rows = Inputs(spark, source_dir).preprocessor_and_new_rows(output_dir)
+    return store_vectors(Layers(spark, output_dir), preprocessor, rows)
+
+
+def store_vectors(layers: Layers, preprocessor: Preprocessor, rows: DataFrame) -> DataFrame:
+    """Store the input vector of each row, and return the entries of the stored vectors."""
+    vectors = layers.write(REPORTS, "model_inputs", preprocessor.transform(rows).select(*features.ROW, VECTOR))
+    return preprocessor.entries(vectors, ["country", "time_index"])
+
+
 def feature_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each model input, how far its distribution in the hold-out lies from that in training, from 0 to 1."""
     return drift.feature_drift(splits.with_holdout(modeling_dataset(spark, source_dir)))
@@ -108,3 +128,15 @@ class Inputs:
     def feature_rows(self, train_medians: bool = False) -> DataFrame:
         """Every market row with all numeric features, including each country's last, which has no target yet."""
         return features.feature_rows(self.market, features.country_features(score(self.signals)), train_medians)
+
+    def preprocessor_and_new_rows(self, output_dir: str | None) -> tuple[Preprocessor, DataFrame]:
+        """The preprocessor for these sources as loaded from storage, and the rows after its training, gaps and all."""
+        spark, source_dir = self._sources
+        layers = Layers(spark, output_dir or standing_folder(spark, "preprocessor", source_dir))
+        rows = features.unfilled_rows(self.market, features.country_features(score(self.signals)))
+        is_new = F.col("period") >= splits.holdout_cutoff(features.labelled(rows))
+        folder = layers.path(MODELS, "preprocessor")
+        tag = f"{fingerprint(spark, source_paths(source_dir))}-{__version__}"
+        if Preprocessor.saved_tag(spark, folder) != tag:
+            Preprocessor.fit(features.labelled(features.with_gaps_filled(rows)).where(~is_new)).save(folder, tag)
+        return Preprocessor.load(spark, folder), rows.where(is_new)

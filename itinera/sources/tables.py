@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Iterable
 from functools import partial
 
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itinera.session import concurrently
+from itinera.sources.storage import exists, shared_root
 
 log = logging.getLogger(__name__)
 
@@ -127,6 +129,17 @@ def source_paths(source_dir: str) -> list[str]:
     return [table_path(source_dir, table) for table in (*DATASETS.values(), "destination_names")]
 
 
+def has_sources(spark: SparkSession, source_dir: str) -> bool:
+    """Whether the five datasets and the lookup of names are all there."""
+    return all(exists(spark, path) for path in source_paths(source_dir))
+
+
+def standing_folder(spark: SparkSession, purpose: str, source_dir: str, *settings: object) -> str:
+    """The place in the shared folder where every session keeps one kind of result for this source folder."""
+    name = uuid.uuid5(uuid.NAMESPACE_URL, repr((str(source_dir).rstrip("/"), *settings)))
+    return f"{shared_root(spark)}/{purpose}-{name.hex}"
+
+
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A short text that changes whenever a file under these paths is added, removed or rewritten. Reads no content."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
