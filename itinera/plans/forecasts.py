@@ -12,6 +12,7 @@ from itinera import __version__
 from itinera.forecasting import additive, features, limitations, outlook, regressions, sarimax, suites, validation
 from itinera.forecasting.metrics import rank_models
 from itinera.forecasting.models import ADDITIVE, BOOSTING, FOREST, SARIMAX, SHORT_SUITE
+from itinera.forecasting.monitoring import monitor
 from itinera.forecasting.splits import held_out_rows, train_rows, with_holdout
 from itinera.forecasting.suites import Comparison, Forecasts, SuiteSettings
 from itinera.forecasting.trees import TreeForecaster
@@ -19,7 +20,7 @@ from itinera.operators.gold import score
 from itinera.operators.publish import store_gold
 from itinera.operators.statistics import edge_histogram
 from itinera.plans.series import Inputs, modeling_dataset
-from itinera.session import concurrently
+from itinera.session import concurrently, tree_tasks
 from itinera.sources.layers import GOLD, MODELS, REPORTS, Layers
 from itinera.sources.storage import shared_root
 from itinera.sources.tables import fingerprint, source_paths
@@ -140,6 +141,20 @@ def residual_histogram(
     return histogram.select("bin", model, "lower_edge", "upper_edge", F.col("value_count").alias("residual_count"))
 
 
+def forecast_monitoring(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: SuiteSettings = STANDARD
+) -> DataFrame:
+    """Store and return each model's errors per month and per country, flagged where persistence does better.
+
+    The stored forecasts are judged, and models are fitted only if there are none. Without ``output_dir`` the forecasts
+    are kept in the shared folder under their tag, where later sessions find them.
+    """
+    folder = output_dir or f"{shared_root(spark)}/forecasts-{model_tag(spark, source_paths(source_dir), settings)}"
+    layers = Layers(spark, folder)
+    report = monitor(stored_forecasts(layers, source_dir, settings).predictions)
+    return layers.write(REPORTS, "forecast_monitoring", report)
+
+
 def saved_model_scoring(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, settings: SuiteSettings = STANDARD
 ) -> DataFrame:
@@ -192,7 +207,12 @@ def store_full_suite(
 
 def model_tag(spark: SparkSession, paths: list[str], settings: SuiteSettings) -> str:
     """Names what a model is trained on: these source files, with these settings, by this version of the library."""
-    return f"{fingerprint(spark, paths)}-{zlib.crc32(repr(settings.full).encode()):08X}-{__version__}"
+    return f"{fingerprint(spark, paths)}-{settings_tag(spark, settings)}"
+
+
+def settings_tag(spark: SparkSession, settings: SuiteSettings) -> str:
+    """The end of a ``model_tag``, which does not depend on the sources."""
+    return f"{zlib.crc32(repr((settings.full, tree_tasks(spark))).encode()):08X}-{__version__}"
 
 
 def stored_forecasts(layers: Layers, source_dir: str, settings: SuiteSettings) -> Forecasts:
