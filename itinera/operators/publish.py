@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -12,14 +13,16 @@ from itinera.operators.gold import GOLD_COLUMNS, priority_order, score
 from itinera.operators.profiling import column_profile, overview
 from itinera.operators.recommend import MAX_PER_COUNTRY, RECOMMENDATION_COLUMNS, TOTAL_BUDGET, recommend
 from itinera.scale.frames import literal_frame
+from itinera.session import concurrently
 from itinera.sources.layers import GOLD, PROCESSED, REPORTS, Layers
-from itinera.sources.storage import OwnFolders, completed_at, subfolders
+from itinera.sources.storage import OwnFolders, completed_at, is_folder, subfolders
 
 CLEAN_TABLES = {dataset: f"clean_{dataset}" for dataset in CLEAN_COLUMNS}
 GOLD_TABLE = "gold_table"
 RECOMMENDATIONS = "recommendations"
 QUALITY_SUMMARY, RATE_COLUMNS = "quality_summary", ("dataset", "missing_rate")
 DATASET_OVERVIEW = "dataset_overview"
+SOURCE_AUDIT = "source_audit"
 OVERVIEW_COLUMNS = ("dataset", "row_count", "column_count", "duplicate_rows", "missing_cells")
 
 _RUN_TAG = "run_tag"
@@ -43,8 +46,12 @@ def stored_clean(layers: Layers) -> dict[str, DataFrame] | None:
 
 def store_quality(layers: Layers, clean: Mapping[str, DataFrame]) -> DataFrame:
     """Store what the quality page shows about the clean datasets, and return the profile of their columns."""
-    reports = {QUALITY_SUMMARY: column_profile(clean.items()), DATASET_OVERVIEW: overview(clean)}
-    return layers.write_all(REPORTS, reports)[QUALITY_SUMMARY]
+    return layers.write_all(REPORTS, quality_reports(clean))[QUALITY_SUMMARY]
+
+
+def quality_reports(clean: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The reports behind the quality page, by name."""
+    return {QUALITY_SUMMARY: column_profile(clean.items()), DATASET_OVERVIEW: overview(clean)}
 
 
 def store_gold(layers: Layers, destination_signals: DataFrame) -> DataFrame:
@@ -86,19 +93,28 @@ def run_tag(layers: Layers) -> str | None:
 class Releases:
     """Replaces the gold table and the recommendations in one step, for a job that runs while they are being read.
 
-    Each release is a new, numbered output folder. It counts from the moment that its second table is complete.
+    Each release is a new, numbered output folder. It counts once its last table, the recommendations, is complete.
     """
 
     def __init__(self, layers: Layers):
         self._layers = layers
         self._own = OwnFolders(layers.spark)
 
-    def publish(self, destination_signals: DataFrame) -> None:
-        """Score the destinations, release both tables, and remove this writer's outdated releases."""
+    def publish(
+        self,
+        destination_signals: DataFrame,
+        reports: Mapping[str, DataFrame] | None = None,
+        max_per_country: int = MAX_PER_COUNTRY,
+    ) -> None:
+        """Score the destinations, release both tables with any reports, and remove this writer's outdated releases."""
         numbers = _release_numbers(self._layers)
         folder = self._own.claim(self._layers.path(RELEASES, str(max(numbers, default=0) + 1)))
         release = Layers(self._layers.spark, folder)
-        store_recommendations(release, store_gold(release, destination_signals))
+        writes = {
+            GOLD: partial(store_gold, release, destination_signals),
+            REPORTS: partial(release.write_all, REPORTS, reports or {}),
+        }
+        store_recommendations(release, concurrently(release.spark, writes)[GOLD], max_per_country)
         self._own.remove(self._layers.path(RELEASES, str(number)) for number in numbers[_EARLIER_RELEASES:])
 
 
@@ -112,5 +128,23 @@ def current_release(layers: Layers) -> Layers:
     return layers
 
 
+def is_servable(layers: Layers) -> bool:
+    """Whether the output folder has a complete release, or a gold layer that no unfinished batch has touched."""
+    release = current_release(layers)
+    return release is not layers or (layers.has(GOLD, RECOMMENDATIONS) and not has_unfinished_run(layers))
+
+
+def has_unfinished_run(layers: Layers) -> bool:
+    """Whether a batch is replacing the tables of the output folder, or was stopped while doing so."""
+    return is_folder(layers.spark, layers.path(REPORTS, _RUN_TAG)) and run_tag(layers) is None
+
+
+def edition(layers: Layers) -> tuple:
+    """A value that changes with every release and every batch run. It comes from file listings alone."""
+    release = current_release(layers)
+    marks = (release.path(GOLD, RECOMMENDATIONS), layers.path(REPORTS, _RUN_TAG))
+    return release.root, *(completed_at(layers.spark, folder) for folder in marks)
+
+
 def _release_numbers(layers: Layers) -> list[int]:
     return sorted(map(int, subfolders(layers.spark, f"{layers.root}/{RELEASES}")), reverse=True)

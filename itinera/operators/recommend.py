@@ -9,6 +9,7 @@ from itinera.functions.labels import fixed
 from itinera.functions.numeric import to_hundreds
 from itinera.operators.cleaning import KEY
 from itinera.operators.gold import priority_order
+from itinera.scale.frames import stack
 from itinera.scale.ordering import top_per_group, with_running_total
 from itinera.sources.storage import stage
 
@@ -94,6 +95,22 @@ def funded(recommendations: DataFrame, ceiling: float = TOTAL_BUDGET) -> DataFra
     return spent.where(F.col("_spent") <= ceiling).drop("_spent")
 
 
+def movements(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Each destination that either set of planned recommendations has: whether it entered, left, moved or was kept."""
+    figures = {"rank": "rank_country", "priority": "marketing_priority", "budget": "planned_budget"}
+    sides = {"previous": previous, "current": current}
+    both = stack(rows.select(*KEY, F.struct(*figures.values()).alias(side)) for side, rows in sides.items())
+    movement = (
+        F.when(F.isnull("previous"), "entered")
+        .when(F.isnull("current"), "left")
+        .when(F.col("previous.rank_country") != F.col("current.rank_country"), "moved")
+        .otherwise("kept")
+    )
+    columns = (F.col(side)[column].alias(f"{side}_{name}") for name, column in figures.items() for side in sides)
+    paired = both.groupBy(*KEY).agg(*(F.max(side).alias(side) for side in sides))
+    return paired.select(*KEY, movement.alias("movement"), *columns)
+
+
 def _reason() -> Column:
     figures = (fixed(F.col(name), decimals, _REASON_TOLERANCE) for name, decimals in REASON_FIGURES.items())
     return F.format_string(REASON, *(F.coalesce(figure, F.lit("nan")) for figure in figures))

@@ -14,14 +14,13 @@ from itinera.operators import dashboard, publish, recommend
 from itinera.operators.downloads import export_selections
 from itinera.operators.selections import Selections, selected_forecasts
 from itinera.plans.batch import store_page_tables
-from itinera.plans.forecasts import STANDARD, model_tag, stored_forecasts
+from itinera.plans.forecasts import STANDARD, model_tag, settings_tag, stored_forecasts
 from itinera.plans.scoring import gold_signals, gold_table
 from itinera.plans.series import baseline_forecasts, series_history
 from itinera.scale.frames import stack
 from itinera.serving import StoredRun
 from itinera.sources.layers import Layers
-from itinera.sources.storage import shared_root
-from itinera.sources.tables import read_datasets, read_names, read_table, source_paths
+from itinera.sources.tables import has_sources, read_datasets, read_names, read_table, source_paths, standing_folder
 
 
 def stored_run_dashboard(
@@ -33,15 +32,20 @@ def stored_run_dashboard(
 ) -> DataFrame:
     """Serve all four pages from a stored run, made first if there is none for this input, and return their headlines.
 
-    Without ``output_dir`` the run is kept in the shared folder under its tag, where later sessions find it.
+    If the sources are gone, a complete run with the same settings is served as it is. Without ``output_dir`` the run
+    is kept in the shared folder, where later sessions find it.
     """
-    tag = f"{model_tag(spark, source_paths(source_dir), settings)}-{max_per_country}"
-    layers = Layers(spark, output_dir or f"{shared_root(spark)}/dashboard-{tag}")
-    if publish.run_tag(layers) != tag:
+    made_with = f"{settings_tag(spark, settings)}-{max_per_country}"
+    layers = Layers(spark, output_dir or standing_folder(spark, "dashboard", source_dir, made_with))
+    stored_tag = publish.run_tag(layers) or ""
+    if has_sources(spark, source_dir) or not stored_tag.endswith(made_with):
         raw, names = read_datasets(spark, source_dir), read_names(spark, source_dir)
-        with publish.tagged_run(layers, tag):
-            store_page_tables(layers, raw, names, settings, max_per_country)
-    return StoredRun(spark, layers.root).headlines()
+        tag = f"{model_tag(spark, source_paths(source_dir), settings)}-{max_per_country}"
+        if stored_tag != tag:
+            with publish.tagged_run(layers, tag):
+                store_page_tables(layers, raw, names, settings, max_per_country)
+    with StoredRun(spark, layers.root) as run:
+        return run.headlines()
 
 
 def filter_options(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from itinera.operators import cleaning, governance, keys, profiling
-from itinera.operators.publish import store_clean
+from itinera.operators.publish import SOURCE_AUDIT, store_clean
+from itinera.sources.audit import AuditedSources
 from itinera.sources.layers import REPORTS, Layers
 from itinera.sources.tables import read_dataset, read_datasets, read_names
 
@@ -58,7 +59,7 @@ def clean_campaigns(spark: SparkSession, source_dir: str) -> DataFrame:
 def processed_layer(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Put the state of the raw data on record, store the five clean datasets, and show what cleaning changed."""
     layers = Layers(spark, output_dir)
-    raw, names = read_datasets(spark, source_dir), read_names(spark, source_dir)
+    raw, sources = read_datasets(spark, source_dir), AuditedSources(spark, source_dir)
     reports = {
         "raw_quality_profile": profiling.column_profile(raw.items()),
         "coercion_rejects": governance.conversion_counts(raw),
@@ -66,7 +67,8 @@ def processed_layer(spark: SparkSession, source_dir: str, output_dir: str | None
     budgets = layers.write_all(REPORTS, reports)["coercion_rejects"].where("column_name = 'campaign_budget'").first()
     if budgets.rejected_count:
         log.warning("%d campaign budgets were not numeric", budgets.rejected_count)
-    clean = store_clean(layers, cleaning.clean_datasets(raw, names))
+    clean = store_clean(layers, cleaning.clean_datasets(sources.datasets, sources.names))
+    layers.write(REPORTS, SOURCE_AUDIT, sources.report())
     return layers.write(REPORTS, "cleaning_changes", profiling.before_and_after(raw, clean))
 
 

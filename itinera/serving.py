@@ -1,8 +1,10 @@
-"""The pages of the dashboard, served from a stored run alone."""
+"""The pages of the dashboard, served from a stored run alone and kept in the executors' memory."""
 
 from __future__ import annotations
 
-from functools import cached_property
+import uuid
+from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,50 +13,143 @@ from itinera.forecasting import suites
 from itinera.functions.numeric import total
 from itinera.operators import dashboard, governance, publish, recommend
 from itinera.operators.gold import GOLD_COLUMNS
-from itinera.scale.frames import named, settled
+from itinera.scale.frames import literal_frame, named, settled
+from itinera.session import concurrently
 from itinera.sources.layers import GOLD, REPORTS, Layers
+from itinera.sources.tables import SourceError
 
 Page = dict[str, DataFrame]
 
+_QUALITY_COLUMNS = {publish.QUALITY_SUMMARY: publish.RATE_COLUMNS, publish.DATASET_OVERVIEW: publish.OVERVIEW_COLUMNS}
+
 
 class StoredRun:
-    """The output folder of a batch run, in this session or a later one.
+    """A reader of an output folder, in the session that wrote it or any other. Threads may share one.
 
     Each page is a set of tables by name. Nothing is cleaned, scored, picked or trained again, so the pages follow
-    the settings that the run was made with and need no source. A missing table raises ``SourceError``.
+    the settings that the run was made with and need no source. The first page loads the current release into memory.
+    Later ones only look whether a newer release or batch run is complete, which then takes its place. Until then the
+    kept one is served, so no page mixes two. A page whose tables are missing raises ``SourceError``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._layers = Layers(spark, folder)
-        self._release = publish.current_release(self._layers)
+        self._layers, self._lock = Layers(spark, folder), Lock()
+        self._edition: tuple | None = None
+        self._release: ServedRelease | None = None
+
+    def __enter__(self) -> StoredRun:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.close()
+
+    def release(self) -> ServedRelease:
+        """The newest complete release, in memory. Several pages that must agree are taken from one such object."""
+        with self._lock:
+            edition = publish.edition(self._layers)
+            if edition != self._edition and publish.is_servable(self._layers):
+                self._replace(ServedRelease(self._layers))
+            if not self._release:
+                raise SourceError(f"{self._layers.root} holds no complete run or release")
+            self._edition = edition
+            return self._release
+
+    def close(self) -> None:
+        """Free the memory. Another page would load the release again."""
+        with self._lock:
+            self._replace(None)
+
+    def overview_page(self) -> Page:
+        """See ``ServedRelease.overview_page``."""
+        return self.release().overview_page()
+
+    def quality_page(self) -> Page:
+        """See ``ServedRelease.quality_page``."""
+        return self.release().quality_page()
+
+    def forecast_page(self) -> Page:
+        """See ``ServedRelease.forecast_page``."""
+        return self.release().forecast_page()
+
+    def recommendation_page(self) -> Page:
+        """See ``ServedRelease.recommendation_page``."""
+        return self.release().recommendation_page()
+
+    def headlines(self) -> DataFrame:
+        """See ``ServedRelease.headlines``."""
+        return self.release().headlines()
+
+    def _replace(self, release: ServedRelease | None) -> None:
+        if self._release:
+            self._release.free()
+        self._release, self._edition = release, None
+
+
+class ServedRelease:
+    """The serving tables of the current release of an output folder, cached on the executors.
+
+    They spill to disk if memory is short, and what a lost executor held is read again from the release. A release has
+    no forecasts, and one by a stream no quality reports; those come from the folder's batch run, if that is complete.
+    """
+
+    def __init__(self, layers: Layers):
+        self._spark, self._cached = layers.spark, []
+        release = publish.current_release(layers)
+        places = [release] if publish.has_unfinished_run(layers) else [release, layers]
+        loads = {
+            "gold": lambda: self._kept(release.read(GOLD, publish.GOLD_TABLE, GOLD_COLUMNS)),
+            "advice": partial(self._load_advice, release),
+            "quality": partial(self._load_quality, places),
+            "forecasts": partial(self._load_forecasts, places[-1]),
+        }
+        self._gold, advice, self._quality, self._forecasts = concurrently(self._spark, loads).values()
+        self._planned, self._plan = advice
+        no_forecasts = literal_frame(self._spark, [], "country string, period date")
+        spans = suites.forecast_spans(self._forecasts.predictions if self._forecasts else no_forecasts)
+        # These two pass through the shared folder, which a page should not have to.
+        ranked = {
+            "filter_options": lambda: self._kept(dashboard.filter_options(self._gold, spans)),
+            "country_summary": lambda: self._kept(dashboard.country_summary(dashboard.default_view(self._gold))),
+        }
+        self._options, self._countries = concurrently(self._spark, ranked).values()
+
+    def planned(self) -> DataFrame:
+        """The recommendations with their planned budgets."""
+        return self._planned
+
+    def free(self) -> None:
+        """Drop the tables from memory. Pages that were handed out still work, by reading the release's files."""
+        for table in reversed(self._cached):
+            table.unpersist()
 
     def overview_page(self) -> Page:
         """The pick-lists, the headline figures, the demand map and the best destinations."""
-        view, spans = dashboard.default_view(self._gold), suites.forecast_spans(self._forecasts.predictions)
+        view = dashboard.default_view(self._gold)
         return {
-            "filter_options": dashboard.filter_options(self._gold, spans),
-            "executive_kpis": dashboard.executive_kpis(view, recommend.budget_plan(self._recommendations)),
-            "country_summary": dashboard.country_summary(view),
+            "filter_options": self._options,
+            "executive_kpis": dashboard.executive_kpis(view, self._plan),
+            "country_summary": self._countries,
             "top_destinations": dashboard.top_destinations(view),
         }
 
     def quality_page(self) -> Page:
         """The headline quality scores and the grade of each dataset."""
-        profile = self._layers.read(REPORTS, publish.QUALITY_SUMMARY, publish.RATE_COLUMNS)
-        overview = self._layers.read(REPORTS, publish.DATASET_OVERVIEW, publish.OVERVIEW_COLUMNS)
+        if not self._quality:
+            raise SourceError("No quality reports are stored")
         return {
-            "governance_scorecard": governance.scorecard(profile),
-            "dataset_controls": governance.dataset_controls(overview),
+            "governance_scorecard": governance.scorecard(self._quality[publish.QUALITY_SUMMARY]),
+            "dataset_controls": governance.dataset_controls(self._quality[publish.DATASET_OVERVIEW]),
         }
 
     def forecast_page(self) -> Page:
         """The best model's forecasts against actual demand, and the ranking of all models."""
+        if not self._forecasts:
+            raise SourceError("No forecasts are stored")
         return {"best_forecast_view": self._forecasts.view(), "model_comparison": self._forecasts.performance}
 
     def recommendation_page(self) -> Page:
         """The cards of the best recommendations, overall and per country."""
-        planned = recommend.with_planned_budget(self._recommendations)
-        return {"recommendation_cards": dashboard.recommendation_cards(planned)}
+        return {"recommendation_cards": dashboard.recommendation_cards(self._planned)}
 
     def headlines(self) -> DataFrame:
         """One row with the main figures of all four pages."""
@@ -77,17 +172,29 @@ class StoredRun:
             | {name: F.max_by(name, best) for name in ("mae", "rmse", "mape")},
         }
         parts = {name: tables[name].agg(F.struct(*named(wanted))).scalar() for name, wanted in figures.items()}
-        row = settled(self._layers.spark.range(1).select(*named(parts)))
+        row = settled(self._spark.range(1).select(*named(parts)))
         return row.select(*(f"{name}.*" for name in parts))
 
-    @cached_property
-    def _gold(self) -> DataFrame:
-        return self._release.read(GOLD, publish.GOLD_TABLE, GOLD_COLUMNS)
-
-    @cached_property
-    def _recommendations(self) -> DataFrame:
-        return self._release.read(GOLD, publish.RECOMMENDATIONS, recommend.RECOMMENDATION_COLUMNS)
-
-    @cached_property
-    def _forecasts(self) -> suites.Forecasts:
-        return suites.Forecasts.read(self._layers)
+    def _load_advice(self, release: Layers) -> tuple[DataFrame, DataFrame]:
+        stored = self._kept(release.read(GOLD, publish.RECOMMENDATIONS, recommend.RECOMMENDATION_COLUMNS))
+        budget = recommend.portfolio_budget(stored)
+        return recommend.with_planned_budget(stored, budget), self._kept(recommend.budget_plan(stored, budget))
+
+    def _load_quality(self, places: list[Layers]) -> Page | None:
+        for place in places:
+            if all(place.has(REPORTS, name) for name in _QUALITY_COLUMNS):
+                return {name: self._kept(place.read(REPORTS, name, own)) for name, own in _QUALITY_COLUMNS.items()}
+        return None
+
+    def _load_forecasts(self, place: Layers) -> suites.Forecasts | None:
+        if not suites.Forecasts.are_stored(place):
+            return None
+        stored = suites.Forecasts.read(place)
+        return suites.Forecasts(self._kept(stored.predictions), self._kept(stored.performance), stored.best)
+
+    def _kept(self, table: DataFrame) -> DataFrame:
+        """Cache a table now. Equal plans would share its cache, so a filter that drops nothing makes it private."""
+        own = table.where(F.lit(uuid.uuid4().hex).isNotNull()).persist()
+        self._cached.append(own)
+        own.count()
+        return own

@@ -63,6 +63,12 @@ def test_the_batch_reports_what_it_stored(results, stored, small_dir):
         assert_same_rows(stored(name), by_sql(name, small_dir))
 
 
+def test_the_batch_stores_the_shape_of_each_source(stored, small_dir):
+    audit = stored("source_audit").to_pylist()
+    shapes = [pq.read_table(table_path(small_dir, row["table_name"])).shape for row in audit]
+    assert len(audit) == 6 and [(row["row_count"], row["column_count"]) for row in audit] == shapes
+
+
 @pytest.mark.parametrize("name", ["gold_table", "recommendations"])
 def test_gold_tables_are_stored_best_first(stored, name):
     assert stored(name).to_pandas()["marketing_priority"].fillna(-1).is_monotonic_decreasing
@@ -127,6 +133,7 @@ def test_the_saved_model_predicts_as_it_did_before_saving(spark, stored, output_
     columns = [*features.ROW, forecaster.model.column]
     again = forecaster.predict(held_out, forecaster.model.column).select(*columns)
     assert_same_rows(again, stored("forecast_predictions").select(columns))
+    assert forecaster.settings == samples.FEW_TREES.full[forecaster.model].for_rows(spark, 1)
 
 
 def test_scoring_reuses_the_model_saved_for_its_input(spark, results, small_dir, output_dir):

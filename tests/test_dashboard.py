@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -169,6 +171,11 @@ def test_a_stored_run_serves_all_pages_with_its_own_limit_and_no_source(spark, s
     again = records(dashboard.stored_run_dashboard(spark, small_dir, folder, settings=samples.FEW_TREES))
     assert again == [pytest.approx(headlines)] and sorted(folder.rglob("*")) == files
 
+    without_sources = partial(dashboard.stored_run_dashboard, spark, f"{tmp_path}/gone", folder)
+    assert records(without_sources(settings=samples.FEW_TREES)) == [pytest.approx(headlines)]
+    with pytest.raises(SourceError):
+        without_sources(max_per_country=2, settings=samples.FEW_TREES)
+
     run = StoredRun(spark.newSession(), folder)
     pages = run.overview_page() | run.quality_page() | run.forecast_page() | run.recommendation_page()
     for name in ("filter_options", "country_summary", "top_destinations", "governance_scorecard", "dataset_controls"):
