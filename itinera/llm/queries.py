@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from itinera.llm import (
@@ -36,7 +36,7 @@ def piece_ids(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words of each document one corpus-sized run takes, if the sources weigh 5, 2 and 1 in turn."""
-    docs = read_documents(spark, source_dir)
+    docs = read_documents(spark, source_dir, "source")
     summary = mixing.plan_curriculum(docs, mixing.rotating_schedules(docs)).summary()
     return summary.select("doc_id", "size", "source_size", "target", "taken", "source", "first_position")
 
@@ -122,14 +122,10 @@ def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """How each document's tokens line up under two tokenizers, how usual its links are, and a digest of its groups."""
-
-    def written(group: Column) -> Column:
-        return F.concat_ws("|", *(F.concat_ws(",", group[side].cast("array<string>")) for side in "ab"))
-
-    docs, n_groups = read_documents(spark, source_dir), F.size("groups").cast("bigint")
-    digest = F.when(n_groups > 0, F.sha2(F.concat_ws(";", F.transform("groups", written)), 256)).otherwise("")
-    figures = ("n_a", "n_b", n_groups.alias("n_groups"), "n_links", "n_best", "count_sum")
-    return token_alignment.count_links(docs).align(docs).select("doc_id", *figures, digest.alias("groups_sha256"))
+    docs = read_documents(spark, source_dir)
+    aligned = token_alignment.count_links(docs).align(docs, written=True)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest)
 
 
 def simhash_components(spark: SparkSession, source_dir: str) -> DataFrame:

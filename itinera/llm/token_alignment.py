@@ -39,7 +39,11 @@ _PORTION_BYTES = 1 << 19
 _NOTED_PAIRS = 1 << 21
 _TOTALS = ("n_best", "count_sum")
 _RUNNING = "doc_id bigint, n_best bigint, count_sum bigint"
-_ALIGNED = "n_a bigint, n_b bigint, n_links bigint, groups array<struct<a: array<int>, b: array<int>>>"
+_SIZES = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint"
+# What a pass can return next to the running totals.
+_TEXT = "text string"
+_LISTED = f"{_SIZES}, groups array<struct<a: array<int>, b: array<int>>>"
+_WRITTEN = f"{_SIZES}, groups string"
 
 
 @dataclass(frozen=True)
@@ -74,27 +78,27 @@ class LinkCounts:
         ids = (f"int(pairs div {self.b_size}) AS a_id", f"int(pairs % {self.b_size}) AS b_id")
         return slots.selectExpr(*ids, "counts AS documents")
 
-    def align(self, docs: DataFrame) -> DataFrame:
+    def align(self, docs: DataFrame, written: bool = False) -> DataFrame:
         """For each row: ``doc_id``, its ``groups`` with their ids ``a`` and ``b``, and figures about its links.
 
-        ``n_a``, ``n_b`` and ``n_links`` count tokens and links. ``count_sum`` adds up the counts of all links, and
-        ``n_best`` counts those whose count is the highest of their A id, ties included. A pair that was never counted
-        adds to neither. A text that is null or empty, or that a side does not encode without loss, has no groups and
-        all figures 0. Long texts are aligned whole, and repeated rows and null ids stay.
+        If ``written``, the groups are one text like ``a1,a2|b1;a3|b2,b3``, which is far cheaper than nested lists.
+        ``n_a``, ``n_b``, ``n_groups`` and ``n_links`` count tokens, groups and links. ``count_sum`` adds up the counts
+        of all links, and ``n_best`` counts those whose count is the highest of their A id, ties included. A pair that
+        was never counted adds to neither. A text that is null or empty, or that a side does not encode without loss,
+        has no groups and all figures 0. Long texts are aligned whole, and repeated rows and null ids stay.
         """
         a_ids, counts = (column.to_numpy() for column in self.pairs().groupBy("a_id").max("documents").toArrow())
         highest = np.bincount(a_ids, counts).astype(np.int64)
 
-        def looked_up(rows: DataFrame, part: range, is_last: bool) -> DataFrame:
+        def looked_up(rows: DataFrame, part: range, form: str) -> DataFrame:
             hashed, (counts,) = _gathered(self.table, part, self.parts[-1].stop, "counts")
             shared = docs.sparkSession.sparkContext.broadcast((hashed, counts, highest))
-            schema = f"{_RUNNING}, {_ALIGNED if is_last else 'text string'}"
-            return rows.mapInArrow(partial(_look_up, self.tokenizers, shared, is_last), schema)
+            return rows.mapInArrow(partial(_look_up, self.tokenizers, shared, form), f"{_RUNNING}, {form}")
 
         rows = texts(docs).withColumns(dict.fromkeys(_TOTALS, F.lit(0).cast("bigint")))
         for part in self.parts[:-1]:
-            rows = stage(looked_up(rows, part, is_last=False))
-        return looked_up(rows, self.parts[-1], is_last=True)
+            rows = stage(looked_up(rows, part, _TEXT))
+        return looked_up(rows, self.parts[-1], _WRITTEN if written else _LISTED)
 
 
 def count_links(
@@ -198,7 +202,7 @@ def _as_cell(values: np.ndarray) -> pa.ListArray:
 
 
 def _look_up(
-    tokenizers: PerWorker[TokenizerPair], shared: Broadcast, is_last: bool, batches: Iterator[pa.RecordBatch]
+    tokenizers: PerWorker[TokenizerPair], shared: Broadcast, form: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Add what one part knows to each document's totals. The last pass returns the alignment in place of the text."""
     hashed, counts, highest = shared.value
@@ -212,8 +216,10 @@ def _look_up(
             np.add.at(count_sum, text[known], times[known] * counts[slots])
             np.add.at(n_best, text[known], times[known] * (counts[slots] == highest[a_ids[known]]))
         columns = {"doc_id": batch["doc_id"], "n_best": n_best, "count_sum": count_sum}
-        if is_last:
-            n_a, n_b = np.diff(alignment.a.text_bounds), np.diff(alignment.b.text_bounds)
-            yield pa.record_batch(columns | {"n_a": n_a, "n_b": n_b, "n_links": n_links, "groups": alignment.groups()})
-        else:
+        if form == _TEXT:
             yield pa.record_batch(columns | {"text": batch["text"]})
+        else:
+            parts = {"n_a": alignment.a, "n_b": alignment.b, "n_groups": alignment}
+            sizes = {name: np.diff(part.text_bounds) for name, part in parts.items()} | {"n_links": n_links}
+            groups = tokenizers.get().written(alignment) if form == _WRITTEN else alignment.groups()
+            yield pa.record_batch(columns | sizes | {"groups": groups})

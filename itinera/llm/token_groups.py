@@ -35,10 +35,13 @@ class Side:
         """The ids of each group."""
         return pa.ListArray.from_arrays(self.group_bounds.astype(np.int32), self.ids)
 
+    def per_token(self, per_group: np.ndarray) -> np.ndarray:
+        """For each token, the value of its group."""
+        return np.repeat(per_group, np.diff(self.group_bounds))
+
     def distinct(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each id once per group: the group, the id, and how often it occurs there."""
-        sizes = np.diff(self.group_bounds)
-        return distinct_pairs(np.repeat(np.arange(len(sizes)), sizes), self.ids, 2**31)
+        return distinct_pairs(self.per_token(np.arange(len(self.group_bounds) - 1)), self.ids, 2**31)
 
 
 @dataclass(frozen=True)
@@ -88,6 +91,8 @@ class TokenizerPair:
         spellings = _byte_level_spellings(self._a), piece_spellings(self._b)
         self._spellings = [pa.array(side, pa.large_binary()) for side in spellings]
         self.sizes = tuple(map(len, spellings))
+        numerals = (f"{number}{mark}" for mark in ",;|" for number in range(max(self.sizes)))
+        self._numerals = pa.array(numerals, pa.large_string())
         b_may_cut = unspanned_pairs(spellings[1])
         # Side B adds its space before this character instead of before a fragment, as no piece goes on from it.
         self._lead = next(chr(byte) for byte in range(1, 0x20) if b_may_cut[byte, :0x80].all())
@@ -113,6 +118,17 @@ class TokenizerPair:
             enders[offsets] += 1
         return Alignment(*(Side(*side, np.flatnonzero(enders[offsets] == 2)) for side, offsets in zip(sides, ends)))
 
+    def written(self, alignment: Alignment) -> pa.Array:
+        """The groups of each text in the notation ``a1,a2|b1;a3|b2,b3``."""
+        a, b, ids = alignment.a, alignment.b, max(self.sizes)
+        numerals = np.empty(len(a.ids) + len(b.ids), np.int32)
+        numerals[np.arange(len(a.ids)) + a.per_token(b.group_bounds[:-1])] = a.ids
+        numerals[np.arange(len(b.ids)) + b.per_token(a.group_bounds[1:])] = b.ids
+        numerals[a.group_bounds[1:] + b.group_bounds[1:] - 1] += ids
+        numerals[a.group_bounds[1:] + b.group_bounds[:-1] - 1] += 2 * ids
+        data, offsets = flat_bytes(self._numerals.take(numerals))
+        return pc.binary_slice(cut_bytes(data, offsets[a.text_bounds + b.text_bounds]), 0, -1).cast(pa.string())
+
     def _encode_fragments(self, fragments: list[str]) -> list[bytes]:
         """The ids of side A, then the complements of those of side B, so that one memory of words serves both."""
         encoded = self._a.encode_batch_fast([fragments], is_pretokenized=True, add_special_tokens=False)

@@ -89,7 +89,7 @@ def test_the_hash_is_minimal_and_perfect_and_refuses_other_keys(count):
 
 def test_awkward_texts_are_aligned_as_the_libraries_encode_them(spark, tmp_path):
     draw = random.Random(1)
-    parts = [*"   aeinst''.,-=\n\r\t01é語\0\x01\x1c\x7f\x85\xa0᠎ 　", "'ll", "ü", "\N{GRINNING FACE}"]
+    parts = [*"   aeinst''.,-=\n\r\t01é語\0\x01\x1c\x7f\x85\xa0\u180e\u2028\u3000", "'ll", "ü", "\N{GRINNING FACE}"]
     soup = ["".join(draw.choices(parts, k=draw.randrange(60))) for _ in range(3000)]
     special = ["<|endoftext|> <s></s> <unk> <0x41>", "a▁b", "▁", " ", "x" + " " * 70]
     long = ["a" * 50_000, "=" * 30_001, prose(draw, 3000).replace(" ", ""), prose(draw, 80_000)]
