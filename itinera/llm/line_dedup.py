@@ -10,7 +10,7 @@ The search is winnowing (Schleimer, Wilkerson and Aiken, 2003) over line hashes:
    cover are therefore joined to their own earliest position. Nothing is missed, and no group is expanded into pairs.
 4. Neighbouring matches overlap, so together they cover a run of any length. Its lines are deleted.
 
-A line can be a whole paragraph, so a window of fewer lines counts too if it holds more than ``SHORT_WORDS`` words.
+A line can be a whole paragraph, so a window of fewer lines counts too if it holds more than ``short_words`` words.
 These *passages* are not winnowed: each is a seed of its own, and is looked up like the windows of step 3.
 """
 
@@ -19,8 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from itinera.llm.documents import KEY, indices, join_groups, keyed_rows, keyed_texts, let
-from itinera.sources.storage import stage
+from itinera.llm.documents import KEY, indices, keyed_rows, keyed_texts, let, with_group_figures
+from itinera.sources.storage import prompt_shuffle_cleanup, stage
 
 MIN_RUN = 3
 SHORT_WORDS = 50
@@ -28,34 +28,35 @@ SHORT_WORDS = 50
 _PADDING = " \t\r"
 
 
-def repeated_lines(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_run: int = MIN_RUN, short_words: int = SHORT_WORDS) -> DataFrame:
     """For each row: ``doc_id``, its ``n_lines``, the numbers from 0 of its ``removed_lines``, and the ``text`` left.
 
     A line is removed if it lies in consecutive lines that also start earlier: in a document with a smaller id, or
-    further up in the same one. They must be ``min_run`` lines, or fewer with more than ``SHORT_WORDS`` words in all.
+    further up in the same one. They must be ``min_run`` lines, or fewer with more than ``short_words`` words in all.
     ASCII white space separates words. Lines are compared by 64-bit hash, without the blanks around them.
     Blank lines are passed over and always stay. A null text has no lines and stays null. Rows that agree in id and
     text stand at the same place, so they get the same result and do not remove each other.
     """
-    return _with_removals(docs, min_run).select(
+    return _with_removals(docs, min_run, short_words).select(
         "row.doc_id", F.size(_lines(F.col("row.text"))).cast("bigint").alias("n_lines"), "removed_lines", "text"
     )
 
 
-def drop_repeated_lines(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_run: int = MIN_RUN, short_words: int = SHORT_WORDS) -> DataFrame:
     """The rows with all their columns and the text of ``repeated_lines``. A row that loses all its content goes."""
     emptied = (F.size("removed_lines") > 0) & (F.size("removed_lines") == F.size(_content(F.col("row.text"))))
-    rows = _with_removals(docs, min_run).where(~emptied)
+    rows = _with_removals(docs, min_run, short_words).where(~emptied)
     return rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def _with_removals(docs: DataFrame, min_run: int) -> DataFrame:
+def _with_removals(docs: DataFrame, min_run: int, short_words: int) -> DataFrame:
     if min_run < 1:
         raise ValueError("A run has at least one line")
     chosen = let(_content(F.col("text"))["hash"], lambda hashes: _seeds(hashes, min_run))
     seeds = stage(keyed_texts(docs).select(*KEY, F.inline(chosen)))
-    passages = stage(keyed_texts(docs).select(*KEY, F.inline(_passages(F.col("text"), min_run))))
-    matches = _later_matches(seeds, passages, min_run)
+    passages = stage(keyed_texts(docs).select(*KEY, F.inline(_passages(F.col("text"), min_run, short_words))))
+    with prompt_shuffle_cleanup(docs.sparkSession):
+        matches = _later_matches(seeds, passages, min_run)
     covered = matches.select(*KEY, F.explode(F.sequence("first", "last")).alias("place"))
     places = covered.groupBy(*KEY).agg(F.sort_array(F.collect_set("place")).alias("places"))
 
@@ -110,7 +111,7 @@ def _seeds(hashes: Column, min_run: int) -> Column:
     return F.transform(F.array_distinct(F.transform(indices(F.size(hashes) - min_run + 1), minimum)), seed)
 
 
-def _passages(text: Column, min_run: int) -> Column:
+def _passages(text: Column, min_run: int, short_words: int) -> Column:
     """The long windows of fewer than ``min_run`` lines, each as a seed at its first line with the rest ``below``."""
 
     def measured(line: Column) -> Column:
@@ -118,7 +119,7 @@ def _passages(text: Column, min_run: int) -> Column:
 
     def of_length(lines: Column, length: Column) -> Column:
         def is_long(place: Column, count: Column) -> Column:
-            return F.aggregate(F.slice(lines, place + 1, count)["words"], F.lit(0), lambda a, b: a + b) > SHORT_WORDS
+            return F.aggregate(F.slice(lines, place + 1, count)["words"], F.lit(0), lambda a, b: a + b) > short_words
 
         def is_needed(place: Column) -> Column:
             # Two shorter passages that cover a window recur wherever it does, so it would add nothing.
@@ -166,8 +167,8 @@ def _later_matches(seeds: DataFrame, passages: DataFrame, min_run: int) -> DataF
 def _after_earliest(seeds: DataFrame, keys: list[str]) -> DataFrame:
     """The seeds that are not the first with their ``keys``, each with that ``earliest`` seed."""
     own = F.struct(*KEY, "place", "above", "below")
-    groups = seeds.groupBy(*keys).agg(F.min(own).alias("earliest"), F.count("*").alias("count"))
-    return join_groups(seeds, stage(groups.where(F.col("count") > 1)), keys, "count").where(own > F.col("earliest"))
+    recurring = with_group_figures(seeds, keys, [*KEY, "place"], F.col("count") > 1, earliest=(F.min, own))
+    return recurring.where(own > F.col("earliest"))
 
 
 def _common_length(side: str) -> Column:
