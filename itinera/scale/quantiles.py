@@ -87,12 +87,15 @@ def _narrow(values: DataFrame, intervals: Sequence[Sequence]) -> list[Row]:
     searched = F.broadcast(literal_frame(spark, intervals, _INTERVAL))
     # A short interval is counted value by value. Both ends always are, so that every pass makes progress.
     on_its_own = (size <= max_group_rows(spark)) | value.isin(low, high)
+    # The positions of an interval are cut into stretches, by which each bin finds the wanted ones in an equi-join.
+    step = F.ceil(size / _BINS).alias("step")
     bins = (
         values.join(searched, "column_name")
         .where(value.between(low, high))
         .groupBy(
             "column_name",
             "below",
+            step,
             F.when(on_its_own, value).alias("own_value"),
             F.when(~on_its_own, F.width_bucket(value, low, high, _BINS)).alias("bin"),
         )
@@ -100,9 +103,7 @@ def _narrow(values: DataFrame, intervals: Sequence[Sequence]) -> list[Row]:
     )
     so_far = Window.partitionBy("column_name", "below").orderBy(low).rowsBetween(Window.unboundedPreceding, 0)
     placed = bins.withColumn("first", below + F.sum(size).over(so_far) - size)
-    # The positions of an interval are cut into stretches, by which each bin finds the wanted ones in an equi-join.
-    placed = placed.withColumn("step", F.ceil(F.sum(size).over(Window.partitionBy("column_name", "below")) / _BINS))
-    wanted = searched.select("column_name", below, F.ceil(size / _BINS).alias("step"), F.explode("wanted").alias("at"))
+    wanted = searched.select("column_name", below, step, F.explode("wanted").alias("at"))
     wanted = wanted.withColumn("stretch", F.expr("at div step"))
     return (
         placed.withColumn("stretch", F.explode(F.expr("sequence(first div step, (first + size - 1) div step)")))
