@@ -15,6 +15,8 @@ MAX_GROUP_ROWS = "spark.itinera.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 100_000
 MAX_BATCH_BYTES = "spark.itinera.maxBatchBytes"
 DEFAULT_MAX_BATCH_BYTES = 16 << 30
+MAX_WHOLE_FILE_BYTES = "spark.itinera.maxWholeFileBytes"
+DEFAULT_MAX_WHOLE_FILE_BYTES = 32 << 20
 STATE_BUCKETS = "spark.itinera.stateBuckets"
 TREE_TASKS = "spark.itinera.treeTasks"
 
@@ -47,6 +49,11 @@ def max_batch_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BATCH_BYTES, str(DEFAULT_MAX_BATCH_BYTES)))
 
 
+def max_whole_file_bytes(spark: SparkSession) -> int:
+    """The size up to which a delivered file is read whole by one task; larger ones are shared among tasks."""
+    return int(spark.conf.get(MAX_WHOLE_FILE_BYTES, str(DEFAULT_MAX_WHOLE_FILE_BYTES)))
+
+
 def state_buckets(spark: SparkSession) -> int:
     """Into how many buckets a new keyed table of a stream is filed; by default one per shuffle partition."""
     return int(spark.conf.get(STATE_BUCKETS, str(shuffle_partitions(spark))))

@@ -140,17 +140,22 @@ class StoredFile(NamedTuple):
     modified_at: datetime
 
 
+def stored_file(spark: SparkSession, location: str) -> StoredFile:
+    """The file at an existing location."""
+    filesystem, path = _locate(spark, location)
+    return _described(filesystem.getFileStatus(path))
+
+
 def files_below(spark: SparkSession, folder: str) -> dict[str, StoredFile]:
     """All files at any depth below an existing folder, by their path from there."""
     filesystem, root = _locate(spark, folder)
     found = {}
     for entry in filesystem.listStatus(root):
-        path, name = entry.getPath(), entry.getPath().getName()
+        file = _described(entry)
         if entry.isDirectory():
-            found |= {f"{name}/{rest}": file for rest, file in files_below(spark, path.toString()).items()}
+            found |= {f"{file.name}/{rest}": inner for rest, inner in files_below(spark, file.path).items()}
         else:
-            modified_at = datetime.fromtimestamp(entry.getModificationTime() / 1000, timezone.utc)
-            found[name] = StoredFile(path.toString(), path.toUri().toString(), name, entry.getLen(), modified_at)
+            found[file.name] = file
     return found
 
 
@@ -207,6 +212,11 @@ def _checkpoint_base(spark: SparkSession) -> str:
     return f"file:{tempfile.gettempdir()}/checkpoints-{getpass.getuser()}"
 
 
+def _described(status) -> StoredFile:
+    path, modified_at = status.getPath(), datetime.fromtimestamp(status.getModificationTime() / 1000, timezone.utc)
+    return StoredFile(path.toString(), path.toUri().toString(), path.getName(), status.getLen(), modified_at)
+
+
 def _locate(spark: SparkSession, location: str):
     """The Hadoop file system and path of a location, so that any storage Spark can read will do."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
