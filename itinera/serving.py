@@ -13,6 +13,7 @@ from itinera.forecasting import suites
 from itinera.functions.numeric import total
 from itinera.operators import dashboard, governance, publish, recommend
 from itinera.operators.gold import GOLD_COLUMNS
+from itinera.operators.selections import Selections
 from itinera.scale.frames import literal_frame, named, settled
 from itinera.session import concurrently
 from itinera.sources.layers import GOLD, REPORTS, Layers
@@ -117,6 +118,10 @@ class ServedRelease:
         """The recommendations with their planned budgets."""
         return self._planned
 
+    def select(self, selections: DataFrame) -> Selections:
+        """The dashboard's filters over the kept gold table, for any number of ``selections``."""
+        return Selections(selections, self._gold)
+
     def free(self) -> None:
         """Drop the tables from memory. Pages that were handed out still work, by reading the release's files."""
         for table in reversed(self._cached):
