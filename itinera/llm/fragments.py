@@ -38,6 +38,12 @@ class FragmentEncoder:
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after the other, and the bounds of each text among them."""
+        encoded, which, bounds = self.by_fragment(texts)
+        ids, id_bounds = flat_bytes(encoded.take(which))
+        return ids.view(np.int32), id_bounds[bounds] // 4
+
+    def by_fragment(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """What each distinct fragment encodes to, which of these each fragment is, and the bounds of each text."""
         data, bounds = flat_bytes(texts)
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = self._may_cut[data[:-1].astype(np.uint16) << 8 | data[1:]]
@@ -45,8 +51,8 @@ class FragmentEncoder:
         cuts = np.flatnonzero(is_cut)
         fragments = cut_bytes(data, cuts).dictionary_encode()
         distinct = fragments.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        ids, id_bounds = flat_bytes(pa.array(self._ids_of(distinct), pa.large_binary()).take(fragments.indices))
-        return ids.view(np.int32), id_bounds[np.searchsorted(cuts, bounds)] // 4
+        encoded = pa.array(self._ids_of(distinct), pa.large_binary())
+        return encoded, fragments.indices.to_numpy(), np.searchsorted(cuts, bounds)
 
     def _ids_of(self, fragments: list[str]) -> list[bytes]:
         found = list(map(self._known.get, fragments))

@@ -123,7 +123,7 @@ def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """How each document's tokens line up under two tokenizers, how usual its links are, and a digest of its groups."""
     docs = read_documents(spark, source_dir)
-    aligned = token_alignment.count_links(docs).align(docs, written=True)
+    aligned = token_alignment.count_links(docs).align(docs)
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
     return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest)
 

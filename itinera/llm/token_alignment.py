@@ -15,35 +15,32 @@ The table is broadcast in *parts* of a checked size. Each part after the first c
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from itinera.llm.arrays import PerWorker, distinct_pairs, in_portions
+from itinera.llm.arrays import PerWorker, bounds_of, cut_bytes, distinct_pairs, flat_bytes, in_portions
 from itinera.llm.documents import texts
 from itinera.llm.fragments import read_model
 from itinera.llm.perfect_hash import PerfectHash, build_shard
-from itinera.llm.token_groups import Alignment, TokenizerPair
+from itinera.llm.token_groups import AlignedWords, Alignment, TokenizerPair
 from itinera.scale.frames import stack
 from itinera.sources.storage import stage
 
 BYTE_LEVEL_MODEL, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
-_PORTION_BYTES = 1 << 19
-_NOTED_PAIRS = 1 << 21
-_TOTALS = ("n_best", "count_sum")
-_RUNNING = "doc_id bigint, n_best bigint, count_sum bigint"
-_SIZES = "n_a bigint, n_b bigint, n_groups bigint, n_links bigint"
-# What a pass can return next to the running totals.
-_TEXT = "text string"
-_LISTED = f"{_SIZES}, groups array<struct<a: array<int>, b: array<int>>>"
-_WRITTEN = f"{_SIZES}, groups string"
+_PORTION_BYTES = 1 << 20
+_NOTED_PAIRS = 1 << 20
+# The figures of a document are the sums of those of its fragments. The first two depend on the table.
+_FIGURES = ("n_best", "count_sum", "n_a", "n_b", "n_groups", "n_links")
+_TOTALS, _HEADER = _FIGURES[:2], 8 * len(_FIGURES)
 
 
 @dataclass(frozen=True)
@@ -67,7 +64,7 @@ class LinkCounts:
     slot. A pair is written as one number, its A id times the ``b_size`` plus its B id.
     """
 
-    tokenizers: PerWorker[TokenizerPair]
+    models: tuple[bytes, bytes]
     b_size: int
     table: DataFrame
     parts: list[range]
@@ -78,10 +75,9 @@ class LinkCounts:
         ids = (f"int(pairs div {self.b_size}) AS a_id", f"int(pairs % {self.b_size}) AS b_id")
         return slots.selectExpr(*ids, "counts AS documents")
 
-    def align(self, docs: DataFrame, written: bool = False) -> DataFrame:
-        """For each row: ``doc_id``, its ``groups`` with their ids ``a`` and ``b``, and figures about its links.
+    def align(self, docs: DataFrame) -> DataFrame:
+        """For each row: ``doc_id``, figures about its links, and its ``groups``, written like ``a1,a2|b1;a3|b2,b3``.
 
-        If ``written``, the groups are one text like ``a1,a2|b1;a3|b2,b3``, which is far cheaper than nested lists.
         ``n_a``, ``n_b``, ``n_groups`` and ``n_links`` count tokens, groups and links. ``count_sum`` adds up the counts
         of all links, and ``n_best`` counts those whose count is the highest of their A id, ties included. A pair that
         was never counted adds to neither. A text that is null or empty, or that a side does not encode without loss,
@@ -90,15 +86,26 @@ class LinkCounts:
         a_ids, counts = (column.to_numpy() for column in self.pairs().groupBy("a_id").max("documents").toArrow())
         highest = np.bincount(a_ids, counts).astype(np.int64)
 
-        def looked_up(rows: DataFrame, part: range, form: str) -> DataFrame:
+        def looked_up(rows: DataFrame, part: range, figures: Sequence[str], text: str) -> DataFrame:
             hashed, (counts,) = _gathered(self.table, part, self.parts[-1].stop, "counts")
-            shared = docs.sparkSession.sparkContext.broadcast((hashed, counts, highest))
-            return rows.mapInArrow(partial(_look_up, self.tokenizers, shared, form), f"{_RUNNING}, {form}")
+            words = PerWorker(docs.sparkSession, _scored_words, (self.models, hashed, counts, highest))
+            schema = ", ".join([*(f"{name} bigint" for name in ("doc_id", *figures)), f"{text} string"])
+            return rows.mapInArrow(partial(_look_up, words, ["doc_id", *figures, text]), schema)
 
         rows = texts(docs).withColumns(dict.fromkeys(_TOTALS, F.lit(0).cast("bigint")))
         for part in self.parts[:-1]:
-            rows = stage(looked_up(rows, part, _TEXT))
-        return looked_up(rows, self.parts[-1], _WRITTEN if written else _LISTED)
+            rows = stage(looked_up(rows, part, _TOTALS, "text"))
+        return looked_up(rows, self.parts[-1], _FIGURES, "groups")
+
+
+def listed(groups: Column) -> Column:
+    """Written groups as an array, each with the arrays of its ids ``a`` and ``b``."""
+
+    def ids(group: Column, side: int) -> Column:
+        return F.split(F.substring_index(group, "|", side), ",").cast("array<int>")
+
+    each = F.array_remove(F.split(groups, ";"), "")
+    return F.transform(each, lambda group: F.struct(ids(group, 1).alias("a"), ids(group, -1).alias("b")))
 
 
 def count_links(
@@ -107,8 +114,8 @@ def count_links(
     """Count the linked pairs of a byte-level BPE model and a SentencePiece model. Every row is a document."""
     models = read_model(model_a), read_model(model_b)
     _, b_size = TokenizerPair(models).sizes
-    tokenizers = PerWorker(docs.sparkSession, TokenizerPair, models)
-    notes = stage(texts(docs).select("text").mapInArrow(partial(_note_pairs, tokenizers), "pair bigint, count bigint"))
+    words = PerWorker(docs.sparkSession, _paired_words, models)
+    notes = stage(texts(docs).select("text").mapInArrow(partial(_note_pairs, words), "pair bigint, count bigint"))
 
     distinct = stage(notes.select("pair").distinct())
     shards = distinct.count() // layout.shard_pairs + 1
@@ -116,14 +123,30 @@ def count_links(
     hashes = stage(by_shard.applyInArrow(_hash_shard, "shard long, size long, pilots array<int>, pairs array<long>"))
     parts = _parts(dict(hashes.select("shard", "size").collect()), shards, layout.part_pairs)
     counts = stack(_summed(notes, _gathered(hashes, part, shards)[0], layout.fan_in) for part in parts)
-    return LinkCounts(tokenizers, b_size, stage(hashes.join(counts.hint("merge"), "shard")), parts)
+    return LinkCounts(models, b_size, stage(hashes.join(counts.hint("merge"), "shard")), parts)
+
+
+def _paired_words(models: tuple[bytes, bytes]) -> AlignedWords:
+    """Describes a fragment by the pairs that it links."""
+    tokenizers = TokenizerPair(models)
+
+    def describe(alignment: Alignment) -> pa.Array:
+        lots = [(fragment, a_ids * tokenizers.sizes[1] + b_ids) for fragment, a_ids, b_ids, _ in alignment.links()]
+        fragments, pairs = map(np.concatenate, zip(*lots))
+        return cut_bytes(pairs, pairs.itemsize * np.searchsorted(fragments, np.arange(len(alignment.fragment_bounds))))
 
+    return AlignedWords(tokenizers, describe)
 
-def _note_pairs(tokenizers: PerWorker[TokenizerPair], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _note_pairs(words: PerWorker[AlignedWords], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs in a task's documents with their counts. The notes are handed on whenever they have grown long."""
     noted = []
     for batch in in_portions(batches, "text", _PORTION_BYTES):
-        noted.append(_pairs_per_text(tokenizers.get().align(batch["text"]), *tokenizers.get().sizes))
+        descriptions, which, bounds = words.get()(batch["text"])
+        data, offsets = flat_bytes(descriptions.take(which))
+        pairs = data.view(np.int64)
+        rows = np.repeat(np.arange(len(batch)), np.diff(offsets[bounds]) // pairs.itemsize)
+        noted.append(distinct_pairs(rows, pairs, pairs.max(initial=0) + 1)[1])
         if sum(map(len, noted)) > _NOTED_PAIRS:
             yield _counted(noted)
             noted = []
@@ -131,12 +154,6 @@ def _note_pairs(tokenizers: PerWorker[TokenizerPair], batches: Iterator[pa.Recor
         yield _counted(noted)
 
 
-def _pairs_per_text(alignment: Alignment, a_size: int, b_size: int) -> np.ndarray:
-    """Each pair once for every text that links it."""
-    lots = [(text, a_ids * b_size + b_ids) for text, a_ids, b_ids, _ in alignment.links()]
-    return distinct_pairs(*map(np.concatenate, zip(*lots)), a_size * b_size)[1]
-
-
 def _counted(noted: list[np.ndarray]) -> pa.RecordBatch:
     return pa.record_batch(list(np.unique(np.concatenate(noted), return_counts=True)), ["pair", "count"])
 
@@ -201,25 +218,35 @@ def _as_cell(values: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays([0, len(values)], values)
 
 
+def _scored_words(known: tuple[tuple[bytes, bytes], PerfectHash, np.ndarray, np.ndarray]) -> AlignedWords:
+    """Describes a fragment by its figures under one part of the table, followed by its written groups."""
+    models, hashed, counts, highest = known
+    tokenizers = TokenizerPair(models)
+
+    def describe(alignment: Alignment) -> pa.Array:
+        sizes = [np.diff(part.fragment_bounds) for part in (alignment.a, alignment.b, alignment)]
+        n_best, count_sum, n_links = np.zeros_like(sizes)
+        for fragment, a_ids, b_ids, times in alignment.links():
+            found, slots = hashed.find(a_ids * tokenizers.sizes[1] + b_ids)
+            np.add.at(n_links, fragment, times)
+            np.add.at(count_sum, fragment[found], times[found] * counts[slots])
+            np.add.at(n_best, fragment[found], times[found] * (counts[slots] == highest[a_ids[found]]))
+        headers = cut_bytes(np.column_stack([n_best, count_sum, *sizes, n_links]), np.arange(len(n_best) + 1) * _HEADER)
+        return pc.binary_join_element_wise(headers, tokenizers.written(alignment), pa.scalar(b"", headers.type))
+
+    return AlignedWords(tokenizers, describe, _HEADER)
+
+
 def _look_up(
-    tokenizers: PerWorker[TokenizerPair], shared: Broadcast, form: str, batches: Iterator[pa.RecordBatch]
+    words: PerWorker[AlignedWords], wanted: list[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Add what one part knows to each document's totals. The last pass returns the alignment in place of the text."""
-    hashed, counts, highest = shared.value
+    """Add up the figures of each document's fragments, with its totals from earlier parts, and join their groups."""
     for batch in in_portions(batches, "text", _PORTION_BYTES):
-        alignment, (_, b_size) = tokenizers.get().align(batch["text"]), tokenizers.get().sizes
-        n_best, count_sum = (batch[name].to_numpy().copy() for name in _TOTALS)
-        n_links = np.zeros(len(batch), np.int64)
-        for text, a_ids, b_ids, times in alignment.links():
-            known, slots = hashed.find(a_ids * b_size + b_ids)
-            np.add.at(n_links, text, times)
-            np.add.at(count_sum, text[known], times[known] * counts[slots])
-            np.add.at(n_best, text[known], times[known] * (counts[slots] == highest[a_ids[known]]))
-        columns = {"doc_id": batch["doc_id"], "n_best": n_best, "count_sum": count_sum}
-        if form == _TEXT:
-            yield pa.record_batch(columns | {"text": batch["text"]})
-        else:
-            parts = {"n_a": alignment.a, "n_b": alignment.b, "n_groups": alignment}
-            sizes = {name: np.diff(part.text_bounds) for name, part in parts.items()} | {"n_links": n_links}
-            groups = tokenizers.get().written(alignment) if form == _WRITTEN else alignment.groups()
-            yield pa.record_batch(columns | sizes | {"groups": groups})
+        descriptions, which, bounds = words.get()(batch["text"])
+        figures = flat_bytes(pc.binary_slice(descriptions, 0, _HEADER))[0].view(np.int64).reshape(-1, len(_FIGURES))
+        columns = {name: np.diff(bounds_of(own[which])[bounds]) for name, own in zip(_FIGURES, figures.T)}
+        columns |= {name: columns[name] + batch[name].to_numpy() for name in _TOTALS}
+        data, offsets = flat_bytes(pc.binary_replace_slice(descriptions, 0, _HEADER, "").take(which))
+        groups = pc.binary_slice(cut_bytes(data, offsets[bounds]), 0, -1).cast(pa.string())
+        columns |= {"doc_id": batch["doc_id"], "text": batch["text"], "groups": groups}
+        yield pa.record_batch(columns).select(wanted)

@@ -1,11 +1,15 @@
-"""Encoding texts with two tokenizers, and cutting both token sequences into groups that cover the same bytes."""
+"""Encoding texts with two tokenizers, and cutting both token sequences into groups that cover the same bytes.
+
+No token of either side reaches across the end of a word, and so no group does. Texts are therefore cut into such
+*fragments*, and what follows from the alignment of a fragment is worked out once and remembered.
+"""
 
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -25,16 +29,12 @@ _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 @dataclass(frozen=True)
 class Side:
-    """The token ``ids`` of some texts by one tokenizer, and the bounds of the texts and of the groups among them."""
+    """The token ``ids`` of some fragments by one tokenizer, and the bounds of fragments and groups among them."""
 
     ids: np.ndarray
-    text_bounds: np.ndarray
+    fragment_bounds: np.ndarray
     group_bounds: np.ndarray
 
-    def by_group(self) -> pa.ListArray:
-        """The ids of each group."""
-        return pa.ListArray.from_arrays(self.group_bounds.astype(np.int32), self.ids)
-
     def per_token(self, per_group: np.ndarray) -> np.ndarray:
         """For each token, the value of its group."""
         return np.repeat(per_group, np.diff(self.group_bounds))
@@ -46,28 +46,23 @@ class Side:
 
 @dataclass(frozen=True)
 class Alignment:
-    """The tokens of some texts on both sides. The n-th groups of the two sides cover the same bytes."""
+    """The tokens of some fragments on both sides. The n-th groups of the two sides cover the same bytes."""
 
     a: Side
     b: Side
 
     @property
-    def text_bounds(self) -> np.ndarray:
-        """The bounds of each text among the groups."""
-        return np.searchsorted(self.a.group_bounds, self.a.text_bounds)
-
-    def groups(self) -> pa.ListArray:
-        """For each text its groups in order, each with its ids ``a`` and ``b``."""
-        both = pa.StructArray.from_arrays([self.a.by_group(), self.b.by_group()], ["a", "b"])
-        return pa.ListArray.from_arrays(self.text_bounds.astype(np.int32), both)
+    def fragment_bounds(self) -> np.ndarray:
+        """The bounds of each fragment among the groups."""
+        return np.searchsorted(self.a.group_bounds, self.a.fragment_bounds)
 
     def links(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-        """The text, the two ids and the number of links, for each pair of ids in each group; a bounded lot at a time.
+        """The fragment, both ids and the number of links, for each pair of ids in a group; a bounded lot at a time.
 
         In periodic text the two sides may never end together. Such a group has many links but few distinct ids.
         """
         (group, a_ids, a_times), (b_group, b_ids, b_times) = self.a.distinct(), self.b.distinct()
-        text = expand(np.diff(self.text_bounds))[0][group]
+        fragment = expand(np.diff(self.fragment_bounds))[0][group]
         b_sizes = np.bincount(b_group)
         partners, first_partner = b_sizes[group], bounds_of(b_sizes)[group]
         cuts = np.flatnonzero(np.diff(np.cumsum(partners) // _LINKS_AT_ONCE)) + 1
@@ -75,7 +70,7 @@ class Alignment:
             one, nth = expand(partners[lot])
             one = lot[one]
             other = first_partner[one] + nth
-            yield text[one], a_ids[one], b_ids[other], a_times[one] * b_times[other]
+            yield fragment[one], a_ids[one], b_ids[other], a_times[one] * b_times[other]
 
 
 class TokenizerPair:
@@ -97,29 +92,25 @@ class TokenizerPair:
         # Side B adds its space before this character instead of before a fragment, as no piece goes on from it.
         self._lead = next(chr(byte) for byte in range(1, 0x20) if b_may_cut[byte, :0x80].all())
         self._lead_ids = len(self._b.encode(self._lead))
-        self._encode = FragmentEncoder(_word_ends() & b_may_cut, self._encode_fragments)
-
-    def align(self, texts: pa.Array) -> Alignment:
-        """Encode each text after a space. One that is empty, or that either side does not give back, has no tokens."""
-        texts = texts.cast(pa.large_binary())
-        texts = pc.if_else(pc.greater(pc.binary_length(texts), 0), pc.binary_replace_slice(texts, 0, 0, " "), texts)
-        mixed, bounds = self._encode(texts)
-        on_a = mixed >= 0
-        a_bounds = bounds_of(on_a)[bounds]
-        sides, ends, faithful = [(mixed[on_a], a_bounds), (~mixed[~on_a], bounds - a_bounds)], [], True
-        for (ids, text_bounds), spellings in zip(sides, self._spellings):
-            data, offsets = flat_bytes(spellings.take(ids))
-            faithful = pc.and_(faithful, pc.equal(cut_bytes(data, offsets[text_bounds]), texts))
-            ends.append(offsets)
-        if faithful.false_count:
-            return self.align(pc.if_else(faithful, pc.binary_replace_slice(texts, 0, 1, ""), b""))
-        enders = np.zeros(len(data) + 1, np.uint8)
-        for offsets in ends:
-            enders[offsets] += 1
-        return Alignment(*(Side(*side, np.flatnonzero(enders[offsets] == 2)) for side, offsets in zip(sides, ends)))
+        self.may_cut = _word_ends() & b_may_cut
+
+    def align(self, fragments: list[str]) -> Alignment:
+        """Encode the fragments as they are. One that side B does not give back has no tokens; side A always does."""
+        given = pa.array(fragments, pa.large_binary())
+        pieces = self._b.encode([self._lead + fragment for fragment in fragments], num_threads=1)
+        pieces = pc.list_slice(pa.array(pieces, pa.list_(pa.int32())), self._lead_ids)
+        data, offsets = flat_bytes(self._spellings[1].take(pieces.flatten()))
+        is_faithful = pc.equal(cut_bytes(data, offsets[pieces.offsets]), given).to_numpy(zero_copy_only=False)
+
+        words = list(compress(fragments, is_faithful))
+        (encoded,) = self._a.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoded.ids, np.int32), pieces.filter(is_faithful).flatten().to_numpy()
+        ends = [flat_bytes(spellings.take(own))[1] for spellings, own in zip(self._spellings, ids)]
+        cuts = bounds_of(pc.binary_length(given).to_numpy() * is_faithful), np.intersect1d(*ends, assume_unique=True)
+        return Alignment(*(Side(own, *map(offsets.searchsorted, cuts)) for own, offsets in zip(ids, ends)))
 
     def written(self, alignment: Alignment) -> pa.Array:
-        """The groups of each text in the notation ``a1,a2|b1;a3|b2,b3``."""
+        """The groups of each fragment in the notation ``a1,a2|b1;a3|b2,b3;``."""
         a, b, ids = alignment.a, alignment.b, max(self.sizes)
         numerals = np.empty(len(a.ids) + len(b.ids), np.int32)
         numerals[np.arange(len(a.ids)) + a.per_token(b.group_bounds[:-1])] = a.ids
@@ -127,20 +118,34 @@ class TokenizerPair:
         numerals[a.group_bounds[1:] + b.group_bounds[1:] - 1] += ids
         numerals[a.group_bounds[1:] + b.group_bounds[:-1] - 1] += 2 * ids
         data, offsets = flat_bytes(self._numerals.take(numerals))
-        return pc.binary_slice(cut_bytes(data, offsets[a.text_bounds + b.text_bounds]), 0, -1).cast(pa.string())
-
-    def _encode_fragments(self, fragments: list[str]) -> list[bytes]:
-        """The ids of side A, then the complements of those of side B, so that one memory of words serves both."""
-        encoded = self._a.encode_batch_fast([fragments], is_pretokenized=True, add_special_tokens=False)
-        a_ids = np.array(encoded[0].ids, np.int32)
-        fragment_bounds = flat_bytes(pa.array(fragments, pa.large_string()))[1]
-        a_bounds = np.searchsorted(flat_bytes(self._spellings[0].take(a_ids))[1], fragment_bounds)
-        lists = self._b.encode([self._lead + fragment for fragment in fragments], num_threads=1) if fragments else []
-        b_ids, b_bounds = ~np.fromiter(chain.from_iterable(lists), np.int32), bounds_of(list(map(len, lists)))
-        b_parts = pc.binary_replace_slice(cut_bytes(b_ids, 4 * b_bounds), 0, 4 * self._lead_ids, "")
-        nothing = pa.scalar(b"", pa.large_binary())
-        joined = pc.binary_join_element_wise(cut_bytes(a_ids, 4 * a_bounds), b_parts, nothing)
-        return joined.to_numpy(zero_copy_only=False).tolist()
+        return cut_bytes(data, offsets[a.fragment_bounds + b.fragment_bounds])
+
+
+class AlignedWords:
+    """Remembers for each fragment the bytes by which ``describe`` sums up its alignment.
+
+    Every description starts with ``header`` bytes, and only that of a fragment without tokens has no more.
+    """
+
+    def __init__(self, tokenizers: TokenizerPair, describe: Callable[[Alignment], pa.Array], header: int = 0):
+        def encode(fragments: list[str]) -> list[bytes]:
+            return fragments and describe(tokenizers.align(fragments)).to_numpy(zero_copy_only=False).tolist()
+
+        self._encoder, self._header = FragmentEncoder(tokenizers.may_cut, encode), header
+
+    def __call__(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """Some descriptions, which of them each fragment of the texts has, and the bounds of each text among those.
+
+        A text is read after a space. One that is empty, or that a side does not give back whole, has no fragments.
+        """
+        texts = texts.cast(pa.large_binary())
+        spaced = pc.if_else(pc.greater(pc.binary_length(texts), 0), pc.binary_replace_slice(texts, 0, 0, " "), texts)
+        descriptions, which, bounds = self._encoder.by_fragment(spaced)
+        is_lost = pc.binary_length(descriptions).to_numpy() == self._header
+        if not is_lost.any():
+            return descriptions, which, bounds
+        is_whole, sizes = np.diff(bounds_of(is_lost[which])[bounds]) == 0, np.diff(bounds)
+        return descriptions, which[np.repeat(is_whole, sizes)], bounds_of(sizes * is_whole)
 
 
 def _byte_level(model: bytes) -> Tokenizer:

@@ -10,6 +10,7 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -17,11 +18,11 @@ from itinera.llm import queries
 from itinera.llm.documents import read_documents
 from itinera.llm.fragments import read_model
 from itinera.llm.perfect_hash import PerfectHash, build_shard
-from itinera.llm.token_alignment import BYTE_LEVEL_MODEL, PIECE_MODEL, TableLayout, count_links
+from itinera.llm.token_alignment import BYTE_LEVEL_MODEL, PIECE_MODEL, TableLayout, count_links, listed
 from tests.comparing import physical_plan
 from tests.llm.corpora import bag, corpus, odd_documents, prose, write_corpus
 
-FIGURES = ("doc_id", "n_a", "n_b", "n_links", "n_best", "count_sum", "groups")
+FIGURES = ("doc_id", "n_a", "n_b", "n_links", "n_best", "count_sum")
 
 
 @cache
@@ -113,10 +114,10 @@ def test_a_table_in_several_parts_gives_the_same_counts_and_knows_no_other_pairs
 
     assert len(table.parts) > 1
     assert bag(table.pairs()) == bag((*pair, count) for pair, count in counts.items())
-    assert bag(table.align(corpus(strained, others)).select(*FIGURES)) == bag(expected)
+    assert bag(table.align(corpus(strained, others)).select(*FIGURES, listed(F.col("groups")))) == bag(expected)
 
 
-@pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, "")], [(3, "▁")]])
 def test_a_corpus_without_tokens_gives_zeros(spark, tmp_path, rows):
     expected = [(doc_id, 0, 0, 0, 0, 0, 0, "") for doc_id, _ in rows]
     assert bag(queries.aligned_tokens(spark, write_corpus(tmp_path, rows))) == bag(expected)
