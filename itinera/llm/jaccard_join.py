@@ -5,15 +5,18 @@
    like pages filled into one template, so each is exactly as similar to any further text as the others are.
 3. A bucket is named after its *leader*, the member with the least text hash. The buckets of one leader form a *cell*,
    so texts that agree in many bands travel to few places.
-4. A large cell is cut into blocks, and each pair of blocks is a *tile* of bounded size.
-5. A task compares the whole n-gram sets in a tile. A pair counts only in the cell of the first band that it agrees
+4. A large cell is cut into blocks. Its *centre* is the n-grams that most of a few *delegates* have. The texts that lie
+   so close to the centre that any two of them must be similar form a *clique*, whose links follow from its size.
+5. Each pair of blocks is a *tile* of bounded size, unless both belong to the cell's largest clique.
+6. A task compares the whole n-gram sets in a tile. A pair counts only in the cell of the first band that it agrees
    in, which is once overall. The task returns each text's number of links and a spanning forest, never the pairs.
-6. The forests are merged into connected components.
+7. The forests are merged into connected components.
 
-Counting all links among n similar texts that are not twins takes n² comparisons, which the tiles spread evenly.
+So the work is linear in a group of close copies of one text. Each text outside the clique meets its whole cell, and
+the tiles spread that work evenly.
 
-Dropping near copies needs the classes but no counts. It compares each block only within itself and with a few
-*delegates* of its cell. Only the texts that this leaves outside the cell's largest class then meet all its blocks. No
+Dropping near copies needs the classes but no counts. It compares each block only within itself and with the
+delegates of its cell. Only the texts that this leaves outside the cell's largest class then meet all its blocks. No
 link between two classes is missed, and the work is linear in a group of near copies.
 """
 
@@ -43,6 +46,7 @@ _SIGNED = "_id bigint, _tag bigint, doc_id bigint, bands array<bigint>"
 _HASHED = "_id bigint, _tag bigint, copies bigint, grams array<bigint>"
 _FOREST = "node struct<_id: bigint, _tag: bigint>, root struct<_id: bigint, _tag: bigint>"
 _LINKED = f"{_FOREST}, links bigint"
+_CLIQUE = "_id bigint, _tag bigint, rows bigint, clique bigint"
 
 
 @dataclass(frozen=True)
@@ -130,8 +134,11 @@ def _link(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     shaped = stage(_with_shapes(candidates, similarity))
     figures = [F.min("node").alias("node"), F.sum("copies").alias("rows"), F.count("*").alias("texts")]
     twins = stage(shaped.groupBy("shape").agg(*figures))
-    tiles = _tiles(candidates.join(twins.select("node.*", "rows"), KEY), similarity)
-    linked = stage(tiles.groupBy("cell", "low_block", "high_block").applyInArrow(verify, _LINKED))
+    texts = candidates.join(twins.select("node.*", "rows"), KEY)
+    cliques = stage(_cliques(texts, similarity))
+    tiles = _tiles(texts.join(cliques.drop("rows"), KEY, "left"), similarity)
+    verified = tiles.groupBy("cell", "low_block", "high_block").applyInArrow(verify, _LINKED)
+    linked = stage(verified.unionByName(_links_in_cliques(cliques)))
     classed = stage(
         twins.join(linked.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .join(component_roots(linked.select("node", "root")), "node", "left")
@@ -155,9 +162,7 @@ def _connect(candidates: DataFrame, similarity: Similarity) -> DataFrame:
         return rows.withColumns({"block": block, "lot": lot, "is_left": F.lit(is_left), "is_right": F.lit(is_right)})
 
     seats, every_block = _seats(candidates.drop("leaders"), similarity), indices(F.col("blocks"))
-    is_delegate = F.pmod(F.xxhash64("cell", "_tag"), "count") < _DELEGATES
-    visited = F.explode(F.when(is_delegate, every_block).otherwise(F.array("block")))
-    roots = component_roots(forests(placed(seats, visited, F.lit(0), True, True)))
+    roots = component_roots(forests(placed(seats, _visited_block(), F.lit(0), True, True)))
 
     members = seats.where(F.col("blocks") > 1).withColumn("node", F.struct(*KEY)).join(roots, "node", "left")
     members = members.withColumn("root", F.coalesce("root", "node"))
@@ -236,25 +241,87 @@ def _seats(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return sized.fillna({"blocks": 1}).withColumn("block", F.pmod("_tag", "blocks"))
 
 
+def _is_delegate() -> Column:
+    return F.pmod(F.xxhash64("cell", "_tag"), "count") < _DELEGATES
+
+
+def _visited_block() -> Column:
+    """A row for each block that a seated text goes to: all of its cell if it is a delegate, else its own."""
+    return F.explode(F.when(_is_delegate(), indices(F.col("blocks"))).otherwise(F.array("block")))
+
+
+def _cliques(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The texts that are in a ``clique``, with their ``rows``. Each is tried only in the largest of its cells."""
+
+    def admit(block: pa.Table) -> pa.Table:
+        return _clique_in_block(block, similarity)
+
+    seats = _seats(texts.select(*KEY, "cells", "bytes"), similarity).where(F.col("blocks") > 1)
+    homes = stage(seats.groupBy(*KEY).agg(F.max(F.struct("count", "cell", "blocks", "block")).alias("home")))
+    visits = texts.join(homes.select(*KEY, "home.*"), KEY).withColumn("visited", _visited_block())
+    roles = [_is_delegate().alias("is_delegate"), (F.col("visited") == F.col("block")).alias("is_own")]
+    blocks = visits.select(F.col("cell").alias("clique"), "visited", *roles, *KEY, "rows", "text")
+    return blocks.groupBy("clique", "visited").applyInArrow(admit, _CLIQUE)
+
+
+def _links_in_cliques(cliques: DataFrame) -> DataFrame:
+    """Each member as a ``node`` with its ``links`` to the others, and the first member as its ``root``."""
+    figures = [F.count("*").alias("count"), F.sum("rows").alias("all_rows"), F.min(F.struct(*KEY)).alias("root")]
+    members = join_groups(cliques, stage(cliques.groupBy("clique").agg(*figures)), ["clique"], "count")
+    return members.select(F.struct(*KEY).alias("node"), "root", (F.col("all_rows") - F.col("rows")).alias("links"))
+
+
 def _tiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each text once for every tile that its block takes part in."""
+    """Each text once for every tile that its block takes part in.
+
+    A cell's ``inner`` blocks hold its largest clique. They come after the ``outer`` ones, and meet only those.
+    """
+    seats = texts.withColumn("cell", F.explode("cells")).drop("cells")
+    parts = seats.groupBy("cell", "clique").agg(F.count("*").alias("texts"), F.sum("bytes").alias("bytes"))
+    main = F.max(F.when(F.isnotnull("clique"), F.struct("texts", "bytes", "clique")))
+    inner_texts, inner_bytes = (F.coalesce(main[name], F.lit(0)) for name in ("texts", "bytes"))
+    cells = parts.groupBy("cell").agg(
+        F.sum("texts").alias("count"),
+        main["clique"].alias("main"),
+        _blocks_for(inner_texts, inner_bytes, similarity).alias("inner"),
+        _blocks_for(F.sum("texts") - inner_texts, F.sum("bytes") - inner_bytes, similarity).alias("outer"),
+    )
+    inner, outer, is_inner = F.col("inner"), F.col("outer"), F.col("clique") == F.col("main")
     return (
-        _seats(texts, similarity)
-        .withColumn("partner", F.explode(indices(F.col("blocks"))))
+        join_groups(seats, stage(cells.where((inner > 0) | (outer > 1))), ["cell"], "count", "left")
+        .fillna({"inner": 0, "outer": 1})
+        .withColumn("block", F.when(is_inner, outer + F.pmod("_tag", inner)).otherwise(F.pmod("_tag", outer)))
+        .withColumn("partner", F.explode(indices(F.when(is_inner, outer).otherwise(outer + inner))))
         .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
-        .select("cell", "low_block", "high_block", "block", *KEY, "rows", "leaders", "text")
+        .select("cell", "low_block", "high_block", "block", *KEY, "rows", "clique", "leaders", "text")
     )
 
 
+def _clique_in_block(block: pa.Table, similarity: Similarity) -> pa.Table:
+    """The block's own texts that belong to the clique. All blocks of a cell see the same delegates, and so one centre.
+
+    Two texts that have a and b of the centre's c n-grams share at least a + b - c. A text is admitted if that bound
+    makes it similar to a text with its own figures. The bound for two admitted texts then lies between theirs.
+    """
+    grams, owners = _ngram_sets(block["text"].combine_chunks(), similarity.ngram)
+    is_delegate = block["is_delegate"].to_numpy()
+    in_centre = 2 * np.bincount(grams, is_delegate[owners]) > is_delegate.sum()
+    common = 2 * np.bincount(owners, in_centre[grams]) - in_centre.sum()
+    is_close = common / (2 * np.bincount(owners) - common) >= similarity.threshold
+    return block.select([*KEY, "rows", "clique"]).filter(is_close & block["is_own"].to_numpy())
+
+
 def _links_in_tile(
     tile: pa.Table, cell: pa.Scalar, low_block: pa.Scalar, high_block: pa.Scalar, similarity: Similarity
 ) -> pa.Table:
-    """Each text that has links here, with their number and the first text that they connect it to."""
+    """Each text that has links beyond its clique here, with their number and the first text that they lead to."""
     left, right = (np.flatnonzero(tile["block"].to_numpy() == block.as_py()) for block in (low_block, high_block))
     similar = _jaccard(tile["text"].combine_chunks(), left, right, similarity.ngram) >= similarity.threshold
     ones, others = np.nonzero(np.triu(similar, 1) if low_block == high_block else similar)
+    ones, others = left[ones], right[others]
+    apart = pc.not_equal(tile["clique"].take(ones), tile["clique"].take(others)).fill_null(True).to_numpy()
     leaders = tile["leaders"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-    ones, others = _first_met_in(cell.as_py(), leaders, left[ones], right[others])
+    ones, others = _first_met_in(cell.as_py(), leaders, ones[apart], others[apart])
 
     rows = tile["rows"].to_numpy()
     links = np.bincount(ones, rows[others], len(tile)) + np.bincount(others, rows[ones], len(tile))
@@ -272,11 +339,16 @@ def _forest_of_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     return pa.table({"node": keys, "root": keys.take(roots)}).filter(roots < np.arange(len(tile)))
 
 
-def _jaccard(texts: pa.Array, left: np.ndarray, right: np.ndarray, ngram: int) -> np.ndarray:
-    """The similarity of each ``left`` to each ``right`` text, from a matrix of the n-grams that any texts share."""
+def _ngram_sets(texts: pa.Array, ngram: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct pair of an n-gram and a text that has it, both by number, in the order of the n-grams."""
     hashes, counts = ngram_hashes(texts, ngram)
     entries = np.sort(np.unique(hashes, return_inverse=True)[1] * len(texts) + expand(counts)[0])
-    grams, owners = np.divmod(entries[np.diff(entries, prepend=-1) > 0], len(texts))
+    return np.divmod(entries[np.diff(entries, prepend=-1) > 0], len(texts))
+
+
+def _jaccard(texts: pa.Array, left: np.ndarray, right: np.ndarray, ngram: int) -> np.ndarray:
+    """The similarity of each ``left`` to each ``right`` text, from a matrix of the n-grams that any texts share."""
+    grams, owners = _ngram_sets(texts, ngram)
     sizes = np.bincount(owners)
     is_shared = np.bincount(grams)[grams] > 1
     columns, owners = np.cumsum(np.diff(grams[is_shared], prepend=-1) > 0) - 1, owners[is_shared]
