@@ -10,7 +10,7 @@ from functools import partial
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +25,10 @@ from itinera.sources.storage import enable_checkpoints, is_complete, replacing,
 
 SEED = 42
 # The split statistics that a task holds at a time.
-_STATISTICS_MB = 32
-# Every task of a forest sends the same, large amount of split statistics however few rows it has, so the best number
-# of tasks is about the square root of the rows counted in these units. Judging splits keeps a few busy at any size.
-_FOREST_ROW_UNIT, _LEAST_FOREST_TASKS = 1500, 4
+_STATISTICS_MB = 8
+# Every task of a grove sends the same, large amount of split statistics however few rows it has, so the best number
+# of tasks is about the square root of the rows counted in these units.
+_GROVE_ROW_UNIT, _LEAST_GROVE_TASKS = 15_000, 2
 _BOOSTING_ROWS_PER_TASK = 25_000
 _ROW_KEY = ("country", "time_index")
 _INPUTS = {f"input_{name}": name for name in (*NUMERIC_FEATURES, "country_level")}
@@ -42,9 +42,10 @@ _BINARY = {"ml_attr": {"type": "binary"}}
 class ForestSettings:
     """A random forest in which every feature is eligible at each split.
 
-    The training rows are dealt to ``tasks`` partitions: by default as many as ``spark.itinera.treeTasks`` says, or
-    else a number that grows with the rows. Bootstrap samples are drawn per partition, so that number is part of the
-    model, like the seed, and nothing about the cluster is.
+    The work is shared out in two directions. The trees are dealt to ``groves`` that grow side by side, each from all
+    rows, which adds nothing to the shuffle. The rows are dealt to ``tasks`` partitions: by default as many as
+    ``spark.itinera.treeTasks`` says, or else a number that grows with the rows. Bootstrap samples are drawn per grove
+    and partition, so both numbers are part of the model, like the seed, and nothing about the cluster is.
     """
 
     trees: int = 300
@@ -52,14 +53,20 @@ class ForestSettings:
     min_leaf_rows: int = 2
     bins: int = 32
     tasks: int | None = None
+    groves: int = 4
+
+    @property
+    def cores(self) -> int:
+        """How many cores the fit keeps busy, once its tasks are decided."""
+        return self.groves * self.tasks
 
     def for_rows(self, spark: SparkSession, rows: int) -> ForestSettings:
         """The settings with their number of tasks decided."""
-        by_size = max(math.isqrt(rows // _FOREST_ROW_UNIT) + 1, _LEAST_FOREST_TASKS)
+        by_size = max(math.isqrt(rows // _GROVE_ROW_UNIT) + 1, _LEAST_GROVE_TASKS)
         return replace(self, tasks=self.tasks or tree_tasks(spark) or by_size)
 
     def estimator(self) -> RandomForestRegressor:
-        """The Spark ML estimator."""
+        """The Spark ML estimator of the whole forest."""
         return RandomForestRegressor(
             numTrees=self.trees,
             maxDepth=self.depth,
@@ -71,9 +78,23 @@ class ForestSettings:
             predictionCol=_PREDICTION,
         )
 
+    def grove_estimators(self) -> list[RandomForestRegressor]:
+        """An estimator per grove. Spark ML adds a partition's number to the seed, so the seeds lie ``tasks`` apart."""
+        return [
+            self.estimator().setParams(
+                numTrees=len(range(grove, self.trees, self.groves)),
+                seed=SEED + grove * self.tasks,
+                predictionCol=f"{_PREDICTION}_{grove}",
+            )
+            for grove in range(min(self.groves, self.trees))
+        ]
+
     def fit(self, examples: DataFrame, inputs: Sequence[str]) -> list[Transformer]:
-        """The pipeline stages that predict the ``label`` of the examples."""
-        return _fit_stages(self.estimator(), examples, inputs, self.tasks)
+        """The pipeline stages that predict the ``label`` of the examples by the mean of all trees."""
+        groves = self.grove_estimators()
+        total = " + ".join(f"{grove.getNumTrees()} * {grove.getPredictionCol()}" for grove in groves)
+        mean = SQLTransformer(statement=f"SELECT *, ({total}) / {self.trees} AS {_PREDICTION} FROM __THIS__")
+        return [*_fit_stages(groves, examples, inputs, self.tasks), mean]
 
 
 @dataclass(frozen=True)
@@ -90,6 +111,11 @@ class BoostingSettings:
     bins: int = 64
     tasks: int | None = None
 
+    @property
+    def cores(self) -> int:
+        """How many cores the fit keeps busy, once its tasks are decided."""
+        return self.tasks
+
     def for_rows(self, spark: SparkSession, rows: int) -> BoostingSettings:
         """The settings with their number of tasks decided."""
         by_size = min(rows // _BOOSTING_ROWS_PER_TASK + 1, spark.sparkContext.defaultParallelism)
@@ -127,7 +153,7 @@ class BoostingSettings:
             *(F.expr(f"double(decoy <=> {level})").alias(mark, metadata=_BINARY) for level, mark in enumerate(marks)),
         )
         unmarked = SQLTransformer(statement=f"SELECT *, {', '.join(f'0D AS {mark}' for mark in marks)} FROM __THIS__")
-        assembler, model = _fit_stages(self.estimator(), rows, [*inputs, *marks], self.tasks)
+        assembler, model = _fit_stages([self.estimator()], rows, [*inputs, *marks], self.tasks)
         if model.trees[0].featureImportances.toArray()[: len(inputs)].any():
             raise RuntimeError("The first boosted tree split the real examples instead of giving their mean")
         return [unmarked, assembler, model]
@@ -151,6 +177,11 @@ def apply_trees(pipeline: PipelineModel, rows: DataFrame, column: str) -> DataFr
     return pipeline.transform(rows).select(*rows.columns, F.col(_PREDICTION).alias(column))
 
 
+def ensembles(pipeline: PipelineModel) -> list[RandomForestRegressionModel | GBTRegressionModel]:
+    """The stages of a fitted tree model that hold its trees."""
+    return [part for part in pipeline.stages if isinstance(part, RandomForestRegressionModel | GBTRegressionModel)]
+
+
 @dataclass(frozen=True)
 class TreeForecaster:
     """A tree model of next-period demand together with its preprocessing.
@@ -179,7 +210,7 @@ class TreeForecaster:
     def load(cls, spark: SparkSession, folder: str) -> TreeForecaster:
         """Read a forecaster that ``save`` wrote, in this session or an earlier one."""
         pipeline, settings = PipelineModel.load(folder), json.loads(spark.read.text(f"{folder}/settings").first().value)
-        kind = ForestSettings if isinstance(pipeline.stages[-1], RandomForestRegressionModel) else BoostingSettings
+        kind = BoostingSettings if isinstance(pipeline.stages[-1], GBTRegressionModel) else ForestSettings
         return cls(pipeline, spark.read.parquet(f"{folder}/country_levels"), kind(**settings))
 
     @staticmethod
@@ -207,7 +238,8 @@ class TreeForecaster:
 
     def feature_importance(self) -> DataFrame:
         """Each input's share of the error reduction that the splits achieve, ranked."""
-        importances = self.pipeline.stages[-1].featureImportances.toArray().tolist()
+        gains = sum(len(part.treeWeights) * part.featureImportances.toArray() for part in ensembles(self.pipeline))
+        importances = (gains / (gains.sum() or 1)).tolist()
         ranked = sorted(zip((*NUMERIC_FEATURES, "country"), importances), key=lambda pair: (-pair[1], pair[0]))
         rows = [(feature, importance, rank) for rank, (feature, importance) in enumerate(ranked, start=1)]
         schema = "feature string, importance double, importance_rank int"
@@ -236,8 +268,10 @@ def _fit_decided(
     return concurrently(train.sparkSession, {model: partial(fit, chosen) for model, chosen in settings.items()})
 
 
-def _fit_stages(estimator: Estimator, examples: DataFrame, inputs: Sequence[str], tasks: int) -> list[Transformer]:
-    """The assembler of the inputs and the fitted model.
+def _fit_stages(
+    estimators: Sequence[Estimator], examples: DataFrame, inputs: Sequence[str], tasks: int
+) -> list[Transformer]:
+    """The assembler of the inputs and the models, which are fitted side by side.
 
     The rows are dealt and sorted by their key first. Samples depend on that layout, so a recomputed partition draws
     the same sample, and a second run grows the same trees.
@@ -246,8 +280,9 @@ def _fit_stages(estimator: Estimator, examples: DataFrame, inputs: Sequence[str]
     laid_out = examples.repartition(tasks, *_ROW_KEY).sortWithinPartitions(*_ROW_KEY, *inputs)
     needed = [name for name in ("label", "weight") if name in examples.columns]
     assembled = assembler.transform(laid_out).select("features", *needed).persist()
+    fits = {estimator.uid: partial(estimator.fit, assembled) for estimator in estimators}
     try:
-        return [assembler, estimator.fit(assembled)]
+        return [assembler, *concurrently(examples.sparkSession, fits).values()]
     finally:
         assembled.unpersist()
 

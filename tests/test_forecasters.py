@@ -14,7 +14,15 @@ from itinera.forecasting.binning import Bins
 from itinera.forecasting.metrics import score_models
 from itinera.forecasting.models import BASELINE, BOOSTING, FOREST, PERSISTENCE
 from itinera.forecasting.scaling import scale_features
-from itinera.forecasting.trees import GENTLE_BOOSTING, BoostingSettings, ForestSettings, apply_trees, fit_trees
+from itinera.forecasting.trees import (
+    GENTLE_BOOSTING,
+    BoostingSettings,
+    ForestSettings,
+    TreeForecaster,
+    apply_trees,
+    ensembles,
+    fit_trees,
+)
 from itinera.operators.cleaning import clean_market
 from itinera.plans import forecasts, series
 from itinera.scale.frames import literal_frame
@@ -148,6 +156,42 @@ def test_a_forest_depends_neither_on_how_its_rows_are_stored_nor_on_the_shuffle_
     assert_same_rows(predictions(spark, 1), predictions(strained, 5))
 
 
+def noisy_rows(spark, count: int):
+    inputs = {name: F.hash("id", F.lit(name)) / 2**31 for name in features.NUMERIC_FEATURES}
+    rows = spark.range(count).withColumns({"country": F.lit("Ost"), "time_index": F.col("id"), **inputs})
+    return rows.withColumn(features.TARGET, 5 * F.col("market_signal") + F.hash("id") / 2**31)
+
+
+@pytest.mark.parametrize("trees, sizes", [(300, [75] * 4), (250, [63, 63, 62, 62]), (2, [1, 1])])
+def test_groves_share_out_all_trees_and_no_random_numbers(spark, trees, sizes):
+    groves = ForestSettings(trees=trees, tasks=3).grove_estimators()
+    assert [grove.getNumTrees() for grove in groves] == sizes
+    assert len({grove.getSeed() + partition for grove in groves for partition in range(3)}) == 3 * len(sizes)
+    assert {(grove.getMaxDepth(), grove.getFeatureSubsetStrategy()) for grove in groves} == {(7, "all")}
+
+
+def test_a_forest_of_uneven_groves_predicts_the_mean_of_its_different_trees(spark):
+    rows = noisy_rows(spark, 200)
+    forest = fit_trees(rows, ["market_signal"], features.TARGET, {FOREST: ForestSettings(trees=6, depth=3)})[FOREST]
+    trees = [tree for grove in ensembles(forest) for tree in grove.trees]
+    assert len({tree.toDebugString.partition("\n")[2] for tree in trees}) == len(trees) == 6
+    some = rows.where("id < 5").orderBy("id")
+    means = [np.mean([tree.predict(row.features) for tree in trees]) for row in forest.transform(some).collect()]
+    assert [row.guess for row in apply_trees(forest, some, "guess").collect()] == pytest.approx(means)
+
+
+def test_a_reloaded_forest_keeps_its_groves_forecasts_and_importances(spark, tmp_path):
+    rows, folder = noisy_rows(spark, 200), str(tmp_path / "forest")
+    forest = TreeForecaster.fit_all(rows, {FOREST: ForestSettings(trees=6, depth=3)})[FOREST]
+    forest.save(folder, "noisy rows")
+    loaded = TreeForecaster.load(spark, folder)
+    assert (loaded.model, loaded.settings) == (FOREST, forest.settings)
+    assert_same_rows(loaded.predict(rows, "guess"), forest.predict(rows, "guess"))
+    per_tree = [tree.featureImportances.toArray() for grove in ensembles(forest.pipeline) for tree in grove.trees]
+    expected = dict(zip((*features.NUMERIC_FEATURES, "country"), np.mean(per_tree, axis=0)))
+    assert dict(loaded.feature_importance().select("feature", "importance").collect()) == pytest.approx(expected)
+
+
 def test_bins_lie_at_the_quantiles_and_none_is_nearly_empty(spark):
     tied = F.when(F.col("id") < 499, 0).when(F.col("id") < 502, 1).otherwise(2)
     rows = spark.range(1001).withColumns({"tied": tied, "flat": F.lit(3.0)})
@@ -169,7 +213,7 @@ def test_the_tasks_of_a_fit_follow_the_rows_unless_the_session_or_the_caller_set
     def tasks(session, rows: int, **given) -> list[int]:
         return [kind(**given).for_rows(session, rows).tasks for kind in (ForestSettings, BoostingSettings)]
 
-    assert tasks(spark, 300) == [4, 1] and tasks(spark, 10**9) == [817, spark.sparkContext.defaultParallelism]
+    assert tasks(spark, 300) == [2, 1] and tasks(spark, 10**9) == [259, spark.sparkContext.defaultParallelism]
     session = spark.newSession()
     session.conf.set(TREE_TASKS, "24")
     assert tasks(session, 300) == [24, 24] and tasks(session, 300, tasks=3) == [3, 3]
