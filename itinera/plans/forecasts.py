@@ -22,7 +22,7 @@ from itinera.operators.statistics import edge_histogram
 from itinera.plans.series import Inputs, modeling_dataset
 from itinera.session import concurrently, tree_tasks
 from itinera.sources.layers import GOLD, MODELS, REPORTS, Layers
-from itinera.sources.storage import shared_root
+from itinera.sources.storage import shared_root, sole_writer
 from itinera.sources.tables import fingerprint, source_paths
 
 STANDARD = SuiteSettings()
@@ -165,8 +165,9 @@ def saved_model_scoring(
     tag = model_tag(spark, source_paths(source_dir), settings)
     folder = Layers(spark, output_dir or f"{shared_root(spark)}/model-{tag}").path(MODELS, SAVED_MODEL)
     rows = Inputs(spark, source_dir).feature_rows()
-    if TreeForecaster.saved_tag(spark, folder) != tag:
-        Comparison.run(with_holdout(features.labelled(rows)), settings.full).deployable.save(folder, tag)
+    with sole_writer(folder):
+        if TreeForecaster.saved_tag(spark, folder) != tag:
+            Comparison.run(with_holdout(features.labelled(rows)), settings.full).deployable.save(folder, tag)
     return outlook.coming_month(TreeForecaster.load(spark, folder), rows)
 
 
@@ -217,9 +218,10 @@ def settings_tag(spark: SparkSession, settings: SuiteSettings) -> str:
 
 def stored_forecasts(layers: Layers, source_dir: str, settings: SuiteSettings) -> Forecasts:
     """The forecasts in the output folder. If there are none, the six models are compared and theirs are stored."""
-    if Forecasts.are_stored(layers):
-        return Forecasts.read(layers)
-    return Comparison.run(with_holdout(modeling_dataset(layers.spark, source_dir)), settings.full).store(layers)
+    with sole_writer(layers.path(GOLD, suites.PREDICTIONS)):
+        if Forecasts.are_stored(layers):
+            return Forecasts.read(layers)
+        return Comparison.run(with_holdout(modeling_dataset(layers.spark, source_dir)), settings.full).store(layers)
 
 
 def _store_validation(layers: Layers, dataset: DataFrame, settings: SuiteSettings) -> DataFrame:

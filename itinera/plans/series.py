@@ -17,7 +17,7 @@ from itinera.operators.gold import score, signals_from_raw
 from itinera.plans.processing import clean_market
 from itinera.plans.scoring import gold_table
 from itinera.sources.layers import MODELS, REPORTS, Layers
-from itinera.sources.storage import stage
+from itinera.sources.storage import sole_writer, stage
 from itinera.sources.tables import fingerprint, read_datasets, read_names, source_paths, standing_folder
 
 
@@ -137,6 +137,7 @@ class Inputs:
         is_new = F.col("period") >= splits.holdout_cutoff(features.labelled(rows))
         folder = layers.path(MODELS, "preprocessor")
         tag = f"{fingerprint(spark, source_paths(source_dir))}-{__version__}"
-        if Preprocessor.saved_tag(spark, folder) != tag:
-            Preprocessor.fit(features.labelled(features.with_gaps_filled(rows)).where(~is_new)).save(folder, tag)
+        with sole_writer(folder):
+            if Preprocessor.saved_tag(spark, folder) != tag:
+                Preprocessor.fit(features.labelled(features.with_gaps_filled(rows)).where(~is_new)).save(folder, tag)
         return Preprocessor.load(spark, folder), rows.where(is_new)

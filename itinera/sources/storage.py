@@ -9,6 +9,7 @@ from __future__ import annotations
 import getpass
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing, contextmanager
@@ -22,6 +23,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _staged_in_scope: ContextVar[list[str] | None] = ContextVar("staged_in_scope", default=None)
+_writer_locks: dict[str, threading.Lock] = {}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -92,6 +94,16 @@ def replacing(rows: DataFrame) -> DataFrameWriter:
     return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
 
+@contextmanager
+def sole_writer(folder: str) -> Iterator[None]:
+    """Let one job of this application at a time decide whether to write the folder, and write it.
+
+    Two jobs that both found it empty would both write, and the later would replace files that the earlier is reading.
+    """
+    with _writer_locks.setdefault(folder, threading.Lock()):
+        yield
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a ``replacing`` writer has finished writing this folder."""
     filesystem, marker = _locate(spark, f"{folder}/_SUCCESS")

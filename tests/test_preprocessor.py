@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from itinera.forecasting.preprocessor import VECTOR, Preprocessor
 from itinera.plans import series
 from itinera.scale.frames import literal_frame
+from itinera.session import concurrently
 from tests import samples
 from tests.comparing import assert_rows, assert_same_rows, physical_plan
 
@@ -81,3 +82,19 @@ def test_the_plan_fits_once_per_input(spark, tmp_path, monkeypatch):
     assert len(fits) == 1
     samples.write_sources(tmp_path / "in", market_signals=samples.monthly(Ost=range(12), West=range(12)))
     assert set(run()["vector_size"].to_pylist()) == {30} and len(fits) == 2
+
+
+def test_jobs_that_start_together_share_one_saved_preprocessor(spark, tmp_path, monkeypatch):
+    source_dir = samples.write_sources(tmp_path, market_signals=samples.monthly(Ost=list(range(100, 120))))
+    saved, save = [], Preprocessor.save
+
+    def noting(preprocessor, folder, tag):
+        saved.append(folder)
+        save(preprocessor, folder, tag)
+
+    def entries() -> int:
+        return series.model_inputs(spark, source_dir).count()
+
+    monkeypatch.setattr(Preprocessor, "save", noting)
+    first, second = concurrently(spark, {"first": entries, "second": entries}).values()
+    assert first == second > 0 and len(saved) == 1
