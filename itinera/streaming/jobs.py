@@ -181,7 +181,8 @@ class GoldRefresh(StreamJob):
 
     def __init__(self, layers: Layers, destinations: DataFrame, market: DataFrame, names: DataFrame):
         super().__init__(layers)
-        self.table = self._keyed(*KEY)
+        # Every refresh reads all keys, and from a snapshot it need not look for the latest version of each.
+        self.table = KeyedTable(layers.spark, layers.path(LIVE, self.name), KEY, snapshot_interval=1)
         self._names = names
         self._destinations = stage(destinations)
         self._trend = stage(signals.market_trend(market))

@@ -126,10 +126,13 @@ class KeyedTable(AppendTable):
 
     def _current(self, batch_ids: Sequence[int], only_keys_of: DataFrame | None = None) -> DataFrame:
         reader = self._spark.read.schema(StructType(list(self._layout)).add("batch", "long"))
-        versions = reader.option("basePath", self._folder).parquet(*map(self._path, self._in_force(batch_ids)))
+        in_force = self._in_force(batch_ids)
+        versions = reader.option("basePath", self._folder).parquet(*map(self._path, in_force))
         if only_keys_of is not None:
             touched = only_keys_of.agg(F.collect_set(self._bucket())).first()[0]
             same_key = [versions[key].eqNullSafe(only_keys_of[key]) for key in self._keys]
             versions = versions.where(F.col("bucket").isin(touched)).join(only_keys_of, same_key, "left_semi")
+        if len(in_force) == 1:
+            return versions.drop("batch", "bucket")
         age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("batch")))
         return versions.withColumn("_age", age).where("_age = 1").drop("_age", "batch", "bucket")
