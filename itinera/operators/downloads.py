@@ -1,7 +1,8 @@
 """CSV downloads for any number of dashboard selections.
 
-A folder per selection would mean countless tiny files. So each export has one folder per run of a hundred selection
-ids, and every row starts with its ``selection_id``. Fetching a selection reads that one folder.
+A folder per selection would mean countless tiny files, and bringing each selection's rows together would shuffle and
+sort the whole export. So rows are written where they are computed, each starting with its ``selection_id``, and an
+index tells which files hold a selection. Fetching it reads only those.
 """
 
 from __future__ import annotations
@@ -13,21 +14,20 @@ from itinera.functions.numeric import null_count
 from itinera.sources.layers import EXPORTS, Layers
 from itinera.sources.storage import replacing
 
-SELECTIONS_PER_FOLDER = 100
+ROWS_PER_FILE = 20_000
 
 
 def export_selections(layers: Layers, name: str, rows: DataFrame, selections: DataFrame) -> DataFrame:
     """Replace the export ``name`` by these rows, and describe for every selection what its files hold of it."""
     columns = rows.drop("selection_id").columns
-    filed = rows.withColumn("from_id", F.col("selection_id") - F.pmod("selection_id", F.lit(SELECTIONS_PER_FOLDER)))
-    ordered = filed.hint("rebalance", "from_id").sortWithinPartitions("from_id", "selection_id")
-    replacing(filed.limit(0)).parquet(_columns_path(layers, name))
-    written = layers.export(_folder(name), ordered, partition_by="from_id")
-    figures = written.groupBy("selection_id").agg(
-        F.count("*").alias("row_count"),
-        F.sum(null_count(columns)).alias("missing_cells"),
-        F.sum("marketing_priority").alias("priority_sum"),
+    replacing(rows.limit(0)).parquet(_columns_path(layers, name))
+    written = layers.export(_folder(name), rows, file_rows=ROWS_PER_FILE)
+    amounts = {"row_count": F.lit(1), "missing_cells": null_count(columns), "priority_sum": F.col("marketing_priority")}
+    per_file = written.groupBy("selection_id", F.col("_metadata.file_name").alias("file_name")).agg(
+        *(F.sum(amount).alias(figure) for figure, amount in amounts.items())
     )
+    index = layers.write(EXPORTS, _index(name), per_file.sortWithinPartitions("selection_id"))
+    figures = index.groupBy("selection_id").agg(*(F.sum(figure).alias(figure) for figure in amounts))
     return (
         selections.select("selection_id")
         .join(figures, "selection_id", "left")
@@ -39,14 +39,20 @@ def export_selections(layers: Layers, name: str, rows: DataFrame, selections: Da
 
 def fetch_export(layers: Layers, name: str, selection_id: int) -> DataFrame:
     """The rows of one selection in a stored export, with their types; none if nothing passed its filters."""
-    rows = layers.read_export(_folder(name), layers.spark.read.parquet(_columns_path(layers, name)).schema)
-    in_folder = F.col("from_id") == selection_id - selection_id % SELECTIONS_PER_FOLDER
-    return rows.where(in_folder & (F.col("selection_id") == selection_id)).drop("from_id", "selection_id")
+    schema = layers.spark.read.parquet(_columns_path(layers, name)).schema
+    is_own = F.col("selection_id") == selection_id
+    listed = layers.read(EXPORTS, _index(name), ["selection_id", "file_name"]).where(is_own)
+    rows = layers.read_export(_folder(name), schema, [row.file_name for row in listed.collect()])
+    return rows.where(is_own).drop("selection_id")
 
 
 def _folder(name: str) -> str:
     return f"selections/{name}"
 
 
+def _index(name: str) -> str:
+    return f"{_folder(name)}_index"
+
+
 def _columns_path(layers: Layers, name: str) -> str:
     return layers.path(EXPORTS, f"{_folder(name)}_columns")

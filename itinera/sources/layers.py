@@ -68,16 +68,21 @@ class Layers:
         """Store several tables side by side and return them as read back."""
         return concurrently(self.spark, {name: partial(self.write, layer, name, rows) for name, rows in tables.items()})
 
-    def export(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Store a table as CSV in the exports layer and return it as read back. Lists are written as JSON."""
+    def export(self, name: str, rows: DataFrame, partition_by: str | None = None, file_rows: int = 0) -> DataFrame:
+        """Store a table as CSV in the exports layer and return it as read back. Lists are written as JSON.
+
+        If ``file_rows`` is given, no file gets more rows than that.
+        """
         path = self.path(EXPORTS, name)
         rows = rows.withColumns({column: F.to_json(column) for column, kind in rows.dtypes if kind.startswith("array")})
-        replacing(rows).options(**_CSV_FORMAT).save(path, "csv", partitionBy=partition_by)
+        limit = {"maxRecordsPerFile": file_rows} if file_rows else {}
+        replacing(rows).options(**_CSV_FORMAT, **limit).save(path, "csv", partitionBy=partition_by)
         log.info("Wrote %s", path)
         return self.read_export(name, rows.schema)
 
-    def read_export(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """Read a CSV export; without a schema, every column of its files is text."""
+    def read_export(self, name: str, schema: StructType | None = None, files: Sequence[str] | None = None) -> DataFrame:
+        """Read a CSV export, or only some ``files`` of it; without a schema, every column of its files is text."""
         # With a null marker that no text equals, a quoted empty text is told apart from an empty field.
         reader = self.spark.read.options(**_CSV_FORMAT, multiLine=True, nullValue="\0")
-        return reader.csv(self.path(EXPORTS, name), schema)
+        folder = self.path(EXPORTS, name)
+        return reader.csv(folder if files is None else [f"{folder}/{file}" for file in files], schema)
