@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,7 @@ from itinera.operators import cleaning, dictionary, governance, keys, profiling,
 from itinera.operators.recommend import recommend
 from itinera.plans.processing import clean_destinations, clean_external
 from itinera.plans.scoring import gold_table
+from itinera.session import concurrently
 from itinera.sources.layers import REPORTS, Layers
 from itinera.sources.storage import stage
 from itinera.sources.tables import read_dataset, read_datasets, read_names
@@ -108,7 +110,8 @@ def dataset_controls(spark: SparkSession, source_dir: str, output_dir: str | Non
     overview = _stored_report(spark, output_dir, publish.DATASET_OVERVIEW, publish.OVERVIEW_COLUMNS)
     if overview is None:
         raw, names = read_datasets(spark, source_dir), read_names(spark, source_dir)
-        overview = profiling.overview(cleaning.clean_datasets(raw, names))
+        storing = {dataset: partial(stage, rows) for dataset, rows in cleaning.clean_datasets(raw, names).items()}
+        overview = profiling.overview(concurrently(spark, storing))
     return governance.dataset_controls(overview)
 
 
