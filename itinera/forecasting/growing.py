@@ -11,9 +11,9 @@ A number of rows and the sum of their labels travel as one complex number, so th
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial
+from functools import cache, partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -162,26 +162,68 @@ def _unexplained(weighted_trees: Sequence[tuple[Tree, float]], block: Block) ->
 
 
 def _residual_histograms(earlier: Sequence[tuple[Tree, float]], tree: Tree, width: int, block: Block) -> np.ndarray:
-    once = np.ones(len(block.labels), np.uint8)
-    return _histograms(tree, _unexplained(earlier, block), _paired(block.bins, width), once, width)
+    """Only the rows that are counted get their residuals and their pairs worked out."""
+    slots = None
+    if tree.splits or not tree.to_count:
+        rows, slots = _counted_rows(tree, _right_sides(block.bins), np.ones(len(block.labels), bool))
+        block = Block(block.place, block.bins.take(rows, axis=1), block.labels.take(rows))
+    amounts = np.ones(len(block.labels), complex)
+    amounts.imag = _unexplained(earlier, block).labels
+    return _histograms(_paired(block.bins, width), slots, amounts, len(tree.to_count), width)[:, : len(block.bins)]
 
 
 def _sample_histograms(
     trees: dict[int, Tree], width: int, seed: int | None, block: Block
 ) -> Iterator[tuple[int, np.ndarray]]:
-    pairs = _paired(block.bins, width)
+    # With the pairs of a row next to each other, picking the row is one copy instead of one per pair.
+    pairs, right_side = _paired(block.bins, width).T.copy(), _right_sides(block.bins)
     for number, tree in trees.items():
-        yield number, _histograms(tree, block, pairs, _sample(block, seed, number), width)
+        copies = _sample(block, seed, number)
+        rows, slots = _counted_rows(tree, right_side, copies > 0)
+        amounts = copies.take(rows).astype(complex)
+        amounts.imag = amounts.real * block.labels.take(rows)
+        histograms = _histograms(pairs.take(rows, axis=0).T, slots, amounts, len(tree.to_count), width)
+        yield number, histograms[:, : len(block.bins)]
 
 
 def _sample(block: Block, seed: int | None, tree: int) -> np.ndarray:
     """How often a tree's sample holds each row. Every pass and every repeated task draws the same."""
+    count = len(block.labels)
     if seed is None:
-        return np.ones(len(block.labels), np.uint8)
-    draws_per_count = np.diff(np.rint(_COPIES_UP_TO * (1 << 16)), prepend=0).astype(int)
-    copies = np.arange(len(draws_per_count), dtype=np.uint8).repeat(draws_per_count)
-    draws = np.random.default_rng([seed, tree, *block.place]).integers(0, 1 << 16, len(block.labels), np.uint16)
-    return copies.take(draws)
+        return np.ones(count, np.uint8)
+    draws = np.random.PCG64([seed, tree, *block.place]).random_raw(count // 4 + 1).view(np.uint16)[:count]
+    copies = np.zeros(count, np.uint8)
+    for bound in np.rint(_COPIES_UP_TO * (1 << 16)):
+        if bound < 1 << 16:
+            copies += (draws >= int(bound)).view(np.uint8)
+    return copies
+
+
+def _right_sides(bins: np.ndarray) -> Callable[[int, int], np.ndarray]:
+    """A function from an input and a cut to the rows that go right, one bit each. All trees share its answers."""
+    return cache(lambda column, cut: np.packbits(bins[column] > cut))
+
+
+def _counted_rows(
+    tree: Tree, right_side: Callable[[int, int], np.ndarray], is_drawn: np.ndarray
+) -> tuple[np.ndarray, np.ndarray | None]:
+    """The drawn rows in the nodes to count, and if those are several, the place of each row's node among them."""
+    members = [np.packbits(is_drawn)]
+    for split in tree.splits:
+        right = members[split.node] & right_side(split.input, split.cut)
+        members += [members[split.node] ^ right, right]
+
+    def is_in(nodes: Iterable[int]) -> np.ndarray:
+        bits = reduce(np.bitwise_or, (members[node] for node in nodes), np.zeros_like(members[0]))
+        return np.unpackbits(bits, count=len(is_drawn))
+
+    rows, last = np.flatnonzero(is_in(tree.to_count).view(bool)), len(tree.to_count) - 1
+    if last < 1:
+        return rows, None
+    slots = np.zeros(len(is_drawn), np.min_scalar_type(last))
+    for bit in reversed(range(last.bit_length())):
+        slots += slots + is_in(node for slot, node in enumerate(tree.to_count) if slot >> bit & 1)
+    return rows, slots.take(rows)
 
 
 def _paired(bins: np.ndarray, width: int) -> np.ndarray:
@@ -191,24 +233,17 @@ def _paired(bins: np.ndarray, width: int) -> np.ndarray:
     return pairs
 
 
-def _histograms(tree: Tree, block: Block, pairs: np.ndarray, copies: np.ndarray, width: int) -> np.ndarray:
-    """The sums of a block per node that is to be counted, input and bin."""
-    count, leaves = len(tree.to_count), tree.leaves(block.bins)
-    starts = np.zeros(2 * len(tree.splits) + 1, np.intp)
-    starts[list(tree.to_count)] = np.arange(count) * width * width
-    is_counted = np.zeros(len(leaves), bool)
-    for node in tree.to_count:
-        is_counted |= leaves == node
-    rows = np.flatnonzero(is_counted & (copies > 0))
-    offsets, amounts = starts.take(leaves.take(rows)), copies.take(rows).astype(complex)
-    amounts.imag = amounts.real * block.labels.take(rows)
-
-    histograms = np.empty((count, 2 * len(pairs), width), complex)
+def _histograms(pairs: np.ndarray, slots: np.ndarray | None, amounts: np.ndarray, count: int, width: int) -> np.ndarray:
+    """The sums of some rows per each of ``count`` nodes, input and bin."""
+    offsets = None if slots is None else slots.astype(np.intp) * (width * width)
+    histograms, cells = np.empty((count, 2 * len(pairs), width), complex), np.empty(len(amounts), np.intp)
     for number, pair in enumerate(pairs):
-        joint = np.zeros((count, width, width), complex)
-        np.add.at(joint.reshape(-1), offsets + pair.take(rows), amounts)
+        joint, cells[:] = np.zeros((count, width, width), complex), pair
+        if offsets is not None:
+            cells += offsets
+        np.add.at(joint.reshape(-1), cells, amounts)
         histograms[:, 2 * number], histograms[:, 2 * number + 1] = joint.sum(axis=2), joint.sum(axis=1)
-    return histograms[:, : len(block.bins)]
+    return histograms
 
 
 def _deepen(tree: Tree, parents: np.ndarray | None, counted: np.ndarray, min_leaf_rows: int) -> tuple[Tree, np.ndarray]:
