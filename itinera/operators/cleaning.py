@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from itinera.functions.convert import finite, to_amount, to_day, to_number
 from itinera.functions.text import country_key, destination_code, lower_level, upper_level
-from itinera.scale.joins import fits_broadcast, lookup_join
+from itinera.scale.joins import fits_broadcast, packed_lookup_join
 from itinera.sources.tables import ROW_SEQ
 
 # Codes recur in every country, so only the pair identifies a destination.
@@ -165,7 +165,9 @@ def _with_codes(rows: DataFrame) -> DataFrame:
 
 def _with_names(coded: DataFrame, names: DataFrame, grouped: bool) -> DataFrame:
     lookup = names.select("country", F.col("code").alias("destination_original"), F.col("name").alias("_name"))
-    named = coded.join(lookup, _CODE, "left") if grouped else lookup_join(coded, lookup, _CODE)
+    # The raw label is replaced below, and Spark cannot prune it from a packed join.
+    coded = coded.withColumn("destination", F.lit(None).cast("string"))
+    named = coded.join(lookup, _CODE, "left") if grouped else packed_lookup_join(coded, lookup, _CODE)
     return named.withColumns(
         {"destination": F.coalesce("_name", "destination_original"), "mapped": F.col("_name").isNotNull()}
     ).drop("_name")

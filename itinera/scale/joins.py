@@ -13,12 +13,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from itinera.scale import parcels
 from itinera.session import max_group_rows, shuffle_partitions
 
 # The sample is just dense enough to show a key at the group limit this many times.
 _SAMPLED_AT_LIMIT = 100
 # Slices land in partitions by chance. With this many per task, the busiest gets about twice its share at most.
 _SLICES_PER_TASK = 16
+# A task of a packed join holds about this many rows of both sides in memory.
+_PACKED_ROWS_PER_TASK = 750_000
 _SALT = "_salt"
 
 
@@ -29,9 +32,16 @@ class KeySizes:
     All such keys are split, and by the second condition there are fewer than sixteen of them per task.
     """
 
-    def __init__(self, counts: DataFrame, keys: Sequence[str], size: str = "count", limit: int | None = None):
+    def __init__(
+        self,
+        counts: DataFrame,
+        keys: Sequence[str],
+        size: str = "count",
+        limit: int | None = None,
+        tasks: int | None = None,
+    ):
         self._counts, self._keys, self._size = counts, keys, size
-        self._limit = limit or max_group_rows(counts.sparkSession)
+        self._limit, self._tasks = limit or max_group_rows(counts.sparkSession), tasks
 
     @classmethod
     def counted(cls, rows: DataFrame, keys: Sequence[str]) -> KeySizes:
@@ -39,17 +49,17 @@ class KeySizes:
         return cls(rows.groupBy(*keys).count(), keys)
 
     @classmethod
-    def sampled(cls, rows: DataFrame, keys: Sequence[str]) -> KeySizes:
-        """The sizes as a sample of the rows shows them."""
+    def sampled(cls, rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> KeySizes:
+        """The sizes as a sample of the rows shows them, for a shuffle to ``tasks``, by default the usual number."""
         fraction = min(1.0, _SAMPLED_AT_LIMIT / max_group_rows(rows.sparkSession))
         sample = rows.select(*keys).sample(fraction, seed=0)
-        return cls(sample.groupBy(*keys).agg((F.count("*") / fraction).alias("count")), keys)
+        return cls(sample.groupBy(*keys).agg((F.count("*") / fraction).alias("count")), keys, tasks=tasks)
 
     @cached_property
     def hot(self) -> DataFrame | None:
         """The counts of the hot keys, with ``_key_hash`` for the key and its number of ``_slices``; or None."""
         spark, size = self._counts.sparkSession, F.col(self._size)
-        all_slices = _SLICES_PER_TASK * shuffle_partitions(spark)
+        all_slices = _SLICES_PER_TASK * (self._tasks or shuffle_partitions(spark))
         fair_size = self._counts.agg(F.greatest(F.sum(size) / all_slices, F.lit(self._limit))).scalar()
         slices = F.least(F.ceil(_SLICES_PER_TASK * size / fair_size), F.lit(all_slices)).cast("int")
         figures = {"_key_hash": F.xxhash64(*self._keys), "_slices": slices}
@@ -66,11 +76,19 @@ def lookup_join(
     reads them a second time, so rows that are costly to compute should be stored first.
     """
     hot = None if fits_broadcast(lookup) else (sizes or KeySizes.sampled(rows, keys)).hot
-    if hot is None:
-        return rows.join(lookup, list(keys), how)
-    rows = _with_salt(rows, keys, hot.withColumn("_dealt", F.lit(True)))
-    lookup = _with_salt(lookup, keys, hot.withColumn("_dealt", F.lit(False)))
-    return rows.join(lookup, [*keys, _SALT], how).drop(_SALT)
+    rows, lookup, on = _sliced(rows, lookup, keys, hot)
+    return rows.join(lookup, on, how).drop(_SALT)
+
+
+def packed_lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left ``lookup_join`` on text keys for narrow rows that are cheap to count. Many are shuffled as ``parcels``."""
+    spark = rows.sparkSession
+    if fits_broadcast(lookup) or (count := rows.count()) <= max_group_rows(spark):
+        return lookup_join(rows, lookup, keys)
+    tasks = max(spark.sparkContext.defaultParallelism, (count + lookup.count()) // _PACKED_ROWS_PER_TASK + 1)
+    if not parcels.suit(tasks, rows, lookup):
+        return lookup_join(rows, lookup, keys)
+    return parcels.left_join(*_sliced(rows, lookup, keys, KeySizes.sampled(rows, keys, tasks).hot), tasks).drop(_SALT)
 
 
 def matching_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -101,6 +119,17 @@ def _match_sizes(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> KeyS
     return KeySizes(counts.withColumn("count", F.col("_left_rows").cast("double") * F.col("_right_rows")), keys)
 
 
+def _sliced(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: DataFrame | None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a lookup with any hot keys in slices, and the columns to join them on."""
+    if hot is None:
+        return rows, lookup, list(keys)
+    rows = _with_salt(rows, keys, hot.withColumn("_dealt", F.lit(True)))
+    lookup = _with_salt(lookup, keys, hot.withColumn("_dealt", F.lit(False)))
+    return rows, lookup, [*keys, _SALT]
+
+
 def _with_salt(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
     """Put each row of a hot key in one of its slices if the key is ``_dealt`` on this side, else in all of them."""
     # A row must get the same salt when a lost task runs again. That rules out chance, and also floating-point
