@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from itinera.operators import cleaning
+from itinera.operators import cleaning, profiling
 from itinera.scale import parcels
 from itinera.scale.joins import packed_lookup_join
 from tests.comparing import assert_rows, assert_same_rows, physical_plan
@@ -32,3 +32,11 @@ def test_a_feed_meets_its_names_in_parcels(strained):
     resolved = cleaning.resolve_keys(feed, names)
     assert shuffled_columns(resolved) == {"_task", "parcel", "side"}
     assert_rows(resolved.where("mapped").groupBy("destination").count(), ("Seeburg", 10))
+
+
+def test_repeated_rows_meet_in_parcels(strained):
+    day = "date'2020-01-01' + int(id % 4) AS day"
+    rows = strained.range(0, 500, 1, 2).selectExpr("string(id % 50) AS country", day)
+    distinct = profiling._distinct_rows(rows)
+    assert shuffled_columns(distinct) == {"_task", "parcel", "side"}
+    assert_same_rows(distinct, rows.groupBy("country", "day").agg(F.count("*").alias("copies")))
