@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from itinera.operators import publish, recommend
-from itinera.operators.cleaning import clean_datasets
+from itinera.operators.cleaning import FEED_VALUES, clean_datasets
 from itinera.operators.gold import signals_from_clean
 from itinera.operators.profiling import Tables
+from itinera.operators.signals import tally_clean
+from itinera.scale.frames import stack
 from itinera.serving import StoredRun
 from itinera.session import concurrently
 from itinera.sources.audit import AuditedSources
@@ -17,6 +20,23 @@ from itinera.sources.layers import REPORTS, Layers
 from itinera.sources.storage import stage
 
 
+@dataclass(frozen=True)
+class FeedSummary:
+    """All that a release needs of the three feeds, stored. Releases from the same feeds can share it."""
+
+    tallies: DataFrame
+    reports: Tables
+
+    @classmethod
+    def of(cls, clean: Tables) -> FeedSummary:
+        """Tally and profile the feeds among the clean datasets."""
+        feeds = {feed: clean[feed] for feed in FEED_VALUES}
+        tallies = tally_clean(feeds)
+        tables = {"tallies": tallies, **publish.quality_reports(feeds)}
+        stored = concurrently(tallies.sparkSession, {name: partial(stage, rows) for name, rows in tables.items()})
+        return cls(stored.pop("tallies"), stored)
+
+
 def publish_release(
     spark: SparkSession,
     source_dir: str,
@@ -39,18 +59,34 @@ def audited_clean(spark: SparkSession, folder: str) -> tuple[Tables, DataFrame]:
     return concurrently(spark, {name: partial(stage, rows) for name, rows in clean.items()}), sources.report()
 
 
-def release(layers: Layers, clean: Tables, audit: DataFrame, max_per_country: int = recommend.MAX_PER_COUNTRY) -> None:
-    """Publish what follows from the clean datasets as the next release."""
-    reports = publish.quality_reports(clean) | {publish.SOURCE_AUDIT: audit}
-    publish.Releases(layers).publish(signals_from_clean(clean), reports, max_per_country)
+def release(
+    layers: Layers,
+    clean: Tables,
+    audit: DataFrame,
+    max_per_country: int = recommend.MAX_PER_COUNTRY,
+    feeds: FeedSummary | None = None,
+) -> None:
+    """Publish what follows from the clean datasets as the next release. Given their summary, ``feeds`` are not read."""
+    if feeds is None:
+        signals, reports = signals_from_clean(clean), publish.quality_reports(clean)
+    else:
+        others = publish.quality_reports({name: rows for name, rows in clean.items() if name not in FEED_VALUES})
+        reports = {name: stack([rows, feeds.reports[name]]) for name, rows in others.items()}
+        signals = signals_from_clean(clean, feeds.tallies)
+    publish.Releases(layers).publish(signals, reports | {publish.SOURCE_AUDIT: audit}, max_per_country)
 
 
 def roll_over(
-    reader: StoredRun, layers: Layers, clean: Tables, audit: DataFrame, max_per_country: int = recommend.MAX_PER_COUNTRY
+    reader: StoredRun,
+    layers: Layers,
+    clean: Tables,
+    audit: DataFrame,
+    max_per_country: int = recommend.MAX_PER_COUNTRY,
+    feeds: FeedSummary | None = None,
 ) -> DataFrame:
     """Make a ``release``, and store how the recommendations that the reader is served differ before and after."""
     previous = stage(reader.release().planned()) if publish.is_servable(layers) else None
-    release(layers, clean, audit, max_per_country)
+    release(layers, clean, audit, max_per_country, feeds)
     current = reader.release().planned()
     changes = recommend.movements(current.limit(0) if previous is None else previous, current)
     return layers.write(REPORTS, "recommendation_changes", changes)
