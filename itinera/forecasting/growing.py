@@ -94,7 +94,7 @@ def cached_blocks(
         for batch in batches:
             bins = np.empty((len(batch), len(inputs)), sortable)
             for number, name in enumerate(inputs):
-                bins[:, number] = _bin_numbers(batch[name].to_numpy(), cuts[name]) if cuts else batch[name].to_numpy()
+                bins[:, number] = bin_numbers(batch[name].to_numpy(), cuts[name]) if cuts else batch[name].to_numpy()
             rows = pa.Array.from_buffers(pa.binary(len(inputs) * kind.itemsize), len(bins), [None, pa.py_buffer(bins)])
             yield batch.select(kept).append_column("bins", rows.cast(pa.binary()))
 
@@ -177,7 +177,7 @@ def grow_boosted(blocks: RDD[Block], width: int, count: int, depth: int, learnin
     return trees
 
 
-def _bin_numbers(values: np.ndarray, cuts: Sequence[float]) -> np.ndarray:
+def bin_numbers(values: np.ndarray, cuts: Sequence[float]) -> np.ndarray:
     """The bin of each value, counted from 1. As in Spark ML's ``Bucketizer``, negative zero lies below zero."""
 
     def ordered(numbers: Sequence[float]) -> np.ndarray:

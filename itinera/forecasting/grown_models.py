@@ -1,4 +1,7 @@
-"""Grown trees as ordinary Spark ML models, which predict in the JVM and are saved and loaded like any other.
+"""Grown trees as a model that predicts a batch of rows at a time, and as ordinary Spark ML models.
+
+Spark ML walks one row after another through all trees, and a forest does not fit the processor's cache. A batch that
+goes through one tree after another needs only that tree.
 
 Spark ML takes finished trees only by loading them, so they pass through the shared folder in its saved form.
 """
@@ -7,16 +10,25 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.ml import Estimator
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import Estimator, Transformer
 from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, RandomForestRegressionModel
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
-from itinera.forecasting.growing import Tree
+from itinera.forecasting.growing import Tree, bin_numbers
 from itinera.scale.frames import literal_frame
+from itinera.session import ship_with_tasks
 from itinera.sources.storage import OwnFolders, new_folder
 
+ship_with_tasks(__name__)
+
 Ensemble = RandomForestRegressionModel | GBTRegressionModel
 
 _TREES = "_1 int, _2 string, _3 double"
@@ -27,6 +39,69 @@ _NODES = (
 )
 
 
+class Routes(NamedTuple):
+    """A tree as one entry per node. A row goes on to ``left``, or to the node after it if its bin is above ``cut``."""
+
+    input: Sequence[int]
+    cut: Sequence[int]
+    left: Sequence[int]
+    value: Sequence[float]
+    depth: int
+
+    @classmethod
+    def of(cls, tree: Tree, weight: float = 1.0) -> Routes:
+        """The routes of a weighted tree. A leaf leads to itself, so that all rows can take equally many steps."""
+        steps, levels = [(0, np.iinfo(np.int32).max, node) for node in range(len(tree.sums))], [0]
+        for split in tree.splits:
+            steps[split.node] = split.input, split.cut, len(levels)
+            levels += [levels[split.node] + 1] * 2
+        return cls(*zip(*steps), (weight * tree.means()).tolist(), max(levels))
+
+
+@dataclass(frozen=True)
+class GrownModel:
+    """Predicts the sum of its ``trees`` over ``divisor``, from inputs that are binned at ``cuts``."""
+
+    cuts: Mapping[str, Sequence[float]]
+    trees: Sequence[Routes]
+    divisor: int
+    make_stages: Callable[[], list[Transformer]]
+
+    @classmethod
+    def from_json(cls, text: str, stages: list[Transformer]) -> GrownModel:
+        """The model that ``to_json`` described."""
+        cuts, trees, divisor = json.loads(text)
+        return cls(cuts, [Routes(*tree) for tree in trees], divisor, lambda: stages)
+
+    def to_json(self) -> str:
+        """All that predictions depend on, in one line."""
+        return json.dumps([self.cuts, self.trees, self.divisor])
+
+    @cached_property
+    def stages(self) -> list[Transformer]:
+        """The same model as the stages of a Spark ML pipeline, made when they are first needed."""
+        return self.make_stages()
+
+    def prediction(self) -> Column:
+        """The prediction for rows that hold the inputs."""
+        cuts, divisor = list(self.cuts.values()), self.divisor
+        trees = [(*map(np.array, tree[:-1]), tree.depth) for tree in self.trees]
+
+        def predict(*inputs: pa.Array) -> pa.Array:
+            numbers = (values.to_numpy(zero_copy_only=False) for values in inputs)
+            bins = np.array(list(map(bin_numbers, numbers, cuts)), np.min_scalar_type(max(map(len, cuts)) + 1))
+            rows, total = np.arange(bins.shape[1]), np.zeros(bins.shape[1])
+            for column, cut, left, value, depth in trees:
+                starts, nodes = column * len(rows), np.zeros(1, np.intp)
+                for _ in range(depth):
+                    own = bins.take(starts.take(nodes, mode="clip") + rows, mode="clip")
+                    nodes = left.take(nodes, mode="clip") + (own > cut.take(nodes, mode="clip"))
+                total += value.take(nodes, mode="clip")
+            return pa.array(total / divisor)
+
+        return F.arrow_udf(predict, "double")(*(F.expr(f"double(`{name}`)") for name in self.cuts))
+
+
 def as_model(
     spark: SparkSession,
     kind: type[Ensemble],

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from itinera.forecasting.binning import Bins, binned
 from itinera.forecasting.features import NUMERIC_FEATURES, TARGET
-from itinera.forecasting.growing import cached_blocks, grow_boosted, grow_forest
-from itinera.forecasting.grown_models import as_model
+from itinera.forecasting.growing import Tree, cached_blocks, grow_boosted, grow_forest
+from itinera.forecasting.grown_models import GrownModel, Routes, as_model
 from itinera.forecasting.models import BOOSTING, FOREST, Model
 from itinera.forecasting.splits import NotEnoughHistory
 from itinera.scale.frames import literal_frame, stack
@@ -102,17 +102,25 @@ class ForestSettings:
         """The pipeline stages that predict the ``label`` of the examples by the mean of all trees."""
         return [*_fit_stages(self.grove_estimators(), examples, inputs, self.tasks), self._mean_of_groves()]
 
-    def grow(self, examples: DataFrame, bins: Bins) -> list[Transformer]:
+    def grow(self, examples: DataFrame, bins: Bins) -> GrownModel:
         """Like ``fit``, for many rows, whose inputs are not yet cut into their ``bins``."""
         spark, width, inputs = examples.sparkSession, self.bins + 1, list(map(binned, bins.cuts))
         with cached_blocks(examples, list(bins.cuts), width, bins.cuts, _ROW_KEY, self.tasks) as blocks:
 
-            def grown(grove: RandomForestRegressor) -> Transformer:
-                trees = grow_forest(blocks, width, grove.getNumTrees(), self.depth, self.min_leaf_rows, grove.getSeed())
-                return as_model(spark, RandomForestRegressionModel, grove, len(inputs), trees, [1.0] * len(trees))
+            def grown(grove: RandomForestRegressor) -> list[Tree]:
+                return grow_forest(blocks, width, grove.getNumTrees(), self.depth, self.min_leaf_rows, grove.getSeed())
 
-            groves = concurrently(spark, {grove.uid: partial(grown, grove) for grove in self.grove_estimators()})
-        return [_assembler(inputs), *groves.values(), self._mean_of_groves()]
+            groves = concurrently(spark, {grove: partial(grown, grove) for grove in self.grove_estimators()})
+
+        def converted(grove: RandomForestRegressor, trees: list[Tree]) -> Transformer:
+            return as_model(spark, RandomForestRegressionModel, grove, len(inputs), trees, [1.0] * len(trees))
+
+        def stages() -> list[Transformer]:
+            models = concurrently(spark, {grove: partial(converted, grove, trees) for grove, trees in groves.items()})
+            return [*bins.stages(), _assembler(inputs), *models.values(), self._mean_of_groves()]
+
+        routes = [Routes.of(tree) for trees in groves.values() for tree in trees]
+        return GrownModel(bins.cuts, routes, self.trees, stages)
 
     def _mean_of_groves(self) -> Transformer:
         total = " + ".join(f"{grove.getNumTrees()} * {grove.getPredictionCol()}" for grove in self.grove_estimators())
@@ -181,34 +189,40 @@ class BoostingSettings:
             raise RuntimeError("The first boosted tree split the real examples instead of giving their mean")
         return [unmarked, assembler, model]
 
-    def grow(self, examples: DataFrame, bins: Bins) -> list[Transformer]:
+    def grow(self, examples: DataFrame, bins: Bins) -> GrownModel:
         """Like ``fit``, for many rows, whose inputs are not yet cut into their ``bins``."""
         spark, width, inputs = examples.sparkSession, self.bins + 1, list(map(binned, bins.cuts))
         with cached_blocks(examples, list(bins.cuts), width, bins.cuts, _ROW_KEY, self.tasks) as blocks:
             trees = grow_boosted(blocks, width, self.trees, self.depth, self.learning_rate)
         weights = [1.0] + [self.learning_rate] * (len(trees) - 1)
-        return [_assembler(inputs), as_model(spark, GBTRegressionModel, self.estimator(), len(inputs), trees, weights)]
+
+        def stages() -> list[Transformer]:
+            model = as_model(spark, GBTRegressionModel, self.estimator(), len(inputs), trees, weights)
+            return [*bins.stages(), _assembler(inputs), model]
+
+        return GrownModel(bins.cuts, list(map(Routes.of, trees, weights)), 1, stages)
 
 
 # The second setting for boosting: more trees in smaller steps.
 GENTLE_BOOSTING = BoostingSettings(trees=250, learning_rate=0.05)
 
 TreeSettings = Mapping[Model, ForestSettings | BoostingSettings]
+TreeModel = PipelineModel | GrownModel
 
 
-def fit_trees(
-    train: DataFrame, inputs: Sequence[str], label: str, settings: TreeSettings
-) -> dict[Model, PipelineModel]:
+def fit_trees(train: DataFrame, inputs: Sequence[str], label: str, settings: TreeSettings) -> dict[Model, TreeModel]:
     """Fit several tree models side by side on all of the given rows, binned at their exact quantiles."""
     return _fit_decided(train, inputs, label, _decided(train, settings))
 
 
-def apply_trees(pipeline: PipelineModel, rows: DataFrame, column: str) -> DataFrame:
+def apply_trees(pipeline: TreeModel, rows: DataFrame, column: str) -> DataFrame:
     """Add the prediction of a fitted tree model."""
+    if isinstance(pipeline, GrownModel):
+        return rows.select("*", pipeline.prediction().alias(column))
     return pipeline.transform(rows).select(*rows.columns, F.col(_PREDICTION).alias(column))
 
 
-def ensembles(pipeline: PipelineModel) -> list[RandomForestRegressionModel | GBTRegressionModel]:
+def ensembles(pipeline: TreeModel) -> list[RandomForestRegressionModel | GBTRegressionModel]:
     """The stages of a fitted tree model that hold its trees."""
     return [part for part in pipeline.stages if isinstance(part, RandomForestRegressionModel | GBTRegressionModel)]
 
@@ -223,7 +237,7 @@ class TreeForecaster:
     depend on the scale of an input, so nothing is standardised. The ``settings`` of the fit name its number of tasks.
     """
 
-    pipeline: PipelineModel
+    pipeline: TreeModel
     country_levels: DataFrame
     settings: ForestSettings | BoostingSettings
 
@@ -242,6 +256,8 @@ class TreeForecaster:
         """Read a forecaster that ``save`` wrote, in this session or an earlier one."""
         pipeline, settings = PipelineModel.load(folder), json.loads(spark.read.text(f"{folder}/settings").first().value)
         kind = BoostingSettings if isinstance(pipeline.stages[-1], GBTRegressionModel) else ForestSettings
+        if is_complete(spark, f"{folder}/grown"):
+            pipeline = GrownModel.from_json(spark.read.text(f"{folder}/grown").first().value, pipeline.stages)
         return cls(pipeline, spark.read.parquet(f"{folder}/country_levels"), kind(**settings))
 
     @staticmethod
@@ -251,9 +267,10 @@ class TreeForecaster:
 
     def save(self, folder: str, tag: str) -> None:
         """Store the forecaster in place of an earlier one. The tag says what it was trained on, and is written last."""
-        self.pipeline.write().overwrite().save(folder)
+        PipelineModel(self.pipeline.stages).write().overwrite().save(folder)
         self.country_levels.write.parquet(f"{folder}/country_levels")
-        for name, text in (("settings", json.dumps(asdict(self.settings))), ("tag", tag)):
+        grown = [("grown", self.pipeline.to_json())] if isinstance(self.pipeline, GrownModel) else []
+        for name, text in (*grown, ("settings", json.dumps(asdict(self.settings))), ("tag", tag)):
             line = literal_frame(self.country_levels.sparkSession, [[text]], "value string")
             replacing(line).text(f"{folder}/{name}")
 
@@ -284,19 +301,17 @@ def _decided(train: DataFrame, settings: TreeSettings) -> TreeSettings:
     return {model: chosen.for_rows(train.sparkSession, rows) for model, chosen in settings.items()}
 
 
-def _fit_decided(
-    train: DataFrame, inputs: Sequence[str], label: str, settings: TreeSettings
-) -> dict[Model, PipelineModel]:
+def _fit_decided(train: DataFrame, inputs: Sequence[str], label: str, settings: TreeSettings) -> dict[Model, TreeModel]:
     enable_checkpoints(train.sparkSession)
     bins = Bins.fit_all(train, inputs, [chosen.bins for chosen in settings.values()])
     are_few = train.count() <= FEW_ROWS
 
-    def fit(chosen: ForestSettings | BoostingSettings) -> PipelineModel:
-        binning, rows = bins[chosen.bins].stages(), train.withColumn("label", F.col(label))
+    def fit(chosen: ForestSettings | BoostingSettings) -> TreeModel:
+        rows = train.withColumn("label", F.col(label))
         if not are_few:
             examples = rows.select(*dict.fromkeys([*_ROW_KEY, "label", *inputs]))
-            return PipelineModel([*binning, *chosen.grow(examples, bins[chosen.bins])])
-        columns = list(map(binned, inputs))
+            return chosen.grow(examples, bins[chosen.bins])
+        binning, columns = bins[chosen.bins].stages(), list(map(binned, inputs))
         examples = PipelineModel(binning).transform(rows).select(*_ROW_KEY, "label", *columns)
         return PipelineModel([*binning, *chosen.fit(examples, columns)])
 
