@@ -10,6 +10,7 @@ A number of rows and the sum of their labels travel as one complex number, so th
 
 from __future__ import annotations
 
+import gc
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -27,6 +28,10 @@ ship_with_tasks(__name__)
 
 _BLOCK_ROWS = 1 << 18
 _TREES_PER_TASK = 25
+# Hundreds of passes read the same blocks, so they are cached without compression.
+_CACHED = StorageLevel.MEMORY_AND_DISK_DESER
+# Only loading libraries leaves a Python worker with more objects than this.
+_MANY_OBJECTS = 50_000
 # Boosting caches its residuals anew after this many trees. In between, each pass subtracts the latest ones itself.
 _TREES_PER_CACHE = 10
 # Relative differences below these are rounding: between the gains of two splits, and between the means of two nodes.
@@ -127,7 +132,7 @@ def cached_blocks(
     blocks = rows.mapInArrow(pack, "bins binary, labels binary").rdd.mapPartitionsWithIndex(unpack)
     try:
         # Jobs that run side by side would each wait for the partitions that another is still caching.
-        blocks.persist(StorageLevel.MEMORY_AND_DISK).count()
+        blocks.persist(_CACHED).count()
         yield blocks
     finally:
         blocks.unpersist()
@@ -146,7 +151,7 @@ def grow_forest(
         for _ in range(depth):
             counted = blocks.flatMap(partial(_sample_histograms, trees, width, seed)).reduceByKey(np.add, tasks)
             level = levels[-1].join(counted, tasks).mapValues(lambda pair: _deepen(*pair[0], pair[1], min_leaf_rows))
-            levels.append(level.persist(StorageLevel.MEMORY_AND_DISK))
+            levels.append(level.persist(_CACHED))
             trees = level.mapValues(lambda grown: grown[0]).collectAsMap()
     finally:
         for level in levels:
@@ -162,12 +167,13 @@ def grow_boosted(blocks: RDD[Block], width: int, count: int, depth: int, learnin
         for _ in range(count if depth else 0):
             if len(latest) == _TREES_PER_CACHE:
                 outdated, residuals, latest = residuals, residuals.map(partial(_unexplained, latest)), []
-                residuals.persist(StorageLevel.MEMORY_AND_DISK).count()
+                residuals.persist(_CACHED).count()
                 if outdated is not blocks:
                     outdated.unpersist()
             tree, parents = Tree(), None
             for _ in range(depth):
-                counted = residuals.map(partial(_residual_histograms, latest, tree, width)).reduce(np.add)
+                histograms = partial(_residual_histograms, latest, tree, width)
+                counted = residuals.mapPartitions(_in_short_task).map(histograms).reduce(np.add)
                 tree, parents = _deepen(tree, parents, counted, 1)
             trees.append(tree)
             latest = [*latest, (tree, learning_rate)]
@@ -177,6 +183,14 @@ def grow_boosted(blocks: RDD[Block], width: int, count: int, depth: int, learnin
     return trees
 
 
+def _in_short_task(blocks: Iterable[Block]) -> Iterable[Block]:
+    """Exempt the worker's libraries from garbage collection, which follows every task and takes longer than a pass."""
+    if len(gc.get_objects()) > _MANY_OBJECTS:
+        gc.collect()
+        gc.freeze()
+    return blocks
+
+
 def bin_numbers(values: np.ndarray, cuts: Sequence[float]) -> np.ndarray:
     """The bin of each value, counted from 1. As in Spark ML's ``Bucketizer``, negative zero lies below zero."""
 
