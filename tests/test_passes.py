@@ -21,3 +21,14 @@ def test_a_pass_neither_unpacks_its_blocks_nor_searches_the_libraries_for_garbag
         assert blocks.getStorageLevel().deserialized
         mean, first = growing.grow_boosted(blocks, 2, count=1, depth=1, learning_rate=0.1)
     assert (mean.means().tolist(), first.means().tolist()) == ([4], [0, -4, 4])
+
+
+def test_small_blocks_share_a_task_and_keep_their_samples(spark, monkeypatch):
+    monkeypatch.setattr(growing, "_BLOCK_ROWS", 200)
+    rows = spark.range(0, 300, 1, 2).selectExpr("id", "id % 7 AS a", "id AS label")
+
+    def layout(row_count: int | None) -> tuple:
+        with growing.cached_blocks(rows, ["a"], 7, None, ["id"], 5, row_count) as blocks:
+            return blocks.getNumPartitions(), {block.place: block.labels.tolist() for block in blocks.collect()}
+
+    assert layout(300) == (2, layout(None)[1])
