@@ -28,6 +28,8 @@ ship_with_tasks(__name__)
 
 _BLOCK_ROWS = 1 << 18
 _TREES_PER_TASK = 25
+# An input is counted by runs if it keeps its bin for more than this many rows on average.
+_RUN_ROWS = 24
 # Hundreds of passes read the same blocks, so they are cached without compression.
 _CACHED = StorageLevel.MEMORY_AND_DISK_DESER
 # Only loading libraries leaves a Python worker with more objects than this.
@@ -230,15 +232,43 @@ def _residual_histograms(earlier: Sequence[tuple[Tree, float]], tree: Tree, widt
 def _sample_histograms(
     trees: dict[int, Tree], width: int, seed: int | None, block: Block
 ) -> Iterator[tuple[int, np.ndarray]]:
-    pairs, right_side = _paired(block.bins, width), _right_sides(block.bins)
+    right_side, in_runs = _right_sides(block.bins), cache(lambda: _run_counter(block.bins, width))
+    pairs = _paired(block.bins, width)
     for number, tree in trees.items():
         copies = _sample(block, seed, number)
         rows, slots = _counted_rows(tree, right_side, copies > 0)
         amounts = _picked(copies, rows).astype(complex)
         np.multiply(amounts.real, _picked(block.labels, rows), out=amounts.imag)
-        # A pair is picked just before it is counted, so that it is still in the processor's cache.
-        histograms = _histograms((_picked(pair, rows) for pair in pairs), slots, amounts, len(tree.to_count), width)
-        yield number, histograms[:, : len(block.bins)]
+        if len(tree.to_count) == 1 and len(rows):
+            yield number, in_runs()(rows, amounts)
+        else:
+            # A pair is picked just before it is counted, so that it is still in the processor's cache.
+            picked = (_picked(pair, rows) for pair in pairs)
+            yield number, _histograms(picked, slots, amounts, len(tree.to_count), width)[:, : len(block.bins)]
+
+
+def _run_counter(bins: np.ndarray, width: int) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function from the rows of one node and their amounts to its histograms.
+
+    Sorted rows repeat whatever describes their key. Inputs that seldom change are found here, and are counted once per
+    run of rows in which none of them does.
+    """
+    changes = np.diff(bins, prepend=bins[:, :1]) != 0
+    steady = np.array([np.count_nonzero(own) * _RUN_ROWS < len(own) for own in changes])
+    runs = changes[steady].any(axis=0).cumsum(dtype=np.int32)
+    by_run, by_row = _paired(bins[steady], width), _paired(bins[~steady], width)
+
+    def count(rows: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+        firsts = np.flatnonzero(np.diff(_picked(runs, rows), prepend=np.int32(-1)) != 0)
+        parts = (steady, by_run, rows[firsts], np.add.reduceat(amounts, firsts)), (~steady, by_row, rows, amounts)
+        histograms = np.empty((1, len(bins), width), complex)
+        for inputs, pairs, places, sums in parts:
+            if len(pairs):
+                picked = (_picked(pair, places) for pair in pairs)
+                histograms[:, inputs] = _histograms(picked, None, sums, 1, width)[:, : inputs.sum()]
+        return histograms
+
+    return count
 
 
 def _sample(block: Block, seed: int | None, tree: int) -> np.ndarray:
