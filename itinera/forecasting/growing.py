@@ -13,8 +13,9 @@ from __future__ import annotations
 import gc
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import cache, partial, reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -79,7 +80,6 @@ class Tree(NamedTuple):
         return nodes
 
 
-@contextmanager
 def cached_blocks(
     examples: DataFrame,
     inputs: Sequence[str],
@@ -88,7 +88,7 @@ def cached_blocks(
     key: Sequence[str] = (),
     tasks: int = 1,
     row_count: int | None = None,
-) -> Iterator[RDD[Block]]:
+) -> AbstractContextManager[RDD[Block]]:
     """The ``label`` and the bins of the examples as blocks. Bins are whole numbers from 0 to below ``width``.
 
     Without ``cuts`` the inputs are bins already. Given a ``key``, the rows are dealt to ``tasks`` and sorted by it, so
@@ -137,6 +137,37 @@ def cached_blocks(
     blocks = rows.mapInArrow(pack, "bins binary, labels binary").rdd.mapPartitionsWithIndex(unpack)
     if row_count and (filled := math.ceil(row_count / size)) < tasks:
         blocks = blocks.coalesce(filled)
+    return _cached(blocks)
+
+
+def dealt_blocks(
+    examples: DataFrame, cuts: Mapping[str, Sequence[float]], width: int, tasks: int
+) -> AbstractContextManager[RDD[Block]]:
+    """Like ``cached_blocks``, for a fit that samples nothing: whole batches are dealt to the ``tasks``, unsorted."""
+    kind, size = np.min_scalar_type(width - 1), _BLOCK_ROWS // 2
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            bins = np.array([bin_numbers(batch[name].to_numpy(), own) for name, own in cuts.items()], kind)
+            yield pa.record_batch({"bins": [bins.tobytes()], "labels": [batch["label"].to_numpy().tobytes()]})
+
+    def unpack(partition: int, batches: Iterable[Row]) -> Iterator[Block]:
+        bins, labels, number = [], [], 0
+        for batch in chain(batches, [None]):
+            if batch:
+                bins.append(np.frombuffer(batch.bins, kind).reshape(len(cuts), -1))
+                labels.append(np.frombuffer(batch.labels))
+            if labels and (not batch or sum(map(len, labels)) >= size):
+                yield Block((partition, number), np.hstack(bins), np.hstack(labels))
+                bins, labels, number = [], [], number + 1
+
+    numbers = examples.selectExpr(*(f"double(`{name}`) AS `{name}`" for name in ("label", *cuts)))
+    dealt = numbers.mapInArrow(pack, "bins binary, labels binary").repartition(tasks)
+    return _cached(dealt.rdd.mapPartitionsWithIndex(unpack))
+
+
+@contextmanager
+def _cached(blocks: RDD[Block]) -> Iterator[RDD[Block]]:
     try:
         # Jobs that run side by side would each wait for the partitions that another is still caching.
         blocks.persist(_CACHED).count()

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from itinera.forecasting.binning import Bins, binned
 from itinera.forecasting.features import NUMERIC_FEATURES, TARGET
-from itinera.forecasting.growing import Tree, cached_blocks, grow_boosted, grow_forest
+from itinera.forecasting.growing import Tree, cached_blocks, dealt_blocks, grow_boosted, grow_forest
 from itinera.forecasting.grown_models import GrownModel, Routes, as_model
 from itinera.forecasting.models import BOOSTING, FOREST, Model
 from itinera.forecasting.splits import NotEnoughHistory
@@ -192,7 +192,7 @@ class BoostingSettings:
     def grow(self, examples: DataFrame, bins: Bins, row_count: int) -> GrownModel:
         """Like ``fit``, for many rows, whose inputs are not yet cut into their ``bins``."""
         spark, width, inputs = examples.sparkSession, self.bins + 1, list(map(binned, bins.cuts))
-        with cached_blocks(examples, list(bins.cuts), width, bins.cuts, _ROW_KEY, self.tasks) as blocks:
+        with dealt_blocks(examples, bins.cuts, width, min(self.tasks, row_count)) as blocks:
             trees = grow_boosted(blocks, width, self.trees, self.depth, self.learning_rate)
         weights = [1.0] + [self.learning_rate] * (len(trees) - 1)
 

@@ -21,3 +21,13 @@ def test_blocks_hold_the_bins_that_the_model_predicts_from(spark):
             return [(block.place, block.bins.tolist(), block.labels.tolist()) for block in blocks.collect()]
 
     assert contents(rows, list(bins.cuts), 5, bins.cuts, ["country", "time_index"], 2) == contents(laid_out, numbers, 5)
+
+
+def test_dealt_batches_hold_every_row_once_with_its_own_bins(spark, monkeypatch):
+    monkeypatch.setattr(growing, "_BLOCK_ROWS", 30_000)
+    rows = spark.range(0, 95_000, 1, 1).selectExpr("id AS label", "id % 3 AS a", "id AS b")
+    with growing.dealt_blocks(rows, {"a": [1.0, 2.0], "b": [100.0]}, 4, 3) as blocks:
+        found = blocks.collect()
+    held = sorted(row for block in found for row in zip(block.labels, *block.bins))
+    assert held == [(number, number % 3 + 1, 1 + (number >= 100)) for number in range(95_000)]
+    assert {block.place[0] for block in found} == {0, 1, 2} and max(len(block.labels) for block in found) < 25_000
