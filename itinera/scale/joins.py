@@ -10,11 +10,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from itinera.scale import parcels
+from itinera.scale.frames import stack
 from itinera.session import max_group_rows, shuffle_partitions
+from itinera.sources.storage import stage
 
 # The sample is just dense enough to show a key at the group limit this many times.
 _SAMPLED_AT_LIMIT = 100
@@ -51,9 +53,7 @@ class KeySizes:
     @classmethod
     def sampled(cls, rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> KeySizes:
         """The sizes as a sample of the rows shows them, for a shuffle to ``tasks``, by default the usual number."""
-        fraction = min(1.0, _SAMPLED_AT_LIMIT / max_group_rows(rows.sparkSession))
-        sample = rows.select(*keys).sample(fraction, seed=0)
-        return cls(sample.groupBy(*keys).agg((F.count("*") / fraction).alias("count")), keys, tasks=tasks)
+        return cls(_sampled_counts(rows, keys), keys, tasks=tasks)
 
     @cached_property
     def hot(self) -> DataFrame | None:
@@ -88,7 +88,10 @@ def packed_lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str])
     tasks = max(spark.sparkContext.defaultParallelism, (count + lookup.count()) // _PACKED_ROWS_PER_TASK + 1)
     if not parcels.suit(tasks, rows, lookup):
         return lookup_join(rows, lookup, keys)
-    return parcels.left_join(*_sliced(rows, lookup, keys, KeySizes.sampled(rows, keys, tasks).hot), tasks).drop(_SALT)
+    counts = stage(stack(_sampled_counts(side, keys) for side in (rows, lookup)))
+    summed = counts.groupBy(*keys).agg(F.sum("count").alias("count"))
+    rows, lookup, on = _sliced(rows, lookup, keys, KeySizes(summed, keys, tasks=tasks).hot)
+    return parcels.left_join(rows, lookup, on, tasks, _by_first_key(counts, on, tasks)).drop(_SALT)
 
 
 def matching_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -113,6 +116,24 @@ def fits_broadcast(side: DataFrame) -> bool:
     return side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def _sampled_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    fraction = min(1.0, _SAMPLED_AT_LIMIT / max_group_rows(rows.sparkSession))
+    return rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).agg((F.count("*") / fraction).alias("count"))
+
+
+def _by_first_key(counts: DataFrame, keys: Sequence[str], tasks: int) -> Column:
+    """A hash of the first key, or of all keys where the first is hot.
+
+    A parcel spells out each of its texts once. Dealt by all keys, nearly every row of a small parcel would bring a
+    first key of its own, and the parcels would grow faster than the table.
+    """
+    first = F.xxhash64(keys[0])
+    hot = KeySizes(counts.groupBy(keys[0]).agg(F.sum("count").alias("count")), keys[:1], tasks=tasks).hot
+    if hot is None:
+        return first
+    return F.when(first.isin([row["_key_hash"] for row in hot.collect()]), F.xxhash64(*keys)).otherwise(first)
+
+
 def _match_sizes(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> KeySizes:
     left_counts = left.groupBy(*keys).agg(F.count("*").alias("_left_rows"))
     counts = left_counts.join(right.groupBy(*keys).agg(F.count("*").alias("_right_rows")), list(keys))

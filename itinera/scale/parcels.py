@@ -8,12 +8,13 @@ holds its rows in memory: callers choose the number of tasks by the number of ro
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -48,8 +49,13 @@ def summed(rows: DataFrame, keys: Sequence[str], amount: str, tasks: int) -> Dat
     return _dealt([rows], keys, tasks).mapInArrow(add_up, schema.toNullable())
 
 
-def left_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
-    """Like ``rows.join(lookup, keys, "left")``, for keys that have the same type on both sides and are no doubles."""
+def left_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], tasks: int, route: Column | None = None
+) -> DataFrame:
+    """Like ``rows.join(lookup, keys, "left")``, for keys that have the same type on both sides and are no doubles.
+
+    Rows with the same ``route`` share a task. It is a whole number that depends on the keys alone, such as their hash.
+    """
     schema = rows.join(lookup, list(keys), "left").schema.toNullable()
     names, no_partners = schema.names, to_arrow_schema(lookup.schema.toNullable()).empty_table()
 
@@ -59,20 +65,21 @@ def left_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], tasks: in
             joined = sides[0].join(sides.get(1, no_partners), list(keys), join_type="left outer", use_threads=False)
             yield from _clustered(joined.select(names), keys).to_batches(_BATCH_ROWS)
 
-    return _dealt([rows, lookup], keys, tasks).mapInArrow(join, schema)
+    return _dealt([rows, lookup], keys, tasks, route).mapInArrow(join, schema)
 
 
-def _dealt(sides: Sequence[DataFrame], keys: Sequence[str], tasks: int) -> DataFrame:
+def _dealt(sides: Sequence[DataFrame], keys: Sequence[str], tasks: int, route: Column | None = None) -> DataFrame:
     """The parcels of several tables, each with the number of its ``side``, in the task that its keys belong to."""
-    task = F.pmod(F.xxhash64(*keys), F.lit(tasks)).cast("int")
-    packed = (rows.withColumn(_TASK, task).mapInArrow(_pack, f"{_TASK} int, parcel binary") for rows in sides)
+    task = F.pmod(F.xxhash64(*keys) if route is None else route, F.lit(tasks)).cast("int")
+    pack = partial(_pack, keys[0])
+    packed = (rows.withColumn(_TASK, task).mapInArrow(pack, f"{_TASK} int, parcel binary") for rows in sides)
     numbered = stack(parcels.withColumn("side", F.lit(side)) for side, parcels in enumerate(packed))
     return numbered.repartitionById(tasks, _TASK)
 
 
-def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack(first_key: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in gathered(batches):
-        table = _clustered(table, [_TASK])
+        table = _clustered(table, [_TASK, first_key])
         tasks, rows = table[_TASK].to_numpy(), table.drop_columns(_TASK)
         starts = np.flatnonzero(np.diff(tasks, prepend=-1))
         parcels = [_parcel(rows[start:stop]) for start, stop in pairwise([*starts, len(rows)])]

@@ -40,3 +40,12 @@ def test_repeated_rows_meet_in_parcels(strained):
     distinct = profiling._distinct_rows(rows)
     assert shuffled_columns(distinct) == {"_task", "parcel", "side"}
     assert_same_rows(distinct, rows.groupBy("country", "day").agg(F.count("*").alias("copies")))
+
+
+def test_a_country_stays_in_one_task_unless_it_is_hot_on_either_side(strained):
+    rows = strained.range(0, 600, 1, 2).selectExpr("if(id < 300, 'hot', string(id % 30)) AS country", "string(id) code")
+    lookup = strained.range(0, 300, 1, 1).selectExpr("'7' AS country", "string(id + 300) AS code", "id AS name")
+    joined = packed_lookup_join(rows, lookup, ["country", "code"])
+    assert_same_rows(joined, rows.join(lookup, ["country", "code"], "left"))
+    places = joined.select("country", F.spark_partition_id()).distinct()
+    assert_rows(places.groupBy("country").count().where("count > 1").select("country"), ("hot",), ("7",))
