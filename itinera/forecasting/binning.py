@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.ml import Transformer
 from pyspark.ml.feature import Bucketizer, SQLTransformer
 from pyspark.sql import DataFrame
 
-from itinera.scale.histograms import Span, histograms
+from itinera.scale.histograms import SortedColumns, Span
 from itinera.scale.quantiles import exact_quantiles
 
 # A bin holds at least this part of an even share of the rows. Spark ML samples 10,000 rows or more, and would miss
@@ -37,9 +38,11 @@ class Bins:
     def fit_all(cls, rows: DataFrame, inputs: Sequence[str], counts: Sequence[int]) -> dict[int, Bins]:
         """For each count, at most that many bins per input, all from the same passes. The inputs have no nulls."""
         shares = sorted({step / count for count in counts for step in range(1, count)})
-        quantiles = {name: dict(zip(shares, found)) for name, found in exact_quantiles(rows, inputs, shares).items()}
-        finest = cls({name: sorted(set(found.values())) for name, found in quantiles.items()})
-        sizes = finest._sizes(rows)
+        with SortedColumns(rows, inputs) as ordered:
+            values = exact_quantiles(rows, inputs, shares, ordered=ordered)
+            finest = cls({name: sorted(set(found)) for name, found in values.items()})
+            sizes = finest._sizes(rows, ordered)
+        quantiles = {name: dict(zip(shares, found)) for name, found in values.items()}
 
         def cuts(name: str, count: int) -> list[float]:
             """Ties can leave a bin nearly empty. It then joins a neighbour."""
@@ -63,13 +66,14 @@ class Bins:
         numbers = ", ".join(f"`_{binned(name)}` + 1 AS `{binned(name)}`" for name in self.cuts)
         return [self._bucketizer(), SQLTransformer(statement=f"SELECT *, {numbers} FROM __THIS__")]
 
-    def _sizes(self, rows: DataFrame) -> dict[tuple[str, int], int]:
+    def _sizes(self, rows: DataFrame, ordered: SortedColumns | None = None) -> dict[tuple[str, int], int]:
         """The rows per input and number of its bin, counted from 0. A value on a cut belongs to the upper bin."""
         spans = {}
         for name, cuts in self.cuts.items():
             ends = zip([-math.inf, *cuts], [*(math.nextafter(cut, -math.inf) for cut in cuts), math.inf])
             spans[name] = [Span(number, low, high) for number, (low, high) in enumerate(ends)]
-        return {(found.column_name, found.label): found.size for found in histograms(rows, spans).collect()}
+        with nullcontext(ordered) if ordered else SortedColumns(rows, list(spans)) as values:
+            return {(found.column_name, found.label): found.size for found in values.histograms(spans).collect()}
 
     def _bucketizer(self) -> Bucketizer:
         """It insists on two bins, so an input without cuts gets one that no value reaches."""

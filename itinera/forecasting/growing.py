@@ -199,20 +199,45 @@ def grow_forest(
 
 
 def grow_boosted(blocks: RDD[Block], width: int, count: int, depth: int, learning_rate: float) -> list[Tree]:
-    """A single leaf with the mean label, and then trees that each learn what the earlier ones leave unexplained."""
+    """A single leaf with the mean label, and then trees that each learn what the earlier ones leave unexplained.
+
+    A root is not counted from all rows. It is the previous root less what that tree explains, for which a pass need
+    only count the rows of its smaller leaves. The same pass counts the second level under the likeliest first split.
+    That count is used only if the exact root then gives the same split, so the guess never shapes a tree.
+    """
     trees, residuals = [_mean_tree(blocks)], blocks
-    latest = [(trees[0], 1.0)]
+    latest, root, sizes = [(trees[0], 1.0)], None, {}
+
+    def one_pass(*counters: Callable[[Block], np.ndarray]) -> list[np.ndarray]:
+        counted = residuals.mapPartitions(_in_short_task).map(lambda block: [counter(block) for counter in counters])
+        return counted.reduce(lambda some, others: list(map(np.add, some, others)))
+
+    def level_of(tree: Tree) -> Callable[[Block], np.ndarray]:
+        return partial(_residual_histograms, latest, tree, width)
+
     try:
         for _ in range(count if depth else 0):
+            ahead = {}
             if len(latest) == _TREES_PER_CACHE:
                 outdated, residuals, latest = residuals, residuals.map(partial(_unexplained, latest)), []
-                residuals.persist(_CACHED).count()
+                residuals.persist(_CACHED)
+                # Counting the root anew fills the cache, and keeps rounding errors from piling up.
+                (root,) = one_pass(level_of(Tree()))
                 if outdated is not blocks:
                     outdated.unpersist()
-            tree, parents = Tree(), None
-            for _ in range(depth):
-                histograms = partial(_residual_histograms, latest, tree, width)
-                counted = residuals.mapPartitions(_in_short_task).map(histograms).reduce(np.add)
+            elif root is None:
+                (root,) = one_pass(level_of(Tree()))
+            else:
+                previous = trees[-1]
+                guess, _ = _deepen(Tree(), None, root - learning_rate * _explained(previous, sizes), 1)
+                leaves, second = one_pass(partial(_row_counts, previous, width), level_of(guess))
+                root = root - learning_rate * _explained(previous, sizes | dict(zip(previous.to_count, leaves)))
+                ahead[_shape(guess)] = second
+            tree, parents = _deepen(Tree(), None, root, 1)
+            sizes = {0: root[0].real}
+            for _ in range(depth - 1):
+                counted = ahead[_shape(tree)] if _shape(tree) in ahead else one_pass(level_of(tree))[0]
+                sizes |= zip(tree.to_count, counted.real)
                 tree, parents = _deepen(tree, parents, counted, 1)
             trees.append(tree)
             latest = [*latest, (tree, learning_rate)]
@@ -222,6 +247,29 @@ def grow_boosted(blocks: RDD[Block], width: int, count: int, depth: int, learnin
     return trees
 
 
+def _shape(tree: Tree) -> tuple:
+    """What decides which rows the next level counts."""
+    return tuple(split[:-1] for split in tree.splits), tree.to_count
+
+
+def _explained(tree: Tree, sizes: Mapping[int, np.ndarray]) -> np.ndarray:
+    """The sums of a tree's predictions per input and bin, from the rows that the root and a child of each split have.
+
+    Where neither child was counted it is an estimate, which takes the other inputs as unrelated to that of the split.
+    """
+    nodes = {0: sizes[0]}
+    for number, split in enumerate(tree.splits):
+        whole, left, right = nodes.pop(split.node), 2 * number + 1, 2 * number + 2
+        if left in sizes or right in sizes:
+            own = sizes[left] if left in sizes else whole - sizes[right]
+        else:
+            own = whole * (tree.sums[left].real / tree.sums[split.node].real)
+            own[split.input] = np.where(np.arange(whole.shape[1]) > split.cut, 0, whole[split.input])
+        nodes |= {left: own, right: whole - own}
+    means = tree.means()
+    return 1j * sum(means[node] * rows for node, rows in nodes.items())
+
+
 def _in_short_task(blocks: Iterable[Block]) -> Iterable[Block]:
     """Exempt the worker's libraries from garbage collection, which follows every task and takes longer than a pass."""
     if len(gc.get_objects()) > _MANY_OBJECTS:
@@ -254,12 +302,23 @@ def _residual_histograms(earlier: Sequence[tuple[Tree, float]], tree: Tree, widt
     slots = None
     if tree.splits or not tree.to_count:
         rows, slots = _counted_rows(tree, _right_sides(block.bins), np.ones(len(block.labels), bool))
-        block = Block(block.place, block.bins.take(rows, axis=1), block.labels.take(rows))
+        block = Block(block.place, _picked(block.bins, rows), _picked(block.labels, rows))
     amounts = np.ones(len(block.labels), complex)
     amounts.imag = _unexplained(earlier, block).labels
     return _histograms(_paired(block.bins, width), slots, amounts, len(tree.to_count), width)[:, : len(block.bins)]
 
 
+def _row_counts(tree: Tree, width: int, block: Block) -> np.ndarray:
+    """The number of rows per node to count, input and bin."""
+    rows, slots = _counted_rows(tree, _right_sides(block.bins), np.ones(len(block.labels), bool))
+    count, counts = len(tree.to_count), []
+    offsets = 0 if slots is None else slots.astype(np.intp) * (width * width)
+    for pair in _paired(_picked(block.bins, rows), width):
+        joint = np.bincount(pair + offsets, minlength=count * width * width).reshape(count, width, width)
+        counts += [joint.sum(axis=2), joint.sum(axis=1)]
+    return np.stack(counts, axis=1)[:, : len(block.bins)]
+
+
 def _sample_histograms(
     trees: dict[int, Tree], width: int, seed: int | None, block: Block
 ) -> Iterator[tuple[int, np.ndarray]]:

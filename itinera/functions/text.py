@@ -1,12 +1,13 @@
 """Text clean-up that gives every source the same spelling of a key.
 
-Most cells are already well formed, so each function first tries one cheap test and rewrites only the rest.
+Most cells are already well formed, so each function first tries one cheap test and rewrites only the rest. Most of
+those differ only in case or in spaces around them, which takes no rewriting by regular expressions either.
 Everything here stays inside whole-stage code generation.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ WHITE_SPACE = (
 
 _WORD = "[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]*+"
 _TITLE = rf"{_WORD}(?:[ '-]{_WORD})*+"
+_LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]++"
 
 
 def strip(text: Column) -> Column:
@@ -49,6 +51,7 @@ def country_key(raw: Column) -> Column:
     """The harmonised country: tidied and title-cased, except that ``USA`` stays in capitals."""
     return (
         F.when(raw.rlike(rf"^(?!Usa\z){_TITLE}\z"), raw)
+        .when(raw.rlike(rf"^ *+(?![Uu][Ss][Aa] *+\z){_LETTERS}(?: {_LETTERS})*+ *+\z"), F.initcap(F.trim(raw)))
         .when(F.upper(strip(raw)) == "USA", "USA")
         .otherwise(title_case(tidy(raw)))
     )
@@ -56,19 +59,24 @@ def country_key(raw: Column) -> Column:
 
 def destination_code(raw: Column) -> Column:
     """The harmonised destination: tidied, and title-cased up to its first underscore (``City_12_old``)."""
-    text = tidy(raw)
+    text, trimmed = tidy(raw), F.trim(raw)
+    recased = F.concat(F.initcap(F.substring_index(trimmed, "_", 1)), F.substr(trimmed, F.instr(trimmed, "_")))
     rewritten = F.concat(title_case(F.substring_index(text, "_", 1)), F.regexp_extract(text, "_.*", 0))
-    return F.when(raw.rlike(rf"^{_TITLE}(?:_[!-~]*+)?\z"), raw).otherwise(rewritten)
+    return (
+        F.when(raw.rlike(rf"^{_TITLE}(?:_[!-~]*+)?\z"), raw)
+        .when(raw.rlike(rf"^ *+{_LETTERS}_[!-~]*+ *+\z"), recased)
+        .otherwise(rewritten)
+    )
 
 
 def lower_level(raw: Column, usual: Iterable[str]) -> Column:
     """A category word, tidied and in lower case. Words other than the ``usual`` ones are kept too."""
-    return F.when(raw.isin(*usual), raw).otherwise(F.lower(tidy(raw)))
+    return _level(raw, list(usual), F.lower)
 
 
 def upper_level(raw: Column, usual: Iterable[str]) -> Column:
     """A category word, tidied and in upper case. Words other than the ``usual`` ones are kept too."""
-    return F.when(raw.isin(*usual), raw).otherwise(F.upper(tidy(raw)))
+    return _level(raw, list(usual), F.upper)
 
 
 def audit_label(raw: Column) -> Column:
@@ -91,3 +99,8 @@ def audit_destination(raw: Column) -> Column:
     """The lenient destination key of audits before cleaning: stripped, with one spelling of ``City_``."""
     rewritten = F.regexp_replace(strip(audit_label(raw)), "(?i)city_", "City_")
     return F.when(raw.rlike(r"^City_[0-9]*+\z"), raw).otherwise(rewritten)
+
+
+def _level(raw: Column, usual: list[str], in_case: Callable[[Column], Column]) -> Column:
+    recased = in_case(F.trim(raw))
+    return F.when(raw.isin(usual), raw).when(recased.isin(usual), recased).otherwise(in_case(tidy(raw)))

@@ -1,13 +1,15 @@
 """Exact histograms of many numeric columns in one scan.
 
 Unpivoting would send every cell through a join and a hash aggregate. Here a task sorts each column of a batch and reads
-the counts off the places of the edges, so that Spark has only one row per bin and batch to merge.
+the counts off the places of the edges, so that Spark has only one row per bin and batch to merge. The sorted columns
+are cached, each value once with its number, so that further histograms neither read nor sort the table again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import partial
+from contextlib import AbstractContextManager
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +23,9 @@ from itinera.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 _COUNTS = "column_name string, label bigint, start double, low double, high double, size bigint"
+# Distinct values in ascending order, and how many values of the batch lie below each of them and below the next.
+_PIECES = "column_name string, distinct binary, below binary"
+_PIECE_VALUES = 1 << 18
 
 
 class Span(NamedTuple):
@@ -36,21 +41,51 @@ class Span(NamedTuple):
     bins: int | None = 1
 
 
-def histograms(rows: DataFrame, spans: Mapping[str, Sequence[Span]]) -> DataFrame:
-    """Per ``column_name``, ``label`` of a span and bin with values: their ``low`` and ``high`` end and their number."""
-    numbers = rows.selectExpr(*(f"double(`{name}`) AS `{name}`" for name in spans))
-    bins = numbers.mapInArrow(partial(_count, spans), _COUNTS).groupBy("column_name", "label", "start")
-    return bins.agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("size").alias("size")).drop("start")
+class SortedColumns(AbstractContextManager):
+    """Some columns of a table, cached from their first histograms until the ``with`` block ends."""
 
+    def __init__(self, rows: DataFrame, columns: Sequence[str]):
+        self._rows, self._columns = rows, list(dict.fromkeys(columns))
 
-def _count(spans: Mapping[str, Sequence[Span]], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def __exit__(self, *_) -> None:
+        if "_pieces" in vars(self):
+            self._pieces.unpersist()
+
+    def histograms(self, spans: Mapping[str, Sequence[Span]]) -> DataFrame:
+        """Per ``column_name``, ``label`` of a span and bin with values: their ``low`` and ``high`` end and number."""
+        pieces = self._pieces.where(F.col("column_name").isin(list(spans)))
+        bins = pieces.mapInArrow(partial(_count, spans), _COUNTS).groupBy("column_name", "label", "start")
+        figures = F.min("low").alias("low"), F.max("high").alias("high"), F.sum("size").alias("size")
+        return bins.agg(*figures).drop("start")
+
+    @cached_property
+    def _pieces(self) -> DataFrame:
+        numbers = self._rows.selectExpr(*(f"double(`{name}`) AS `{name}`" for name in self._columns))
+        return numbers.mapInArrow(_sort, _PIECES).persist()
+
+
+def _sort(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table in gathered(batches):
-        for name, own in spans.items():
-            # Nulls arrive as NaN, which is sorted behind every span.
-            values = np.sort(table[name].to_numpy()) + 0.0
-            label, start, first, stop = map(np.concatenate, zip(*(_bins(values, span) for span in own)))
-            figures = {"start": start, "low": values[first], "high": values[stop - 1], "size": stop - first}
-            yield pa.record_batch({"column_name": pa.repeat(name, len(label)), "label": label, **figures})
+        for name in table.column_names:
+            # Nulls arrive as NaN.
+            values = table[name].to_numpy()
+            distinct, copies = np.unique(values[~np.isnan(values)] + 0.0, return_counts=True)
+            below = np.append(0, copies.cumsum()).astype(np.int32)
+            for start in range(0, len(distinct), _PIECE_VALUES):
+                stop = start + _PIECE_VALUES
+                piece = {"distinct": [distinct[start:stop].tobytes()], "below": [below[start : stop + 1].tobytes()]}
+                yield pa.record_batch({"column_name": [name], **piece})
+
+
+def _count(spans: Mapping[str, Sequence[Span]], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for name, distinct, counts in zip(*batch.to_pydict().values()):
+            values, below = np.frombuffer(distinct), np.frombuffer(counts, np.int32).astype(np.int64)
+            label, start, first, stop = map(np.concatenate, zip(*(_bins(values, span) for span in spans[name])))
+            figures = {"low": values[first], "high": values[stop - 1], "size": below[stop] - below[first]}
+            if len(label):
+                names = pa.repeat(name, len(label))
+                yield pa.record_batch({"column_name": names, "label": label, "start": start, **figures})
 
 
 def _bins(values: np.ndarray, span: Span) -> tuple[np.ndarray, ...]:

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from itinera.scale.frames import literal_frame, long_values
-from itinera.scale.histograms import Span, histograms
+from itinera.scale.histograms import SortedColumns, Span
 from itinera.session import max_group_rows
 
 _BINS = 4096
@@ -40,25 +41,34 @@ def column_extents(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def exact_quantiles(
-    rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float], extents: DataFrame | None = None
+    rows: DataFrame,
+    columns: Sequence[str],
+    probabilities: Sequence[float],
+    extents: DataFrame | None = None,
+    ordered: SortedColumns | None = None,
 ) -> dict[str, list[float | None]]:
     """For each column, its values at the positions ``p * (n - 1)``, interpolated linearly; None without values.
 
-    A caller that has already computed ``column_extents`` saves the first pass by handing them in.
+    A caller that has already computed ``column_extents`` saves the first pass by handing them in. One that takes
+    further histograms hands in the ``ordered`` columns, so that they are sorted once for both.
     """
+    if extents is None and ordered:
+        extents = ordered.histograms({name: [Span(0, -math.inf, math.inf)] for name in columns})
     if extents is None:
         ranges = _ranges(rows, columns)
     else:
         ranges = extents.select("column_name", "low", "high", "size").collect()
-    count = _count_by_row if sum(size for *_, size in ranges) <= _FEW_VALUES else _count_by_column
+    are_few, short = sum(size for *_, size in ranges) <= _FEW_VALUES, max_group_rows(rows.sparkSession)
     positions = {name: [p * (size - 1) for p in probabilities] for name, _, _, size in ranges}
     intervals = [(name, low, high, size, 0, _neighbours(positions[name])) for name, low, high, size in ranges]
 
     found: dict[tuple[str, int], float] = {}
-    while intervals:
-        narrowed = _narrow(count(rows, intervals), intervals)
-        found |= {(part.column_name, at): part.low for part in narrowed if part.low == part.high for at in part.wanted}
-        intervals = [part for part in narrowed if part.low < part.high]
+    with nullcontext(ordered) if ordered else SortedColumns(rows, columns) as values:
+        while intervals:
+            counts = _count_by_row(rows, intervals) if are_few else _count_by_column(values, intervals, short)
+            parts = _narrow(counts, intervals)
+            found |= {(part.column_name, at): part.low for part in parts if part.low == part.high for at in part.wanted}
+            intervals = [part for part in parts if part.low < part.high]
 
     def value_at(name: str, position: float) -> float:
         lower, upper = found[name, math.floor(position)], found[name, math.ceil(position)]
@@ -130,13 +140,12 @@ def _count_by_row(rows: DataFrame, intervals: Sequence[Sequence]) -> DataFrame:
     )
 
 
-def _count_by_column(rows: DataFrame, intervals: Sequence[Sequence]) -> DataFrame:
+def _count_by_column(values: SortedColumns, intervals: Sequence[Sequence], short: int) -> DataFrame:
     """Like ``_count_by_row``, for many values."""
     spans: dict[str, list[Span]] = {}
-    short = max_group_rows(rows.sparkSession)
     for name, low, high, size, below, _ in intervals:
         spans.setdefault(name, []).append(Span(below, low, high, _BINS if size > short else None))
-    return histograms(rows, spans).withColumnRenamed("label", "below")
+    return values.histograms(spans).withColumnRenamed("label", "below")
 
 
 def _narrow(bins: DataFrame, intervals: Sequence[Sequence]) -> list[Row]:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from itinera.forecasting.binning import Bins
-from itinera.scale import quantiles
+from itinera.scale import histograms, quantiles
 from itinera.scale.frames import literal_frame
 
 
@@ -29,3 +29,20 @@ def test_bin_sizes_are_those_of_the_bucketizer(spark):
     rows, bins = spark.range(0, 100, 1, 2).selectExpr("double(id % 10) AS x"), Bins({"x": [0.0, 2.0, 2.5, 9.0]})
     counted = bins._bucketizer().transform(rows).groupBy("__bin_x").count().collect()
     assert bins._sizes(rows) == {("x", number): size for number, size in counted}
+
+
+def test_bins_read_their_table_once_and_leave_nothing_cached(strained, monkeypatch):
+    monkeypatch.setattr(quantiles, "_FEW_VALUES", 100)
+    monkeypatch.setattr(histograms, "_PIECE_VALUES", 70, raising=False)
+    context = strained.sparkContext
+    read, cached = context.accumulator(0), set(context._jsc.getPersistentRDDs())
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = strained.range(0, 401, 1, 2).selectExpr("pow(id, 8) AS steep", "double(id % 4) AS tied")
+    bins = Bins.fit_all(rows.mapInArrow(counted, rows.schema), rows.columns, [4])[4]
+    assert bins.cuts == {"steep": [100.0**8, 200.0**8, 300.0**8], "tied": [1.0, 2.0]}
+    assert read.value == 401 and set(context._jsc.getPersistentRDDs()) <= cached

@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import gc
 
+import numpy as np
+import pytest
+from pyspark import RDD
+
 from itinera.forecasting import growing
+from itinera.forecasting.growing import Block, Tree
 
 
 def test_a_pass_neither_unpacks_its_blocks_nor_searches_the_libraries_for_garbage(spark, monkeypatch):
@@ -32,3 +37,51 @@ def test_small_blocks_share_a_task_and_keep_their_samples(spark, monkeypatch):
             return blocks.getNumPartitions(), {block.place: block.labels.tolist() for block in blocks.collect()}
 
     assert layout(300) == (2, layout(None)[1])
+
+
+def noisy_rows(spark):
+    bins = [f"pmod(hash(id, '{name}'), 9) AS {name}" for name in "abc"]
+    rows = spark.range(0, 2000, 1, 2).selectExpr("id", *bins)
+    return rows.selectExpr("a", "b", "c", "a * a / 9 + sin(b) * c / 3 + hash(id) / 2e9 AS label")
+
+
+def assert_boosted_level_by_level(found: list[Tree], blocks: list[Block], depth: int, learning_rate: float) -> None:
+    earlier = [(found[0], 1.0)]
+    for grown in found[1:]:
+        tree, parents = Tree(), None
+        for _ in range(depth):
+            counted = sum(growing._residual_histograms(earlier, tree, 9, block) for block in blocks)
+            tree, parents = growing._deepen(tree, parents, counted, 1)
+        assert [split[:3] for split in grown.splits] == [split[:3] for split in tree.splits]
+        assert grown.means() == pytest.approx(tree.means(), abs=1e-12)
+        earlier.append((tree, learning_rate))
+
+
+def test_a_boosted_tree_mostly_needs_no_pass_for_its_root(spark, monkeypatch):
+    passes, original = [], RDD.reduce
+    monkeypatch.setattr(RDD, "reduce", lambda *given: passes.append(1) or original(*given))
+    with growing.cached_blocks(noisy_rows(spark), "abc", 9) as blocks:
+        found = growing.grow_boosted(blocks, 9, count=12, depth=3, learning_rate=0.1)
+        assert len(found) == 13 and len(passes) <= 12 * 2.5
+        assert_boosted_level_by_level(found, blocks.collect(), 3, 0.1)
+
+
+@pytest.mark.parametrize("depth", [1, 3])
+def test_a_wrong_guess_at_the_first_split_changes_no_tree(spark, monkeypatch, depth):
+    original = growing._explained
+
+    def misleading(tree, sizes):
+        is_estimate = not set(tree.to_count) <= set(sizes)
+        return original(tree, sizes) + is_estimate * 1e6j * (np.arange(9) == 0)
+
+    monkeypatch.setattr(growing, "_explained", misleading)
+    with growing.cached_blocks(noisy_rows(spark), "abc", 9) as blocks:
+        found = growing.grow_boosted(blocks, 9, count=4, depth=depth, learning_rate=0.5)
+        assert_boosted_level_by_level(found, blocks.collect(), depth, 0.5)
+
+
+def test_boosting_goes_on_when_nothing_is_left_to_split(spark):
+    rows = spark.range(0, 100, 1, 2).selectExpr("id % 2 AS a", "id % 2 * 8 AS label")
+    with growing.cached_blocks(rows, ["a"], 2) as blocks:
+        found = growing.grow_boosted(blocks, 2, count=3, depth=3, learning_rate=1.0)
+    assert [tree.means().tolist() for tree in found] == [[4], [0, -4, 4], [0], [0]]
