@@ -144,7 +144,7 @@ def country_codes(rows: DataFrame, name: str = "country_code") -> DataFrame:
     return numbered.withColumn(name, F.col(name).cast("int"))
 
 
-def short_time_features(market: DataFrame, codes: DataFrame) -> DataFrame:
+def short_time_features(market: DataFrame, codes: DataFrame, sizes: KeySizes | None = None) -> DataFrame:
     """The inputs of the short suite for every market row that has an earlier one."""
 
     def columns(series: WindowSpec) -> dict[str, Column]:
@@ -155,7 +155,7 @@ def short_time_features(market: DataFrame, codes: DataFrame) -> DataFrame:
             "ma_3": trailing_mean(series),
         }
 
-    sizes = KeySizes.counted(market, ["country"])
+    sizes = sizes or KeySizes.counted(market, ["country"])
     rows = over_series(market, columns, before=3, sizes=sizes).where(F.col("time_index") > 0)
     return stage(
         lookup_join(rows, codes, ["country"], sizes=sizes).select(

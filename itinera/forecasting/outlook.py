@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from itinera.forecasting.features import SHORT_FEATURES, TARGET, country_codes, short_time_features
 from itinera.forecasting.models import BOOSTING
-from itinera.forecasting.trees import BoostingSettings, TreeForecaster, apply_trees, fit_trees
+from itinera.forecasting.trees import BoostingSettings, TreeForecaster, TreeModel, apply_trees, fit_trees
 from itinera.functions.numeric import array_mean
 from itinera.operators.signals import recent_demand
+from itinera.scale.joins import KeySizes
+from itinera.session import concurrently
+from itinera.sources.storage import stage
 
 QUARTER = 3
 # The short features look this many rows back.
@@ -33,9 +36,17 @@ def coming_months(market: DataFrame, settings: BoostingSettings, months: int = Q
 
     A country is one row that carries its last few values, so all steps run in a single pass without a shuffle.
     """
-    codes = country_codes(market)
-    trees = fit_trees(short_time_features(market, codes), SHORT_FEATURES, "demand_index", {BOOSTING: settings})
-    series = recent_demand(market, _MEMORY).join(market.groupBy("country").count(), "country").join(codes, "country")
+
+    def fit() -> tuple[TreeModel, DataFrame]:
+        counts = stage(market.groupBy("country").count())
+        codes = country_codes(counts)
+        train = short_time_features(market, codes, KeySizes(counts, ["country"]))
+        trees = fit_trees(train, SHORT_FEATURES, "demand_index", {BOOSTING: settings})
+        return trees[BOOSTING], counts.join(codes, "country")
+
+    done = concurrently(market.sparkSession, {"fit": fit, "recent": lambda: stage(recent_demand(market, _MEMORY))})
+    boosted, countries = done["fit"]
+    series = done["recent"].join(countries, "country")
     rows = series.withColumns(
         {
             "last_month": F.element_at("recent.month", -1),
@@ -57,7 +68,7 @@ def coming_months(market: DataFrame, settings: BoostingSettings, months: int = Q
             "boosted": F.array_append("boosted", F.col("forecast")),
             "averaged": F.array_append("averaged", _recent_mean("averaged")),
         }
-        rows = apply_trees(trees[BOOSTING], rows.withColumns(inputs), "forecast").withColumns(extended).drop("forecast")
+        rows = apply_trees(boosted, rows.withColumns(inputs), "forecast").withColumns(extended).drop("forecast")
 
     forecasts = F.slice(F.arrays_zip("averaged", "boosted"), -months, months)
     return rows.select("*", F.posexplode(forecasts).alias("offset", "forecast")).select(
